@@ -1,0 +1,103 @@
+"""What users like: taste segments, lookalikes and recommendations."""
+
+from datetime import date
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from visitmart.functions.labels import normalize_label
+from visitmart.functions.payloads import constant
+from visitmart.functions.times import midnight_ms
+from visitmart.learning.category_model import dense
+from visitmart.operators import wide
+from visitmart.operators.cooccurrence import cooccurrences
+from visitmart.operators.events import filled, is_trade, is_view, with_item
+from visitmart.operators.joins import Lookup
+from visitmart.operators.ranking import top_per_key, with_rows_before
+from visitmart.operators.similarity import similar_sets
+from visitmart.sources.tables import read_table
+from visitmart.workspace import cached, materialize
+
+NEIGHBOURS_PER_ITEM = 10
+
+
+def taste_profiles(events: DataFrame) -> DataFrame:
+    """Per uid: its number of categorised ``events`` and its ``profile``, their shares by category."""
+    hits = events.where(filled("uid", "category")).select("uid", normalize_label("category").alias("column_name"))
+    with cached(wide.count_cells(hits)) as cells:
+        categories = wide.column_names(cells)
+        total = F.aggregate(F.map_values("cells"), F.lit(0).cast("bigint"), lambda so_far, n: so_far + n)
+        users = wide.pack(cells, categories).withColumn("events", total)
+        profile = F.transform(dense(len(categories)), lambda n: n / F.col("events"))
+        return materialize(users.select("uid", "events", profile.alias("profile")))
+
+
+def taste_clusters(events: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
+    """Cluster the taste profiles with k-means. ``distance`` is the squared distance to the cluster's mean."""
+    profiles = taste_profiles(events).withColumn("features", array_to_vector("profile"))
+    if profiles.isEmpty():
+        assigned = profiles.withColumn("cluster", F.lit(0))
+    else:
+        model = KMeans(k=clusters, seed=seed, maxIter=20, tol=0.005, predictionCol="cluster").fit(profiles)
+        assigned = model.transform(profiles)
+    # The model's centres are one step behind its final assignment, so the true means are taken afresh.
+    found = assigned.groupBy("cluster").agg(F.count("*"), Summarizer.mean(F.col("features"))).collect()
+    by_number = {number: {"size": size, "mean": mean.toArray().tolist()} for number, size, mean in found}
+    summaries = [by_number.get(number) for number in range(clusters)]
+    own = F.get(constant(summaries, "array<struct<size: bigint, mean: array<double>>>"), "cluster")
+    squares = F.zip_with("profile", own["mean"], lambda share, mean: (share - mean) * (share - mean))
+    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+    return assigned.select("uid", "events", "cluster", own["size"].alias("cluster_size"), distance.alias("distance"))
+
+
+def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group shop users into eight taste segments by their category mix."""
+    return taste_clusters(read_table(spark, data_dir, "shop_visits"))
+
+
+def lookalikes(events: DataFrame, partners: int = 5, min_jaccard: float = 0.5, min_items: int = 5) -> DataFrame:
+    """For each user who viewed ``min_items`` or more, up to ``partners`` others with a similar set of items."""
+    views = with_item(events.where(is_view() & filled("uid")))
+    pairs = similar_sets(views, "uid", "item", min_jaccard, partners, min_items)
+    return pairs.toDF("uid", "lookalike_uid", "shared_items", "jaccard")
+
+
+def lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find for each user a few others who viewed largely the same items."""
+    return lookalikes(read_table(spark, data_dir, "shop_visits"))
+
+
+def recommend(events: DataFrame, top: int = 10) -> DataFrame:
+    """The ``top`` items that each user has neither viewed nor bought, by an item-to-item neighbour model.
+
+    Each of a user's items votes for the items that its own users most often have too, weighted by how often
+    the user touched it. Popularity breaks ties, and fills the list where the votes name too few items.
+    """
+    history = with_item(events.where(is_trade() & filled("uid"))).groupBy("uid", "item").count()
+    history = materialize(history.repartition("uid"))
+    pairs = cooccurrences(history, ["uid"], "item")
+    nearest = top_per_key(pairs, ["member"], [F.desc("shared"), "other"], NEIGHBOURS_PER_ITEM)
+    affinity = (F.col("shared") / F.col("member_groups")).alias("affinity")
+    neighbours = materialize(nearest.select(F.col("member").alias("item"), "other", affinity))
+    votes = Lookup.measure(neighbours, "item").join(history)
+    votes = votes.select("uid", F.col("other").alias("item"), (F.log1p("count") * F.col("affinity")).alias("score"))
+
+    audiences = history.groupBy("item").agg((-F.count("*")).alias("minus_users"))
+    chart = with_rows_before(audiences, [], ["minus_users", "item"]).select("item", F.col("total_before").alias("place"))
+    # However a user's own items lie in the chart, this many places hold enough others.
+    places = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("count") + top - 1)).alias("place")
+    popular = Lookup.measure(materialize(chart), "place").join(history.groupBy("uid").count().select("uid", places))
+    popular = popular.select("uid", "item", 1e-6 / (1 + F.col("place")))
+
+    seen = history.select("uid", "item", F.lit(float("-inf")))
+    scores = votes.union(popular).union(seen).groupBy("uid", "item").agg(F.sum("score").alias("score"))
+    ranked = top_per_key(scores.where("score > 0"), ["uid"], [F.desc("score"), "item"], top, "item_rank")
+    return ranked.select("uid", "item_rank", "item", "score")
+
+
+def item_recommendations(spark: SparkSession, data_dir: str, as_of: date = date(2020, 5, 4)) -> DataFrame:
+    """Recommend ten unseen items to every user, knowing only the events before the day ``as_of``."""
+    return recommend(read_table(spark, data_dir, "shop_visits").where(F.col("timestamp") < midnight_ms(as_of)))

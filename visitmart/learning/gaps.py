@@ -20,6 +20,9 @@ UNKNOWN_CATEGORY = "unknown"
 CLUE_SPAN_MS = 20 * MINUTE_MS
 # A clue speaks for a client who accounts for at least this share of it.
 MIN_CLUE_SHARE = 0.05
+# Weaker evidence than this is mostly chance, and a wrong link does more harm to the mart than a missing one.
+MIN_MATCHED_CLUES = 2
+MIN_CONFIDENCE = 0.2
 
 
 def infer_site_categories(weblogs: DataFrame, domains: DataFrame) -> DataFrame:
@@ -74,7 +77,7 @@ def link_anonymous_records(events: DataFrame, weblogs: DataFrame, profiles: Data
 
     A client who browsed the same shelf at the same time, or frequents the same little-known sites, owns a
     large share of a record's clues. ``confidence`` is the mean of those shares and ``matched_clues`` their
-    number. Clues that everybody has speak for nobody, and a record with no other has a null ``uid``.
+    number. Clues that everybody has speak for nobody. Where the evidence is weak, all three are null.
     """
     record = ["source", "record_id"]
     clues = _shop_clues(events).union(_web_clues(weblogs)).toDF(*record, "uid", "clue")
@@ -90,13 +93,10 @@ def link_anonymous_records(events: DataFrame, weblogs: DataFrame, profiles: Data
     registered = Lookup.measure(profiles.select("uid"), "uid").join(evidence)
     best = top_per_key(registered, record, [F.desc("shares"), "uid"], 1)
     records = anonymous.groupBy(record).agg(F.count("clue").alias("clues"))
-    return records.join(best, record, "left").select(
-        *record,
-        "uid",
-        "clues",
-        F.zeroifnull("matched_clues").alias("matched_clues"),
-        (F.col("shares") / F.col("clues")).alias("confidence"),
-    )
+    confidence = F.col("shares") / F.col("clues")
+    convincing = (F.col("matched_clues") >= MIN_MATCHED_CLUES) & (confidence >= MIN_CONFIDENCE)
+    link = F.when(convincing, F.struct("uid", "matched_clues", confidence.alias("confidence"))).alias("link")
+    return records.join(best, record, "left").select(*record, "clues", link).select(*record, "clues", "link.*")
 
 
 def anonymous_visit_linking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 The long form has one *cell* per row: ``uid``, ``column_name`` and the count ``n``. Jobs shuffle that sparse
 form and spread it into columns last, so empty cells never cross the network. Column names come from data and
-may hold any character.
+may hold any character, so expressions address count columns by position and never spell their names.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -20,11 +20,6 @@ class TooManyColumns(ValueError):
     """The data has more distinct labels than a wide table may have columns."""
 
 
-def quoted(name: str) -> str:
-    """``name`` as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def count_cells(hits: DataFrame, key: str = "uid") -> DataFrame:
     """Count rows of ``key`` and ``column_name`` into cells."""
     return hits.groupBy(key, "column_name").agg(F.count("*").alias("n"))
@@ -78,20 +73,27 @@ def widen(
     """The rows of :func:`pack` with one column per name; ``fill`` stands where there is no cell."""
     packed = pack(cells, names, users)
     absent = "null" if fill is None else fill
-    columns = [f"coalesce(cells[{at}], {absent}) AS {quoted(name)}" for at, name in enumerate(names)]
-    return packed.selectExpr(*packed.columns[:-1], *columns)
+    keep = packed.columns[:-1]
+    columns = [f"coalesce(cells[{at}], {absent}) AS c{at}" for at in range(len(names))]
+    return packed.selectExpr(*keep, *columns).toDF(*keep, *names)
+
+
+def numbered(wide: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+    """``wide`` with its count columns renamed to plain identifiers, and the identifier of each former name."""
+    plain = {name: f"c{at}" for at, name in enumerate(wide.columns) if name not in keep}
+    return wide.toDF(*[plain.get(name, name) for name in wide.columns]), plain
 
 
 def align_columns(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     """Give a matrix exactly the count columns ``names``. Absent columns and null cells become 0."""
-    present = set(wide.columns)
-    cells = [f"coalesce({quoted(name)}, 0L)" if name in present else "0L" for name in names]
-    return wide.selectExpr("uid", *[f"{cell} AS {quoted(name)}" for cell, name in zip(cells, names)])
+    rows, plain = numbered(wide, ["uid"])
+    cells = [f"coalesce({plain.get(name, 'null')}, 0L) AS c{at}" for at, name in enumerate(names)]
+    return rows.selectExpr("uid", *cells).toDF("uid", *names)
 
 
-def cell_array(names: Sequence[str]) -> Column:
-    """The named count columns of a wide row as one array."""
-    return F.expr(f"cast(array({', '.join(map(quoted, names))}) as array<bigint>)")
+def cell_array(identifiers: Iterable[str]) -> Column:
+    """Count columns of a :func:`numbered` table as one array."""
+    return F.expr(f"cast(array({', '.join(identifiers)}) as array<bigint>)")
 
 
 def unfold(wide: DataFrame, keep: Sequence[str] = ("uid",), keep_empty: bool = False) -> DataFrame:
@@ -100,10 +102,11 @@ def unfold(wide: DataFrame, keep: Sequence[str] = ("uid",), keep_empty: bool = F
     ``zero_cells`` is the number of zeros in the cell's row. With ``keep_empty``, a row in which nothing
     counts gives one row with null name and count.
     """
-    names = [name for name in wide.columns if name not in keep]
+    rows, plain = numbered(wide, keep)
+    names = list(plain)
     cells = F.col("cells")
     zeros = F.size(cells) - F.size(F.array_remove(cells, 0))
-    rows = wide.select(*keep, cell_array(names).alias("cells")).withColumn("zero_cells", evaluated_once(zeros))
+    rows = rows.select(*keep, cell_array(plain.values()).alias("cells")).withColumn("zero_cells", evaluated_once(zeros))
     if keep_empty:
         # One extra last cell, filled only in empty rows, carries those rows through the filter.
         cells = F.array_append(cells, (F.coalesce(F.array_max(cells), F.lit(0)) == 0).cast("bigint"))

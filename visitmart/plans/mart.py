@@ -131,15 +131,14 @@ def upsert_counts(stored: DataFrame, fresh: DataFrame) -> DataFrame:
 
     ``fresh`` decides the gender and age band of the clients that it has.
     """
-    old, new = set(stored.columns), set(fresh.columns)
-    profile = [f"if(fresh.uid IS NULL, stored.{name}, fresh.{name}) AS {name}" for name in CLIENT_COLUMNS]
-    counts = []
-    for name in sorted((old | new).difference(CLIENT_COLUMNS)):
-        column = wide.quoted(name)
-        before, added = (f"stored.{column}" if name in old else "0"), (f"fresh.{column}" if name in new else "0")
-        counts.append(f"nullif(coalesce({before}, 0) + coalesce({added}, 0), 0) AS {column}")
-    same_client = F.col("stored.uid") == F.col("fresh.uid")
-    return stored.alias("stored").join(fresh.alias("fresh"), same_client, "full").selectExpr(*profile, *counts)
+    (stored, old), (fresh, new) = wide.numbered(stored, CLIENT_COLUMNS), wide.numbered(fresh, CLIENT_COLUMNS)
+    names = sorted(old | new)
+    columns = [f"if(fresh.uid IS NULL, stored.{name}, fresh.{name})" for name in CLIENT_COLUMNS]
+    for name in names:
+        sides = [f"{side}.{plain[name]}" for side, plain in (("stored", old), ("fresh", new)) if name in plain]
+        columns.append(f"coalesce({' + '.join(sides)}, {', '.join(sides)})")
+    both = stored.alias("stored").join(fresh.alias("fresh"), F.col("stored.uid") == F.col("fresh.uid"), "full")
+    return both.selectExpr(*columns).toDF(*CLIENT_COLUMNS, *names)
 
 
 def refresh_mart(new_activity: MartSources, snapshots: Snapshots, previous: str, name: str) -> None:
@@ -194,10 +193,10 @@ def client_mart_with_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     with wide_clients(sources.clients(), sources.hits().union(item_hits), fill=0) as table:
         snapshots.write(table, "current", check=_has_unique_uids)
 
-    stored = snapshots.read("current")
+    stored, plain = wide.numbered(snapshots.read("current"), CLIENT_COLUMNS)
     families = ("shop", "web", "buy", "view")
     counted = {
-        family: F.array_remove(wide.cell_array([c for c in stored.columns if c.startswith(f"{family}_")]), 0)
+        family: F.array_remove(wide.cell_array(plain[name] for name in plain if name.startswith(f"{family}_")), 0)
         for family in families
     }
     totals = [

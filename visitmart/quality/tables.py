@@ -10,7 +10,7 @@ from visitmart.functions.labels import column_label
 from visitmart.operators.events import filled, is_trade
 from visitmart.operators.keys import key_profile
 from visitmart.operators.visits import identified, site_visits
-from visitmart.operators.wide import quoted
+from visitmart.operators.wide import numbered
 from visitmart.schemas import MART_SOURCES, column_statuses
 from visitmart.sources.tables import read_table, read_tables, table_path
 
@@ -19,13 +19,14 @@ SOURCE_KEYS = {"client_profiles": "uid", "shop_visits": "doc_id", "weblogs": "ui
 
 def schema_report(rows: DataFrame, declared: StructType) -> DataFrame:
     """Per declared or present column: its ``status``, the table's ``row_count`` and its ``null_count``."""
+    renamed, plain = numbered(rows, keep=[])
     row_count = F.count("*")
     entries = []
     for name, status in column_statuses(rows.schema, declared).items():
-        nulls = F.lit(None).cast("bigint") if status == "missing" else row_count - F.count(quoted(name))
+        nulls = F.lit(None).cast("bigint") if status == "missing" else row_count - F.count(plain[name])
         entry = F.lit(name).alias("column_name"), F.lit(status).alias("status")
         entries.append(F.struct(*entry, row_count.alias("row_count"), nulls.alias("null_count")))
-    return rows.agg(F.array(entries).alias("entries")).select(F.inline("entries"))
+    return renamed.agg(F.array(entries).alias("entries")).select(F.inline("entries"))
 
 
 def source_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:

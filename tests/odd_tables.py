@@ -128,8 +128,9 @@ def build(seed=7):
     rng = random.Random(seed)
     registered = sorted({uid for uid in UIDS if uid not in (None, "no profile")}) + ["idle", "late", "robot"]
     ages = [17, 18, 24, 25, 34, 35, 44, 45, 54, 55, None, 0, -1, 120, 30]
+    genders = ["F", "M"] * 3 + ["f", "", None]
     return {
-        "client_profiles": [(uid, rng.choice(["F", "M"] * 3 + ["f", "", None]), age) for uid, age in zip(registered, ages)],
+        "client_profiles": [(uid, rng.choice(genders), age) for uid, age in zip(registered, ages)],
         "domain_categories": DOMAINS,
         "shop_visits": shop_rows(_shop_events(rng)),
         "weblogs": [tuple(_weblog(rng).values()) for _ in range(150)],

@@ -8,8 +8,8 @@ import numpy as np
 import pytest
 
 from tests.support import event, shop_frame, sql_rows, tuples
-from visitmart.analytics import items, segments, sketches
-from visitmart.learning.tastes import lookalike_users
+from visitmart.analytics import baskets, segments, sketches
+from visitmart.learning.lookalikes import lookalike_users
 from visitmart.operators.shared_sql import CLIENTS, LIVE_EVENTS, SHOP, VISITS, utc_date
 from visitmart.sources.tables import read_table
 
@@ -109,7 +109,8 @@ def test_control_sample_depends_on_the_seed_alone(spark, small_dir):
 
 
 def test_lookalikes_are_exact_and_nearly_complete(spark, data_dir):
-    sets = {uid: seen for uid, seen in sets_by(data_dir, "uid", "item", "event_type = 'view'").items() if len(seen) >= 5}
+    viewed = sets_by(data_dir, "uid", "item", "event_type = 'view'")
+    sets = {uid: seen for uid, seen in viewed.items() if len(seen) >= 5}
     goods = sorted(set().union(*sets.values()))
     matrix = np.array([item in seen for seen in sets.values() for item in goods], np.float32)
     matrix = matrix.reshape(len(sets), len(goods))
@@ -136,6 +137,6 @@ def test_frequent_item_sets_equal_a_depth_first_search(spark, data_dir):
                 extend((*chosen, item), holders, remaining[at + 1 :])
 
     extend((), everyone, sorted(buyers_of))
-    found = tuples(items.frequent_item_sets(spark, data_dir))
+    found = tuples(baskets.frequent_item_sets(spark, data_dir))
     assert len(found) == len(expected)
     assert {tuple(row[0]): row[1:] for row in found} == expected

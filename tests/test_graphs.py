@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from tests.support import assert_matches_sql, assert_same_rows, frame, sql_rows, tuples
-from visitmart.analytics import web
-from visitmart.analytics.web_sql import SITE_MOVES
+from visitmart.analytics import attribution, site_graph
+from visitmart.analytics.site_graph_sql import SITE_MOVES
 from visitmart.operators.graphs import page_rank, pointer_components
 from visitmart.operators.shared_sql import LISTINGS, VISITS
 from visitmart.operators.visits import site_moves
@@ -36,7 +36,7 @@ def test_site_moves_match_their_sql(spark, data_dir):
 
 
 def test_site_rank_is_the_limit_of_the_walk(spark, data_dir):
-    assert_page_rank(tuples(web.site_rank(spark, data_dir)), sql_rows(data_dir, SITE_MOVES))
+    assert_page_rank(tuples(site_graph.site_rank(spark, data_dir)), sql_rows(data_dir, SITE_MOVES))
 
 
 def test_page_rank_converges_on_slowly_mixing_graphs(spark):
@@ -57,7 +57,7 @@ def test_site_groups_are_the_connected_components(spark, data_dir):
             joined = groups[site] | groups[target]
             groups.update(dict.fromkeys(joined, joined))
     expected = [(site, target, min(groups[site]), len(groups[site])) for site, target in links.items()]
-    assert_same_rows(tuples(web.site_groups(spark, data_dir)), expected)
+    assert_same_rows(tuples(site_graph.site_groups(spark, data_dir)), expected)
 
 
 def test_components_span_long_chains_and_long_cycles(spark):
@@ -101,10 +101,10 @@ def test_removal_effects_equal_walking_the_chain(spark, data_dir):
     for category, touches in Counter(name for names in journeys.values() for name in names).items():
         p_without = chance_of_buying(steps, category)
         expected.append((category, touches, p_bought, p_without, 1 - p_without / p_bought))
-    assert_same_rows(tuples(web.web_category_removal_effect(spark, data_dir)), expected)
+    assert_same_rows(tuples(attribution.web_category_removal_effect(spark, data_dir)), expected)
 
 
 @pytest.mark.parametrize(("buyer_steps", "expected"), [(0, (0.0, 0.0, None)), (1, (0.5, 0.0, 1.0))])
 def test_removal_effect_of_the_only_category(spark, buyer_steps, expected):
     steps = frame(spark, "source string, target string, steps long, buyer_steps long", [(None, "news", 2, buyer_steps)])
-    assert tuples(web.removal_effects(steps)) == [("news", 2, *expected)]
+    assert tuples(attribution.removal_effects(steps)) == [("news", 2, *expected)]

@@ -89,7 +89,9 @@ def test_a_start_specification_of_several_topics_serves_each():
     assert topics.parse_start(specification, "shop") == {0: 3, 10: 4}
 
 
-@pytest.mark.parametrize("start", ["latest", "", "-1", 1.5, True, None, "[1]", {"a": 1}, {0: -1}, '{"other": {"0": 1}}'])
+@pytest.mark.parametrize(
+    "start", ["latest", "", "-1", 1.5, True, None, "[1]", {"a": 1}, {0: -1}, '{"other": {"0": 1}}']
+)
 def test_other_starts_are_rejected_before_anything_is_read(start):
     for topic in (topics.ArchivedTopic("shop", "/nowhere"), topics.KafkaTopic("shop", "broker.invalid:9092")):
         with pytest.raises(ValueError, match="is none of"):

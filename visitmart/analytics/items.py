@@ -1,19 +1,13 @@
 """Reports on goods. Items and categories are named by their normalised labels."""
 
-import math
-from fractions import Fraction
-
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.labels import normalize_label
 from visitmart.functions.times import DAY_MS, day_date, epoch_day, time_slot
-from visitmart.operators.cooccurrence import cooccurrences
 from visitmart.operators.events import filled, is_buy, is_trade, is_view, with_item
 from visitmart.operators.ranking import top_per_key
 from visitmart.sources.tables import read_table
-from visitmart.workspace import materialize
 
 
 def best_sellers(events: DataFrame, top: int = 3) -> DataFrame:
@@ -82,71 +76,3 @@ def conversion_funnel(events: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
 def view_to_buy_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure for each item how many viewers go on to buy it within a day."""
     return conversion_funnel(read_table(spark, data_dir, "shop_visits"))
-
-
-def basket_rules(events: DataFrame, min_baskets: int = 2) -> DataFrame:
-    """Ordered item pairs that share at least ``min_baskets`` baskets. A basket is one uid's buys of a UTC day."""
-    buys = with_item(events.where(is_buy() & filled("uid", "timestamp"))).withColumn("day", epoch_day("timestamp"))
-    all_baskets = buys.agg(F.count_distinct("uid", "day")).scalar()
-    confidence = F.col("shared") / F.col("member_groups")
-    return (
-        cooccurrences(buys, ["uid", "day"], "item")
-        .where(F.col("shared") >= min_baskets)
-        .select(
-            F.col("member").alias("item"),
-            F.col("other").alias("other_item"),
-            F.col("shared").alias("baskets"),
-            confidence.alias("confidence"),
-            (confidence / (F.col("other_groups") / all_baskets)).alias("lift"),
-        )
-    )
-
-
-def items_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the item pairs that the same user buys on the same day, with confidence and lift."""
-    return basket_rules(read_table(spark, data_dir, "shop_visits"))
-
-
-def similar_items(events: DataFrame, top: int = 10) -> DataFrame:
-    """Each item's ``top`` neighbours by the cosine of their sets of viewers."""
-    views = with_item(events.where(is_view() & filled("uid")))
-    cosine = F.col("shared") / F.sqrt(F.col("member_groups").cast("double") * F.col("other_groups"))
-    pairs = cooccurrences(views, ["uid"], "item").withColumn("cosine", cosine)
-    pairs = pairs.withColumnsRenamed({"member": "item", "other": "neighbour", "shared": "shared_users"})
-    # Nine decimals keep floating-point noise from deciding between equal cosines.
-    ranked = top_per_key(pairs, ["item"], [F.round("cosine", 9).desc(), "neighbour"], top, "neighbour_rank")
-    return ranked.select("item", "neighbour_rank", "neighbour", "shared_users", "cosine")
-
-
-def item_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each item its ten most similar items, judged by who viewed them."""
-    return similar_items(read_table(spark, data_dir, "shop_visits"))
-
-
-def frequent_sets(events: DataFrame, min_buyers: int = 3, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
-    """All sets of items that at least ``min_buyers`` buyers, and ``min_share`` of all buyers, have bought.
-
-    Rare items are removed first. They are in no frequent set, and without them even a shared account's basket
-    is no larger than the list of frequent items.
-    """
-    bought = materialize(with_item(events.where(is_buy() & filled("uid"))).select("uid", "item").distinct())
-    buyers = bought.select("uid").distinct().count()
-    needed = max(min_buyers, math.ceil(min_share * buyers))
-    frequent = bought.groupBy("item").count().where(F.col("count") >= needed).select("item")
-    kept = bought.join(frequent, "item", "left_semi")
-    baskets = materialize(kept.groupBy("uid").agg(F.collect_list("item").alias("items")).select("items"))
-    # Half a basket below the threshold, so that the miner's own floating-point ceiling lands exactly on it.
-    support = min(1.0, (needed - 0.5) / max(baskets.count(), 1))
-    partitions = events.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
-    return found.select(
-        F.array_sort("items").alias("item_set"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("buyers"),
-        (F.col("freq") / buyers).alias("support"),
-    )
-
-
-def frequent_item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find all sets of items, of any size, that many users have bought."""
-    return frequent_sets(read_table(spark, data_dir, "shop_visits"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.functions.labels import normalize_label
-from visitmart.functions.payloads import constant
+from visitmart.functions.planning import constant
 from visitmart.functions.times import HOUR_MS, day_date, epoch_day, week_start
 from visitmart.operators.events import filled, is_buy, stream_events
 from visitmart.operators.visits import site_visits
@@ -43,7 +43,9 @@ def daily_visitor_sketches(events: DataFrame) -> DataFrame:
 def roll_up_visitors(sketches: DataFrame) -> DataFrame:
     """Events and estimated distinct visitors per category by day, by week and in all, from daily sketches."""
     starts = {"day": F.col("day"), "week": week_start(F.col("day")), "all": F.lit(None)}
-    periods = [F.struct(F.lit(grain).alias("grain"), day_date(start).alias("period_start")) for grain, start in starts.items()]
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), day_date(start).alias("period_start")) for grain, start in starts.items()
+    ]
     visitors = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors")
     spread = sketches.select("*", F.inline(F.array(periods)))
     return spread.groupBy("grain", "period_start", "category").agg(F.sum("events").alias("events"), visitors)

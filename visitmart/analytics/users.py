@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.labels import normalize_label
-from visitmart.functions.times import HOUR_MS, MINUTE_MS, day_date, epoch_day, time_slot, week_start
+from visitmart.functions.times import MINUTE_MS, day_date, epoch_day, week_start
 from visitmart.operators.events import filled, is_buy, is_view
 from visitmart.operators.metrics import revenue_or_zero
 from visitmart.operators.ranking import with_rows_before
+from visitmart.operators.sequences import in_overlapping_blocks
 from visitmart.operators.sessions import number_sessions, session_pieces, with_slot
 from visitmart.schemas import SHOP_DOCUMENT, SHOP_EVENT
 from visitmart.sources.tables import read_table
@@ -65,17 +66,14 @@ def peak_rates(events: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     before it. A load is the difference of two running sums, so its cost does not grow with the burst.
     """
     timed = events.where(filled("uid", "timestamp"))
-    block_ms = max(HOUR_MS, span_ms)
     time = F.col("timestamp")
-    own_block, next_block = time_slot(time, block_ms), time_slot(time.cast("double") + span_ms, block_ms)
-    ticks = timed.groupBy("uid", "timestamp").count()
-    ticks = ticks.withColumn("block", F.explode(F.sequence(own_block, next_block)))
+    ticks = in_overlapping_blocks(timed.groupBy("uid", "timestamp").count(), "timestamp", span_ms)
 
     def events_up_to(offset_ms: int) -> Column:
         frame = Window.partitionBy("uid", "block").orderBy(time).rangeBetween(Window.unboundedPreceding, offset_ms)
         return F.zeroifnull(F.sum("count").over(frame))
 
-    loads = ticks.withColumn("load", events_up_to(0) - events_up_to(-span_ms)).where(F.col("block") == own_block)
+    loads = ticks.withColumn("load", events_up_to(0) - events_up_to(-span_ms)).where(~F.col("is_context"))
     levels = loads.groupBy("uid", "load").agg(F.min(time).alias("first_ms"), F.sum("count").alias("count"))
     peaks = levels.groupBy("uid").agg(
         F.max("load").alias("peak_events"),

@@ -1,31 +1,18 @@
-"""What users do on outside sites, and what it has to do with buying."""
+"""What users are interested in on outside sites, and how that goes with what they buy."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitmart.functions.payloads import evaluated_once
-from visitmart.functions.times import DAY_MS, HOUR_MS, time_slot
+from visitmart.functions.planning import evaluated_once
 from visitmart.functions.urls import absolute_host, second_level_domain
 from visitmart.operators.cooccurrence import cooccurrences
-from visitmart.operators.events import filled, is_buy
-from visitmart.operators.graphs import page_rank, pointer_components
+from visitmart.operators.events import is_buy
 from visitmart.operators.joins import Lookup
-from visitmart.operators.sequences import as_of_join, with_previous
-from visitmart.operators.visits import (
-    first_site_category,
-    flatten_visits,
-    identified,
-    site_categories,
-    site_moves,
-    timed_visits,
-)
+from visitmart.operators.visits import flatten_visits, identified, site_categories
 from visitmart.plans.mart import shop_hits, web_hits
-from visitmart.sources.tables import local_table, read_table, read_tables
+from visitmart.sources.tables import read_tables
 from visitmart.workspace import materialize
 
-MAX_CHAIN_STEPS = 250_000
-
 
 def second_level_counts(weblogs: DataFrame, domains: DataFrame) -> DataFrame:
     """Visits and distinct domains per uid and category, matching hosts by their last two labels only."""
@@ -41,20 +28,6 @@ def web_category_second_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return second_level_counts(*read_tables(spark, data_dir, "weblogs", "domain_categories"))
 
 
-def last_touch(events: DataFrame, weblogs: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
-    """Each buy with the ``site`` that its buyer visited last in the ``within_ms`` up to it, if any."""
-    bought_ms = F.col("timestamp").alias("bought_ms")
-    buys = events.where(is_buy() & filled("uid", "timestamp")).select("doc_id", "uid", "item_price", bought_ms)
-    visits = timed_visits(weblogs).withColumnRenamed("timestamp", "visited_ms")
-    touched = as_of_join(buys, visits, ["uid"], "bought_ms", "visited_ms", within_ms)
-    return touched.select(*buys.columns, "site", "visited_ms")
-
-
-def purchase_web_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit each purchase to the last outside site that its buyer visited in the day before."""
-    return last_touch(*read_tables(spark, data_dir, "shop_visits", "weblogs"))
-
-
 def interest_lift(weblogs: DataFrame, domains: DataFrame, events: DataFrame) -> DataFrame:
     """For each web category and bought shop category, how much more often they share users than by chance.
 
@@ -81,85 +54,3 @@ def interest_lift(weblogs: DataFrame, domains: DataFrame, events: DataFrame) ->
 def web_shop_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which web interests go with buying in which shop categories."""
     return interest_lift(*read_tables(spark, data_dir, "weblogs", "domain_categories", "shop_visits"))
-
-
-def site_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank sites by their PageRank in the graph of users' moves from site to site."""
-    ranks = page_rank(site_moves(read_table(spark, data_dir, "weblogs")))
-    return ranks.toDF("site", "moves_in", "moves_out", "score")
-
-
-def neighbourhoods(moves: DataFrame) -> DataFrame:
-    """Link each site to the one that it moves to most often, and group the sites that links connect."""
-    choice = F.struct(-F.col("weight"), "target")
-    ends = moves.select(F.stack(F.lit(2), "source", choice, "target", F.lit(None)).alias("node", "choice"))
-    sites = pointer_components(ends.groupBy("node").agg(F.min("choice").target.alias("successor")))
-    groups = sites.groupBy("component").agg(F.min("node").alias("group_site"), F.count("*").alias("group_size"))
-    named = sites.join(groups, "component").withColumnsRenamed({"node": "site", "successor": "next_site"})
-    return named.select("site", "next_site", "group_site", "group_size")
-
-
-def site_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group sites into browsing neighbourhoods by following each site's most common next site."""
-    return neighbourhoods(site_moves(read_table(spark, data_dir, "weblogs")))
-
-
-def journey_steps(weblogs: DataFrame, domains: DataFrame, events: DataFrame) -> DataFrame:
-    """Count the steps of users' journeys through web categories up to their first buy.
-
-    A row is the step from ``source`` to ``target``, a null source being the start: how many ``steps`` there
-    were, and how many of them were ``buyer_steps``. Equal visits are counted first and put in order once.
-    """
-    visits = Lookup.measure(first_site_category(domains), "site").join(timed_visits(weblogs))
-    buys = events.where(is_buy() & filled("uid", "timestamp"))
-    first_buys = materialize(buys.groupBy("uid").agg(F.min("timestamp").alias("bought_ms")))
-    journeys = Lookup.measure(first_buys, "uid").join(visits.drop("site"), "left")
-    journeys = journeys.where(F.isnull("bought_ms") | (F.col("timestamp") <= F.col("bought_ms")))
-    order = ["timestamp", "category"]
-    stops = journeys.groupBy("uid", filled("bought_ms").alias("is_buyer"), *order).count()
-    stops = with_previous(stops, ["uid"], order, time_slot("timestamp", HOUR_MS), ["category"])
-    entries = F.stack(F.lit(2), "previous.category", F.lit(1).cast("bigint"), "category", F.col("count") - 1)
-    steps = stops.select(entries.alias("source", "steps"), F.col("category").alias("target"), "is_buyer")
-    buyer_steps = F.sum(F.when(F.col("is_buyer"), F.col("steps")).otherwise(0)).alias("buyer_steps")
-    return steps.groupBy("source", "target").agg(F.sum("steps").alias("steps"), buyer_steps)
-
-
-def removal_effects(steps: DataFrame) -> DataFrame:
-    """Solve the Markov chain of :func:`journey_steps`: the chance of a buy, with and without each category.
-
-    The chain has one state per web category however many journeys there are, so it is solved as one small
-    matrix.
-    """
-    rows = steps.limit(MAX_CHAIN_STEPS + 1).collect()
-    if len(rows) > MAX_CHAIN_STEPS:
-        raise ValueError(f"The chain has more than {MAX_CHAIN_STEPS} kinds of step; use coarser categories")
-    position = {name: at for at, name in enumerate(sorted({row.target for row in rows}))}
-    size = len(position)
-    # The last row holds the steps from the start.
-    counts, buyer_counts = np.zeros((2, size + 1, size), np.int64)
-    for row in rows:
-        step = position.get(row.source, size), position[row.target]
-        counts[step], buyer_counts[step] = row.steps, row.buyer_steps
-    touches = counts.sum(axis=0)
-    # A buyer's visit that no other visit follows is followed by the buy.
-    buys = buyer_counts.sum(axis=0) - buyer_counts[:size].sum(axis=1)
-    start = counts[size] / max(counts[size].sum(), 1)
-    expected_visits = np.linalg.inv(np.eye(size) - counts[:size] / touches[:, None])
-    buys_from = expected_visits @ (buys / touches)
-    ever_enters = start @ expected_visits / expected_visits.diagonal()
-    p_bought = start @ buys_from
-    chances = local_table(
-        steps.sparkSession,
-        "category string, touches long, p_bought double, p_without double",
-        category=list(position),
-        touches=touches,
-        p_bought=np.full(size, p_bought),
-        p_without=np.maximum(p_bought - ever_enters * buys_from, 0),
-    )
-    return chances.withColumn("removal_effect", 1 - F.try_divide("p_without", "p_bought"))
-
-
-def web_category_removal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Credit first purchases to web categories by how far conversion would fall without each one."""
-    tables = read_tables(spark, data_dir, "weblogs", "domain_categories", "shop_visits")
-    return removal_effects(journey_steps(*tables))

@@ -8,14 +8,6 @@ listed AS (SELECT DISTINCT lower(regexp_extract(trim(site, ' '), '([^.]*\.)?[^.]
 SELECT uid, category, count(*) AS visits, count(DISTINCT name) AS domains
 FROM visited JOIN listed USING (name) GROUP BY uid, category"""
 
-PURCHASE_WEB_ATTRIBUTION = f"""WITH {VISITS}
-SELECT doc_id, b.uid, item_price, b.timestamp AS bought_ms, site, v.timestamp AS visited_ms
-FROM shop_visits b
-LEFT JOIN (SELECT * FROM visits WHERE site IS NOT NULL) v
-       ON v.uid = b.uid AND v.timestamp BETWEEN b.timestamp - 86400000 AND b.timestamp
-WHERE event_type = 'buy' AND b.uid IS NOT NULL AND b.timestamp IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY v.timestamp DESC, site) = 1"""
-
 WEB_SHOP_AFFINITY = f"""WITH {SHOP}, {VISITS}, {LISTINGS},
 pairs AS (
     SELECT * FROM (SELECT DISTINCT uid, category AS web_category FROM visits JOIN listings USING (site))
@@ -27,10 +19,3 @@ SELECT web_category, shop_category, count(*) AS both_users, web_users, shop_user
        count(*) * (SELECT count(DISTINCT uid) FROM pairs) / (web_users * shop_users) AS lift
 FROM pairs JOIN readers USING (web_category) JOIN buyers USING (shop_category)
 GROUP BY web_category, shop_category, web_users, shop_users"""
-
-SITE_MOVES = f"""WITH {VISITS},
-steps AS (
-    SELECT lag(site) OVER in_order AS source, site AS target, timestamp - lag(timestamp) OVER in_order AS gap
-    FROM visits WHERE site IS NOT NULL AND timestamp IS NOT NULL
-    WINDOW in_order AS (PARTITION BY uid ORDER BY timestamp, site))
-SELECT source, target, count(*) AS weight FROM steps WHERE source != target AND gap <= 1800000 GROUP BY 1, 2"""

@@ -1,7 +1,5 @@
 """Strict JSON parsing of message payloads and log lines."""
 
-import json
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
@@ -13,20 +11,6 @@ _STRICT_JSON = {
 }
 
 
-def evaluated_once(value: Column) -> Column:
-    """Compute a costly ``value`` once per row.
-
-    The optimizer copies a plain projection into every filter that uses it, which would parse a payload
-    or a URL several times. It does not look through a generator.
-    """
-    return F.explode(F.array(value))
-
-
-def constant(value: list | dict, data_type: str) -> Column:
-    """A long list or a map as one literal, rather than as one expression per element."""
-    return F.from_json(F.lit(json.dumps(value)), data_type)
-
-
 def payload_text(value: Column) -> Column:
     """A binary payload as text; null if it is not UTF-8."""
     return F.try_validate_utf8(value.cast("string"))

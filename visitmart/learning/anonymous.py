@@ -1,4 +1,4 @@
-"""Filling the two gaps through which activity falls out of the mart: unlisted sites and missing uids."""
+"""Likely owners for the shop events and web records that have no uid, and that the mart therefore drops."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,17 +6,12 @@ from pyspark.sql import functions as F
 from visitmart.functions.labels import normalize_label
 from visitmart.functions.times import MINUTE_MS, time_slot
 from visitmart.functions.urls import url_site
-from visitmart.learning.category_model import is_held_out
 from visitmart.operators.events import filled
 from visitmart.operators.joins import Lookup
 from visitmart.operators.ranking import top_per_key
-from visitmart.operators.visits import first_site_category, identified, site_moves, site_visits
 from visitmart.sources.tables import read_tables
 from visitmart.workspace import materialize
 
-# Proposed only if there is not a single label to learn from.
-UNKNOWN_CATEGORY = "unknown"
-
 CLUE_SPAN_MS = 20 * MINUTE_MS
 # A clue speaks for a client who accounts for at least this share of it.
 MIN_CLUE_SHARE = 0.05
@@ -25,41 +20,13 @@ MIN_MATCHED_CLUES = 2
 MIN_CONFIDENCE = 0.2
 
 
-def infer_site_categories(weblogs: DataFrame, domains: DataFrame) -> DataFrame:
-    """Every visited site with its listed ``category``, ``held_out``, and the category ``predicted`` for it.
-
-    People tend to stay on a topic, so the labelled sites visited straight before and after a site vote on it.
-    A busy site leads everywhere and so has less weight. Sites without votes get the commonest category.
-    """
-    labels = materialize(first_site_category(domains).withColumn("held_out", is_held_out("site", "category")))
-    training = labels.where(~F.col("held_out")).select(F.col("site").alias("voter"), "category")
-    both_ways = F.stack(F.lit(2), "source", "target", "target", "source").alias("voter", "site")
-    links = materialize(site_moves(weblogs)).select(both_ways, "weight")
-    voters = links.groupBy("voter").agg(F.sum("weight").alias("traffic")).join(training, "voter")
-    ballots = Lookup.measure(materialize(voters), "voter").join(links).groupBy("site", "category")
-    votes = ballots.agg(F.round(F.sum(F.col("weight") / F.log(2 + F.col("traffic"))), 9).alias("votes"))
-    winner = F.min_by("category", F.struct(-F.col("votes"), "category")).alias("predicted")
-    commonest = training.groupBy("category").agg(F.count("*").alias("votes")).agg(winner).scalar()
-    sites = site_visits(identified(weblogs)).select("site").distinct()
-    return (
-        sites.join(labels, "site", "left")
-        .join(votes.groupBy("site").agg(winner), "site", "left")
-        .fillna({"held_out": False})
-        .withColumn("predicted", F.coalesce("predicted", commonest, F.lit(UNKNOWN_CATEGORY)))
-    )
-
-
-def site_category_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose categories for unlisted sites from how people browse them together with listed ones."""
-    return infer_site_categories(*read_tables(spark, data_dir, "weblogs", "domain_categories"))
-
-
 def _shop_clues(events: DataFrame) -> DataFrame:
     """An event's clues are its item and its category at about its time, on two staggered time grids."""
 
     def clue(label: str, shift_ms: int) -> Column:
         slot = time_slot(F.col("timestamp").cast("double") + shift_ms, CLUE_SPAN_MS)
-        return F.when(filled(label, "timestamp"), F.xxhash64(F.lit(f"{label}+{shift_ms}"), normalize_label(label), slot))
+        kind = F.lit(f"{label}+{shift_ms}")
+        return F.when(filled(label, "timestamp"), F.xxhash64(kind, normalize_label(label), slot))
 
     clues = [clue(label, shift_ms) for label in ("item_id", "category") for shift_ms in (0, CLUE_SPAN_MS // 2)]
     return events.select(F.lit("shop"), "doc_id", "uid", F.explode(F.array(clues)))

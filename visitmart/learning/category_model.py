@@ -4,66 +4,52 @@ import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitmart.operators.wide import column_names, pack
+from visitmart.learning.training import fit_logistic, with_probabilities
+from visitmart.operators import wide
 from visitmart.sources import files
+from visitmart.workspace import cached, materialize
 
-HELD_OUT_ONE_IN = 5
 
+def category_features(cells: DataFrame, users: DataFrame, columns: Sequence[str], key: str = "uid") -> DataFrame:
+    """``users`` with ``features``: the square roots of their shares of activity in each of the ``columns``.
 
-def is_held_out(key: str, label: str) -> Column:
-    """True for about a fifth of the labelled rows, chosen by key alone. Their labels only measure the model."""
-    return F.col(label).isNotNull() & (F.pmod(F.xxhash64(key), F.lit(HELD_OUT_ONE_IN)) == 0)
-
-
-def dense(size: int) -> Column:
-    """The packed ``cells`` of a row as an array of ``size`` numbers, 0 where there is none."""
-    return F.transform(F.array_repeat(F.lit(0.0), size), lambda zero, at: F.coalesce(F.col("cells")[at], zero))
-
-
-def fit_logistic(examples: DataFrame, classes: int, features: int) -> LogisticRegressionModel:
-    """Fit on the array ``features`` and the class number ``label``.
-
-    One blank example per class acts as a weak prior, so a model exists even if a class has no examples.
+    Shares make a single log record and a shared account comparable; the root keeps one dominant category from
+    drowning the others. Everybody has one extra count in a last feature, whose share shows how little is known.
     """
-    blank = F.array_repeat(F.lit(0.0), features)
-    prior = examples.sparkSession.range(classes, numPartitions=1).select(blank, "id")
-    training = examples.select("features", "label").union(prior).withColumn("features", array_to_vector("features"))
-    return LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4).fit(training)
+    packed = wide.pack(cells, columns, users, key).withColumn("total", wide.cell_total() + 1)
+    counts = F.array_append(wide.dense(len(columns), fill=0), 1)
+    roots = F.transform(counts, lambda n: F.sqrt(n / F.col("total")))
+    return packed.withColumn("features", roots).drop("cells", "total")
 
 
-def with_probabilities(classifier: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """Replace the array ``features`` by the array ``probabilities``, one per class."""
-    scored = classifier.transform(rows.withColumn("features", array_to_vector("features")))
-    return scored.select(*rows.drop("features").columns, vector_to_array("probability").alias("probabilities"))
+def describe_users(hits: DataFrame, users: DataFrame) -> tuple[DataFrame, list[str]]:
+    """``users`` with features over all categories found in ``hits``, stored for fitting and scoring, and those."""
+    with cached(wide.count_cells(hits)) as cells:
+        columns = wide.column_names(cells)
+        return materialize(category_features(cells, users, columns)), columns
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Logistic regression on the square roots of a user's category shares.
-
-    Shares make a single log record and a shared account comparable; the root keeps one dominant category from
-    drowning the others. The input is cells as the mart counts them.
-    """
+    """Logistic regression on the :func:`category_features` over ``columns``."""
 
     columns: Sequence[str]
     classifier: LogisticRegressionModel
 
     @classmethod
-    def fit(cls, cells: DataFrame, labelled: DataFrame, label: str, classes: Sequence[str]) -> "CategoryModel":
-        """Learn from the uids in ``labelled`` whose ``label`` is one of ``classes``."""
-        columns = column_names(cells)
+    def fit(cls, described: DataFrame, columns: Sequence[str], label: str, classes: Sequence[str]) -> "CategoryModel":
+        """Learn from the described users whose ``label`` is one of ``classes``."""
         number = F.array_position(F.lit(list(classes)), F.col(label)) - 1
-        users = labelled.select("uid", number.alias("label")).where("label >= 0")
-        return cls(columns, fit_logistic(_features(cells, users, columns, "uid"), len(classes), len(columns) + 1))
+        examples = described.select("features", number.alias("label")).where("label >= 0")
+        return cls(columns, fit_logistic(examples, len(classes), len(columns) + 1))
 
-    def score(self, cells: DataFrame, users: DataFrame, key: str = "uid") -> DataFrame:
-        """``users`` with their class ``probabilities``. Those without cells get the odds of an inactive user."""
-        return with_probabilities(self.classifier, _features(cells, users, self.columns, key))
+    def score(self, described: DataFrame) -> DataFrame:
+        """The described users with their class ``probabilities`` in place of their features."""
+        return with_probabilities(self.classifier, described)
 
     def save(self, spark: SparkSession, path: str) -> None:
         with files.publishing(spark, path) as draft:
@@ -74,11 +60,3 @@ class CategoryModel:
     def load(cls, spark: SparkSession, path: str) -> "CategoryModel":
         classifier = LogisticRegressionModel.load(f"{path}/classifier")
         return cls(json.loads(files.read_text(spark, f"{path}/columns.json")), classifier)
-
-
-def _features(cells: DataFrame, users: DataFrame, columns: Sequence[str], key: str) -> DataFrame:
-    family = Window.partitionBy(key, F.substring_index("column_name", "_", 1))
-    shares = cells.repartition(key).withColumn("n", F.sqrt(F.col("n") / F.sum("n").over(family)))
-    is_active = F.col("cells").isNotNull().cast("double")
-    packed = pack(shares, columns, users, key)
-    return packed.withColumn("features", F.array_append(dense(len(columns)), is_active)).drop("cells")

@@ -1,36 +1,46 @@
 """Gender and age band, learned from behaviour."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from visitmart.functions.labels import AGE_BANDS
-from visitmart.learning.category_model import CategoryModel, is_held_out
+from visitmart.learning.category_model import CategoryModel, category_features, describe_users
+from visitmart.learning.training import is_held_out
 from visitmart.operators.visits import identified, line_records, site_visits, web_columns
 from visitmart.operators.wide import count_cells
 from visitmart.plans.mart import MartSources, web_hits
 from visitmart.sources.batch_log import BatchLog
 from visitmart.sources.tables import read_tables, stream_table
 from visitmart.streaming.runtime import StreamRun, catch_up_run
-from visitmart.workspace import cached, materialize, new_folder
+from visitmart.workspace import cached, new_folder
 
 GENDERS = ("M", "F")
 
 
+def _known_genders(profiles: DataFrame) -> DataFrame:
+    return profiles.where(F.col("gender").isin(*GENDERS)).select("uid", "gender")
+
+
 def _with_gender(scored: DataFrame) -> DataFrame:
     chance = scored.withColumn("p_female", F.col("probabilities")[GENDERS.index("F")]).drop("probabilities")
     return chance.withColumn("predicted", F.when(F.col("p_female") >= 0.5, "F").otherwise("M"))
 
 
+def _learn_and_score(hits: DataFrame, users: DataFrame, label: str, classes: Sequence[str]) -> DataFrame:
+    """``users`` with ``held_out`` and class ``probabilities`` from a model that has seen no held-out label."""
+    described, columns = describe_users(hits, users.withColumn("held_out", is_held_out("uid", label)))
+    return CategoryModel.fit(described.where(~F.col("held_out")), columns, label, classes).score(described)
+
+
 def predict_gender(weblogs: DataFrame, domains: DataFrame, profiles: DataFrame) -> DataFrame:
     """For every uid with a web visit: its registered ``gender``, ``held_out``, ``p_female`` and ``predicted``."""
-    cells = materialize(count_cells(web_hits(weblogs, domains)))
     visitors = identified(weblogs).where(F.size("visits.timestamp") > 0).select("uid").distinct()
-    labels = profiles.where(F.col("gender").isin(*GENDERS)).select("uid", "gender")
-    users = visitors.join(labels, "uid", "left").withColumn("held_out", is_held_out("uid", "gender"))
-    model = CategoryModel.fit(cells, users.where(~F.col("held_out")), "gender", GENDERS)
-    return _with_gender(model.score(cells, users))
+    users = visitors.join(_known_genders(profiles), "uid", "left")
+    return _with_gender(_learn_and_score(web_hits(weblogs, domains), users, "gender", GENDERS))
 
 
 def gender_from_web(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +50,10 @@ def gender_from_web(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_age_band(sources: MartSources) -> DataFrame:
     """For every client: the likeliest age band, its probability, and the registered band with gaps filled."""
-    cells = materialize(count_cells(sources.hits()))
-    clients = sources.clients().select("uid", "age_cat", is_held_out("uid", "age_cat").alias("held_out"))
-    model = CategoryModel.fit(cells, clients.where(~F.col("held_out")), "age_cat", list(AGE_BANDS))
+    scored = _learn_and_score(sources.hits(), sources.clients().select("uid", "age_cat"), "age_cat", list(AGE_BANDS))
     confidence = F.array_max("probabilities")
     predicted = F.element_at(F.lit(list(AGE_BANDS)), F.array_position("probabilities", confidence).cast("int"))
-    scored = model.score(cells, clients).withColumns({"predicted": predicted, "confidence": confidence})
+    scored = scored.withColumns({"predicted": predicted, "confidence": confidence})
     return scored.drop("probabilities").withColumn("filled_age_cat", F.coalesce("age_cat", "predicted"))
 
 
@@ -56,8 +64,8 @@ def age_band_from_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_gender_model(weblogs: DataFrame, domains: DataFrame, profiles: DataFrame, model_dir: str) -> None:
     """Learn gender from the web visits of all registered clients and save the model."""
-    with cached(count_cells(web_hits(weblogs, domains))) as cells:
-        CategoryModel.fit(cells, profiles, "gender", GENDERS).save(weblogs.sparkSession, model_dir)
+    described, columns = describe_users(web_hits(weblogs, domains), _known_genders(profiles))
+    CategoryModel.fit(described, columns, "gender", GENDERS).save(weblogs.sparkSession, model_dir)
 
 
 def score_log(path: str) -> BatchLog:
@@ -73,8 +81,10 @@ def serve_gender_scores(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as records:
             cells = count_cells(columns.join(site_visits(records, "line_id")), "line_id")
-            scores.append(_with_gender(model.score(cells, records.drop("visits"), "line_id")), batch_id)
+            described = category_features(cells, records.drop("visits"), model.columns, "line_id")
+            scores.append(_with_gender(model.score(described)), batch_id)
 
+    run.check_output(lines.sparkSession, scores.path)
     return run.start(line_records(lines.select("line_id", "line")), apply_batch)
 
 

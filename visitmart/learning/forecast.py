@@ -1,68 +1,23 @@
-"""Who will buy, and how much will be bought, in the coming week."""
+"""How much of each category will be bought in every hour of the coming week."""
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.functions.labels import normalize_label
-from visitmart.functions.payloads import constant
-from visitmart.functions.times import DAY_MS, HOUR_MS, WEEK_MS, epoch_day, midnight_ms, time_slot
-from visitmart.learning.category_model import fit_logistic, with_probabilities
+from visitmart.functions.planning import constant
+from visitmart.functions.times import HOUR_MS, WEEK_MS, midnight_ms, time_slot
 from visitmart.operators.events import filled, is_buy
 from visitmart.operators.metrics import HOUR_SECONDS
 from visitmart.sources.tables import read_table
 from visitmart.workspace import materialize
 
-FORECAST_START = date(2020, 5, 4)
-LOOKBACK_DAYS = (7, 28)
 HISTORY_WEEKS = 6
 WEEK_HOURS = WEEK_MS // HOUR_MS
 
 
-def _habits(ago: Column) -> list[Column]:
-    """Aggregates over a user's days that lie ``ago`` days back: how recently, how often, how much."""
-    past = F.when(ago > 0, ago)
-    measures = [F.least(F.min(past), F.lit(max(LOOKBACK_DAYS))), F.least(F.max(past), F.lit(max(LOOKBACK_DAYS)))]
-    for days in LOOKBACK_DAYS:
-        recent = ago.between(1, days)
-        measures += [F.count_if(recent), F.count_if(recent & (F.col("purchases") > 0))]
-        measures += [F.sum(F.when(recent, F.col(name)).otherwise(0)) for name in ("events", "purchases")]
-    return [F.log1p(measure) for measure in measures]
-
-
-def _users_at(days: DataFrame, cut_day: int) -> DataFrame:
-    """The users seen before ``cut_day``: ``features`` of that past, and whether they ``bought`` in the week after."""
-    ago = cut_day - F.col("day")
-    users = days.groupBy("uid").agg(
-        F.sum(F.when(ago > 0, F.col("purchases"))).alias("past_purchases"),
-        F.bool_or(ago.between(-6, 0) & (F.col("purchases") > 0)).alias("bought"),
-        F.array(_habits(ago)).alias("features"),
-    )
-    return users.where(filled("past_purchases"))
-
-
-def buy_probabilities(events: DataFrame, cut: date) -> DataFrame:
-    """Each known user's chance ``p_buy`` of buying in the week from ``cut``, beside whether they ``bought``.
-
-    The model learns the same question one week earlier, where the answer is known before the cut.
-    """
-    timed = events.where(filled("uid") & (F.col("timestamp") < midnight_ms(cut) + WEEK_MS))
-    per_day = timed.groupBy("uid", epoch_day("timestamp").alias("day"))
-    days = materialize(per_day.agg(F.count("*").alias("events"), F.count_if(is_buy()).alias("purchases")))
-    cut_day = midnight_ms(cut) // DAY_MS
-    examples = _users_at(days, cut_day - 7).withColumn("label", F.col("bought").cast("int"))
-    classifier = fit_logistic(examples, classes=2, features=len(_habits(F.col("day"))))
-    scored = with_probabilities(classifier, _users_at(days, cut_day))
-    return scored.withColumn("p_buy", F.col("probabilities")[1]).drop("probabilities")
-
-
-def purchase_propensity(spark: SparkSession, data_dir: str, cut: date = FORECAST_START) -> DataFrame:
-    """Predict which known shop users will buy in the coming week."""
-    return buy_probabilities(read_table(spark, data_dir, "shop_visits"), cut)
-
-
 def _typical_week(history: np.ndarray) -> np.ndarray:
     """Purchases for each hour of a week, from past purchases by week, weekday and hour.
 
@@ -103,6 +58,6 @@ def forecast_purchases(events: DataFrame, cut: date) -> DataFrame:
     )
 
 
-def hourly_purchase_forecast(spark: SparkSession, data_dir: str, cut: date = FORECAST_START) -> DataFrame:
+def hourly_purchase_forecast(spark: SparkSession, data_dir: str, cut: date = date(2020, 5, 4)) -> DataFrame:
     """Forecast each category's purchases for every hour of the coming week."""
     return forecast_purchases(read_table(spark, data_dir, "shop_visits"), cut)

@@ -18,12 +18,12 @@ BLOCK_MEMBERS = 1000
 
 
 def cooccurrences(
-    rows: DataFrame, group: Sequence[str], member: str, block_members: int = BLOCK_MEMBERS
+    rows: DataFrame, group: Sequence[str], member: str, block_members: int = BLOCK_MEMBERS, with_self: bool = False
 ) -> DataFrame:
     """One row per ordered pair of different members that share a group. Repeated rows do not matter.
 
     The columns are ``member``, ``other``, the number of groups ``shared`` by both, and each one's own number
-    of groups, ``member_groups`` and ``other_groups``.
+    of groups, ``member_groups`` and ``other_groups``. ``with_self`` adds each member's pair with itself.
 
     Members are hashed into blocks of about ``block_members`` and the product is computed tile by tile. That
     bounds the matrices in a task and cuts a group of any size into parts of bounded size.
@@ -45,11 +45,12 @@ def cooccurrences(
     partial = tiles.mapInArrow(_tile_multiplier(), "member string, other string, shared long")
     shared = partial.groupBy("member", "other").agg(F.sum("shared").alias("shared"))
     # A member shares the most groups with itself, namely all that it is in.
-    return shared.select(
+    pairs = shared.select(
         "*",
         F.max("shared").over(Window.partitionBy("other")).alias("other_groups"),
         F.max("shared").over(Window.partitionBy("member")).alias("member_groups"),
-    ).where(F.col("member") != F.col("other"))
+    )
+    return pairs if with_self else pairs.where(F.col("member") != F.col("other"))
 
 
 def _tile_multiplier():

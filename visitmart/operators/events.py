@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from visitmart.functions.labels import normalize_label
-from visitmart.functions.payloads import evaluated_once, parse_json, payload_text
+from visitmart.functions.payloads import parse_json, payload_text
+from visitmart.functions.planning import evaluated_once
 from visitmart.functions.times import day_text, epoch_day, text_time_day
 from visitmart.schemas import BATCH_EVENT, BUY, SHOP_EVENT, TRADE_TYPES, VIEW
 

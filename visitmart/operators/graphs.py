@@ -3,12 +3,16 @@
 import itertools
 import math
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visitmart.workspace import materialize, scratch
+from visitmart.operators.joins import Lookup
+from visitmart.sources.tables import drain
+from visitmart.workspace import cached, materialize, scratch
 
-STEPS_PER_CHECK = 8
+STEPS_PER_CHECK = 9
+MIN_LINKS_PER_TASK = 100_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -18,42 +22,83 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     node. Returns ``node``, ``weight_in``, ``weight_out`` and a ``score`` within the relative ``tolerance``.
 
     The scores are proportional to the solution of ``mass = 1 + damping * inflow(mass)``, which needs no global
-    sum per step, so several steps run as one Spark job. Dead ends only show in the final scaling.
+    sum per step, so several steps run as one query. Dead ends only show in the final scaling.
     """
-    with scratch(edges.sparkSession) as folder:
+    spark = edges.sparkSession
+    with scratch(spark) as folder:
         edges = materialize(edges, f"{folder}/edges")
-        ends = F.stack(F.lit(2), "source", F.lit(0).cast("bigint"), "weight", "target", "weight", F.lit(0).cast("bigint"))
-        nodes = edges.select(ends.alias("node", "weight_in", "weight_out")).groupBy("node")
-        nodes = nodes.agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
-        nodes = materialize(nodes, f"{folder}/nodes")
+        nodes = materialize(_node_weights(edges), f"{folder}/nodes")
         share = (damping * F.col("weight") / F.col("weight_out")).alias("share")
         followed = edges.join(nodes, F.col("source") == F.col("node")).select("node", "target", share)
-        # Each node's link to itself carries no mass. It adds the constant 1 and keeps the node in the result.
+        # Each node's link to itself carries no mass. It adds the constant 1 and passes on the node's earlier masses.
         links = materialize(followed.union(nodes.select("node", "node", F.lit(None))), f"{folder}/links")
 
-        count = nodes.count()
-        # A step that changes no mass by more than a factor of 1 + x leaves them all within 1 + x * horizon.
-        horizon = math.log(max(count, 1) / (1 - damping), 1 / damping) + 1 / (1 - damping)
-        masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
-        for check in itertools.count():
-            for _ in range(STEPS_PER_CHECK):
-                masses = _walk_one_step(masses, links)
-            masses = materialize(masses.join(nodes, "node"), f"{folder}/masses-{check}")
-            change = F.max(F.abs(F.col("mass") / F.col("previous") - 1))
-            jumping = F.sum(F.col("mass") * F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1))
-            change, total, jumping = masses.agg(change, F.sum("mass"), jumping).collect()[0]
-            if not count or change * horizon <= tolerance / 2:
-                return materialize(masses.select(*nodes.columns, (F.col("mass") / total).alias("score")))
-            # In the solution one unit per node jumps. Scaling to that removes the slowest part of the error.
-            masses = masses.select("node", (F.col("mass") * count / jumping).alias("mass"))
+        # The links stay where they are. Masses that are small enough are broadcast to links laid out by target,
+        # so a step needs no shuffle at all; otherwise they are shuffled to links laid out by source.
+        if Lookup.measure(nodes, "node").is_small:
+            tasks = min(spark.sparkContext.defaultParallelism, 1 + links.count() // MIN_LINKS_PER_TASK)
+            strategy, links = "broadcast", links.repartition(tasks, "target")
+        else:
+            strategy, links = "shuffle_hash", links.repartition("node")
+        with cached(links):
+            drain(links)
+            scores = _settled_scores(nodes, links, strategy, damping, tolerance, folder)
+        return materialize(nodes.join(scores, "node"))
+
+
+def _node_weights(edges: DataFrame) -> DataFrame:
+    none = F.lit(0).cast("bigint")
+    ends = F.stack(F.lit(2), "source", none, "weight", "target", "weight", none)
+    nodes = edges.select(ends.alias("node", "weight_in", "weight_out")).groupBy("node")
+    return nodes.agg(F.sum("weight_in").alias("weight_in"), F.sum("weight_out").alias("weight_out"))
+
+
+def _settled_scores(
+    nodes: DataFrame, links: DataFrame, strategy: str, damping: float, tolerance: float, folder: str
+) -> DataFrame:
+    # If a step changes no mass by more than x * (1 + mass / horizon), all are within 2x of their limits.
+    horizon = math.log(max(nodes.count(), 1) / (1 - damping), 1 / damping) + 1 / (1 - damping)
+    history = [F.col(f"mass_{step}") for step in range(1, STEPS_PER_CHECK + 1)]
+    *_, previous, mass = history
+    summary = F.max(F.abs(mass - previous) / (1 + mass / horizon)), F.sum(mass), _change_products()
+    masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass_0"))
+    for check in itertools.count():
+        for _ in range(STEPS_PER_CHECK):
+            masses = _walk_one_step(masses.hint(strategy), links)
+        masses = materialize(masses, f"{folder}/masses-{check}")
+        largest_change, total, products = masses.agg(*summary).collect()[0]
+        if total is None or largest_change <= tolerance / 4:
+            return masses.select("node", (mass / total).alias("score"))
+        blend = sum(weight * earlier for weight, earlier in zip(_blend_weights(products), history))
+        masses = masses.select("node", F.greatest(blend, F.lit(1.0)).alias("mass_0"))
 
 
 def _walk_one_step(masses: DataFrame, links: DataFrame) -> DataFrame:
-    mass, share = F.col("mass"), F.col("share")
-    flows = masses.join(links, "node").groupBy(F.col("target").alias("node"))
-    return flows.agg(
-        F.sum(F.coalesce(mass * share, F.lit(1.0))).alias("mass"), F.max(F.when(share.isNull(), mass)).alias("previous")
-    )
+    """Add the next column to a table of each ``node`` with its masses so far, ``mass_0``, ``mass_1`` and so on."""
+    earlier = masses.columns[1:]
+    kept = [F.expr(f"max({name}) FILTER (WHERE share IS NULL) AS {name}") for name in earlier]
+    inflow = F.expr(f"sum(coalesce({earlier[-1]} * share, 1)) AS mass_{len(earlier)}")
+    return masses.join(links, "node").groupBy(F.col("target").alias("node")).agg(*kept, inflow)
+
+
+def _change_products() -> Column:
+    """An aggregate: the lower triangle of the inner products of the changes that the steps have made."""
+    changes = [f"(mass_{step + 1} - mass_{step})" for step in range(STEPS_PER_CHECK)]
+    pairs = zip(*np.tril_indices(STEPS_PER_CHECK))
+    return F.array([F.expr(f"sum({changes[a]} * {changes[b]} / mass_{STEPS_PER_CHECK})") for a, b in pairs])
+
+
+def _blend_weights(products: list[float]) -> list[float]:
+    """Weights of the steps under which their changes cancel best (reduced rank extrapolation).
+
+    Going on from that blend instead of from the last step about halves the number of steps.
+    """
+    lower = np.zeros((STEPS_PER_CHECK, STEPS_PER_CHECK))
+    lower[np.tril_indices(STEPS_PER_CHECK)] = products
+    # The small ridge keeps the system solvable when some changes are multiples of others.
+    system = lower + np.tril(lower, -1).T + 1e-12 * lower.trace() * np.eye(STEPS_PER_CHECK)
+    weights = np.linalg.solve(system, np.ones(STEPS_PER_CHECK))
+    return (weights / weights.sum()).tolist()
 
 
 def pointer_components(pointers: DataFrame) -> DataFrame:

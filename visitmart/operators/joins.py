@@ -1,6 +1,6 @@
 """Joining facts with a lookup table of unknown size."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
@@ -31,6 +31,10 @@ class Lookup:
         size = table.agg(F.sum(row_bytes)).collect()[0][0] or 0
         return cls(table, key, size <= max_bytes)
 
+    def keyed_by(self, key: str) -> "Lookup":
+        """The same measured table, looked up by another of its columns."""
+        return replace(self, key=key)
+
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
         """Join ``facts`` (inner or left): by broadcast if the table is small, else with every key salted."""
         if self.is_small:

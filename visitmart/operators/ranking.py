@@ -20,7 +20,9 @@ def top_per_key(
     return rows.withColumn(rank, position).where(F.col(rank) <= top)
 
 
-def with_rows_before(rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column | None = None) -> DataFrame:
+def with_rows_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column | None = None
+) -> DataFrame:
     """Add ``total_before`` and ``key_total`` for an order whose values may be spread in any way.
 
     Range partitions serve as the blocks of :func:`with_total_before`. Their borders come from a sample, so

@@ -1,22 +1,37 @@
 """Operations over each key's rows in order, without ever sorting a whole key in one task.
 
-All follow one pattern. The caller cuts the order into *blocks*, such as hours. One window works inside each
-block; a second one sees a row or two per block and carries the state across block borders. However many rows
-a key has, a task thus holds one block of them or one summary per block.
+All follow one pattern. The order is cut into *blocks*, such as hours, and a window works inside each block. What
+must cross a block border is either copied over it or carried by a second window that sees a row or two per
+block. However many rows a key has, a task thus holds one block of them or one summary per block.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visitmart.functions.times import HOUR_MS, time_slot
 
+# Overlapping blocks are at least this many times as long as their overlap, which bounds the share of copies.
+REACHES_PER_BLOCK = 4
 
-def _earlier_rows(partition: Sequence[str], order: Sequence[Column | str]):
+
+def _earlier_rows(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def in_overlapping_blocks(rows: DataFrame, time: str, reach_ms: int) -> DataFrame:
+    """Add a time ``block`` in which every row finds all rows of the ``reach_ms`` before it.
+
+    Rows that near the end of their block are repeated in the next one, where ``is_context`` marks them.
+    """
+    block_ms = max(HOUR_MS, REACHES_PER_BLOCK * reach_ms)
+    own_block = time_slot(time, block_ms)
+    last_block = time_slot(F.col(time).cast("double") + reach_ms, block_ms)
+    placed = rows.withColumn("block", F.explode(F.sequence(own_block, last_block)))
+    return placed.withColumn("is_context", F.col("block") != own_block)
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, carry: Sequence[str]
 ) -> DataFrame:

@@ -1,14 +1,16 @@
 """Finding, for each key, a few other keys whose sets of members are similar.
 
 Candidates come from MinHash bands (Broder 1997; Indyk and Motwani 1998), pass a bitmap test that no similar
-pair can fail (Sandes et al. 2017), and are then counted exactly. No key's set is ever gathered into one value.
+pair can fail (Sandes et al. 2017), and are then compared exactly. A key's set is held as one array, whose length
+is bounded by the number of distinct members, such as the range of goods, however many rows the key has.
 """
 
-import itertools
 import math
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.operators.ranking import top_per_key
@@ -16,9 +18,13 @@ from visitmart.workspace import materialize, scratch
 
 # The chance that a pair right at the threshold shares no band. More similar pairs are missed far less often.
 MISS_RATE = 0.03
-FIRST_TRANCHE_KEYS = 256
-TRANCHE_GROWTH = 32
+# A small population has few pairs, so one miss weighs much, and extra bands cost little.
+MIN_BANDS = 32
+# How many others a key meets on average in each of its buckets before it checks whether it has enough partners.
+MEETINGS_PER_BUCKET = 32
+
 _BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
+_LOTS = 2**40
 
 
 def similar_sets(
@@ -26,55 +32,67 @@ def similar_sets(
 ) -> DataFrame:
     """Up to ``partners`` rows per key: ``key``, ``other``, the exact ``shared`` members and ``jaccard``.
 
-    Keys search the population in random tranches of growing size and stop once they have enough partners. A
-    key with very many partners is done after a small tranche, so crowds of near copies never meet in pairs,
-    and a key with few goes through all of the population, so no candidate is left out.
+    If buckets are crowded, keys search the population in random tranches of growing size and stop once they have
+    enough partners. A key with very many partners is done after a small tranche, so crowds of near copies never
+    meet in pairs, and a key with few goes through all of the population, so no candidate is left out.
     """
-    sets = rows.select(F.col(key).alias("key"), F.col(member).alias("member")).distinct()
-    sets = sets.withColumn("size", F.count("*").over(Window.partitionBy("key"))).where(F.col("size") >= min_size)
     with scratch(rows.sparkSession) as folder:
-        sets = materialize(sets.withColumn("id", F.xxhash64("key")), f"{folder}/sets")
-        population = max(sets.agg(F.approx_count_distinct("id")).collect()[0][0], 1)
-        seekers = buckets = materialize(_band_buckets(sets, population, min_jaccard), f"{folder}/buckets")
-        found = None
-        for step, in_tranche in enumerate(_tranches(population)):
+        sets = materialize(_gather_sets(rows, key, member).where(F.col("size") >= min_size), f"{folder}/sets")
+        band_buckets = _band_hasher(sets.count(), min_jaccard)(F.transform("members", lambda one: F.xxhash64(one)))
+        signatures = sets.select("id", "size", *_BITMAP_WORDS, band_buckets.alias("bucket"))
+        buckets = materialize(signatures, f"{folder}/signatures").withColumn("bucket", F.explode("bucket"))
+
+        seekers, found = buckets, None
+        for step, in_tranche in enumerate(_tranches(buckets)):
             if found is not None:
                 found = materialize(found, f"{folder}/found-{step}")
-                satisfied = found.where(F.col("rank") == partners).select(F.xxhash64("key").alias("id"))
-                seekers = buckets.join(satisfied, "id", "left_anti")
+                seekers = buckets.join(found.where(F.col("rank") == partners), "id", "left_anti")
             pairs = _verified(_candidates(seekers, buckets.where(in_tranche), min_jaccard), sets, min_jaccard)
             if found is not None:
                 pairs = pairs.unionByName(found.drop("rank"))
             found = top_per_key(pairs, ["key"], [F.desc("jaccard"), "other"], partners)
-        return materialize(found.drop("rank"))
+        return materialize(found.select("key", "other", "shared", "jaccard"))
 
 
-def _tranches(population: int) -> Iterator[Column]:
-    """Conditions on the hashed ``id`` that cut the population into ever larger random parts."""
-    lot, low = F.pmod("id", F.lit(population)), 0
-    for step in itertools.count():
-        high = FIRST_TRANCHE_KEYS * TRANCHE_GROWTH**step
-        yield (lot >= low) & (lot < high)
-        if high >= population:
-            return
-        low = high
+def _gather_sets(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """One row per ``key``: its hashed ``id``, its ``members``, their number as ``size``, and their bitmap."""
+    coded = rows.select(F.col(key).alias("key"), F.col(member).alias("member"), F.xxhash64(member).alias("code"))
+    word, bit = F.pmod(F.shiftright("code", 6), F.lit(len(_BITMAP_WORDS))), F.expr("shiftleft(1L, int(code & 63))")
+    bitmap = [F.bit_or(F.when(word == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_BITMAP_WORDS)]
+    sets = coded.groupBy("key").agg(F.collect_set("member").alias("members"), *bitmap)
+    return sets.withColumns({"id": F.xxhash64("key"), "size": F.size("members")})
 
 
-def _band_buckets(sets: DataFrame, population: int, min_jaccard: float) -> DataFrame:
-    """One row per set and band: its ``bucket``, with the set's ``id``, ``size`` and bitmap.
+def _band_hasher(population: int, min_jaccard: float):
+    """A column function from an array of hashed members to the set's bucket in each band.
 
     Bands get one hash longer with every tenfold population, which keeps chance meetings in buckets rare.
     """
-    hashes = max(1, round(math.log10(population)) - 1)
-    # A small population has few pairs, so one miss weighs much, and extra bands cost little.
-    bands = max(32, math.ceil(math.log(MISS_RATE) / math.log1p(-min(min_jaccard**hashes, 0.5))))
-    code = F.col("code")
-    minima = [F.min(F.xxhash64(code, F.col("band") * hashes + at)) for at in range(hashes)]
-    word, bit = F.pmod(F.shiftright(code, 6), F.lit(len(_BITMAP_WORDS))), F.expr("shiftleft(1L, int(code & 63))")
-    bitmap = [F.bit_or(F.when(word == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_BITMAP_WORDS)]
-    coded = sets.select("id", "size", F.xxhash64("member").alias("code")).repartition("id")
-    banded = coded.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands)))).groupBy("id", "size", "band")
-    return banded.agg(F.xxhash64(*minima).alias("bucket"), *bitmap).drop("band")
+    hashes = max(1, round(math.log10(max(population, 1))) - 1)
+    bands = max(MIN_BANDS, math.ceil(math.log(MISS_RATE) / math.log1p(-min(min_jaccard**hashes, 0.5))))
+    # Multiplying by an odd number permutes the 64-bit codes.
+    permutations = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | np.uint64(1)
+
+    @F.arrow_udf("array<bigint>")
+    def band_buckets(sets: pa.Array) -> pa.Array:
+        codes, offsets = sets.flatten().to_numpy().view(np.uint64), sets.offsets.to_numpy()
+        starts = offsets[:-1] - offsets[0]
+        buckets = [sum(np.minimum.reduceat(codes * factor, starts) for factor in band) for band in permutations]
+        return pa.array(list(np.column_stack(buckets).view(np.int64)), pa.list_(pa.int64()))
+
+    return band_buckets
+
+
+def _tranches(buckets: DataFrame) -> Iterator[Column]:
+    """Conditions on ``id`` that cut the population into ever larger random parts; one, if no bucket is crowded."""
+    size = F.col("count").cast("double")
+    crowding = buckets.groupBy("bucket").count().agg(F.sum(size * size) / F.sum(size)).first()[0] or 1
+    lot = F.pmod("id", F.lit(_LOTS)) / _LOTS
+    low, high = 0.0, MEETINGS_PER_BUCKET / crowding
+    while high < 1:
+        yield (lot >= low) & (lot < high)
+        low, high = high, high * MEETINGS_PER_BUCKET
+    yield lot >= low if low else F.lit(True)
 
 
 def _candidates(seekers: DataFrame, others: DataFrame, min_jaccard: float) -> DataFrame:
@@ -83,13 +101,14 @@ def _candidates(seekers: DataFrame, others: DataFrame, min_jaccard: float) -> Da
     unshared = F.greatest(differing, F.abs(F.col("a.size") - F.col("b.size")))
     sizes = F.col("a.size") + F.col("b.size")
     may_be_similar = (F.col("a.id") != F.col("b.id")) & ((sizes - unshared) / (sizes + unshared) >= min_jaccard)
-    meetings = seekers.alias("a").join(others.alias("b"), "bucket").where(may_be_similar)
+    # Spark takes an exploded table to be as small as its file, so it must be told not to broadcast this one.
+    meetings = seekers.alias("a").join(others.alias("b").hint("merge"), "bucket").where(may_be_similar)
     return meetings.select("a.id", F.col("b.id").alias("other_id")).distinct()
 
 
 def _verified(candidates: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
-    others = sets.withColumnsRenamed({"id": "other_id", "key": "other", "size": "other_size"})
-    matches = candidates.join(sets, "id").join(others, ["other_id", "member"])
-    pairs = matches.groupBy("key", "other", "size", "other_size").agg(F.count("*").cast("int").alias("shared"))
-    jaccard = F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
-    return pairs.select("key", "other", "shared", jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
+    own = sets.select("id", "key", "members")
+    pairs = candidates.join(own, "id").join(own.toDF("other_id", "other", "other_members"), "other_id")
+    pairs = pairs.withColumn("shared", F.size(F.array_intersect("members", "other_members")))
+    jaccard = F.col("shared") / (F.size("members") + F.size("other_members") - F.col("shared"))
+    return pairs.select("id", "key", "other", "shared", jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)

@@ -1,16 +1,17 @@
 """Visits to outside sites: flattening web logs and looking up what the sites are about."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitmart.functions.labels import column_label, normalize_label
-from visitmart.functions.payloads import evaluated_once, parse_json
-from visitmart.functions.times import HOUR_MS, MINUTE_MS, time_slot
+from visitmart.functions.payloads import parse_json
+from visitmart.functions.planning import evaluated_once
+from visitmart.functions.times import MINUTE_MS
 from visitmart.functions.urls import LOOSE_WWW, url_site
 from visitmart.operators.events import filled
 from visitmart.operators.joins import Lookup
-from visitmart.operators.sequences import with_previous
+from visitmart.operators.sequences import in_overlapping_blocks
 
 MOVE_GAP_MS = 30 * MINUTE_MS
 
@@ -55,13 +56,20 @@ def timed_visits(weblogs: DataFrame) -> DataFrame:
 
 
 def site_moves(weblogs: DataFrame) -> DataFrame:
-    """How often (``weight``) users go from a ``source`` site straight on to another, the ``target``."""
-    order, hour = ["timestamp", "site"], time_slot("timestamp", HOUR_MS)
-    visits = with_previous(timed_visits(weblogs).distinct(), ["uid"], order, hour, order)
-    is_near = F.try_subtract("timestamp", "previous.timestamp") <= MOVE_GAP_MS
-    moves = visits.where(is_near & (F.col("site") != F.col("previous.site")))
-    ends = F.col("previous.site").alias("source"), F.col("site").alias("target")
-    return moves.groupBy(*ends).agg(F.count("*").alias("weight"))
+    """How often (``weight``) users go from a ``source`` site straight on to another, the ``target``.
+
+    Repeats of a visit make no move, so they are dropped before anything is put in order.
+    """
+    blocks = in_overlapping_blocks(timed_visits(weblogs).distinct(), "timestamp", MOVE_GAP_MS)
+    in_order = Window.partitionBy("uid", "block").orderBy("timestamp", "site")
+    steps = blocks.select(
+        F.lag("site").over(in_order).alias("source"),
+        F.col("site").alias("target"),
+        F.try_subtract("timestamp", F.lag("timestamp").over(in_order)).alias("gap_ms"),
+        "is_context",
+    )
+    moves = steps.where(~F.col("is_context") & (F.col("gap_ms") <= MOVE_GAP_MS) & (F.col("source") != F.col("target")))
+    return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
 def _listings(domains: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from visitmart.functions.payloads import constant, evaluated_once
+from visitmart.functions.planning import constant, evaluated_once
 from visitmart.sources.tables import local_table
 
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
@@ -47,7 +47,7 @@ def pivot_counts(hits: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def pack(cells: DataFrame, names: Sequence[str], users: DataFrame | None = None, key: str = "uid") -> DataFrame:
-    """One row per key with ``cells``, a map from a name's position in ``names`` to its ``n``.
+    """One row per key with ``cells``, the sorted list of its ``n`` by their name's ``position`` in ``names``.
 
     Cells under other names are left out, but their key keeps its row. If ``users`` is given, its rows and
     columns are kept instead, whether or not they have cells.
@@ -62,20 +62,37 @@ def pack(cells: DataFrame, names: Sequence[str], users: DataFrame | None = None,
     packed = (
         cells.join(F.broadcast(positions), "column_name", "left")
         .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(entry)).alias("cells"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("cells"))
     )
     return packed if users is None else users.join(packed, key, "left")
 
 
-def widen(
-    cells: DataFrame, names: Sequence[str], fill: int | None = None, users: DataFrame | None = None
-) -> DataFrame:
+def dense(width: int, fill: int | None) -> Column:
+    """The packed ``cells`` of a row as an array of ``width`` values, with ``fill`` where there is no cell.
+
+    The gaps between cells are filled a run at a time, which spares a search for each of the many empty places.
+    """
+    cells = F.col("cells")
+
+    def gap(after: Column, until: Column | int) -> Column:
+        return F.array_repeat(F.lit(fill), until - F.coalesce(after.position + 1, F.lit(0)))
+
+    runs = F.transform(cells, lambda cell, at: F.array_append(gap(F.get(cells, at - 1), cell.position), cell.n))
+    last_gap = gap(F.try_element_at(cells, F.lit(-1)), width)
+    return F.concat(F.coalesce(F.flatten(runs), F.array()), last_gap)
+
+
+def cell_total() -> Column:
+    """The sum of a row's packed ``cells``; 0 if it has none."""
+    return F.zeroifnull(F.aggregate("cells", F.lit(0).cast("bigint"), lambda total, cell: total + cell.n))
+
+
+def widen(cells: DataFrame, names: Sequence[str], fill: int | None = None, users: DataFrame | None = None) -> DataFrame:
     """The rows of :func:`pack` with one column per name; ``fill`` stands where there is no cell."""
-    packed = pack(cells, names, users)
-    absent = "null" if fill is None else fill
-    keep = packed.columns[:-1]
-    columns = [f"coalesce(cells[{at}], {absent}) AS c{at}" for at in range(len(names))]
-    return packed.selectExpr(*keep, *columns).toDF(*keep, *names)
+    rows = pack(cells, names, users).withColumn("cells", dense(len(names), fill))
+    keep = rows.columns[:-1]
+    columns = [f"get(cells, {at}) AS c{at}" for at in range(len(names))]
+    return rows.selectExpr(*keep, *columns).toDF(*keep, *names)
 
 
 def numbered(wide: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:

@@ -114,10 +114,9 @@ def declared_mart(sources: MartSources, columns: Sequence[str]) -> DataFrame:
 
 def load_mart(sources: MartSources, database: Database, table: str, replace_table: bool = False) -> None:
     """Build the mart, check that uid is its key, and only then write it to a relational table."""
-    with wide_clients(sources.clients(), sources.hits()) as built, cached(built) as mart:
+    with wide_clients(sources.clients(), sources.hits()) as mart:
         check_unique(mart, "uid")
-        uid_bytes = mart.agg(F.max(F.octet_length("uid"))).collect()[0][0] or 0
-        database.write_wide(mart, table, "uid", uid_bytes, replace_table)
+        database.write_wide(mart, table, "uid", replace_table)
 
 
 def store_mart(sources: MartSources, snapshots: Snapshots, name: str) -> None:

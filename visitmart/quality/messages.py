@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from visitmart.functions.payloads import evaluated_once, parse_json, payload_text
+from visitmart.functions.payloads import parse_json, payload_text
+from visitmart.functions.planning import evaluated_once
 from visitmart.operators.events import filled, is_trade, with_event_array
 from visitmart.operators.sequences import with_previous
 from visitmart.schemas import SHOP_EVENT
@@ -88,9 +89,8 @@ def field_profile(messages: DataFrame) -> DataFrame:
     marked = F.regexp_replace(payload_text(F.col("value")), _JSON_STRING, '"s$1"')
     parsed = messages.select(evaluated_once(parse_json(marked, MapType(StringType(), StringType()))).alias("parsed"))
     objects = parsed.where(F.col("parsed.whole") & filled("parsed.object") & F.isnull("parsed.misfit"))
-    shapes = objects.groupBy(
-        F.map_keys("parsed.object").alias("names"), F.transform(F.map_values("parsed.object"), _json_type).alias("types")
-    ).count()
+    names, types = F.map_keys("parsed.object"), F.transform(F.map_values("parsed.object"), _json_type)
+    shapes = materialize(objects.groupBy(names.alias("names"), types.alias("types")).count())
     fields = shapes.select("*", F.posexplode("names").alias("position", "name"))
     is_last_mention = F.array_position(F.reverse("names"), F.col("name")) == F.size("names") - F.col("position")
     field = F.substr("name", F.lit(2)).alias("field_name"), F.get("types", "position").alias("json_type")

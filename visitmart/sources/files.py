@@ -2,15 +2,21 @@
 
 Output is published by renaming it, so, like Spark's own streaming checkpoints, it wants a file system
 whose renames are atomic. Only names and small control files pass through here, never table data.
+
+Existing output is never deleted. What a job is told to replace is kept in a ``_replaced`` folder, from which it
+can be restored, and how long it stays there is left to the owner of the data.
 """
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
+STAGING = "_staging"
+REPLACED = "_replaced"
 
 
 def _path(spark: SparkSession, path: str):
@@ -55,6 +61,13 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def set_aside(spark: SparkSession, path: str, keep_in: str) -> None:
+    """Make room at ``path``: move what is there, if anything, into the folder ``keep_in``."""
+    if exists(spark, path):
+        make_folder(spark, keep_in)
+        move(spark, path, f"{keep_in}/{_path(spark, path).getName()}")
+
+
 def move_into(spark: SparkSession, source: str, target: str) -> None:
     """Merge the folder ``source`` into ``target``, renaming whole subfolders where it can.
 
@@ -98,7 +111,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small control file. It appears whole or not at all, and never replaces another."""
     system, located = _locate(spark, path)
-    draft = f"{located.getParent().toString()}/.draft-{uuid.uuid4().hex}"
+    draft = f"{located.getParent().toString()}/.draft-{unique_name()}"
     stream = system.create(_path(spark, draft), False)
     try:
         stream.write(bytearray(text.encode()))
@@ -107,31 +120,46 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
+def unique_name() -> str:
+    """A name that no other run uses. It starts with the UTC time, so old leftovers are easy to tell."""
+    return f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:16]}"
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the caller itself made earlier in this run."""
+    system, located = _locate(spark, folder)
+    system.delete(located, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, keep_on_error: bool = False) -> Iterator[str]:
     """Make a new folder below ``parent`` and remove that folder, and nothing else, after the block.
 
     ``keep_on_error`` leaves it in place when the block fails, for work that a later run must finish.
     """
-    folder = f"{parent}/{uuid.uuid4().hex}"
-    system, located = _locate(spark, folder)
-    system.mkdirs(located)
+    folder = f"{parent}/{unique_name()}"
+    make_folder(spark, folder)
     finished = False
     try:
         yield folder
         finished = True
     finally:
         if finished or not keep_on_error:
-            system.delete(located, True)
+            remove_own_folder(spark, folder)
 
 
 @contextmanager
-def publishing(spark: SparkSession, target: str) -> Iterator[str]:
-    """Yield a draft path that is renamed to ``target`` if the block succeeds."""
-    if exists(spark, target):
+def publishing(spark: SparkSession, target: str, replace: bool = False) -> Iterator[str]:
+    """Yield a draft path that is renamed to ``target`` if the block succeeds.
+
+    An existing ``target`` is an error unless ``replace`` is set; it is then set aside once the draft is ready.
+    """
+    if exists(spark, target) and not replace:
         raise FileExistsError(f"{target} already exists")
     system, located = _locate(spark, target)
     parent = system.makeQualified(located).getParent().toString()
-    with temporary_folder(spark, f"{parent}/_staging") as staging:
+    with temporary_folder(spark, f"{parent}/{STAGING}") as staging:
         yield f"{staging}/draft"
+        if replace:
+            set_aside(spark, target, f"{parent}/{REPLACED}/{unique_name()}")
         move(spark, f"{staging}/draft", target)

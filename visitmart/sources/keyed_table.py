@@ -1,8 +1,10 @@
-"""A Parquet table that a stream upserts into, one numbered version per micro-batch."""
+"""A Parquet table that a stream upserts into, batch by batch."""
 
 import json
+import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,23 +13,43 @@ from pyspark.sql.types import StructType
 from visitmart.sources import files
 from visitmart.sources.tables import drain, empty_table
 
-_FULL, _CHANGES = "full", "changes"
+
+class _Part(NamedTuple):
+    """A folder that holds the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    @classmethod
+    def named(cls, name: str) -> "_Part":
+        return cls(*map(int, name.removeprefix("batches=").split("-")))
+
+    @property
+    def name(self) -> str:
+        return f"batches={self.first:010d}-{self.last:010d}"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``keys``.
+    """A table with one row per ``keys``; without keys, rows are only appended.
+
+    A batch's value replaces the stored one, unless ``combine`` gives an aggregate for the column, such as its sum.
 
-    A batch's value replaces the stored one, unless ``combine`` gives an aggregate for the column, such as
-    its sum. Every ``fold_every``-th version holds the whole table. Those in between hold only their batch,
-    which :meth:`read` merges in, so that a large table is not rewritten for every small batch.
+    A batch is stored as a part of its own, which :meth:`read` merges with the others. Every ``fold_every`` batches
+    are folded into one part, every ``fold_every`` of those again, and so on. There are thus few parts to merge, and
+    the whole table is rewritten ever more rarely as it grows. With ``fold_every=1`` each batch rewrites it.
+
+    The parts that this object wrote are removed ``grace_seconds`` after they were folded, which gives running
+    readers time to finish. Parts of earlier runs are never removed.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     combine: Mapping[str, Column] = field(default_factory=dict)
-    fold_every: int = 20
+    fold_every: int = 10
+    grace_seconds: float = 600
+    _own_parts: dict[_Part, float] = field(default_factory=dict, init=False, repr=False)
 
     def create(self, schema: StructType) -> None:
         """Record the table's columns, unless it exists already."""
@@ -36,23 +58,26 @@ class KeyedTable:
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch that has one row per key. A batch that was applied before changes nothing."""
-        versions = self._live_versions()
-        if versions and batch_id <= versions[-1][0]:
+        live = self._live_parts()
+        if live and batch_id <= live[-1].last:
             drain(batch)
             return
-        kind = _CHANGES if 0 < len(versions) < self.fold_every else _FULL
-        if versions and kind == _FULL:
-            batch = self._merge(batch.withColumn("version", F.lit(batch_id)).unionByName(self._scan(versions)))
-        with files.publishing(self.spark, self._folder(batch_id, kind)) as draft:
+        folded = [part for part in live if part.last >= self._fold_from(batch_id)]
+        if folded:
+            newest = batch.withColumn("batches", F.lit(f"{batch_id:010d}"))
+            batch = self._merge(newest.unionByName(self._scan(folded)))
+        part = _Part(folded[0].first if folded else batch_id, batch_id)
+        with files.publishing(self.spark, self._folder(part)) as draft:
             batch.write.parquet(draft)
+        self._retire(folded, successor=part)
 
     def read(self) -> DataFrame:
         """The current table."""
-        versions = self._live_versions()
-        if not versions:
+        live = self._live_parts()
+        if not live:
             return empty_table(self.spark, self._schema())
-        rows = self._scan(versions)
-        return self._merge(rows) if len(versions) > 1 else rows.drop("version")
+        rows = self._scan(live)
+        return self._merge(rows) if len(live) > 1 else rows.drop("batches")
 
     def _schema_file(self) -> str:
         return f"{self.path}/_schema.json"
@@ -63,26 +88,43 @@ class KeyedTable:
             raise FileNotFoundError(f"No table was created at {self.path}")
         return StructType.fromJson(json.loads(text))
 
-    def _folder(self, version: int, kind: str) -> str:
-        return f"{self.path}/kind={kind}/version={version}"
-
-    def _live_versions(self) -> list[tuple[int, str]]:
-        """The newest full version and the changes after it."""
-        stored = sorted(
-            (int(name.removeprefix("version=")), kind)
-            for kind in (_FULL, _CHANGES)
-            for name in files.children(self.spark, f"{self.path}/kind={kind}")
-        )
-        newest_full = max((version for version, kind in stored if kind == _FULL), default=0)
-        return [(version, kind) for version, kind in stored if version >= newest_full]
-
-    def _scan(self, versions: list[tuple[int, str]]) -> DataFrame:
-        schema = self._schema().add("kind", "string").add("version", "long")
-        folders = [self._folder(version, kind) for version, kind in versions]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders).drop("kind")
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part.name}"
+
+    def _fold_from(self, batch_id: int) -> int:
+        """The first batch of the longest run that ``batch_id`` completes."""
+        if self.fold_every == 1:
+            return 0
+        span = 1
+        while (batch_id + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        return batch_id + 1 - span
+
+    def _live_parts(self) -> list[_Part]:
+        """The parts that have not been folded into a later one, oldest first."""
+        live = []
+        for part in sorted(map(_Part.named, files.children(self.spark, self.path)), key=lambda part: -part.last):
+            if not live or part.last < live[0].first:
+                live.insert(0, part)
+        return live
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(self._schema().add("batches", "string")).option("basePath", self.path)
+        return reader.parquet(*map(self._folder, parts))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        columns = [name for name in rows.columns if name != "version"]
+        columns = [name for name in rows.columns if name != "batches"]
+        if not self.keys:
+            return rows.select(columns)
         changing = [name for name in columns if name not in self.keys]
-        values = [self.combine.get(name, F.max_by(name, "version")).alias(name) for name in changing]
+        values = [self.combine.get(name, F.max_by(name, "batches")).alias(name) for name in changing]
         return rows.groupBy(*self.keys).agg(*values).select(columns)
+
+    def _retire(self, folded: Sequence[_Part], successor: _Part) -> None:
+        """Note until when each of this object's own parts is needed, and remove those whose time is up."""
+        now = time.monotonic()
+        self._own_parts[successor] = float("inf")
+        self._own_parts.update({part: now + self.grace_seconds for part in folded if part in self._own_parts})
+        for part in [part for part, needed_until in self._own_parts.items() if needed_until <= now]:
+            files.remove_own_folder(self.spark, self._folder(part))
+            del self._own_parts[part]

@@ -3,10 +3,11 @@
 import hashlib
 import os
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitmart.sources.stores import Store
 from visitmart.sources.tables import local_table
@@ -17,7 +18,9 @@ PASSWORD_VARIABLE = "VISITMART_JDBC_PASSWORD"
 
 # PostgreSQL's limit on identifiers, the lowest among the common databases.
 MAX_NAME_BYTES = 63
+MIN_KEY_LENGTH = 255
 INSERT_BATCH_ROWS = 10_000
+LOAD_ATTEMPTS = 3
 
 
 def storable_name(name: str) -> str:
@@ -71,22 +74,39 @@ class Database:
         split = {"partitionColumn": column, "lowerBound": lower, "upperBound": upper, "numPartitions": ranges}
         return self.read(spark, name, split)
 
-    def write(self, rows: DataFrame, name: str, replace: bool = False, column_types: str | None = None) -> None:
-        """Create the table ``name`` from ``rows``. An existing table is an error unless ``replace`` is set."""
+    def count(self, spark: SparkSession, name: str) -> int:
+        """The number of rows in a table, counted by the database."""
+        return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {name}) counted").collect()[0][0])
+
+    def write(self, rows: DataFrame, name: str, replace: bool = False, key: str | None = None) -> None:
+        """Create the table ``name`` from ``rows``. An existing table is an error unless ``replace`` is set.
+
+        A text ``key`` gets a type that every database can index and compare.
+
+        Each task inserts in one transaction. If its executor is lost between the commit and the report, Spark runs
+        it again and its rows are stored twice. The load therefore counts the table and starts over if it is off.
+        """
+        key_bytes = F.max(F.octet_length(key)) if key else F.lit(None)
+        expected, key_bytes = rows.agg(F.count("*"), key_bytes).collect()[0]
         options = {"batchsize": INSERT_BATCH_ROWS}
-        if column_types:
-            options["createTableColumnTypes"] = column_types
+        if key:
+            options["createTableColumnTypes"] = f"{key} VARCHAR({max(key_bytes or 0, MIN_KEY_LENGTH)})"
         # A shuffle rather than a coalesce, so that the work before the insert keeps all its tasks.
-        spread = rows.repartition(self.connections)
-        self.table(name, options).write(spread, "overwrite" if replace else "errorifexists")
+        tasks = min(self.connections, 1 + expected // INSERT_BATCH_ROWS)
+        spread = rows.repartition(tasks, key) if key else rows.repartition(tasks)
+        for attempt in range(LOAD_ATTEMPTS):
+            self.table(name, options).write(spread, "overwrite" if replace or attempt else "errorifexists")
+            if self.count(rows.sparkSession, name) == expected:
+                return
+        raise RuntimeError(f"{name} does not hold the expected {expected} rows after {LOAD_ATTEMPTS} loads")
 
-    def write_wide(self, rows: DataFrame, name: str, key: str, key_bytes: int, replace: bool = False) -> None:
-        """Store a table whose column names come from data, keyed by text of at most ``key_bytes``.
+    def write_wide(self, rows: DataFrame, name: str, key: str, replace: bool = False) -> None:
+        """Store a table whose column names come from data.
 
         Names that a database cannot hold are shortened; the table ``<name>_columns`` keeps the full ones.
         """
         stored = [storable_name(column) for column in rows.columns]
-        self.write(rows.toDF(*stored), name, replace, f"{key} VARCHAR({max(key_bytes, 255)})")
+        self.write(rows.toDF(*stored), name, replace, key)
         names = local_table(
             rows.sparkSession, "stored_name string, full_name string", stored_name=stored, full_name=rows.columns
         )

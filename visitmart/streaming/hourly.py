@@ -14,11 +14,11 @@ from visitmart.operators import metrics
 from visitmart.operators.events import filled, is_buy, is_trade, is_view, stream_events
 from visitmart.plans.mart import client_segments
 from visitmart.schemas import SHOP_EVENT
-from visitmart.sources.batch_log import message_folder
+from visitmart.sources.batch_log import BatchLog, message_folder
 from visitmart.sources.keyed_table import KeyedTable
 from visitmart.sources.tables import read_table, stream_table
 from visitmart.sources.topics import MessageSink
-from visitmart.streaming.runtime import StreamRun, by_arrival, catch_up_run, replay
+from visitmart.streaming.runtime import LARGE_STATE, SMALL_STATE, StreamRun, by_arrival, catch_up_run, replay
 from visitmart.workspace import new_folder
 
 MAX_LATE_MS = 2 * HOUR_MS
@@ -37,12 +37,14 @@ def send_hourly_metrics(
 ) -> StreamingQuery:
     """Send one JSON message with the current totals for every hour that a micro-batch touches."""
     hours = metrics.hourly_metrics(stream_events(messages), watermark)
-    return run.start(metrics.to_messages(hours), sink.append)
+    if isinstance(sink, BatchLog):
+        run.check_output(messages.sparkSession, sink.path)
+    return run.start(metrics.to_messages(hours), sink.append, SMALL_STATE)
 
 
 def serve_hourly_metrics(messages: DataFrame, run: StreamRun, table: KeyedTable) -> StreamingQuery:
     """Keep the current totals of every hour in ``table``."""
-    return run.upsert(metrics.hourly_metrics(stream_events(messages)), table)
+    return run.upsert(metrics.hourly_metrics(stream_events(messages)), table, SMALL_STATE)
 
 
 def last_messages(sent: DataFrame, *measures: Column) -> DataFrame:
@@ -70,8 +72,11 @@ def serve_on_time_metrics(
     """
     events = stream_events(messages, "msg_partition", "msg_offset", "arrived_at")
     watermark = f"{MAX_LATE_MS + MAX_EARLY_MS + disorder_ms} milliseconds"
-    totals = run.branch("totals").upsert(metrics.hourly_metrics(events.where(is_on_time()), watermark), table)
-    return [totals, run.branch("diverted").writer(events.where(~is_on_time())).start(diverted_dir, "parquet")]
+    hours = metrics.hourly_metrics(events.where(is_on_time()), watermark)
+    return [
+        run.branch("totals").upsert(hours, table, SMALL_STATE),
+        run.branch("diverted").writer(events.where(~is_on_time())).start(diverted_dir, "parquet"),
+    ]
 
 
 def _drop_copies_in_task(rows: DataFrame) -> DataFrame:
@@ -104,7 +109,7 @@ def deduplicated_hourly_metrics(events: DataFrame) -> DataFrame:
 
 def serve_deduplicated_metrics(messages: DataFrame, run: StreamRun, table: KeyedTable) -> StreamingQuery:
     """Keep hourly totals that ignore redelivered events, however late the copy comes."""
-    return run.upsert(deduplicated_hourly_metrics(stream_events(messages)), table, large_state=True)
+    return run.upsert(deduplicated_hourly_metrics(stream_events(messages)), table, LARGE_STATE)
 
 
 def sliding_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -118,7 +123,7 @@ def serve_sliding_revenue(messages: DataFrame, run: StreamRun, table: KeyedTable
     start = (time_slot("timestamp", SLIDE_MS) - F.col("steps_back")) * (SLIDE_MS // SECOND_MS)
     windows = trades.withColumn("steps_back", steps_back).groupBy(start.alias("start_ts"), "category")
     counts = F.count_if(is_view()).alias("views"), F.count_if(is_buy()).alias("purchases")
-    return run.upsert(metrics.with_hour_end(windows.agg(*counts, metrics.revenue_or_zero())), table)
+    return run.upsert(metrics.with_hour_end(windows.agg(*counts, metrics.revenue_or_zero())), table, SMALL_STATE)
 
 
 def _segment_totals() -> dict[str, Column]:
@@ -147,9 +152,7 @@ def serve_segment_revenue(
     Summing per buyer before the lookup, which a stream-static join cannot do, keeps a shared account and the
     unidentified buyers from crowding one task once the register is too large to broadcast.
     """
-    events = stream_events(messages)
-    table.create(segment_revenue(events, profiles).schema)
-    return run.start(events, lambda batch, batch_id: table.upsert(segment_revenue(batch, profiles), batch_id))
+    return run.add_up(stream_events(messages), partial(segment_revenue, profiles=profiles), table)
 
 
 def hourly_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,7 @@ def _count_web_visits(lines: DataFrame, columns: Lookup) -> DataFrame:
 
 def serve_web_counts(lines: DataFrame, run: StreamRun, table: KeyedTable, domains: DataFrame) -> StreamingQuery:
     """Add the visits in a text stream of raw web log lines to the per-user category counts in ``table``."""
-    columns = web_columns(domains)
-    table.create(_count_web_visits(lines, columns).schema)
-    return run.start(lines, lambda batch, batch_id: table.upsert(_count_web_visits(batch, columns), batch_id))
+    return run.add_up(lines, partial(_count_web_visits, columns=web_columns(domains)), table)
 
 
 def stream_split_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,12 @@ from visitmart.workspace import new_folder, scratch
 
 DEFAULT_INTERVAL = "5 seconds"
 
+# State of a few rows per hour needs few partitions however large the cluster is, because tasks aggregate before the
+# shuffle. Every further partition would only add checkpoint files to every batch.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
+
 # State that grows with users or events is kept on the executors' disks instead of their heaps.
-_LARGE_STATE_SETTINGS = {
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,18 +28,23 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the block, those of ``settings`` that the user has left unset."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` for the block. A stream started in it keeps them, as it takes a copy of the session."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
@@ -52,25 +61,39 @@ class StreamRun:
         """The settings of one of several streams that make up a job."""
         return StreamRun(f"{self.checkpoint}/{name}", self.interval)
 
-    def stream_id(self, spark: SparkSession) -> str:
-        """The id that Spark gave the started stream. It lasts as long as the checkpoint does."""
-        return json.loads(files.read_text(spark, f"{self.checkpoint}/metadata"))["id"]
+    def stream_id(self, spark: SparkSession) -> str | None:
+        """The id that Spark gave the stream, None before its first start. It lasts as long as the checkpoint."""
+        metadata = files.read_text(spark, f"{self.checkpoint}/metadata")
+        return metadata and json.loads(metadata)["id"]
+
+    def check_output(self, spark: SparkSession, folder: str) -> None:
+        """Refuse a folder that another stream has filled: its batch numbers would pass for replays and be skipped."""
+        if self.stream_id(spark) is None and files.children(spark, folder):
+            raise FileExistsError(f"{folder} holds batches that the checkpoint {self.checkpoint} does not know")
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return rows.writeStream.option("checkpointLocation", self.checkpoint).trigger(**trigger)
 
-    def start(
-        self, rows: DataFrame, apply_batch: Callable[[DataFrame, int], None], large_state: bool = False
-    ) -> StreamingQuery:
-        """Hand each micro-batch's new and changed rows, and its number, to ``apply_batch``."""
-        with _default_settings(rows.sparkSession, _LARGE_STATE_SETTINGS if large_state else {}):
-            return self.writer(rows).outputMode("update").foreachBatch(apply_batch).start()
+    def start(self, rows: DataFrame, handle: BatchHandler, state: Mapping[str, str] | None = None) -> StreamingQuery:
+        """Hand each micro-batch's new and changed rows, and its number, to ``handle``.
 
-    def upsert(self, rows: DataFrame, table: KeyedTable, large_state: bool = False) -> StreamingQuery:
+        ``state`` is :data:`SMALL_STATE` or :data:`LARGE_STATE` for a stream that has any.
+        """
+        with _starting_with(rows.sparkSession, state or {}):
+            return self.writer(rows).outputMode("update").foreachBatch(handle).start()
+
+    def upsert(self, rows: DataFrame, table: KeyedTable, state: Mapping[str, str]) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregate."""
+        self.check_output(rows.sparkSession, table.path)
         table.create(rows.schema)
-        return self.start(rows, table.upsert, large_state)
+        return self.start(rows, table.upsert, state)
+
+    def add_up(self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: KeyedTable) -> StreamingQuery:
+        """Add the summary of each micro-batch to ``table``, which is then the only copy of the totals."""
+        self.check_output(rows.sparkSession, table.path)
+        table.create(summarise(rows).schema)
+        return self.start(rows, lambda batch, batch_id: table.upsert(summarise(batch), batch_id))
 
 
 def catch_up_run(spark: SparkSession) -> StreamRun:

@@ -13,10 +13,9 @@ from visitmart.operators.events import filled, is_buy, is_trade, is_view, stream
 from visitmart.operators.metrics import revenue_or_zero
 from visitmart.operators.sequences import as_of_join
 from visitmart.operators.sessions import number_sessions, session_pieces
-from visitmart.sources.batch_log import BatchLog
 from visitmart.sources.keyed_table import KeyedTable
 from visitmart.sources.tables import read_table, stream_table
-from visitmart.streaming.runtime import StreamRun, by_arrival, catch_up_run, replay
+from visitmart.streaming.runtime import LARGE_STATE, StreamRun, by_arrival, catch_up_run, replay
 from visitmart.workspace import new_folder
 
 CONVERSION_MS = 30 * MINUTE_MS
@@ -30,19 +29,14 @@ def item_count_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["uid", "column_name"], combine)
 
 
-def serve_item_counts(messages: DataFrame, run: StreamRun, table: KeyedTable) -> StreamingQuery:
-    """Add each micro-batch's buys and views per user and item to ``table``.
-
-    The table is the only copy of the totals, so the stream itself carries no state.
-    """
+def _count_items(events: DataFrame) -> DataFrame:
+    cells = events.where(is_trade() & filled("uid")).groupBy("uid", item_column().alias("column_name"))
+    return cells.agg(F.count("*").alias("event_count"), F.max("timestamp").alias("last_ms"))
 
-    def count(trades: DataFrame) -> DataFrame:
-        cells = trades.groupBy("uid", item_column().alias("column_name"))
-        return cells.agg(F.count("*").alias("event_count"), F.max("timestamp").alias("last_ms"))
 
-    trades = stream_events(messages).where(is_trade() & filled("uid"))
-    table.create(count(trades).schema)
-    return run.start(trades, lambda batch, batch_id: table.upsert(count(batch), batch_id))
+def serve_item_counts(messages: DataFrame, run: StreamRun, table: KeyedTable) -> StreamingQuery:
+    """Add each micro-batch's buys and views per user and item to ``table``."""
+    return run.add_up(stream_events(messages), _count_items, table)
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -56,7 +50,7 @@ def serve_sessions(messages: DataFrame, run: StreamRun, table: KeyedTable) -> St
     retracted. Spark's session windows would have to drop late events or rewrite all sessions in every batch.
     """
     measures = F.count("*").alias("events"), F.count_if(is_buy()).alias("purchases"), revenue_or_zero()
-    return run.upsert(session_pieces(stream_events(messages), *measures), table, large_state=True)
+    return run.upsert(session_pieces(stream_events(messages), *measures), table, LARGE_STATE)
 
 
 def current_sessions(table: KeyedTable) -> DataFrame:
@@ -80,30 +74,35 @@ def match_views(trades: DataFrame) -> DataFrame:
     return matched.withColumnRenamed("timestamp", "viewed_ms").withColumn("abandoned", F.isnull("bought_ms"))
 
 
+def _within_reach(logged: DataFrame, batch_id: int) -> DataFrame:
+    """The logged trades of a batch, and the earlier ones of the same user and item that could match them."""
+    new = logged.where(F.col("batch_id") == batch_id)
+    if batch_id == 0:
+        return new
+    reach = new.select("uid", "item", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
+    earlier = logged.where(F.col("batch_id") < batch_id)
+    return new.unionByName(earlier.join(reach.distinct(), ["uid", "item", "slot"], "left_semi"))
+
+
 def serve_conversions(messages: DataFrame, run: StreamRun, table: KeyedTable) -> StreamingQuery:
     """Keep a verdict for every view in ``table``, revising it when a fitting buy turns up, however late.
 
     A stream-stream join would pair every view with every nearby buy and could only report abandoned views
     by giving up on late events. Instead, views and buys are logged, and each batch is matched together with
-    the logged events of the same user and item that lie within reach of its own.
+    the logged events within reach of its own.
     """
     trades = stream_events(messages, "msg_partition", "msg_offset").where(is_trade() & filled("uid", "item_id"))
     slot = time_slot("timestamp", CONVERSION_MS).alias("slot")
     item = normalize_label("item_id").alias("item")
     trades = trades.select("msg_partition", "msg_offset", "uid", item, "event_type", "timestamp", slot)
-    log = BatchLog(f"{table.path}/_log/trades", trades.schema, "parquet")
+    log = KeyedTable(table.spark, f"{table.path}/_log/trades", keys=[])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        logged = log.read(batch.sparkSession)
-        relevant = new = logged.where(F.col("batch_id") == batch_id)
-        if batch_id > 0:
-            nearby = F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot")
-            reach = new.select("uid", "item", nearby).distinct()
-            earlier = logged.where(F.col("batch_id") < batch_id)
-            relevant = new.unionByName(earlier.join(reach, ["uid", "item", "slot"], "left_semi"))
-        table.upsert(match_views(relevant), batch_id)
+        log.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
+        table.upsert(match_views(_within_reach(log.read(), batch_id)), batch_id)
 
+    run.check_output(table.spark, table.path)
+    log.create(StructType(list(trades.schema)).add("batch_id", "long"))
     table.create(StructType.fromDDL(_VERDICT))
     return run.start(trades, apply_batch)
 

@@ -6,7 +6,6 @@ the tasks it was running.
 
 import re
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
 
@@ -36,7 +35,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path for output that a returned DataFrame will go on reading."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark)}/{label}-{files.unique_name()}"
 
 
 def scratch(spark: SparkSession) -> AbstractContextManager[str]:

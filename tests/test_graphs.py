@@ -8,6 +8,7 @@ import pytest
 from tests.support import assert_matches_sql, assert_same_rows, frame, sql_rows, tuples
 from visitmart.analytics import attribution, site_graph
 from visitmart.analytics.site_graph_sql import SITE_MOVES
+from visitmart.operators import joins
 from visitmart.operators.graphs import page_rank, pointer_components
 from visitmart.operators.shared_sql import LISTINGS, VISITS
 from visitmart.operators.visits import site_moves
@@ -39,7 +40,9 @@ def test_site_rank_is_the_limit_of_the_walk(spark, data_dir):
     assert_page_rank(tuples(site_graph.site_rank(spark, data_dir)), sql_rows(data_dir, SITE_MOVES))
 
 
-def test_page_rank_converges_on_slowly_mixing_graphs(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.MAX_BROADCAST_BYTES], ids=["shuffled", "broadcast"])
+def test_page_rank_converges_on_slowly_mixing_graphs(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
     star = [(f"leaf{n}", "hub", 1) for n in range(200)] + [("hub", "twin", 1), ("twin", "hub", 1)]
     chain = [(f"link{n}", f"link{n + 1}", n + 1) for n in range(40)]
     edges = [*star, *chain, ("x", "y", 3), ("y", "x", 1)]

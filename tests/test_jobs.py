@@ -6,16 +6,18 @@ import pytest
 
 from tests.support import assert_matches_sql, bag, settings
 from visitmart import schemas
-from visitmart.__main__ import main
-from visitmart.jobs import batch, streams
+from visitmart.__main__ import JOBS, main
+from visitmart.learning.demographics import score_log
 from visitmart.operators import wide
-from visitmart.plans import mart, mart_sql, matrix, matrix_sql, metrics_sql, split_sql
+from visitmart.plans import ingest_sql, mart, mart_sql, matrix, matrix_sql, metrics_sql, split, split_sql
+from visitmart.quality import messages_sql
 from visitmart.sources.batch_log import message_folder
 from visitmart.sources.relational import embedded_database, new_table_name
 from visitmart.sources.snapshots import Snapshots
 from visitmart.sources.tables import read_table
+from visitmart.sources.topics import before
 from visitmart.sources.trees import EventTrees
-from visitmart.streaming import hourly, users, users_sql
+from visitmart.streaming import hourly, hourly_sql, landing, landing_sql, users, users_sql
 
 
 @pytest.fixture
@@ -33,7 +35,7 @@ def mart_inputs(odd_dir):
     return {name: f"{odd_dir}/{name}.parquet" for name in schemas.MART_SOURCES}
 
 
-@pytest.mark.parametrize("job", [*batch.JOBS, *streams.JOBS], ids=lambda job: job.name)
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.name)
 def test_help_lists_every_parameter(job, capsys):
     with pytest.raises(SystemExit):
         main([job.name, "--help"])
@@ -106,5 +108,64 @@ def test_streamed_trees_can_be_compacted(spark, run, odd_dir, tmp_path):
 
 def test_reports_run_on_landed_tables(spark, run, mart_inputs, odd_dir, tmp_path):
     run("land", client_profiles=mart_inputs["client_profiles"], data_dir=tmp_path)
-    run("report", query="plans.mart.client_age_bands", data_dir=tmp_path, output_dir=tmp_path / "bands")
+    run("report", query="client_age_bands", data_dir=tmp_path, output_dir=tmp_path / "bands")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "bands")), odd_dir, mart_sql.CLIENT_AGE_BANDS)
+
+
+def test_queries_are_listed_with_their_purpose(run, capsys):
+    run("queries")
+    assert "shop_sessions: Cut each user's shop events into sessions" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        run("report", query="horoscope", data_dir="tables")
+
+
+def test_backfill_completes_the_trees_from_an_offset(spark, run, odd_dir, tmp_path):
+    messages, trees = read_table(spark, odd_dir, "batch_messages"), EventTrees(spark, str(tmp_path))
+    offsets = split.midpoint_offsets(messages)
+    trees.write(split.dated_events(messages.where(before(offsets))))
+    topic = {"topic_name": "batch_messages", "archive_dir": odd_dir}
+    run("event-backfill", **topic, offset=json.dumps(offsets), trees_dir=tmp_path, delivery="rest")
+    assert_matches_sql(trees.read(), odd_dir, split_sql.EVENT_SPLIT_BY_DAY)
+
+
+def test_hourly_history_is_sent_once(spark, run, mart_inputs, odd_dir, tmp_path):
+    run("hourly-backfill", shop_visits=mart_inputs["shop_visits"], sink=tmp_path)
+    sent = message_folder(str(tmp_path)).read(spark)
+    assert_matches_sql(hourly.last_messages(sent), odd_dir, metrics_sql.HOURLY_METRICS_BACKFILL)
+    with pytest.raises(FileExistsError):
+        run("hourly-backfill", shop_visits=mart_inputs["shop_visits"], sink=tmp_path)
+
+
+def test_bad_lines_and_messages_are_set_aside(spark, run, odd_dir, tmp_path):
+    run("weblog-ingest", weblog_lines=f"{odd_dir}/weblog_lines.parquet", output_dir=tmp_path / "lines")
+    lines = spark.read.parquet(str(tmp_path / "lines")).drop("line", "outcome")
+    assert_matches_sql(lines, odd_dir, ingest_sql.WEBLOG_INGEST)
+    run("validate-topic", topic_name="batch_messages", archive_dir=odd_dir, output_dir=tmp_path / "messages")
+    faulty = spark.read.parquet(str(tmp_path / "messages/outcome=quarantine"))
+    faults = faulty.select("msg_partition", "msg_offset", "event_no", "reason")
+    assert_matches_sql(faults, odd_dir, messages_sql.MESSAGE_QUARANTINE)
+
+
+def test_streams_with_a_second_input_or_output(spark, run, mart_inputs, odd_dir, tmp_path):
+    live = {"source": f"{odd_dir}/stream_messages.parquet", "interval": "catch-up"}
+    hours, segments = str(tmp_path / "hours"), str(tmp_path / "segments")
+    run("on-time-metrics", **live, checkpoint=tmp_path / "a", output_dir=hours, diverted_dir=tmp_path / "diverted")
+    assert_matches_sql(hourly.hourly_table(spark, hours).read(), odd_dir, hourly_sql.HOURLY_ON_TIME)
+    register = mart_inputs["client_profiles"]
+    run("segment-revenue", **live, checkpoint=tmp_path / "b", output_dir=segments, client_profiles=register)
+    assert_matches_sql(hourly.segment_table(spark, segments).read(), odd_dir, hourly_sql.SEGMENT_REVENUE)
+
+
+def test_web_log_streams(spark, run, mart_inputs, odd_dir, tmp_path):
+    lines, counts, scores = read_table(spark, odd_dir, "weblog_lines"), tmp_path / "counts", tmp_path / "scores"
+    lines.select("line").write.text(str(tmp_path / "text"))
+    lines.write.parquet(str(tmp_path / "numbered"))
+    shared = {"domain_categories": mart_inputs["domain_categories"], "interval": "catch-up"}
+    run("web-counts", **shared, inbox_dir=tmp_path / "text", checkpoint=tmp_path / "a", output_dir=counts)
+    assert_matches_sql(landing.web_count_table(spark, str(counts)).read(), odd_dir, landing_sql.LINE_CATEGORY_COUNTS)
+
+    del mart_inputs["shop_visits"]
+    shared["model_dir"] = tmp_path / "model"
+    run("train-gender", **mart_inputs, model_dir=shared["model_dir"])
+    run("gender-scores", **shared, inbox_dir=tmp_path / "numbered", checkpoint=tmp_path / "b", output_dir=scores)
+    assert score_log(str(scores)).read(spark).where("p_female BETWEEN 0 AND 1").count() > 100

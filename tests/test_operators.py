@@ -8,12 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, settings, tuples
-from visitmart.operators import wide
+from visitmart.operators import frequent, wide
 from visitmart.operators.cooccurrence import cooccurrences
+from visitmart.operators.frequent import frequent_sets
 from visitmart.operators.joins import Lookup
 from visitmart.operators.keys import DuplicateKeys, check_unique
 from visitmart.operators.ranking import with_rows_before
-from visitmart.operators.sequences import as_of_join, with_previous, with_total_before
+from visitmart.operators.sequences import as_of_join, in_overlapping_blocks, with_previous, with_total_before
 from visitmart.operators.similarity import similar_sets
 
 KEYS = ["hot"] * 5 + ["a", "b", "c", ""]
@@ -34,6 +35,16 @@ def test_previous_row_is_found_across_blocks(spark, rng, block_width):
     assert sorted(map(tuple, linked.select("key", "at", "previous.at").collect())) == expected
 
 
+@pytest.mark.parametrize(("reach", "block_width"), [(3, 10), (10, 10), (25, 10)])
+def test_an_overlapping_block_holds_everything_within_reach_of_its_own_rows(spark, reach, block_width):
+    times = range(-30, 30)
+    placed = tuples(in_overlapping_blocks(frame(spark, "at long", zip(times)), "at", reach, block_width))
+    own = {at: block for at, block, is_context in placed if not is_context}
+    assert sorted(at for at, _, is_context in placed if not is_context) == list(times)
+    needed = {(earlier, own[at]) for at in times for earlier in times if 0 <= at - earlier <= reach}
+    assert {row[:2] for row in placed} >= needed
+
+
 def test_running_totals_cross_blocks_and_keep_null_keys(spark, rng):
     rows = [(rng.choice([*KEYS, None]), at**3, rng.randrange(5)) for at in range(150)]
     expected = Counter(
@@ -75,6 +86,33 @@ def test_cooccurrences_in_one_tile_and_in_many(spark, rng, block_members):
         assert bag(pairs.select("member", "other", "shared", "member_groups", "other_groups")) == Counter(expected)
 
 
+@pytest.mark.parametrize("chunk_groups", [40, 1000])
+def test_frequent_sets_in_one_chunk_and_in_many(spark, rng, monkeypatch, chunk_groups):
+    baskets = [sorted(rng.sample(["", "a", "b", "c", "D", "é", "я", "😀"], rng.randrange(1, 7))) for _ in range(200)]
+    subsets = Counter(
+        subset for basket in baskets for size in range(1, 7) for subset in itertools.combinations(basket, size)
+    )
+    rows = [(group, member) for group, basket in enumerate(baskets) for member in basket]
+    monkeypatch.setattr(frequent, "MAX_CHUNK_GROUPS", chunk_groups)
+    found = tuples(frequent_sets(frame(spark, "group long, member string", rows), len(baskets), threshold=11))
+    assert sorted(found) == sorted((list(subset), count) for subset, count in subsets.items() if count >= 11)
+
+
+def test_frequent_sets_take_accounts_that_hold_everything_in_their_stride(spark):
+    goods = [f"item{n:04d}" for n in range(1500)]
+    rows = [(account, item) for item in goods for account in ("shared", "reseller", f"fan of {item}")]
+    found = frequent_sets(frame(spark, "group string, member string", rows), len(goods) + 2, threshold=3)
+    assert sorted(tuples(found)) == [([item], 3) for item in goods]
+
+
+def test_a_large_lookup_spreads_its_hot_key_over_the_tasks(spark):
+    facts = spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
+    lookup = Lookup.measure(spark.range(40_000).selectExpr("id AS key", "-id AS label"), "key", max_bytes=0)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        tasks = Counter(task for task, _ in tuples(lookup.join(facts).select(F.spark_partition_id(), "label")))
+    assert sum(tasks.values()) == 40_000 and max(tasks.values()) < 10_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 @pytest.mark.parametrize("max_bytes", [10, 10_000])
 def test_lookup_gives_the_plain_join_whether_broadcast_or_salted(spark, rng, how, max_bytes):

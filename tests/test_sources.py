@@ -12,11 +12,10 @@ from pyspark.sql.types import StructType
 
 from tests.support import Crash, bag, data_files, frame, message_rows, sql_rows, tuples
 from visitmart import schemas, workspace
-from visitmart.quality.tables import schema_report, source_schema_check
+from visitmart.quality.tables import event_preview, schema_report, source_schema_check
 from visitmart.sources import files, locations, relational, topics
 from visitmart.sources.keyed_table import KeyedTable
 from visitmart.sources.stores import IndexExport, Store, search_index, wide_column_table
-from visitmart.sources.tables import event_preview
 
 DRIFTED = "age string, uid string, `nick.name` string"
 
@@ -184,6 +183,26 @@ def test_a_relational_table_is_replaced_only_on_request(spark):
     assert bag(ranges) == bag(clients)
 
 
+@pytest.mark.parametrize("faulty_loads", [1, relational.LOAD_ATTEMPTS])
+def test_a_load_in_which_a_task_stored_its_rows_twice_is_repeated(spark, monkeypatch, faulty_loads):
+    database, table = relational.embedded_database(spark), relational.new_table_name("clients")
+    clients, write, loads = frame(spark, schemas.CLIENT_PROFILE, [("a", "F", 1), ("b", "M", 2)]), Store.write, []
+
+    def write_with_a_retried_task(store, rows, mode):
+        write(store, rows, mode)
+        loads.append(mode)
+        if len(loads) <= faulty_loads:
+            write(store, rows.limit(1), "append")
+
+    monkeypatch.setattr(Store, "write", write_with_a_retried_task)
+    if faulty_loads < relational.LOAD_ATTEMPTS:
+        database.write(clients, table)
+        assert bag(database.read(spark, table)) == bag(clients)
+    else:
+        with pytest.raises(RuntimeError, match="expected 2 rows"):
+            database.write(clients, table)
+
+
 def test_storable_names_are_short_and_stay_distinct():
     names = ["shop_lamps", "я" * 40, "я" * 41, 'a"b', "ab", "a\nb"]
     stored = [relational.storable_name(name) for name in names]
@@ -206,6 +225,48 @@ def test_keyed_table_applies_each_batch_once(spark, tmp_path, fold_every):
         assert bag(table.read()) == dict.fromkeys(expected.values(), 1)
 
 
+def test_keyed_table_folds_in_tiers_and_removes_only_the_parts_that_it_wrote(spark, tmp_path):
+    def run(batch_ids):
+        table = KeyedTable(spark, str(tmp_path), ["key"], {"n": F.sum("n")}, fold_every=2, grace_seconds=0)
+        table.create(StructType.fromDDL("key string, n long"))
+        for batch_id in batch_ids:
+            table.upsert(frame(spark, "key string, n long", [("k", 1)]), batch_id)
+        spans = [tuple(map(int, name.partition("=")[2].split("-"))) for name in files.children(spark, table.path)]
+        return spans, tuples(table.read())
+
+    assert run(range(7)) == ([(0, 3), (4, 5), (6, 6)], [("k", 7)])
+    assert run([7, 8, 9]) == ([(0, 3), (0, 7), (4, 5), (6, 6), (8, 9)], [("k", 10)])
+
+
+def test_a_reader_outlives_the_fold_of_its_parts(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], fold_every=1)
+    table.create(StructType.fromDDL("key string, n long"))
+    table.upsert(frame(spark, "key string, n long", [("k", 1)]), 0)
+    reader = table.read()
+    table.upsert(frame(spark, "key string, n long", [("k", 2)]), 1)
+    assert tuples(reader) == [("k", 1)] and tuples(table.read()) == [("k", 2)]
+
+
+def test_replaced_output_is_kept_and_stays_in_place_if_its_successor_fails(spark, tmp_path):
+    target = str(tmp_path / "note")
+    files.write_text(spark, target, "old")
+    with pytest.raises(Crash), files.publishing(spark, target, replace=True):
+        raise Crash
+    assert files.read_text(spark, target) == "old"
+    with files.publishing(spark, target, replace=True) as draft:
+        files.write_text(spark, draft, "new")
+    assert files.read_text(spark, target) == "new"
+    assert [path.read_text() for path in (tmp_path / files.REPLACED).glob("*/note")] == ["old"]
+
+
+def test_cleaning_up_removes_what_was_stored_in_the_block_and_nothing_else(spark):
+    earlier = workspace.materialize(spark.range(2))
+    with workspace.cleaned_up(spark):
+        stored = workspace.materialize(spark.range(3)).inputFiles()
+    assert stored and not any(files.exists(spark, path) for path in stored)
+    assert earlier.count() == 2
+
+
 def test_a_failed_write_publishes_nothing_and_removes_nothing(spark, tmp_path):
     (tmp_path / "neighbour").write_text("kept")
     with pytest.raises(Crash), files.publishing(spark, str(tmp_path / "table")) as draft:

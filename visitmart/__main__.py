@@ -3,14 +3,17 @@
 import argparse
 from collections.abc import Sequence
 
-from visitmart.jobs import batch, streams
+from visitmart.jobs import batch, reports, streams
 from visitmart.jobs.parameters import job_session
+from visitmart.workspace import cleaned_up
+
+JOBS = (*batch.JOBS, *streams.JOBS, *reports.JOBS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="visitmart", description="Visit and purchase analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in (*batch.JOBS, *streams.JOBS):
+    for job in JOBS:
         epilog = f"A parameter can also be given as the Spark setting {job.settings}.<parameter_name>."
         command = commands.add_parser(job.name, help=job.run.__doc__, description=job.run.__doc__, epilog=epilog)
         job.add_flags(command)
@@ -21,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments = flags.job.arguments(spark, flags)
     except ValueError as error:
         parser.error(str(error))
-    flags.job.run(spark, **arguments)
+    with cleaned_up(spark):
+        flags.job.run(spark, **arguments)
 
 
 if __name__ == "__main__":

@@ -4,10 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitmart.functions.times import DAY_MS, HOUR_MS, time_slot
+from visitmart.functions.times import DAY_MS, time_slot
 from visitmart.operators.events import filled, is_buy
 from visitmart.operators.joins import Lookup
-from visitmart.operators.sequences import as_of_join, with_previous
+from visitmart.operators.sequences import BLOCK_MS, as_of_join, with_previous
 from visitmart.operators.visits import first_site_category, timed_visits
 from visitmart.sources.tables import local_table, read_tables
 from visitmart.workspace import materialize
@@ -42,7 +42,7 @@ def journey_steps(weblogs: DataFrame, domains: DataFrame, events: DataFrame) ->
     journeys = journeys.where(F.isnull("bought_ms") | (F.col("timestamp") <= F.col("bought_ms")))
     order = ["timestamp", "category"]
     stops = journeys.groupBy("uid", filled("bought_ms").alias("is_buyer"), *order).count()
-    stops = with_previous(stops, ["uid"], order, time_slot("timestamp", HOUR_MS), ["category"])
+    stops = with_previous(stops, ["uid"], order, time_slot("timestamp", BLOCK_MS), ["category"])
     entries = F.stack(F.lit(2), "previous.category", F.lit(1).cast("bigint"), "category", F.col("count") - 1)
     steps = stops.select(entries.alias("source", "steps"), F.col("category").alias("target"), "is_buyer")
     buyer_steps = F.sum(F.when(F.col("is_buyer"), F.col("steps")).otherwise(0)).alias("buyer_steps")

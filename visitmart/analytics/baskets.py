@@ -17,7 +17,8 @@ from visitmart.workspace import materialize
 
 def basket_rules(events: DataFrame, min_baskets: int = 2) -> DataFrame:
     """Ordered item pairs that share at least ``min_baskets`` baskets. A basket is one uid's buys of a UTC day."""
-    buys = with_item(events.where(is_buy() & filled("uid", "timestamp"))).withColumn("day", epoch_day("timestamp"))
+    buys = with_item(events.where(is_buy() & filled("uid", "timestamp")))
+    buys = materialize(buys.select("uid", epoch_day("timestamp").alias("day"), "item"))
     all_baskets = buys.agg(F.count_distinct("uid", "day")).scalar()
     confidence = F.col("shared") / F.col("member_groups")
     return (

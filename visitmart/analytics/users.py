@@ -9,7 +9,7 @@ from visitmart.operators.events import filled, is_buy, is_view
 from visitmart.operators.metrics import revenue_or_zero
 from visitmart.operators.ranking import with_rows_before
 from visitmart.operators.sequences import in_overlapping_blocks
-from visitmart.operators.sessions import number_sessions, session_pieces, with_slot
+from visitmart.operators.sessions import number_sessions, session_pieces, session_span
 from visitmart.schemas import SHOP_DOCUMENT, SHOP_EVENT
 from visitmart.sources.tables import read_table
 from visitmart.workspace import materialize, new_folder
@@ -31,26 +31,24 @@ def event_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sessions(events: DataFrame) -> DataFrame:
-    """One row per session, with its span, its counts, its revenue and its number of distinct items."""
-    numbers = number_sessions(session_pieces(events)).select("uid", "slot", "session_no")
-    per_item = (
-        with_slot(events)
-        .join(numbers, ["uid", "slot"])
-        .groupBy("uid", "session_no", normalize_label("item_id").alias("item"))
-        .agg(
-            F.min("timestamp").alias("start_ms"),
-            F.max("timestamp").alias("end_ms"),
-            F.count("*").alias("events"),
-            F.count_if(is_view()).alias("views"),
-            F.count_if(is_buy()).alias("purchases"),
-            revenue_or_zero(),
-        )
-    )
+    """One row per session, with its span, its counts, its revenue and its number of distinct items.
+
+    Each piece carries the set of its items, so what is gathered for a user is bounded by the range of goods and
+    the length of the history, however many events the user has.
+    """
+    totals = {
+        "events": F.count("*"),
+        "views": F.count_if(is_view()),
+        "purchases": F.count_if(is_buy()),
+        "revenue": revenue_or_zero(),
+    }
+    pieces = session_pieces(events, {**totals, "items": F.collect_set(normalize_label("item_id"))})
+    per_item = number_sessions(pieces).select("*", F.posexplode_outer("items").alias("item_no", "item"))
+    once_per_piece = F.zeroifnull("item_no") == 0
     return per_item.groupBy("uid", "session_no").agg(
-        F.min("start_ms").alias("start_ms"),
-        F.max("end_ms").alias("end_ms"),
-        *[F.sum(name).alias(name) for name in ("events", "views", "purchases", "revenue")],
-        F.count("item").alias("distinct_items"),
+        *session_span(),
+        *[F.sum(F.when(once_per_piece, F.col(name))).alias(name) for name in totals],
+        F.count_distinct("item").alias("distinct_items"),
     )
 
 
@@ -62,12 +60,12 @@ def shop_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_rates(events: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     """Each uid's greatest number of events within ``span_ms``, and when it was first reached.
 
-    Events are counted per millisecond and worked on an hour at a time, each hour with a copy of the span
+    Events are counted per millisecond and worked on in blocks of ten spans, each with a copy of the span
     before it. A load is the difference of two running sums, so its cost does not grow with the burst.
     """
     timed = events.where(filled("uid", "timestamp"))
     time = F.col("timestamp")
-    ticks = in_overlapping_blocks(timed.groupBy("uid", "timestamp").count(), "timestamp", span_ms)
+    ticks = in_overlapping_blocks(timed.groupBy("uid", "timestamp").count(), "timestamp", span_ms, 10 * span_ms)
 
     def events_up_to(offset_ms: int) -> Column:
         frame = Window.partitionBy("uid", "block").orderBy(time).rangeBetween(Window.unboundedPreceding, offset_ms)
@@ -75,12 +73,9 @@ def peak_rates(events: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
 
     loads = ticks.withColumn("load", events_up_to(0) - events_up_to(-span_ms)).where(~F.col("is_context"))
     levels = loads.groupBy("uid", "load").agg(F.min(time).alias("first_ms"), F.sum("count").alias("count"))
-    peaks = levels.groupBy("uid").agg(
-        F.max("load").alias("peak_events"),
-        F.max_by("first_ms", "load").alias("peak_ms"),
-        F.sum("count").alias("events"),
-    )
-    return peaks.withColumn("event_share", F.col("events") / timed.agg(F.count("*")).scalar())
+    peak = F.max("load").alias("peak_events"), F.max_by("first_ms", "load").alias("peak_ms")
+    peaks = materialize(levels.groupBy("uid").agg(*peak, F.sum("count").alias("events")))
+    return peaks.withColumn("event_share", F.col("events") / peaks.agg(F.sum("events")).scalar())
 
 
 def burst_visitors(spark: SparkSession, data_dir: str, min_peak: int = 20) -> DataFrame:

@@ -2,25 +2,33 @@
 
 from pyspark.sql import SparkSession
 
-from visitmart.jobs.parameters import Parameter, job
+from visitmart.jobs.parameters import Parameter, job, location, one_of
+from visitmart.learning import demographics
+from visitmart.plans.transfer import read_source
+from visitmart.schemas import WEBLOG_LINE
 from visitmart.sources.locations import sink_at, topic_at
+from visitmart.sources.tables import stream_parquet
 from visitmart.sources.topics import EARLIEST, MessageSink, Topic
 from visitmart.sources.trees import EventTrees
 from visitmart.streaming import hourly, landing, users
-from visitmart.streaming.runtime import DEFAULT_INTERVAL, StreamRun
+from visitmart.streaming.runtime import DEFAULT_INTERVAL, StreamRun, await_all
 
 _CATCH_UP = "catch-up"
+_RUN = [
+    Parameter("checkpoint", "shared folder for the stream's checkpoint"),
+    Parameter("interval", f"trigger interval, or '{_CATCH_UP}' to stop at the input's end", DEFAULT_INTERVAL),
+]
 _STREAM = [
     Parameter("source", "location of the topic to read", convert=topic_at),
     Parameter("start", "where a new checkpoint starts: 'earliest', 'latest' or offsets", EARLIEST),
-    Parameter("checkpoint", "shared folder for the stream's checkpoint"),
-    Parameter("interval", f"trigger interval, or '{_CATCH_UP}' to stop at the topic's end", DEFAULT_INTERVAL),
+    *_RUN,
 ]
+_TABLE_DIR = Parameter("output_dir", "folder of the table")
 
 # Each live table with the functions that open it and that keep it current.
 LIVE_TABLES = {
     "hourly": (hourly.hourly_table, hourly.serve_hourly_metrics),
-    "hourly-deduplicated": (hourly.hourly_table, hourly.serve_deduplicated_metrics),
+    "hourly-deduplicated": (hourly.deduplicated_table, hourly.serve_deduplicated_metrics),
     "sliding-revenue": (hourly.sliding_table, hourly.serve_sliding_revenue),
     "item-counts": (users.item_count_table, users.serve_item_counts),
     "sessions": (users.session_table, users.serve_sessions),
@@ -52,18 +60,66 @@ def stream_split(spark: SparkSession, source: Topic, start: str, output_dir: str
     landing.split_continuously(source.read_stream(spark, start), _run(**run), trees).awaitTermination()
 
 
-@job(
-    "live-table",
-    *_STREAM,
-    Parameter("table", f"one of {', '.join(LIVE_TABLES)}"),
-    Parameter("output_dir", "folder of the table"),
-)
+@job("live-table", *_STREAM, Parameter("table", ", ".join(LIVE_TABLES), convert=one_of(LIVE_TABLES)), _TABLE_DIR)
 def live_table(spark: SparkSession, source: Topic, start: str, table: str, output_dir: str, **run: str) -> None:
     """Keep a keyed table current from the live event topic."""
-    if table not in LIVE_TABLES:
-        raise ValueError(f"The table must be one of {', '.join(LIVE_TABLES)}")
     open_table, serve = LIVE_TABLES[table]
     serve(source.read_stream(spark, start), _run(**run), open_table(spark, output_dir)).awaitTermination()
 
 
-JOBS = (hourly_metrics, stream_split, live_table)
+@job(
+    "on-time-metrics",
+    *_STREAM,
+    _TABLE_DIR,
+    Parameter("diverted_dir", "folder for the events that are not on time"),
+    Parameter("disorder_ms", "how far out of arrival order messages may be read", hourly.DISORDER_MS, int),
+)
+def on_time_metrics(
+    spark: SparkSession, source: Topic, start: str, output_dir: str, diverted_dir: str, disorder_ms: int, **run: str
+) -> None:
+    """Keep the hourly metrics of punctual events with bounded state, and divert all other events."""
+    messages, table = source.read_stream(spark, start), hourly.hourly_table(spark, output_dir)
+    await_all(hourly.serve_on_time_metrics(messages, _run(**run), table, diverted_dir, disorder_ms))
+
+
+@job("segment-revenue", *_STREAM, location("client_profiles"), _TABLE_DIR)
+def segment_revenue(
+    spark: SparkSession, source: Topic, start: str, client_profiles: str, output_dir: str, **run: str
+) -> None:
+    """Keep hourly revenue by gender and age band from the live event topic and the client register."""
+    profiles, table = read_source(spark, "client_profiles", client_profiles), hourly.segment_table(spark, output_dir)
+    hourly.serve_segment_revenue(source.read_stream(spark, start), _run(**run), table, profiles).awaitTermination()
+
+
+@job(
+    "web-counts",
+    Parameter("inbox_dir", "folder in which JSON lines web logs land"),
+    location("domain_categories"),
+    *_RUN,
+    _TABLE_DIR,
+)
+def web_counts(spark: SparkSession, inbox_dir: str, domain_categories: str, output_dir: str, **run: str) -> None:
+    """Keep the mart's web counts current as web log files land in a folder."""
+    domains = read_source(spark, "domain_categories", domain_categories)
+    table = landing.web_count_table(spark, output_dir)
+    landing.serve_web_counts(spark.readStream.text(inbox_dir), _run(**run), table, domains).awaitTermination()
+
+
+@job(
+    "gender-scores",
+    Parameter("inbox_dir", "folder in which Parquet files of numbered web log lines land"),
+    location("domain_categories"),
+    Parameter("model_dir", "the model that 'train-gender' saved"),
+    *_RUN,
+    Parameter("output_dir", "folder for the scores"),
+)
+def gender_scores(
+    spark: SparkSession, inbox_dir: str, domain_categories: str, model_dir: str, output_dir: str, **run: str
+) -> None:
+    """Score incoming web log records, anonymous ones too, with a saved gender model."""
+    lines, scores = stream_parquet(spark, inbox_dir, WEBLOG_LINE), demographics.score_log(output_dir)
+    domains = read_source(spark, "domain_categories", domain_categories)
+    demographics.serve_gender_scores(lines, _run(**run), scores, model_dir, domains).awaitTermination()
+
+
+JOBS = (hourly_metrics, stream_split, live_table, on_time_metrics, segment_revenue, web_counts, gender_scores)

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
-SALTS = 32
+# A key with this share of the facts is spread over many tasks. There are at most a thousand such keys.
+HOT_KEY_SHARE = 0.001
+HOT_KEY_SALTS = 512
 _FIELD_OVERHEAD_BYTES = 16
 
 
@@ -25,21 +27,30 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def measure(cls, table: DataFrame, key: str, max_bytes: int = MAX_BROADCAST_BYTES) -> "Lookup":
+    def measure(cls, table: DataFrame, key: str, max_bytes: int | None = None) -> "Lookup":
         lengths = [F.coalesce(F.octet_length(table[name].cast("string")), F.lit(0)) for name in table.columns]
         row_bytes = reduce(add, lengths) + _FIELD_OVERHEAD_BYTES * len(lengths)
         size = table.agg(F.sum(row_bytes)).collect()[0][0] or 0
-        return cls(table, key, size <= max_bytes)
+        return cls(table, key, size <= (MAX_BROADCAST_BYTES if max_bytes is None else max_bytes))
 
     def keyed_by(self, key: str) -> "Lookup":
         """The same measured table, looked up by another of its columns."""
         return replace(self, key=key)
 
     def join(self, facts: DataFrame, how: str = "inner") -> DataFrame:
-        """Join ``facts`` (inner or left): by broadcast if the table is small, else with every key salted."""
+        """Join ``facts`` (inner or left): by broadcast if the table is small, else with the hot keys salted."""
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.key, how)
+        key = F.col(self.key)
+        is_hot = key.isNull() | key.isin(self._hot_keys(facts))
+        salts = F.when(is_hot, HOT_KEY_SALTS).otherwise(1)
         # The salt depends on the row alone, so a retried task sends each row where it went before.
-        salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), F.lit(SALTS)))
-        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        return salted.join(copies, [self.key, "salt"], how).drop("salt")
+        salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), salts))
+        copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.hint("merge"), [self.key, "salt"], how).drop("salt")
+
+    def _hot_keys(self, facts: DataFrame) -> list:
+        """One pass over the facts, which costs far less than copying every row of a large table for every salt."""
+        if facts.isStreaming:
+            return []
+        return [key for key in facts.freqItems([self.key], HOT_KEY_SHARE).collect()[0][0] if key is not None]

@@ -1,6 +1,6 @@
 """Operations over each key's rows in order, without ever sorting a whole key in one task.
 
-All follow one pattern. The order is cut into *blocks*, such as hours, and a window works inside each block. What
+All follow one pattern. The order is cut into short *blocks*, and a window works inside each block. What
 must cross a block border is either copied over it or carried by a second window that sees a row or two per
 block. However many rows a key has, a task thus holds one block of them or one summary per block.
 """
@@ -10,22 +10,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from visitmart.functions.times import HOUR_MS, time_slot
+from visitmart.functions.times import MINUTE_MS, time_slot
 
-# Overlapping blocks are at least this many times as long as their overlap, which bounds the share of copies.
-REACHES_PER_BLOCK = 4
+BLOCK_MS = 10 * MINUTE_MS
+# Left rows of an as-of join that agree in key and time are spread over this many tasks.
+_LANES = 1024
 
 
 def _earlier_rows(partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
-def in_overlapping_blocks(rows: DataFrame, time: str, reach_ms: int) -> DataFrame:
+def in_overlapping_blocks(rows: DataFrame, time: str, reach_ms: int, block_ms: int) -> DataFrame:
     """Add a time ``block`` in which every row finds all rows of the ``reach_ms`` before it.
 
-    Rows that near the end of their block are repeated in the next one, where ``is_context`` marks them.
+    Rows that near the end of their block are repeated in the next one, where ``is_context`` marks them. Shorter
+    blocks spread a busy key more evenly, at the price of more repeats.
     """
-    block_ms = max(HOUR_MS, REACHES_PER_BLOCK * reach_ms)
     own_block = time_slot(time, block_ms)
     last_block = time_slot(F.col(time).cast("double") + reach_ms, block_ms)
     placed = rows.withColumn("block", F.explode(F.sequence(own_block, last_block)))
@@ -85,7 +86,7 @@ def as_of_join(
     right_time: str,
     tolerance_ms: int,
     forward: bool = False,
-    block_ms: int = HOUR_MS,
+    block_ms: int = BLOCK_MS,
 ) -> DataFrame:
     """Give each left row the columns of its key's nearest right row, or nulls if there is none.
 
@@ -98,10 +99,19 @@ def as_of_join(
     # The smallest mark is the best match: the nearest in time, then the smallest in its other columns.
     mark = F.struct((-direction * F.col(right_time)).alias("age"), right_time, *payload)
     marks = right.select(*keys, (direction * F.col(right_time)).alias("time"), mark.alias("mark"))
-    probes = left.select(*keys, (direction * F.col(left_time)).alias("time"))
+    laned = left.withColumn("lane", F.pmod(F.hash(*left.columns), F.lit(_LANES)))
+    probes = laned.select(*keys, (direction * F.col(left_time)).alias("time"), "lane")
     timeline = marks.unionByName(probes, allowMissingColumns=True).distinct()
-    timeline = timeline.withColumn("block", time_slot("time", block_ms))
+    matches = (
+        _probes_with_match(timeline.withColumn("block", time_slot("time", block_ms)), keys)
+        .where(F.try_add("time", "match.age") <= tolerance_ms)
+        .select(*keys, (direction * F.col("time")).alias(left_time), "lane", "match.*")
+    )
+    return laned.join(matches, [*keys, left_time, "lane"], "left").select(*left.columns, right_time, *payload)
+
 
+def _probes_with_match(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a timeline that have no ``mark``, each with the smallest mark up to its time as ``match``."""
     is_probe = F.col("mark").isNull()
     seeds = (
         timeline.groupBy(*keys, "block")
@@ -112,11 +122,4 @@ def as_of_join(
     )
     # A seed has no time, which sorts it to the front of its block.
     nearest = F.min("mark").over(_earlier_rows([*keys, "block"], ["time", is_probe]))
-    matches = (
-        timeline.unionByName(seeds, allowMissingColumns=True)
-        .withColumn("match", nearest)
-        .where(is_probe & (F.try_add("time", "match.age") <= tolerance_ms))
-        .select(*keys, (direction * F.col("time")).alias(left_time), "match.*")
-        .drop("age")
-    )
-    return left.join(matches, [*keys, left_time], "left").select(*left.columns, right_time, *payload)
+    return timeline.unionByName(seeds, allowMissingColumns=True).withColumn("match", nearest).where(is_probe)

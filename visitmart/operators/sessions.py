@@ -5,6 +5,8 @@ Time is cut into slots as long as that limit, so a user's events in one slot alw
 kept as streaming state. Only pieces are then put in order, and even the busiest account has just one per slot.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,15 +16,11 @@ from visitmart.operators.events import filled
 SESSION_GAP_MS = 30 * MINUTE_MS
 
 
-def with_slot(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """The events that have a uid and a time, with their ``slot``."""
-    return events.where(filled("uid", "timestamp")).withColumn("slot", time_slot("timestamp", gap_ms))
-
-
-def session_pieces(events: DataFrame, *measures: Column, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
-    """One row per ``uid`` and ``slot``: ``start_ms``, ``end_ms`` and the aggregates ``measures``."""
-    span = F.min("timestamp").alias("start_ms"), F.max("timestamp").alias("end_ms")
-    return with_slot(events, gap_ms).groupBy("uid", "slot").agg(*span, *measures)
+def session_pieces(events: DataFrame, measures: Mapping[str, Column], gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """One row per ``uid`` and ``slot``: ``start_ms``, ``end_ms`` and the named aggregates ``measures``."""
+    slots = events.where(filled("uid", "timestamp")).groupBy("uid", time_slot("timestamp", gap_ms).alias("slot"))
+    aggregates = {"start_ms": F.min("timestamp"), "end_ms": F.max("timestamp"), **measures}
+    return slots.agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
 
 
 def number_sessions(pieces: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
@@ -31,3 +29,8 @@ def number_sessions(pieces: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFram
     continues = F.try_subtract("start_ms", F.lag("end_ms").over(in_order)) <= gap_ms
     marked = pieces.withColumn("opens", F.when(continues, 0).otherwise(1))
     return marked.withColumn("session_no", F.sum("opens").over(in_order).cast("int")).drop("opens")
+
+
+def session_span() -> list[Column]:
+    """The aggregates ``start_ms`` and ``end_ms`` over a session's pieces."""
+    return [F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")]

@@ -60,7 +60,7 @@ def site_moves(weblogs: DataFrame) -> DataFrame:
 
     Repeats of a visit make no move, so they are dropped before anything is put in order.
     """
-    blocks = in_overlapping_blocks(timed_visits(weblogs).distinct(), "timestamp", MOVE_GAP_MS)
+    blocks = in_overlapping_blocks(timed_visits(weblogs).distinct(), "timestamp", MOVE_GAP_MS, 4 * MOVE_GAP_MS)
     in_order = Window.partitionBy("uid", "block").orderBy("timestamp", "site")
     steps = blocks.select(
         F.lag("site").over(in_order).alias("source"),

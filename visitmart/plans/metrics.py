@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from visitmart.functions.times import day_date, local_day, local_midnight
 from visitmart.operators.events import filled, stream_events
 from visitmart.operators.metrics import from_hourly_messages, hourly_metrics, to_messages, trade_totals
-from visitmart.sources.batch_log import message_folder
+from visitmart.sources.batch_log import BatchLog, message_folder
 from visitmart.sources.tables import read_table
 from visitmart.sources.topics import MessageSink
 from visitmart.workspace import new_folder
@@ -16,7 +16,9 @@ SHOP_TIME_ZONE = "Europe/London"
 
 def send_hourly_history(events: DataFrame, sink: MessageSink) -> None:
     """Send one message per hour of ``events``, in the format of the hourly stream."""
-    sink.append(to_messages(hourly_metrics(events)), 0)
+    if isinstance(sink, BatchLog) and sink.batch_ids(events.sparkSession):
+        raise FileExistsError(f"{sink.path} already holds messages")
+    sink.append(to_messages(hourly_metrics(events)), batch_id=0)
 
 
 def daily_metrics(events: DataFrame, zone: str) -> DataFrame:

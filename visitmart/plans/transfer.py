@@ -1,4 +1,8 @@
-"""Landing the operational stores' content as the Parquet tables that all other jobs can read."""
+"""Working against the operational stores: the search index, the wide-column store and the message broker.
+
+A deployment names its stores in the settings ``spark.visitmart.store.<table>``, each a location with its
+connection and consistency options. A store that is not named is read from the folder of source tables instead.
+"""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,22 +10,66 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitmart.operators import wide
+from visitmart.plans import mart
+from visitmart.plans.split import split_topic
 from visitmart.schemas import MESSAGE, TABLES
 from visitmart.sources import files
 from visitmart.sources.locations import store_at, topic_at
 from visitmart.sources.tables import read_table, table_path
-from visitmart.workspace import new_folder
+from visitmart.sources.trees import EventTrees
+from visitmart.streaming.hourly import hourly_table, serve_hourly_metrics
+from visitmart.streaming.runtime import StreamRun
+from visitmart.workspace import materialize, new_folder
 
 LOCATION_SETTING = "spark.visitmart.store."
 OPERATIONAL_TABLES = ("shop_visits", "client_profiles", "batch_messages", "stream_messages")
 
 
+def configured_locations(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    return {name: spark.conf.get(LOCATION_SETTING + name, table_path(data_dir, name)) for name in OPERATIONAL_TABLES}
+
+
 def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Read the source table ``name`` from wherever it lives, checked against its declared schema."""
     schema = TABLES[name]
     return topic_at(location).read(spark) if schema == MESSAGE else store_at(location).read(spark, schema)
 
 
+def run_jobs_on_stores(spark: SparkSession, locations: Mapping[str, str], output_dir: str) -> dict[str, DataFrame]:
+    """Run the job that each store feeds, into folders below ``output_dir``, and return the stored outputs.
+
+    The index and the register give the shop half of the client mart (returned as its cells), the batch topic gives
+    the event trees, and the live topic is streamed up to its present end into the table of hourly metrics.
+    """
+    profiles, events = (read_source(spark, name, locations[name]) for name in ("client_profiles", "shop_visits"))
+    with mart.wide_clients(mart.client_segments(profiles), mart.shop_hits(events)) as built:
+        shop_mart = materialize(built, f"{output_dir}/shop_mart")
+
+    trees = EventTrees(spark, f"{output_dir}/trees")
+    split_topic(topic_at(locations["batch_messages"]), trees)
+
+    hours = hourly_table(spark, f"{output_dir}/hourly_metrics")
+    live_messages = topic_at(locations["stream_messages"]).read_stream(spark)
+    serve_hourly_metrics(live_messages, StreamRun(f"{output_dir}/checkpoint", interval=None), hours).awaitTermination()
+    return {
+        "shop_mart": wide.unfold(shop_mart, mart.CLIENT_COLUMNS),
+        "event_split": trees.read(),
+        "hourly_metrics": hours.read(),
+    }
+
+
+def external_store_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the mart, the split and the hourly stream against the configured stores and report what each stored.
+
+    Per ``job`` there are its ``stored_rows`` and the ``identified_events`` that those rows account for.
+    """
+    outputs = run_jobs_on_stores(spark, configured_locations(spark, data_dir), new_folder(spark, "store-jobs"))
+    identified = {"shop_mart": F.sum("n"), "event_split": F.count("uid"), "hourly_metrics": F.sum("visitors")}
+    reports = [rows.agg(F.lit(job), F.count("*"), F.zeroifnull(identified[job])) for job, rows in outputs.items()]
+    return reduce(DataFrame.union, reports).toDF("job", "stored_rows", "identified_events")
+
+
 def _row_hashes(rows: DataFrame, name: str, side: str) -> DataFrame:
     digest = F.xxhash64(*TABLES[name].names).cast("decimal(20, 0)")
     return rows.select(F.lit(name).alias("table_name"), F.lit(side).alias("side"), digest.alias("digest"))
@@ -50,12 +98,6 @@ def land_sources(spark: SparkSession, locations: Mapping[str, str], data_dir: st
     )
 
 
-def external_store_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the search index, the client register and both topics, and reconcile the copies with their stores.
-
-    Each is read from the location in the setting ``spark.visitmart.store.<table>``, else from ``data_dir``.
-    """
-    locations = {
-        name: spark.conf.get(LOCATION_SETTING + name, table_path(data_dir, name)) for name in OPERATIONAL_TABLES
-    }
-    return land_sources(spark, locations, new_folder(spark, "landing"))
+def source_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the configured stores into Parquet tables, which spares them repeated scans, and reconcile the copies."""
+    return land_sources(spark, configured_locations(spark, data_dir), new_folder(spark, "landing"))

@@ -11,12 +11,17 @@ from visitmart.operators.events import filled, is_trade
 from visitmart.operators.keys import key_profile
 from visitmart.operators.visits import identified, site_visits
 from visitmart.operators.wide import numbered
-from visitmart.schemas import MART_SOURCES, column_statuses
+from visitmart.schemas import MART_SOURCES, SHOP_DOCUMENT, column_statuses
 from visitmart.sources.tables import read_table, read_tables, table_path
 
 SOURCE_KEYS = {"client_profiles": "uid", "shop_visits": "doc_id", "weblogs": "uid", "domain_categories": "domain"}
 
 
+def event_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
+    """A few whole shop events. The scan stops as soon as it has them."""
+    return read_table(spark, data_dir, "shop_visits").select(SHOP_DOCUMENT.names).limit(rows)
+
+
 def schema_report(rows: DataFrame, declared: StructType) -> DataFrame:
     """Per declared or present column: its ``status``, the table's ``row_count`` and its ``null_count``."""
     renamed, plain = numbered(rows, keep=[])

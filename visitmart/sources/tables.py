@@ -53,8 +53,3 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def drain(rows: DataFrame) -> None:
     """Compute ``rows`` and keep nothing. A stream saves a batch's state only if the batch is computed."""
     rows.write.format("noop").mode("append").save()
-
-
-def event_preview(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """A few whole shop events. The scan stops as soon as it has them."""
-    return read_table(spark, data_dir, "shop_visits").select(schemas.SHOP_DOCUMENT.names).limit(rows)

@@ -3,7 +3,6 @@
 from datetime import date
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +22,7 @@ from visitmart.workspace import new_folder
 
 MAX_LATE_MS = 2 * HOUR_MS
 MAX_EARLY_MS = 5 * MINUTE_MS
+DISORDER_MS = 10 * MINUTE_MS
 SLIDE_MS = 15 * MINUTE_MS
 SEGMENT_KEY = ("start_ts", "known", "gender", "age_cat")
 
@@ -62,7 +62,7 @@ def is_on_time() -> Column:
 
 
 def serve_on_time_metrics(
-    messages: DataFrame, run: StreamRun, table: KeyedTable, diverted_dir: str, disorder_ms: int = SECOND_MS
+    messages: DataFrame, run: StreamRun, table: KeyedTable, diverted_dir: str, disorder_ms: int = DISORDER_MS
 ) -> list[StreamingQuery]:
     """Keep hourly totals of on-time events with bounded state, and store all others in ``diverted_dir``.
 
@@ -79,37 +79,42 @@ def serve_on_time_metrics(
     ]
 
 
-def _drop_copies_in_task(rows: DataFrame) -> DataFrame:
-    """Streaming deduplication has no step before its shuffle; this one keeps a flood of copies off one task."""
+def _summed(*names: str) -> dict[str, Column]:
+    """How trade totals of several batches or groups combine: the ``names`` add up, and ``aov`` follows from them."""
+    return {**{name: F.sum(name) for name in names}, "aov": F.sum("revenue") / F.sum("purchases")}
 
-    def distinct(batches):
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(distinct, rows.schema)
+def first_sightings(events: DataFrame) -> DataFrame:
+    """Each distinct event once, and a marker ``marked_uid`` once per hour and uid, in the batch that first has it.
 
-
-def deduplicated_hourly_metrics(events: DataFrame) -> DataFrame:
-    """Hourly metrics in which equal events count once, with the exact number of ``unique_visitors``.
-
-    Each event also yields a marker of its uid and hour. One deduplication then serves both purposes: the
-    events that remain are distinct, and the markers that remain are each hour's distinct users.
+    This is an aggregate rather than ``dropDuplicates``, which on a stream has no step before its shuffle and would
+    send a flood of redeliveries, or all markers of a shared account, to a single task.
     """
     is_event = F.col("is_event")
-    both = _drop_copies_in_task(events).withColumn("is_event", F.explode(F.lit([True, False])))
+    both = events.withColumn("is_event", F.explode(F.lit([True, False])))
     facts = both.where(is_event | filled("uid")).select(
         metrics.hour_start(),
         F.when(~is_event, F.col("uid")).alias("marked_uid"),
         *[F.when(is_event, F.col(name)).alias(name) for name in SHOP_EVENT.names],
     )
+    # In a stream the current time is that of the micro-batch, and a replayed batch has the same one again.
+    sightings = facts.withColumn("batch_time", F.current_timestamp()).groupBy(facts.columns)
+    return sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new").drop("is_new")
+
+
+def _distinct_totals(sightings: DataFrame) -> DataFrame:
     unique_visitors = F.count("marked_uid").alias("unique_visitors")
-    hours = facts.dropDuplicates().groupBy("start_ts").agg(*metrics.trade_totals(), unique_visitors)
-    return metrics.with_hour_end(hours)
+    return metrics.with_hour_end(sightings.groupBy("start_ts").agg(*metrics.trade_totals(), unique_visitors))
+
+
+def deduplicated_table(spark: SparkSession, path: str) -> KeyedTable:
+    totals = _summed("revenue", "visitors", "purchases", "unique_visitors")
+    return KeyedTable(spark, path, ["start_ts"], totals, fold_every=1)
 
 
 def serve_deduplicated_metrics(messages: DataFrame, run: StreamRun, table: KeyedTable) -> StreamingQuery:
-    """Keep hourly totals that ignore redelivered events, however late the copy comes."""
-    return run.upsert(deduplicated_hourly_metrics(stream_events(messages)), table, LARGE_STATE)
+    """Keep hourly totals that ignore redelivered events, however late, with exact ``unique_visitors``."""
+    return run.add_up(first_sightings(stream_events(messages)), _distinct_totals, table, LARGE_STATE)
 
 
 def sliding_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -126,13 +131,8 @@ def serve_sliding_revenue(messages: DataFrame, run: StreamRun, table: KeyedTable
     return run.upsert(metrics.with_hour_end(windows.agg(*counts, metrics.revenue_or_zero())), table, SMALL_STATE)
 
 
-def _segment_totals() -> dict[str, Column]:
-    purchases, revenue = F.sum("purchases"), F.sum("revenue")
-    return {"purchases": purchases, "revenue": revenue, "aov": revenue / purchases}
-
-
 def segment_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, SEGMENT_KEY, _segment_totals())
+    return KeyedTable(spark, path, SEGMENT_KEY, _summed("purchases", "revenue"))
 
 
 def segment_revenue(events: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -141,7 +141,7 @@ def segment_revenue(events: DataFrame, profiles: DataFrame) -> DataFrame:
     spent = buyers.agg(F.count("*").alias("purchases"), F.sum("item_price").alias("revenue"))
     clients = client_segments(profiles).withColumn("known", F.lit(True))
     segments = spent.join(clients, "uid", "left").fillna({"known": False}).groupBy(*SEGMENT_KEY)
-    return segments.agg(*[total.alias(name) for name, total in _segment_totals().items()])
+    return segments.agg(*[total.alias(name) for name, total in _summed("purchases", "revenue").items()])
 
 
 def serve_segment_revenue(
@@ -200,7 +200,7 @@ def stream_hourly_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the live topic with a restart halfway and return its hourly metrics without redeliveries."""
     messages = read_table(spark, data_dir, "stream_messages")
-    table = hourly_table(spark, new_folder(spark, "deduplicated-metrics"))
+    table = deduplicated_table(spark, new_folder(spark, "deduplicated-metrics"))
     replay(messages, by_arrival(messages, 2), partial(serve_deduplicated_metrics, table=table), runs=[[0], [1]])
     return table.read()
 

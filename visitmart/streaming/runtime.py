@@ -89,11 +89,27 @@ class StreamRun:
         table.create(rows.schema)
         return self.start(rows, table.upsert, state)
 
-    def add_up(self, rows: DataFrame, summarise: Callable[[DataFrame], DataFrame], table: KeyedTable) -> StreamingQuery:
+    def add_up(
+        self,
+        rows: DataFrame,
+        summarise: Callable[[DataFrame], DataFrame],
+        table: KeyedTable,
+        state: Mapping[str, str] | None = None,
+    ) -> StreamingQuery:
         """Add the summary of each micro-batch to ``table``, which is then the only copy of the totals."""
         self.check_output(rows.sparkSession, table.path)
         table.create(summarise(rows).schema)
-        return self.start(rows, lambda batch, batch_id: table.upsert(summarise(batch), batch_id))
+        return self.start(rows, lambda batch, batch_id: table.upsert(summarise(batch), batch_id), state)
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait for all streams of a job. If one fails, the others are stopped and its error is raised."""
+    try:
+        while not all([query.awaitTermination(timeout=1) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def catch_up_run(spark: SparkSession) -> StreamRun:

@@ -12,7 +12,7 @@ from visitmart.functions.times import MINUTE_MS, time_slot
 from visitmart.operators.events import filled, is_buy, is_trade, is_view, stream_events
 from visitmart.operators.metrics import revenue_or_zero
 from visitmart.operators.sequences import as_of_join
-from visitmart.operators.sessions import number_sessions, session_pieces
+from visitmart.operators.sessions import number_sessions, session_pieces, session_span
 from visitmart.sources.keyed_table import KeyedTable
 from visitmart.sources.tables import read_table, stream_table
 from visitmart.streaming.runtime import LARGE_STATE, StreamRun, by_arrival, catch_up_run, replay
@@ -49,16 +49,15 @@ def serve_sessions(messages: DataFrame, run: StreamRun, table: KeyedTable) -> St
     An event of any age changes exactly one piece, so a batch writes only what it touched and nothing is ever
     retracted. Spark's session windows would have to drop late events or rewrite all sessions in every batch.
     """
-    measures = F.count("*").alias("events"), F.count_if(is_buy()).alias("purchases"), revenue_or_zero()
-    return run.upsert(session_pieces(stream_events(messages), *measures), table, LARGE_STATE)
+    measures = {"events": F.count("*"), "purchases": F.count_if(is_buy()), "revenue": revenue_or_zero()}
+    return run.upsert(session_pieces(stream_events(messages), measures), table, LARGE_STATE)
 
 
 def current_sessions(table: KeyedTable) -> DataFrame:
     """The sessions as of the last batch. A late event that fills a gap has joined the two around it."""
     sessions = number_sessions(table.read()).groupBy("uid", "session_no")
-    span = F.min("start_ms").alias("start_ms"), F.max("end_ms").alias("end_ms")
     totals = [F.sum(name).alias(name) for name in ("events", "purchases", "revenue")]
-    return sessions.agg(*span, *totals).drop("session_no")
+    return sessions.agg(*session_span(), *totals).drop("session_no")
 
 
 def conversion_table(spark: SparkSession, path: str) -> KeyedTable:

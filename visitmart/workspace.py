@@ -8,6 +8,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +16,8 @@ from visitmart.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def is_single_process(spark: SparkSession) -> bool:
     """Tell whether all tasks run inside this application's own JVM."""
@@ -35,7 +38,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path for output that a returned DataFrame will go on reading."""
-    return f"{shared_root(spark)}/{label}-{files.unique_name()}"
+    return f"{_temporary_root.get() or shared_root(spark)}/{label}-{files.unique_name()}"
 
 
 def scratch(spark: SparkSession) -> AbstractContextManager[str]:
@@ -43,6 +46,17 @@ def scratch(spark: SparkSession) -> AbstractContextManager[str]:
     return files.temporary_folder(spark, shared_root(spark))
 
 
+@contextmanager
+def cleaned_up(spark: SparkSession) -> Iterator[None]:
+    """Remove all that queries store in the block when it ends. Their results must be used or written inside it."""
+    with scratch(spark) as folder:
+        outer = _temporary_root.set(folder)
+        try:
+            yield
+        finally:
+            _temporary_root.reset(outer)
+
+
 def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and read them back. This cuts the lineage and tells Spark their size."""
     spark = rows.sparkSession

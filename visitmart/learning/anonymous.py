@@ -1,69 +1,122 @@
-"""Likely owners for the shop events and web records that have no uid, and that the mart therefore drops."""
+"""Likely owners for the shop events and web records that have no uid, and that the mart therefore drops.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+Visitors are unidentified for whole sessions, so their own source says nothing about who they are. Two other things
+do. Clients keep to their *topics*: their shop categories and their sites. And they tend to enter the shop soon
+after browsing the web, so a client who is seen in one source is more likely than usual to be in the other.
+
+A record's *clues* are its pairs of hour and topic. Each clue's likeliest owner is found by aggregation, so records
+are never paired with candidates. The evidence is weak, and weaker the more clients there are: ``confidence`` says
+how weak, and consumers should weigh or filter the links by it.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitmart.functions.labels import normalize_label
-from visitmart.functions.times import MINUTE_MS, time_slot
+from visitmart.functions.times import HOUR_MS, MINUTE_MS, time_slot
 from visitmart.functions.urls import url_site
 from visitmart.operators.events import filled
-from visitmart.operators.joins import Lookup
-from visitmart.operators.ranking import top_per_key
 from visitmart.sources.tables import read_tables
 from visitmart.workspace import materialize
 
-CLUE_SPAN_MS = 20 * MINUTE_MS
-# A clue speaks for a client who accounts for at least this share of it.
-MIN_CLUE_SHARE = 0.05
-# Weaker evidence than this is mostly chance, and a wrong link does more harm to the mart than a missing one.
-MIN_MATCHED_CLUES = 2
-MIN_CONFIDENCE = 0.2
+# The usual time from a web visit to the shop session that follows it.
+WEB_TO_SHOP_MS = 35 * MINUTE_MS
+# A topic is among a client's tastes if it has this share of their activity in its source.
+MIN_TASTE_SHARE = 0.05
+# An account that is active in more of the hours than this is shared or a robot, and its presence says nothing.
+MAX_ACTIVE_SHARE = 0.5
+
+_RECORD = ["source", "record_id"]
+_CLUE = ["source", "hour", "topic"]
+
+
+def _sightings(events: DataFrame, weblogs: DataFrame) -> DataFrame:
+    """The distinct clues of each ``uid`` or, where there is none, of each ``record_id``.
+
+    Web hours are shifted so that a visit and the shop session after it mostly share one. Web records have no id,
+    so a hash of their visits stands in.
+    """
+    shop = events.select(F.lit("shop"), "doc_id", "uid", time_slot("timestamp", HOUR_MS), normalize_label("category"))
+    visits = weblogs.withColumn("record_id", F.xxhash64("visits")).select("record_id", "uid", F.inline_outer("visits"))
+    web_hour = time_slot(F.try_add("timestamp", F.lit(WEB_TO_SHOP_MS)), HOUR_MS)
+    web = visits.select(F.lit("web"), "record_id", "uid", web_hour, url_site(F.col("url")))
+    both = shop.union(web).toDF(*_RECORD, "uid", "hour", "topic")
+    return both.withColumn("record_id", F.when(F.isnull("uid"), F.col("record_id"))).distinct()
+
 
+def _presence(known: DataFrame) -> DataFrame:
+    """Per ``uid`` and ``hour``: whether it was seen ``in_shop`` and ``in_web``."""
+    flags = [F.bool_or(F.col("source") == source).alias(f"in_{source}") for source in ("shop", "web")]
+    return known.groupBy("uid", "hour").agg(*flags)
 
-def _shop_clues(events: DataFrame) -> DataFrame:
-    """An event's clues are its item and its category at about its time, on two staggered time grids."""
 
-    def clue(label: str, shift_ms: int) -> Column:
-        slot = time_slot(F.col("timestamp").cast("double") + shift_ms, CLUE_SPAN_MS)
-        kind = F.lit(f"{label}+{shift_ms}")
-        return F.when(filled(label, "timestamp"), F.xxhash64(kind, normalize_label(label), slot))
+def _tastes(known: DataFrame, presence: DataFrame, profiles: DataFrame, hours: int) -> DataFrame:
+    """Per client, ``source`` and liked ``topic``: its ``share``, and the client's ``habit``, their share of hours."""
+    active = presence.groupBy("uid").agg(F.count_if("in_shop").alias("shop"), F.count_if("in_web").alias("web"))
+    clients = active.where(F.greatest("shop", "web") <= MAX_ACTIVE_SHARE * hours).join(profiles, "uid", "left_semi")
+    # Only returns count, since a topic that was seen once is no taste yet.
+    share = (F.col("count") - 1) / F.sum("count").over(Window.partitionBy("uid", "source"))
+    tastes = known.groupBy("uid", "source", "topic").count().withColumn("share", share)
+    habit = F.when(F.col("source") == "shop", F.col("shop")).otherwise(F.col("web")) / hours
+    liked = tastes.where(F.col("share") >= MIN_TASTE_SHARE).join(clients, "uid")
+    return liked.select("uid", "source", "topic", "share", habit.alias("habit"))
 
-    clues = [clue(label, shift_ms) for label in ("item_id", "category") for shift_ms in (0, CLUE_SPAN_MS // 2)]
-    return events.select(F.lit("shop"), "doc_id", "uid", F.explode(F.array(clues)))
 
+def _likeliest(rate: Column) -> Column:
+    """An aggregate: the greatest ``rate`` with its ``uid``."""
+    return F.max(F.struct(rate.alias("rate"), "uid"))
 
-def _web_clues(weblogs: DataFrame) -> DataFrame:
-    """A record's clues are the sites that it visits. Records have no id, so a hash of the visits stands in."""
-    sites = F.array_distinct(F.transform("visits", lambda visit: url_site(visit.url)))
-    records = weblogs.withColumn("record_id", F.xxhash64("visits")).withColumn("site", F.explode_outer(sites))
-    return records.select(F.lit("web"), "record_id", "uid", F.when(filled("site"), F.xxhash64("site")))
+
+def _usual_owners(sightings: DataFrame, tastes: DataFrame, hours: int) -> DataFrame:
+    """Per ``source`` and ``topic``: everybody's ``usual_rate`` per hour, and the client with the greatest."""
+    traffic = sightings.groupBy("source", "topic").agg((F.count("*") / hours).alias("usual_rate"))
+    best = tastes.groupBy("source", "topic").agg(_likeliest(F.col("share") * F.col("habit")).alias("usual_best"))
+    return traffic.join(best, ["source", "topic"])
+
+
+def _timely_owners(presence: DataFrame, tastes: DataFrame) -> DataFrame:
+    """Per clue: the ``extra_rate`` of the clients whom the other source saw in its hour, and the likeliest of them.
+
+    Their habit rises by the share of such sightings that identified users follow up.
+    """
+    in_both = F.count_if(F.col("in_shop") & F.col("in_web"))
+    follow_up = [F.zeroifnull(F.try_divide(in_both, F.count_if(seen))) for seen in ("in_web", "in_shop")]
+    after_web, before_shop = presence.agg(*follow_up).collect()[0]
+    is_shop, share = F.col("source") == "shop", F.col("share")
+    rise = F.when(is_shop, after_web).otherwise(before_shop)
+    around = presence.join(tastes, "uid").where(F.when(is_shop, F.col("in_web")).otherwise(F.col("in_shop")))
+    best = _likeliest(share * (F.col("habit") + rise)).alias("timely_best")
+    return around.groupBy(_CLUE).agg(F.sum(share * rise).alias("extra_rate"), best)
+
+
+def _elect(nominations: DataFrame) -> DataFrame:
+    """From one ``uid`` and ``chance`` per clue to one ``uid`` and ``confidence`` per record."""
+    # Rounding keeps the order of summation from deciding a tie.
+    total = F.round(F.sum("chance"), 9).alias("total")
+    claims = nominations.groupBy(*_RECORD, "uid").agg(total, F.count("*").alias("clues"))
+    winner = F.max(F.struct("total", "uid"))
+    return claims.groupBy(_RECORD).agg(winner.uid.alias("uid"), (winner.total / F.sum("clues")).alias("confidence"))
 
 
 def link_anonymous_records(events: DataFrame, weblogs: DataFrame, profiles: DataFrame) -> DataFrame:
     """For each shop event and each distinct web record without a uid, the client most likely behind it.
 
-    A client who browsed the same shelf at the same time, or frequents the same little-known sites, owns a
-    large share of a record's clues. ``confidence`` is the mean of those shares and ``matched_clues`` their
-    number. Clues that everybody has speak for nobody. Where the evidence is weak, all three are null.
+    Each clue names the client who produces it at the highest rate, with that client's share of the whole rate as
+    their chance. A record goes to the client with the highest mean chance over its clues, the ``confidence``. That
+    and ``uid`` are null if no client has a taste for any of the record's topics.
     """
-    record = ["source", "record_id"]
-    clues = _shop_clues(events).union(_web_clues(weblogs)).toDF(*record, "uid", "clue")
-    sightings = clues.where(filled("uid", "clue")).groupBy("clue", "uid").count()
-    # The unidentified sighting itself counts too, so a clue that was seen only once is no certainty.
-    totals = sightings.groupBy("clue").agg((F.sum("count") + 1).alias("total"))
-    leaders = top_per_key(sightings, ["clue"], [F.desc("count"), "uid"], int(1 / MIN_CLUE_SHARE))
-    owners = leaders.join(totals, "clue").select("clue", "uid", (F.col("count") / F.col("total")).alias("share"))
-
-    anonymous = materialize(clues.where(F.isnull("uid")).drop("uid").distinct())
-    evidence = anonymous.join(owners.where(F.col("share") >= MIN_CLUE_SHARE), "clue").groupBy(*record, "uid")
-    evidence = evidence.agg(F.round(F.sum("share"), 9).alias("shares"), F.count("*").alias("matched_clues"))
-    registered = Lookup.measure(profiles.select("uid"), "uid").join(evidence)
-    best = top_per_key(registered, record, [F.desc("shares"), "uid"], 1)
-    records = anonymous.groupBy(record).agg(F.count("clue").alias("clues"))
-    confidence = F.col("shares") / F.col("clues")
-    convincing = (F.col("matched_clues") >= MIN_MATCHED_CLUES) & (confidence >= MIN_CONFIDENCE)
-    link = F.when(convincing, F.struct("uid", "matched_clues", confidence.alias("confidence"))).alias("link")
-    return records.join(best, record, "left").select(*record, "clues", link).select(*record, "clues", "link.*")
+    sightings = materialize(_sightings(events, weblogs))
+    known = sightings.where(filled("uid", "hour", "topic"))
+    presence = materialize(_presence(known))
+    # One day more than was observed, so that a short history does not make everybody look always active.
+    hours = presence.select("hour").distinct().count() + 24
+    tastes = materialize(_tastes(known, presence, profiles, hours))
+
+    clues = sightings.where(F.isnull("uid")).drop("uid").join(_timely_owners(presence, tastes), _CLUE, "left")
+    clues = clues.join(_usual_owners(sightings, tastes, hours), ["source", "topic"], "left")
+    best = F.greatest("usual_best", "timely_best")
+    chance = best.rate / (F.col("usual_rate") + F.zeroifnull("extra_rate"))
+    return _elect(clues.select(*_RECORD, best.uid.alias("uid"), chance.alias("chance")))
 
 
 def anonymous_visit_linking(spark: SparkSession, data_dir: str) -> DataFrame:

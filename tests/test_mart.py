@@ -64,6 +64,8 @@ def test_a_refresh_upserts_rows_adds_columns_and_can_be_repeated(spark, sources,
     )
     for _ in range(2):
         mart.refresh_mart(delivery, snapshots, "first", "second")
+    with pytest.raises(ValueError, match="sorts before"):
+        mart.refresh_mart(delivery, snapshots, "second", "fourth")
     refreshed = snapshots.read("second")
     assert refreshed.columns[3:] == ["shop_lamps", "shop_pans", "web_local_news"]
     assert sorted(tuples(refreshed)) == [

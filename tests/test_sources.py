@@ -118,6 +118,7 @@ def test_broker_records_get_the_archive_envelope(spark, monkeypatch):
     messages = topics.KafkaTopic("shop", "broker.invalid:9092").read(spark)
     [(partition, offset, _, value)] = tuples(schemas.check_schema(messages, schemas.MESSAGE, "shop"))
     expected = {"kafka.bootstrap.servers": "broker.invalid:9092", "subscribe": "shop", "startingoffsets": "earliest"}
+    expected["minpartitions"] = str(spark.sparkContext.defaultParallelism)
     assert (partition, offset, json.loads(value)) == (2, 40, expected)
 
 

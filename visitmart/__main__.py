@@ -11,6 +11,7 @@ JOBS = (*batch.JOBS, *streams.JOBS, *reports.JOBS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names. Its working files are removed when it ends."""
     parser = argparse.ArgumentParser(prog="visitmart", description="Visit and purchase analytics on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for job in JOBS:

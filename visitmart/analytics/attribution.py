@@ -4,12 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitmart.frames import local_table
 from visitmart.functions.times import DAY_MS, time_slot
 from visitmart.operators.events import filled, is_buy
 from visitmart.operators.joins import Lookup
 from visitmart.operators.sequences import BLOCK_MS, as_of_join, with_previous
 from visitmart.operators.visits import first_site_category, timed_visits
-from visitmart.sources.tables import local_table, read_tables
+from visitmart.sources.tables import read_tables
 from visitmart.workspace import materialize
 
 MAX_CHAIN_STEPS = 250_000
@@ -49,6 +50,22 @@ def journey_steps(weblogs: DataFrame, domains: DataFrame, events: DataFrame) ->
     return steps.groupBy("source", "target").agg(F.sum("steps").alias("steps"), buyer_steps)
 
 
+def _buying_chances(steps: np.ndarray, buyer_steps: np.ndarray) -> tuple[float, np.ndarray]:
+    """The chance that a journey ends in a buy, and that it does so without ever entering each category.
+
+    Both matrices count steps from a row's category to a column's; their extra last row is the start.
+    """
+    touches, between, first = steps.sum(axis=0), steps[:-1], steps[-1]
+    # A buyer's visit that no other visit follows is followed by the buy.
+    buys = buyer_steps.sum(axis=0) - buyer_steps[:-1].sum(axis=1)
+    start = first / max(first.sum(), 1)
+    expected_visits = np.linalg.inv(np.eye(len(touches)) - between / touches[:, None])
+    buys_from = expected_visits @ (buys / touches)
+    ever_enters = start @ expected_visits / expected_visits.diagonal()
+    p_bought = start @ buys_from
+    return p_bought, np.maximum(p_bought - ever_enters * buys_from, 0)
+
+
 def removal_effects(steps: DataFrame) -> DataFrame:
     """Solve the Markov chain of :func:`journey_steps`: the chance of a buy, with and without each category.
 
@@ -58,28 +75,20 @@ def removal_effects(steps: DataFrame) -> DataFrame:
     rows = steps.limit(MAX_CHAIN_STEPS + 1).collect()
     if len(rows) > MAX_CHAIN_STEPS:
         raise ValueError(f"The chain has more than {MAX_CHAIN_STEPS} kinds of step; use coarser categories")
-    position = {name: at for at, name in enumerate(sorted({row.target for row in rows}))}
-    size = len(position)
-    # The last row holds the steps from the start.
-    counts, buyer_counts = np.zeros((2, size + 1, size), np.int64)
+    categories = sorted({row.target for row in rows})
+    position = {name: at for at, name in enumerate([*categories, None])}
+    counts, buyer_counts = np.zeros((2, len(position), len(categories)), np.int64)
     for row in rows:
-        step = position.get(row.source, size), position[row.target]
+        step = position[row.source], position[row.target]
         counts[step], buyer_counts[step] = row.steps, row.buyer_steps
-    touches = counts.sum(axis=0)
-    # A buyer's visit that no other visit follows is followed by the buy.
-    buys = buyer_counts.sum(axis=0) - buyer_counts[:size].sum(axis=1)
-    start = counts[size] / max(counts[size].sum(), 1)
-    expected_visits = np.linalg.inv(np.eye(size) - counts[:size] / touches[:, None])
-    buys_from = expected_visits @ (buys / touches)
-    ever_enters = start @ expected_visits / expected_visits.diagonal()
-    p_bought = start @ buys_from
+    p_bought, p_without = _buying_chances(counts, buyer_counts)
     chances = local_table(
         steps.sparkSession,
         "category string, touches long, p_bought double, p_without double",
-        category=list(position),
-        touches=touches,
-        p_bought=np.full(size, p_bought),
-        p_without=np.maximum(p_bought - ever_enters * buys_from, 0),
+        category=categories,
+        touches=counts.sum(axis=0),
+        p_bought=np.full(len(categories), p_bought),
+        p_without=p_without,
     )
     return chances.withColumn("removal_effect", 1 - F.try_divide("p_without", "p_bought"))
 

@@ -15,6 +15,7 @@ def url_host(url: Column) -> Column:
 
 
 def strip_www(host: Column, pattern: str = LOOSE_WWW) -> Column:
+    """A host without whatever matches ``pattern``."""
     return F.regexp_replace(host, pattern, "")
 
 

@@ -52,6 +52,7 @@ class CategoryModel:
         return with_probabilities(self.classifier, described)
 
     def save(self, spark: SparkSession, path: str) -> None:
+        """Store the model in a new folder, whole or not at all."""
         with files.publishing(spark, path) as draft:
             self.classifier.save(f"{draft}/classifier")
             files.write_text(spark, f"{draft}/columns.json", json.dumps(list(self.columns)))

@@ -69,6 +69,7 @@ def train_gender_model(weblogs: DataFrame, domains: DataFrame, profiles: DataFra
 
 
 def score_log(path: str) -> BatchLog:
+    """The output of the scoring stream: one row per scored line."""
     return BatchLog(path, StructType.fromDDL("line_id long, uid string, p_female double, predicted string"))
 
 

@@ -7,8 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.frames import drain
 from visitmart.operators.joins import Lookup
-from visitmart.sources.tables import drain
 from visitmart.workspace import cached, materialize, scratch
 
 STEPS_PER_CHECK = 9

@@ -28,6 +28,7 @@ class Lookup:
 
     @classmethod
     def measure(cls, table: DataFrame, key: str, max_bytes: int | None = None) -> "Lookup":
+        """Add up the bytes of ``table`` on the executors and compare them with the broadcast limit."""
         lengths = [F.coalesce(F.octet_length(table[name].cast("string")), F.lit(0)) for name in table.columns]
         row_bytes = reduce(add, lengths) + _FIELD_OVERHEAD_BYTES * len(lengths)
         size = table.agg(F.sum(row_bytes)).collect()[0][0] or 0

@@ -14,11 +14,13 @@ def utc_date(ms: str) -> str:
 
 
 def json_integer(document: str, field: str, sql_type: str) -> str:
+    """A field of a JSON document if it is an integer that fits ``sql_type``, else null."""
     is_integer = f"json_type({document}, '$.{field}') IN ('BIGINT', 'UBIGINT')"
     return f"CASE WHEN {is_integer} THEN try_cast({document} ->> '{field}' AS {sql_type}) END"
 
 
 def numbered_sessions(events: str) -> str:
+    """The identified, timed rows of the table ``events``, each with its ``session_no``."""
     return f"""(
     SELECT *, (sum(opens::INTEGER) OVER (PARTITION BY uid ORDER BY timestamp))::INTEGER AS session_no
     FROM (SELECT *, coalesce(timestamp - lag(timestamp) OVER in_order > 1800000, true) AS opens

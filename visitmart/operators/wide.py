@@ -10,8 +10,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from visitmart.frames import local_table
 from visitmart.functions.planning import constant, evaluated_once
-from visitmart.sources.tables import local_table
 
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
 
@@ -134,3 +134,11 @@ def unfold(wide: DataFrame, keep: Sequence[str] = ("uid",), keep_empty: bool = F
         F.when(F.col("position") < len(names), F.col("n")).alias("n"),
         "zero_cells",
     )
+
+
+def compare_cells(before: DataFrame, after: DataFrame, keep: Sequence[str] = ("uid",)) -> DataFrame:
+    """The cells of the wide table ``after``, each with its ``count_before``, null if ``before`` has none."""
+    key = ["uid", "column_name"]
+    earlier = unfold(before, keep).select(*key, F.col("n").alias("count_before"))
+    # Spark takes an unfolded table to be as small as its file, so it must be told not to broadcast this one.
+    return unfold(after, keep).join(earlier.hint("merge"), key, "left").select(*key, "count_before", "n")

@@ -74,6 +74,7 @@ class MartSources:
 
     @classmethod
     def in_folder(cls, spark: SparkSession, data_dir: str) -> "MartSources":
+        """The sources as Parquet tables in one folder."""
         return cls(**{name: read_table(spark, data_dir, name) for name in MART_SOURCES})
 
     def clients(self) -> DataFrame:
@@ -144,6 +145,8 @@ def refresh_mart(new_activity: MartSources, snapshots: Snapshots, previous: str,
     """Store the snapshot ``name``: ``previous`` plus the new activity. A repeated call changes nothing."""
     if snapshots.has(name):
         return
+    if name < previous:
+        raise ValueError(f"{name} sorts before {previous}, so the next refresh would not start from it")
     stored = snapshots.read(previous)
     with wide_clients(new_activity.clients(), new_activity.hits()) as fresh:
         snapshots.write(upsert_counts(stored, fresh), name, check=_has_unique_uids)
@@ -175,35 +178,41 @@ def client_mart_refresh(spark: SparkSession, data_dir: str, cut: date = date(202
     snapshots = Snapshots(spark, new_folder(spark, "client-mart"))
     store_mart(history, snapshots, "initial")
     refresh_mart(new_activity, snapshots, "initial", "refreshed")
+    cells = wide.compare_cells(snapshots.read("initial"), snapshots.read("refreshed"), CLIENT_COLUMNS)
+    return cells.withColumnRenamed("n", "visit_count")
 
-    def cells(name: str, count: str) -> DataFrame:
-        return wide.unfold(snapshots.read(name), CLIENT_COLUMNS).select("uid", "column_name", F.col("n").alias(count))
 
-    both = cells("refreshed", "visit_count").join(cells("initial", "count_before"), ["uid", "column_name"], "left")
-    return both.select("uid", "column_name", "count_before", "visit_count")
+def store_client_table(sources: MartSources, snapshots: Snapshots, name: str) -> None:
+    """Store the mart's and the matrix's columns as one table, absent counts 0.
 
-
-def client_mart_with_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store category and item counts as one wide client table, absent counts 0, and total each stored row."""
-    sources = MartSources.in_folder(spark, data_dir)
+    All counts are spread into columns together, which spares a join of two wide tables.
+    """
     trades = sources.shop_visits.where(is_trade() & filled("uid", "item_id"))
     item_hits = trades.select("uid", column_label(F.col("event_type"), "item_id").alias("column_name"))
-    snapshots = Snapshots(spark, new_folder(spark, "client-table"))
     with wide_clients(sources.clients(), sources.hits().union(item_hits), fill=0) as table:
-        snapshots.write(table, "current", check=_has_unique_uids)
-
-    stored, plain = wide.numbered(snapshots.read("current"), CLIENT_COLUMNS)
-    families = ("shop", "web", "buy", "view")
-    counted = {
-        family: F.array_remove(wide.cell_array(plain[name] for name in plain if name.startswith(f"{family}_")), 0)
-        for family in families
-    }
-    totals = [
-        F.aggregate(family, F.lit(0).cast("bigint"), lambda total, n: total + n).alias(f"{family}_total")
-        for family in families
-    ]
-    rows = stored.select(*CLIENT_COLUMNS, *[cells.alias(family) for family, cells in counted.items()])
-    return rows.select(*CLIENT_COLUMNS, *totals, F.size(F.concat(*families)).alias("nonzero_columns"))
+        snapshots.write(table, name, check=_has_unique_uids)
+
+
+def family_totals(table: DataFrame, families: Sequence[str] = ("shop", "web", "buy", "view")) -> DataFrame:
+    """Per row of a client table: the sum of each family of count columns, and how many counts are not 0."""
+    rows, plain = wide.numbered(table, CLIENT_COLUMNS)
+
+    def nonzero_counts(family: str) -> Column:
+        members = [identifier for name, identifier in plain.items() if name.startswith(f"{family}_")]
+        return F.array_remove(wide.cell_array(members), 0).alias(family)
+
+    def total(family: str) -> Column:
+        return F.aggregate(family, F.lit(0).cast("bigint"), lambda so_far, n: so_far + n).alias(f"{family}_total")
+
+    counted = rows.select(*CLIENT_COLUMNS, *map(nonzero_counts, families))
+    return counted.select(*CLIENT_COLUMNS, *map(total, families), F.size(F.concat(*families)).alias("nonzero_columns"))
+
+
+def client_mart_with_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store category and item counts as one wide client table and total each stored row."""
+    snapshots = Snapshots(spark, new_folder(spark, "client-table"))
+    store_client_table(MartSources.in_folder(spark, data_dir), snapshots, "current")
+    return family_totals(snapshots.read("current"))
 
 
 def client_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,7 @@ OPERATIONAL_TABLES = ("shop_visits", "client_profiles", "batch_messages", "strea
 
 
 def configured_locations(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Where each operational table is read from in this session."""
     return {name: spark.conf.get(LOCATION_SETTING + name, table_path(data_dir, name)) for name in OPERATIONAL_TABLES}
 
 

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from visitmart.frames import drain, empty_table
 from visitmart.sources import files
-from visitmart.sources.tables import drain, empty_table
 
 
 @dataclass(frozen=True)

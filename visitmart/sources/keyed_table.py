@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from visitmart.frames import drain, empty_table
 from visitmart.sources import files
-from visitmart.sources.tables import drain, empty_table
 
 
 class _Part(NamedTuple):

@@ -9,8 +9,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitmart.frames import local_table
 from visitmart.sources.stores import Store
-from visitmart.sources.tables import local_table
 from visitmart.workspace import is_single_process
 
 SETTING_PREFIX = "spark.visitmart.jdbc."
@@ -61,10 +61,12 @@ class Database:
         return {"fetchsize": "10000", **{key: value for key, value in given.items() if value is not None}}
 
     def table(self, name: str, options: Mapping[str, object] | None = None) -> Store:
+        """One table of this database, with further JDBC ``options``."""
         extra = {key: str(value) for key, value in (options or {}).items()}
         return Store("jdbc", None, {"url": self.url, "dbtable": name, **self.properties, **extra})
 
     def read(self, spark: SparkSession, name: str, options: Mapping[str, object] | None = None) -> DataFrame:
+        """Read a table over one connection, unless ``options`` partition it."""
         return spark.read.format("jdbc").options(**self.table(name, options).options).load()
 
     def read_ranges(

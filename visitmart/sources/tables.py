@@ -1,10 +1,6 @@
 """The shop's source tables, kept as ``<data_dir>/<name>.parquet``."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitmart import schemas
@@ -37,19 +33,3 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Follow a source table as a stream."""
     return stream_parquet(spark, table_path(data_dir, name), schemas.TABLES[name])
-
-
-def local_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
-    """A short list of names or parameters as a table that needs no Python worker to be read."""
-    return spark.createDataFrame(pa.table(columns), schema)
-
-
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, in a form that the optimizer removes from unions and joins."""
-    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(columns).limit(0)
-
-
-def drain(rows: DataFrame) -> None:
-    """Compute ``rows`` and keep nothing. A stream saves a batch's state only if the batch is computed."""
-    rows.write.format("noop").mode("append").save()

@@ -17,7 +17,8 @@ from visitmart.sources.batch_log import BatchLog, message_folder
 from visitmart.sources.keyed_table import KeyedTable
 from visitmart.sources.tables import read_table, stream_table
 from visitmart.sources.topics import MessageSink
-from visitmart.streaming.runtime import LARGE_STATE, SMALL_STATE, StreamRun, by_arrival, catch_up_run, replay
+from visitmart.streaming.replay import by_arrival, replay
+from visitmart.streaming.runtime import LARGE_STATE, SMALL_STATE, StreamRun, catch_up_run
 from visitmart.workspace import new_folder
 
 MAX_LATE_MS = 2 * HOUR_MS
@@ -108,6 +109,7 @@ def _distinct_totals(sightings: DataFrame) -> DataFrame:
 
 
 def deduplicated_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per hour, to which every batch adds the events and visitors that it was the first to see."""
     totals = _summed("revenue", "visitors", "purchases", "unique_visitors")
     return KeyedTable(spark, path, ["start_ts"], totals, fold_every=1)
 
@@ -118,6 +120,7 @@ def serve_deduplicated_metrics(messages: DataFrame, run: StreamRun, table: Keyed
 
 
 def sliding_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per window and category."""
     return KeyedTable(spark, path, ["start_ts", "category"])
 
 
@@ -132,6 +135,7 @@ def serve_sliding_revenue(messages: DataFrame, run: StreamRun, table: KeyedTable
 
 
 def segment_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per hour and segment, to which every batch adds its purchases."""
     return KeyedTable(spark, path, SEGMENT_KEY, _summed("purchases", "revenue"))
 
 

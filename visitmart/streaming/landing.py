@@ -13,7 +13,8 @@ from visitmart.plans.split import dated_events
 from visitmart.sources.keyed_table import KeyedTable
 from visitmart.sources.tables import read_table
 from visitmart.sources.trees import EventTrees
-from visitmart.streaming.runtime import StreamRun, by_arrival, equal_spans, replay
+from visitmart.streaming.replay import by_arrival, equal_spans, replay
+from visitmart.streaming.runtime import StreamRun
 from visitmart.workspace import new_folder
 
 
@@ -27,6 +28,7 @@ def split_continuously(messages: DataFrame, run: StreamRun, trees: EventTrees) -
 
 
 def web_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The mart's web counts in long form, to which every batch adds its visits."""
     return KeyedTable(spark, path, ["uid", "column_name"], {"visit_count": F.sum("visit_count")})
 
 

@@ -15,7 +15,8 @@ from visitmart.operators.sequences import as_of_join
 from visitmart.operators.sessions import number_sessions, session_pieces, session_span
 from visitmart.sources.keyed_table import KeyedTable
 from visitmart.sources.tables import read_table, stream_table
-from visitmart.streaming.runtime import LARGE_STATE, StreamRun, by_arrival, catch_up_run, replay
+from visitmart.streaming.replay import by_arrival, replay
+from visitmart.streaming.runtime import LARGE_STATE, StreamRun, catch_up_run
 from visitmart.workspace import new_folder
 
 CONVERSION_MS = 30 * MINUTE_MS
@@ -25,6 +26,7 @@ _VERDICT = (
 
 
 def item_count_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The user by item matrix in long form, to which every batch adds its events."""
     combine = {"event_count": F.sum("event_count"), "last_ms": F.max("last_ms")}
     return KeyedTable(spark, path, ["uid", "column_name"], combine)
 
@@ -40,6 +42,7 @@ def serve_item_counts(messages: DataFrame, run: StreamRun, table: KeyedTable) ->
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The pieces of all sessions. :func:`current_sessions` puts them together."""
     return KeyedTable(spark, path, ["uid", "slot"])
 
 
@@ -61,6 +64,7 @@ def current_sessions(table: KeyedTable) -> DataFrame:
 
 
 def conversion_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One verdict per view. A later batch can only bring its buy forward, never take it away."""
     combine = {"bought_ms": F.min("bought_ms"), "abandoned": F.bool_and("abandoned")}
     return KeyedTable(spark, path, ["msg_partition", "msg_offset", "uid", "item", "viewed_ms"], combine)
 

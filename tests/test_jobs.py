@@ -71,6 +71,17 @@ def test_split_and_matrix_chain_through_spark_settings(spark, run, odd_dir, tmp_
     assert_matches_sql(matrix.stored_cells(snapshots, name).drop("zero_cells"), odd_dir, matrix_sql.TOPIC_TO_MATRIX)
 
 
+def test_the_daily_chain_resumes_the_split_and_lets_the_matrix_catch_up(spark, run, odd_dir, tmp_path):
+    trees, snapshots = tmp_path / "trees", Snapshots(spark, str(tmp_path / "matrix"))
+    with pytest.raises(FileNotFoundError):
+        run("matrix-catch-up", input_dir=trees, output_dir=snapshots.root)
+    for _ in range(2):
+        run("event-split", topic_name="batch_messages", archive_dir=odd_dir, offset="resume", output_dir_prefix=trees)
+        run("matrix-catch-up", input_dir=trees, output_dir=snapshots.root)
+    [name] = snapshots.names()
+    assert_matches_sql(matrix.stored_cells(snapshots, name).drop("zero_cells"), odd_dir, matrix_sql.TOPIC_TO_MATRIX)
+
+
 def test_client_mart_from_json_lines_and_a_relational_table(spark, run, mart_inputs, odd_dir, tmp_path):
     database, domains, target = embedded_database(spark), new_table_name("domains"), new_table_name("clients")
     database.write(read_table(spark, odd_dir, "domain_categories"), domains)

@@ -2,8 +2,8 @@
 
 from visitmart.operators.shared_sql import BATCH_EVENTS, ITEM_COLUMN, utc_date
 
-_SNAPSHOT_DATE = f"(SELECT strftime({utc_date('max(timestamp)')}, '%Y%m%d') FROM trades) AS snapshot_date"
-_CELLS = f"""WITH trades AS (SELECT * FROM shop_visits WHERE event_type IN ('buy', 'view')),
+SNAPSHOT_DATE = f"(SELECT strftime({utc_date('max(timestamp)')}, '%Y%m%d') FROM trades) AS snapshot_date"
+CELLS = f"""WITH trades AS (SELECT * FROM shop_visits WHERE event_type IN ('buy', 'view')),
 counts AS (
     SELECT uid, {ITEM_COLUMN} AS column_name, count(*) AS event_count,
            count(*) FILTER (timestamp < epoch_ms(TIMESTAMP '2020-04-30')) AS count_before
@@ -14,37 +14,20 @@ cells AS (
            CASE WHEN is_new THEN event_count ELSE count_before END AS widened,
            CASE WHEN in_update THEN widened ELSE 0 END AS updated
     FROM counts)"""
-_ZERO_CELLS = (
+ZERO_CELLS = (
     "((SELECT count(DISTINCT column_name) FROM cells) - count(*) OVER (PARTITION BY uid))::INTEGER AS zero_cells"
 )
 
-USER_ITEM_COUNTS = f"{_CELLS} SELECT uid, column_name, event_count FROM cells"
+USER_ITEM_COUNTS = f"{CELLS} SELECT uid, column_name, event_count FROM cells"
 
-NEW_USER_COUNTS = f"{_CELLS} SELECT uid, column_name, event_count FROM cells WHERE is_new"
-
-NEWEST_EVENT_DAY = f"""{_CELLS}
+NEWEST_EVENT_DAY = f"""{CELLS}
 SELECT max(timestamp) FILTER (event_type = 'buy') AS newest_buy_ms,
-       max(timestamp) FILTER (event_type = 'view') AS newest_view_ms, {_SNAPSHOT_DATE}
+       max(timestamp) FILTER (event_type = 'view') AS newest_view_ms, {SNAPSHOT_DATE}
 FROM trades"""
 
-USER_ITEM_MATRIX = f"{_CELLS} SELECT {_SNAPSHOT_DATE}, uid, column_name, event_count, {_ZERO_CELLS} FROM cells"
-
-USER_ITEM_MATRIX_UPDATE = f"""{_CELLS}
-SELECT {_SNAPSHOT_DATE}, uid, column_name, coalesce(updated, 0) AS event_count, is_new
-FROM (SELECT DISTINCT uid, is_new FROM cells)
-LEFT JOIN (SELECT uid, column_name, updated FROM cells WHERE updated > 0) USING (uid)"""
-
-USER_ITEM_MATRIX_WIDEN = f"""{_CELLS}
-SELECT uid, column_name, widened AS event_count, is_new, {_ZERO_CELLS} FROM cells WHERE widened > 0"""
-
-USER_ITEM_MATRIX_MERGE = f"{_CELLS} SELECT uid, column_name, count_before, event_count FROM cells"
-
-MATRIX_STALENESS = f"""{_CELLS}
-SELECT column_name, in_update, sum(event_count)::BIGINT AS rebuilt_total, sum(updated)::BIGINT AS updated_total,
-       count(*) FILTER (updated != event_count) AS stale_cells
-FROM cells GROUP BY column_name, in_update"""
+USER_ITEM_MATRIX = f"{CELLS} SELECT {SNAPSHOT_DATE}, uid, column_name, event_count, {ZERO_CELLS} FROM cells"
 
-USER_ITEM_MATRIX_TOP_ITEMS = f"""{_CELLS},
+USER_ITEM_MATRIX_TOP_ITEMS = f"""{CELLS},
 kept AS (
     SELECT column_name, (row_number() OVER (ORDER BY sum(event_count) DESC, column_name))::INTEGER AS column_rank
     FROM cells GROUP BY column_name QUALIFY column_rank <= 100)
@@ -56,5 +39,5 @@ TOPIC_TO_MATRIX = f"""WITH {BATCH_EVENTS},
 trades AS (
     SELECT * REPLACE (CASE WHEN regexp_full_match(timestamp, '-?[0-9]+') THEN timestamp::BIGINT END AS timestamp)
     FROM batch_events WHERE event_type IN ('buy', 'view'))
-SELECT {_SNAPSHOT_DATE}, uid, {ITEM_COLUMN} AS column_name, count(*) AS event_count
+SELECT {SNAPSHOT_DATE}, uid, {ITEM_COLUMN} AS column_name, count(*) AS event_count
 FROM trades WHERE uid IS NOT NULL GROUP BY 2, 3"""

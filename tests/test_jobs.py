@@ -113,8 +113,10 @@ def test_streams_catch_up_and_stop(spark, run, odd_dir, tmp_path):
 def test_streamed_trees_can_be_compacted(spark, run, odd_dir, tmp_path):
     source = f"{odd_dir}/batch_messages.parquet"
     run("stream-split", source=source, interval="catch-up", checkpoint=tmp_path / "a", output_dir=tmp_path / "trees")
-    run("compact-trees", input_dir=tmp_path / "trees", output_dir=tmp_path / "compacted", max_events=10)
-    assert_matches_sql(EventTrees(spark, str(tmp_path / "compacted")).read(), odd_dir, split_sql.EVENT_SPLIT_BY_DAY)
+    run("compact-trees", trees_dir=tmp_path / "trees", max_events=10)
+    trees = EventTrees(spark, str(tmp_path / "trees"))
+    assert_matches_sql(trees.read(), odd_dir, split_sql.EVENT_SPLIT_BY_DAY)
+    assert trees.inventory().where("largest_file > 10 OR files > ceil(events / 10)").isEmpty()
 
 
 def test_reports_run_on_landed_tables(spark, run, mart_inputs, odd_dir, tmp_path):

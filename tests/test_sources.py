@@ -205,9 +205,9 @@ def test_a_load_in_which_a_task_stored_its_rows_twice_is_repeated(spark, monkeyp
 
 
 def test_storable_names_are_short_and_stay_distinct():
-    names = ["shop_lamps", "я" * 40, "я" * 41, 'a"b', "ab", "a\nb"]
-    stored = [relational.storable_name(name) for name in names]
-    assert stored[0] == "shop_lamps" and len(set(stored)) == len(names)
+    names = ["shop_lamps", "я" * 40, "я" * 41, 'a"b', "ab", "a\nb", "ı", "i"]
+    stored = relational.storable_names(names)
+    assert stored[0] == "shop_lamps" and len({name.upper() for name in stored}) == len(names)
     assert all(len(name.encode()) <= relational.MAX_NAME_BYTES for name in stored)
 
 

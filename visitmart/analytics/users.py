@@ -66,10 +66,11 @@ def peak_rates(events: DataFrame, span_ms: int = MINUTE_MS) -> DataFrame:
     timed = events.where(filled("uid", "timestamp"))
     time = F.col("timestamp")
     ticks = in_overlapping_blocks(timed.groupBy("uid", "timestamp").count(), "timestamp", span_ms, 10 * span_ms)
+    # The floor keeps the start of a span from overflowing if a producer sends the smallest 64-bit number.
+    in_order = Window.partitionBy("uid", "block").orderBy(F.greatest(time, F.lit(span_ms - 2**63)))
 
     def events_up_to(offset_ms: int) -> Column:
-        frame = Window.partitionBy("uid", "block").orderBy(time).rangeBetween(Window.unboundedPreceding, offset_ms)
-        return F.zeroifnull(F.sum("count").over(frame))
+        return F.zeroifnull(F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, offset_ms)))
 
     loads = ticks.withColumn("load", events_up_to(0) - events_up_to(-span_ms)).where(~F.col("is_context"))
     levels = loads.groupBy("uid", "load").agg(F.min(time).alias("first_ms"), F.sum("count").alias("count"))

@@ -101,8 +101,8 @@ def segment_revenue(
 def web_counts(spark: SparkSession, inbox_dir: str, domain_categories: str, output_dir: str, **run: str) -> None:
     """Keep the mart's web counts current as web log files land in a folder."""
     domains = read_source(spark, "domain_categories", domain_categories)
-    table = landing.web_count_table(spark, output_dir)
-    landing.serve_web_counts(spark.readStream.text(inbox_dir), _run(**run), table, domains).awaitTermination()
+    lines, table = spark.readStream.text(inbox_dir, lineSep="\n"), landing.web_count_table(spark, output_dir)
+    landing.serve_web_counts(lines, _run(**run), table, domains).awaitTermination()
 
 
 @job(

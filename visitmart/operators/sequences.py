@@ -94,18 +94,22 @@ def as_of_join(
     included. Among right rows of the same time the smallest wins. No pairs are formed: both sides are merged
     into one timeline, along which the nearest right row is carried.
     """
+
+    def along(time: str) -> Column:
+        """Looking forward is looking back on a reversed timeline. Unlike a minus, this reversal cannot overflow."""
+        return F.bitwise_not(time) if forward else F.col(time)
+
     payload = [name for name in right.columns if name not in (*keys, right_time)]
-    direction = -1 if forward else 1
     # The smallest mark is the best match: the nearest in time, then the smallest in its other columns.
-    mark = F.struct((-direction * F.col(right_time)).alias("age"), right_time, *payload)
-    marks = right.select(*keys, (direction * F.col(right_time)).alias("time"), mark.alias("mark"))
+    mark = F.struct(F.bitwise_not(along(right_time)).alias("age"), right_time, *payload)
+    marks = right.select(*keys, along(right_time).alias("time"), mark.alias("mark"))
     laned = left.withColumn("lane", F.pmod(F.hash(*left.columns), F.lit(_LANES)))
-    probes = laned.select(*keys, (direction * F.col(left_time)).alias("time"), "lane")
+    probes = laned.select(*keys, along(left_time).alias("time"), "lane")
     timeline = marks.unionByName(probes, allowMissingColumns=True).distinct()
     matches = (
         _probes_with_match(timeline.withColumn("block", time_slot("time", block_ms)), keys)
-        .where(F.try_add("time", "match.age") <= tolerance_ms)
-        .select(*keys, (direction * F.col("time")).alias(left_time), "lane", "match.*")
+        .where(F.try_subtract("time", along(f"match.{right_time}")) <= tolerance_ms)
+        .select(*keys, along("time").alias(left_time), "lane", "match.*")
     )
     return laned.join(matches, [*keys, left_time, "lane"], "left").select(*left.columns, right_time, *payload)
 

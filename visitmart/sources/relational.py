@@ -3,7 +3,8 @@
 import hashlib
 import os
 import uuid
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,18 @@ INSERT_BATCH_ROWS = 10_000
 LOAD_ATTEMPTS = 3
 
 
-def storable_name(name: str) -> str:
-    """``name`` itself if a database can hold it as a column name, else its start and a digest of all of it."""
-    if len(name.encode()) <= MAX_NAME_BYTES and name.isprintable() and '"' not in name:
-        return name
+def storable_names(names: Sequence[str]) -> list[str]:
+    """Column names that a database can hold and, even if it ignores case, tell apart. Most stay as they are."""
+    spellings = Counter(name.upper() for name in names)
+
+    def is_storable(name: str) -> bool:
+        is_plain = name.isprintable() and '"' not in name
+        return is_plain and len(name.encode()) <= MAX_NAME_BYTES and spellings[name.upper()] == 1
+
+    return [name if is_storable(name) else _start_and_digest(name) for name in names]
+
+
+def _start_and_digest(name: str) -> str:
     digest = hashlib.sha256(name.encode()).hexdigest()[:12]
     start = "".join(char for char in name if char.isprintable() and char != '"').encode()
     return f"{start[: MAX_NAME_BYTES - len(digest) - 1].decode(errors='ignore')}_{digest}"
@@ -107,7 +116,7 @@ class Database:
 
         Names that a database cannot hold are shortened; the table ``<name>_columns`` keeps the full ones.
         """
-        stored = [storable_name(column) for column in rows.columns]
+        stored = storable_names(rows.columns)
         self.write(rows.toDF(*stored), name, replace, key)
         names = local_table(
             rows.sparkSession, "stored_name string, full_name string", stored_name=stored, full_name=rows.columns

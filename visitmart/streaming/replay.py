@@ -45,7 +45,7 @@ def replay(
     run = StreamRun(new_folder(spark, "checkpoint"), interval="0 seconds")
     file_format, columns = ("text", [as_text]) if as_text else ("parquet", rows.columns)
     portioned = rows.select(*columns, portion.alias("portion"))
-    reader = spark.readStream.format(file_format).schema(rows.select(columns).schema)
+    reader = spark.readStream.format(file_format).schema(rows.select(columns).schema).option("lineSep", "\n")
     with scratch(spark) as folder:
         waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
         portioned.write.partitionBy("portion").format(file_format).save(waiting)

@@ -5,6 +5,15 @@ from pyspark.sql import SparkSession
 
 from tests import odd_tables
 
+# The tests run thousands of queries on few rows, so these settings cut what each query costs before it starts.
+MANY_SMALL_QUERIES = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=1g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "3000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "500",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=MANY_SMALL_QUERIES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -12,7 +12,8 @@ from visitmart.operators.joins import Lookup
 from visitmart.workspace import cached, materialize, scratch
 
 STEPS_PER_CHECK = 9
-MIN_LINKS_PER_TASK = 100_000
+MIN_TASKS = 4
+LINKS_PER_FURTHER_TASK = 200_000
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -36,7 +37,7 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
         # The links stay where they are. Masses that are small enough are broadcast to links laid out by target,
         # so a step needs no shuffle at all; otherwise they are shuffled to links laid out by source.
         if Lookup.measure(nodes, "node").is_small:
-            tasks = min(spark.sparkContext.defaultParallelism, 1 + links.count() // MIN_LINKS_PER_TASK)
+            tasks = min(spark.sparkContext.defaultParallelism, MIN_TASKS + links.count() // LINKS_PER_FURTHER_TASK)
             strategy, links = "broadcast", links.repartition(tasks, "target")
         else:
             strategy, links = "shuffle_hash", links.repartition("node")
@@ -56,6 +57,7 @@ def _node_weights(edges: DataFrame) -> DataFrame:
 def _settled_scores(
     nodes: DataFrame, links: DataFrame, strategy: str, damping: float, tolerance: float, folder: str
 ) -> DataFrame:
+    """Walk until the masses have settled, and return each ``node`` with its share of them as ``score``."""
     # If a step changes no mass by more than x * (1 + mass / horizon), all are within 2x of their limits.
     horizon = math.log(max(nodes.count(), 1) / (1 - damping), 1 / damping) + 1 / (1 - damping)
     history = [F.col(f"mass_{step}") for step in range(1, STEPS_PER_CHECK + 1)]

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from visitmart.functions.times import MINUTE_MS, time_slot
+from visitmart.workspace import materialize
 
 BLOCK_MS = 10 * MINUTE_MS
 # Left rows of an as-of join that agree in key and time are spread over this many tasks.
@@ -24,7 +25,7 @@ def _earlier_rows(partition: Sequence[str], order: Sequence[Column | str]) -> Wi
 def in_overlapping_blocks(rows: DataFrame, time: str, reach_ms: int, block_ms: int) -> DataFrame:
     """Add a time ``block`` in which every row finds all rows of the ``reach_ms`` before it.
 
-    Rows that near the end of their block are repeated in the next one, where ``is_context`` marks them. Shorter
+    Rows within that reach of the next block are repeated in it, where ``is_context`` marks them. Shorter
     blocks spread a busy key more evenly, at the price of more repeats.
     """
     own_block = time_slot(time, block_ms)
@@ -116,14 +117,17 @@ def as_of_join(
 
 def _probes_with_match(timeline: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a timeline that have no ``mark``, each with the smallest mark up to its time as ``match``."""
-    is_probe = F.col("mark").isNull()
-    seeds = (
-        timeline.groupBy(*keys, "block")
-        .agg(F.min("mark").alias("best"), F.bool_or(is_probe).alias("probed"))
-        .withColumn("mark", F.min("best").over(_earlier_rows(keys, ["block"])))
-        .where(F.col("probed") & ~is_probe)
-        .select(*keys, "block", "mark")
+    is_probe = F.col("is_probe")
+    in_block = Window.partitionBy(*keys, "block").orderBy("time", is_probe)
+    swept = timeline.withColumn("is_probe", F.isnull("mark")).withColumns(
+        {
+            "match": F.min("mark").over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "closes_block": F.lead("time").over(in_block).isNull(),
+        }
     )
-    # A seed has no time, which sorts it to the front of its block.
-    nearest = F.min("mark").over(_earlier_rows([*keys, "block"], ["time", is_probe]))
-    return timeline.unionByName(seeds, allowMissingColumns=True).withColumn("match", nearest).where(is_probe)
+    # Few rows are left after this, and storing them spares the two branches below a second pass over both inputs.
+    swept = materialize(swept.where(is_probe | F.col("closes_block")).drop("mark"))
+    carried = F.min("match").over(_earlier_rows(keys, ["block"])).alias("carried")
+    openings = swept.where("closes_block").select(*keys, "block", carried)
+    probes = swept.where(is_probe).join(openings, [*keys, "block"])
+    return probes.withColumn("match", F.coalesce("match", "carried"))

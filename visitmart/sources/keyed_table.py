@@ -34,6 +34,7 @@ class KeyedTable:
     """A table with one row per ``keys``; without keys, rows are only appended.
 
     A batch's value replaces the stored one, unless ``combine`` gives an aggregate for the column, such as its sum.
+    Files are in the order of the column ``sorted_by``, if given, so that a filter on it skips most of their pages.
 
     A batch is stored as a part of its own, which :meth:`read` merges with the others. Every ``fold_every`` batches
     are folded into one part, every ``fold_every`` of those again, and so on. There are thus few parts to merge, and
@@ -49,6 +50,7 @@ class KeyedTable:
     combine: Mapping[str, Column] = field(default_factory=dict)
     fold_every: int = 10
     grace_seconds: float = 600
+    sorted_by: str | None = None
     _own_parts: dict[_Part, float] = field(default_factory=dict, init=False, repr=False)
 
     def create(self, schema: StructType) -> None:
@@ -68,7 +70,7 @@ class KeyedTable:
             batch = self._merge(newest.unionByName(self._scan(folded)))
         part = _Part(folded[0].first if folded else batch_id, batch_id)
         with files.publishing(self.spark, self._folder(part)) as draft:
-            batch.write.parquet(draft)
+            (batch.sortWithinPartitions(self.sorted_by) if self.sorted_by else batch).write.parquet(draft)
         self._retire(folded, successor=part)
 
     def read(self) -> DataFrame:

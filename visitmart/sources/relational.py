@@ -103,7 +103,7 @@ class Database:
         if key:
             options["createTableColumnTypes"] = f"{key} VARCHAR({max(key_bytes or 0, MIN_KEY_LENGTH)})"
         # A shuffle rather than a coalesce, so that the work before the insert keeps all its tasks.
-        tasks = min(self.connections, 1 + expected // INSERT_BATCH_ROWS)
+        tasks = min(self.connections, 2 + expected // INSERT_BATCH_ROWS)
         spread = rows.repartition(tasks, key) if key else rows.repartition(tasks)
         for attempt in range(LOAD_ATTEMPTS):
             self.table(name, options).write(spread, "overwrite" if replace or attempt else "errorifexists")

@@ -14,7 +14,7 @@ from visitmart.workspace import new_folder
 
 DEFAULT_INTERVAL = "5 seconds"
 
-# State of a few rows per hour needs few partitions however large the cluster is, because tasks aggregate before the
+# State of one row per hour needs few partitions however large the cluster is, because tasks aggregate before the
 # shuffle. Every further partition would only add checkpoint files to every batch.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "2"}
 
@@ -78,12 +78,12 @@ class StreamRun:
     def start(self, rows: DataFrame, handle: BatchHandler, state: Mapping[str, str] | None = None) -> StreamingQuery:
         """Hand each micro-batch's new and changed rows, and its number, to ``handle``.
 
-        ``state`` is :data:`SMALL_STATE` or :data:`LARGE_STATE` for a stream that has any.
+        ``state`` may be :data:`SMALL_STATE` or :data:`LARGE_STATE`; by default the session's settings apply.
         """
         with _starting_with(rows.sparkSession, state or {}):
             return self.writer(rows).outputMode("update").foreachBatch(handle).start()
 
-    def upsert(self, rows: DataFrame, table: KeyedTable, state: Mapping[str, str]) -> StreamingQuery:
+    def upsert(self, rows: DataFrame, table: KeyedTable, state: Mapping[str, str] | None = None) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregate."""
         self.check_output(rows.sparkSession, table.path)
         table.create(rows.schema)

@@ -17,9 +17,10 @@ from visitmart.sources.keyed_table import KeyedTable
 from visitmart.sources.tables import read_table, stream_table
 from visitmart.streaming.replay import by_arrival, replay
 from visitmart.streaming.runtime import LARGE_STATE, StreamRun, catch_up_run
-from visitmart.workspace import new_folder
+from visitmart.workspace import cleaned_up, new_folder
 
 CONVERSION_MS = 30 * MINUTE_MS
+MAX_NAMED_SLOTS = 2000
 _VERDICT = (
     "msg_partition long, msg_offset long, uid string, item string, viewed_ms long, bought_ms long, abandoned boolean"
 )
@@ -83,7 +84,11 @@ def _within_reach(logged: DataFrame, batch_id: int) -> DataFrame:
     if batch_id == 0:
         return new
     reach = new.select("uid", "item", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
+    # Naming the slots lets the scan skip the rest of the history. There are 48 for each day that the batch touches.
+    slots = [row.slot for row in reach.select("slot").distinct().limit(MAX_NAMED_SLOTS + 1).collect()]
     earlier = logged.where(F.col("batch_id") < batch_id)
+    if len(slots) <= MAX_NAMED_SLOTS:
+        earlier = earlier.where(F.col("slot").isin(slots))
     return new.unionByName(earlier.join(reach.distinct(), ["uid", "item", "slot"], "left_semi"))
 
 
@@ -98,11 +103,12 @@ def serve_conversions(messages: DataFrame, run: StreamRun, table: KeyedTable) ->
     slot = time_slot("timestamp", CONVERSION_MS).alias("slot")
     item = normalize_label("item_id").alias("item")
     trades = trades.select("msg_partition", "msg_offset", "uid", item, "event_type", "timestamp", slot)
-    log = KeyedTable(table.spark, f"{table.path}/_log/trades", keys=[])
+    log = KeyedTable(table.spark, f"{table.path}/_log/trades", keys=[], sorted_by="slot")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         log.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        table.upsert(match_views(_within_reach(log.read(), batch_id)), batch_id)
+        with cleaned_up(table.spark):
+            table.upsert(match_views(_within_reach(log.read(), batch_id)), batch_id)
 
     run.check_output(table.spark, table.path)
     log.create(StructType(list(trades.schema)).add("batch_id", "long"))

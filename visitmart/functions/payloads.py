@@ -1,9 +1,11 @@
 """Strict JSON parsing of message payloads and log lines."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from visitmart.functions.planning import evaluated_once
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,12 +28,26 @@ def parse_json(text: Column, as_object: DataType, as_array: DataType | None = No
       first value, so the text is wrapped in an object whose last field is only reached in that case.
     * ``misfit``: not null if anything in the text did not fit its declared type.
     """
+    return _parse_wrapped(_wrapped(text), as_object, as_array)
+
+
+def with_parsed(rows: DataFrame, text: Column, as_object: DataType, as_array: DataType | None = None) -> DataFrame:
+    """Add the result of :func:`parse_json` as ``parsed``, computed once however many filters use it."""
+    # Wrapping is a step of its own because Spark compiles no expression that contains a JSON parser.
+    wrapped = rows.withColumn("parsed", _wrapped(text))
+    return wrapped.withColumn("parsed", evaluated_once(_parse_wrapped(F.col("parsed"), as_object, as_array)))
+
+
+def _wrapped(text: Column) -> Column:
+    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    return F.concat(F.when(is_object, '{"object":').otherwise('{"array":'), text, F.lit(',"whole":true}'))
+
+
+def _parse_wrapped(wrapped: Column, as_object: DataType, as_array: DataType | None) -> Column:
     wrapper = StructType().add("object", as_object).add("whole", "boolean").add("misfit", "string")
     if as_array is not None:
         wrapper.add("array", as_array)
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    opening = F.when(is_object, '{"object":').otherwise('{"array":')
-    return F.from_json(F.concat(opening, text, F.lit(',"whole":true}')), wrapper, _STRICT_JSON)
+    return F.from_json(wrapped, wrapper, _STRICT_JSON)
 
 
 def json_message() -> Column:

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from visitmart.functions.labels import normalize_label
-from visitmart.functions.payloads import parse_json, payload_text
-from visitmart.functions.planning import evaluated_once
+from visitmart.functions.payloads import payload_text, with_parsed
 from visitmart.functions.times import day_text, epoch_day, text_time_day
 from visitmart.schemas import BATCH_EVENT, BUY, SHOP_EVENT, TRADE_TYPES, VIEW
 
@@ -48,11 +47,10 @@ def with_event_array(messages: DataFrame) -> DataFrame:
 
     A bare object counts as an array of one.
     """
-    parsed = parse_json(payload_text(F.col("value")), BATCH_EVENT, ArrayType(BATCH_EVENT))
     single, several = F.col("parsed.object"), F.col("parsed.array")
     events = F.when(single.isNotNull(), F.array(single)).when(F.forall(several, F.isnotnull), several)
     return (
-        messages.withColumn("parsed", evaluated_once(parsed))
+        with_parsed(messages, payload_text(F.col("value")), BATCH_EVENT, ArrayType(BATCH_EVENT))
         .withColumn("events", F.when(F.col("parsed.whole"), events))
         .drop("parsed")
     )
@@ -65,12 +63,8 @@ def batch_events(messages: DataFrame) -> DataFrame:
 
 def stream_events(messages: DataFrame, *keep: str) -> DataFrame:
     """One row per message that is a JSON event object with an integer time, with the ``keep`` columns."""
-    parsed = parse_json(payload_text(F.col("value")), SHOP_EVENT)
-    return (
-        messages.select(*keep, evaluated_once(parsed).alias("parsed"))
-        .where(F.col("parsed.whole") & filled("parsed.object.timestamp"))
-        .select(*keep, "parsed.object.*")
-    )
+    parsed = with_parsed(messages, payload_text(F.col("value")), SHOP_EVENT)
+    return parsed.where(F.col("parsed.whole") & filled("parsed.object.timestamp")).select(*keep, "parsed.object.*")
 
 
 def with_text_time_day(events: DataFrame) -> DataFrame:

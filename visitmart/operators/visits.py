@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitmart.functions.labels import column_label, normalize_label
-from visitmart.functions.payloads import parse_json
+from visitmart.functions.payloads import parse_json, with_parsed
 from visitmart.functions.planning import evaluated_once
 from visitmart.functions.times import MINUTE_MS
 from visitmart.functions.urls import LOOSE_WWW, url_site
@@ -27,13 +27,12 @@ def line_records(lines: DataFrame) -> DataFrame:
     Times are not read, so a mistyped one costs no visit. Other lines are dropped.
     """
     line = F.col("line")
-    parsed = parse_json(line, StructType.fromDDL("uid string, visits array<struct<url: string>>"))
     # An element that is no object spoils the typed list. Only such lines are read again, element by element.
     elements = parse_json(line, StructType.fromDDL("visits array<string>")).object.visits
     salvaged = F.transform(elements, lambda element: F.from_json(element, "url string"))
     visits = F.when(F.isnull("parsed.misfit"), F.col("parsed.object.visits")).otherwise(salvaged)
     return (
-        lines.withColumn("parsed", evaluated_once(parsed))
+        with_parsed(lines, line, StructType.fromDDL("uid string, visits array<struct<url: string>>"))
         .where(F.col("parsed.whole") & filled("parsed.object"))
         .select(*lines.drop("line").columns, "parsed.object.uid", visits.alias("visits"))
     )

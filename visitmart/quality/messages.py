@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType
 
-from visitmart.functions.payloads import parse_json, payload_text
-from visitmart.functions.planning import evaluated_once
+from visitmart.functions.payloads import payload_text, with_parsed
 from visitmart.operators.events import filled, is_trade, with_event_array
 from visitmart.operators.sequences import with_previous
 from visitmart.schemas import SHOP_EVENT
@@ -87,7 +86,7 @@ def field_profile(messages: DataFrame) -> DataFrame:
     first given a leading ``s``. The first character of a parsed value then tells its type.
     """
     marked = F.regexp_replace(payload_text(F.col("value")), _JSON_STRING, '"s$1"')
-    parsed = messages.select(evaluated_once(parse_json(marked, MapType(StringType(), StringType()))).alias("parsed"))
+    parsed = with_parsed(messages, marked, MapType(StringType(), StringType()))
     objects = parsed.where(F.col("parsed.whole") & filled("parsed.object") & F.isnull("parsed.misfit"))
     names, types = F.map_keys("parsed.object"), F.transform(F.map_values("parsed.object"), _json_type)
     shapes = materialize(objects.groupBy(names.alias("names"), types.alias("types")).count())

@@ -16,6 +16,7 @@ from visitmart.functions.labels import normalize_label
 from visitmart.functions.times import HOUR_MS, MINUTE_MS, time_slot
 from visitmart.functions.urls import url_site
 from visitmart.operators.events import filled
+from visitmart.operators.joins import Lookup
 from visitmart.sources.tables import read_tables
 from visitmart.workspace import materialize
 
@@ -27,7 +28,10 @@ MIN_TASTE_SHARE = 0.05
 MAX_ACTIVE_SHARE = 0.5
 
 _RECORD = ["source", "record_id"]
-_CLUE = ["source", "hour", "topic"]
+
+
+def _clue() -> Column:
+    return F.concat(F.col("hour").cast("string"), F.lit(" "), "topic").alias("clue")
 
 
 def _sightings(events: DataFrame, weblogs: DataFrame) -> DataFrame:
@@ -41,7 +45,8 @@ def _sightings(events: DataFrame, weblogs: DataFrame) -> DataFrame:
     web_hour = time_slot(F.try_add("timestamp", F.lit(WEB_TO_SHOP_MS)), HOUR_MS)
     web = visits.select(F.lit("web"), "record_id", "uid", web_hour, url_site(F.col("url")))
     both = shop.union(web).toDF(*_RECORD, "uid", "hour", "topic")
-    return both.withColumn("record_id", F.when(F.isnull("uid"), F.col("record_id"))).distinct()
+    record_id, topic = F.when(F.isnull("uid"), F.col("record_id")), F.concat("source", F.lit(" "), "topic")
+    return both.withColumns({"record_id": record_id, "topic": topic}).distinct()
 
 
 def _presence(known: DataFrame) -> DataFrame:
@@ -68,10 +73,10 @@ def _likeliest(rate: Column) -> Column:
 
 
 def _usual_owners(sightings: DataFrame, tastes: DataFrame, hours: int) -> DataFrame:
-    """Per ``source`` and ``topic``: everybody's ``usual_rate`` per hour, and the client with the greatest."""
-    traffic = sightings.groupBy("source", "topic").agg((F.count("*") / hours).alias("usual_rate"))
-    best = tastes.groupBy("source", "topic").agg(_likeliest(F.col("share") * F.col("habit")).alias("usual_best"))
-    return traffic.join(best, ["source", "topic"])
+    """Per ``topic``: everybody's ``usual_rate`` per hour, and the client with the greatest."""
+    traffic = sightings.groupBy("topic").agg((F.count("*") / hours).alias("usual_rate"))
+    best = tastes.groupBy("topic").agg(_likeliest(F.col("share") * F.col("habit")).alias("usual_best"))
+    return traffic.join(best, "topic")
 
 
 def _timely_owners(presence: DataFrame, tastes: DataFrame) -> DataFrame:
@@ -86,7 +91,7 @@ def _timely_owners(presence: DataFrame, tastes: DataFrame) -> DataFrame:
     rise = F.when(is_shop, after_web).otherwise(before_shop)
     around = presence.join(tastes, "uid").where(F.when(is_shop, F.col("in_web")).otherwise(F.col("in_shop")))
     best = _likeliest(share * (F.col("habit") + rise)).alias("timely_best")
-    return around.groupBy(_CLUE).agg(F.sum(share * rise).alias("extra_rate"), best)
+    return around.groupBy(_clue()).agg(F.sum(share * rise).alias("extra_rate"), best)
 
 
 def _elect(nominations: DataFrame) -> DataFrame:
@@ -112,8 +117,9 @@ def link_anonymous_records(events: DataFrame, weblogs: DataFrame, profiles: Data
     hours = presence.select("hour").distinct().count() + 24
     tastes = materialize(_tastes(known, presence, profiles, hours))
 
-    clues = sightings.where(F.isnull("uid")).drop("uid").join(_timely_owners(presence, tastes), _CLUE, "left")
-    clues = clues.join(_usual_owners(sightings, tastes, hours), ["source", "topic"], "left")
+    usual = Lookup.measure(materialize(_usual_owners(sightings, tastes, hours)), "topic")
+    timely = Lookup.measure(materialize(_timely_owners(presence, tastes)), "clue")
+    clues = timely.join(usual.join(sightings.where(F.isnull("uid")).select(*_RECORD, "topic", _clue()), "left"), "left")
     best = F.greatest("usual_best", "timely_best")
     chance = best.rate / (F.col("usual_rate") + F.zeroifnull("extra_rate"))
     return _elect(clues.select(*_RECORD, best.uid.alias("uid"), chance.alias("chance")))

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.operators.joins import Lookup
 from visitmart.workspace import materialize
 
 MAX_CHUNK_GROUPS = 250_000
@@ -31,9 +32,9 @@ def frequent_sets(holdings: DataFrame, groups: int, threshold: int) -> DataFrame
     chunks = max(1, parallel_chunks, math.ceil(groups / MAX_CHUNK_GROUPS))
     mine, count = _chunk_tasks(math.ceil(threshold / chunks))
 
-    common = holdings.groupBy("member").count().where(F.col("count") >= threshold)
+    common = materialize(holdings.groupBy("member").count().where(F.col("count") >= threshold).select("member"))
     chunk = F.pmod(F.xxhash64("group"), F.lit(chunks)).cast("int")
-    chunked = materialize(holdings.join(common, "member", "left_semi").withColumn("chunk", chunk)).groupBy("chunk")
+    chunked = materialize(Lookup.measure(common, "member").join(holdings).withColumn("chunk", chunk)).groupBy("chunk")
     candidates = chunked.applyInArrow(mine, "members array<string>").distinct()
     for_each_chunk = candidates.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
     counts = chunked.cogroup(for_each_chunk.groupBy("chunk")).applyInArrow(count, "members array<string>, holders long")

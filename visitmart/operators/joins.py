@@ -4,7 +4,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -42,16 +42,19 @@ class Lookup:
         """Join ``facts`` (inner or left): by broadcast if the table is small, else with the hot keys salted."""
         if self.is_small:
             return facts.join(F.broadcast(self.table), self.key, how)
-        key = F.col(self.key)
-        is_hot = key.isNull() | key.isin(self._hot_keys(facts))
+        is_hot = F.isnull(self.key) | self._key_hash().isin(self._hot_hashes(facts))
         salts = F.when(is_hot, HOT_KEY_SALTS).otherwise(1)
         # The salt depends on the row alone, so a retried task sends each row where it went before.
-        salted = facts.withColumn("salt", F.pmod(F.hash(*facts.columns), salts))
+        salted = facts.withColumn("salt", F.pmod(F.hash("*"), salts))
         copies = self.table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(copies.hint("merge"), [self.key, "salt"], how).drop("salt")
 
-    def _hot_keys(self, facts: DataFrame) -> list:
+    def _key_hash(self) -> Column:
+        """Hot keys are named by their hashes, which keys of any type have."""
+        return F.xxhash64(F.col(self.key).cast(self.table.schema.toNullable()[self.key].dataType))
+
+    def _hot_hashes(self, facts: DataFrame) -> list[int]:
         """One pass over the facts, which costs far less than copying every row of a large table for every salt."""
         if facts.isStreaming:
             return []
-        return [key for key in facts.freqItems([self.key], HOT_KEY_SHARE).collect()[0][0] if key is not None]
+        return facts.select(self._key_hash().alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).collect()[0][0]

@@ -35,7 +35,7 @@ def benchmark_matches(
 ) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) that it repeats, for the best passage.
 
-    Returns ``doc_id``, ``text_hash``, ``item_id``, the passage's ``start_word`` (the first among equals) and its
+    Returns ``doc_id``, ``text_hash``, ``item_id``, the passage's ``start_word`` (the earliest of equals) and its
     ``similarity``: the share of the item's shingle weight that it holds. Shingles weigh less the more items have them,
     so a shared question template alone is no leak. Case, punctuation and white space are ignored. A whole copy is
     always found; an edited one is found if one of its windows stays within ``max_bits`` of the item's.
@@ -48,10 +48,12 @@ def benchmark_matches(
     texts = items.select("item", "words").distinct()
     passages = _candidate_passages(docs, texts, max_bits)
 
-    shingles = passages.select(*corpus.DOCUMENT, "item", "start_word", _item_shingles(shingle_words))
+    passage = [*corpus.DOCUMENT, "item", "first", "end"]
+    shingles = passages.select(*passage, _item_shingles(shingle_words))
     shared = Lookup.measure(materialize(_shingle_weights(texts, shingle_words)), "shingle").join(shingles)
+    once_each = shared.groupBy(*passage, "shingle", "weight").agg(F.min(F.col("first") + F.col("place")).alias("at"))
     similarity = F.round(F.sum("weight"), 9).alias("similarity")
-    scored = shared.groupBy(*corpus.DOCUMENT, "item", "start_word").agg(similarity)
+    scored = once_each.groupBy(passage).agg(F.min("at").alias("start_word"), similarity)
     verified = scored.where(F.col("similarity") >= min_similarity).groupBy(*corpus.DOCUMENT, "item")
     best = verified.agg(
         F.min_by("start_word", F.struct(-F.col("similarity"), "start_word")).alias("start_word"),
@@ -71,15 +73,18 @@ def _words() -> Column:
 
 
 def _item_shingles(shingle_words: int) -> Column:
-    """One row per distinct shingle of ``words``, tied to the row's ``item``."""
+    """One row per ``shingle`` of ``words``, tied to the row's ``item``, with its ``place`` among them."""
+
+    def shingle(start: Column) -> Column:
+        return F.struct("item", F.array_join(F.slice("words", start, shingle_words), " ").alias("text"))
+
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - shingle_words + 1, F.lit(1)))
-    texts = F.array_distinct(F.transform(starts, lambda at: F.array_join(F.slice("words", at, shingle_words), " ")))
-    return F.explode(F.transform(texts, lambda text: F.struct("item", text.alias("text")))).alias("shingle")
+    return F.posexplode(F.transform(starts, shingle)).alias("place", "shingle")
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item's shingles, weighted by their inverse frequency among the items so as to add up to 1."""
-    shingles = items.select(_item_shingles(shingle_words)).select("shingle", "shingle.*")
+    """Each item's distinct shingles, weighted by their inverse frequency among the items so as to add up to 1."""
+    shingles = items.select(_item_shingles(shingle_words)).select("shingle", "shingle.*").distinct()
     rarities = shingles.groupBy("text").agg(F.log1p(items.count() / F.count("*")).alias("rarity"))
     weight = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("item"))
     return shingles.join(rarities, "text").select("shingle", weight.alias("weight"))
@@ -124,9 +129,9 @@ def _passages_hit(probes: DataFrame, index: DataFrame, max_bits: int) -> DataFra
     hits = probes.join(F.broadcast(index), "key").where(hamming.distance("fingerprint", "wanted") <= max_bits)
     start = F.col("start") - F.col("offset")
     margin = F.ceil(MARGIN * F.col("length")).cast("int")
-    first = F.greatest(start - margin, F.lit(0))
-    words = F.slice("words", first + 1, start + F.col("length") + margin - first).alias("words")
-    return hits.select(*corpus.DOCUMENT, "item", F.greatest(start, F.lit(0)).alias("start_word"), words)
+    first, end = F.greatest(start - margin, F.lit(0)), start + F.col("length") + margin
+    words = F.slice("words", first + 1, end - first).alias("words")
+    return hits.select(*corpus.DOCUMENT, "item", first.alias("first"), end.alias("end"), words)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:

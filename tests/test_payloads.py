@@ -52,6 +52,17 @@ def test_batch_parsing_accepts_exactly_the_valid_arrays(spark):
     assert bag(parsed.select("uid", "item_price")) == expected
 
 
+def test_text_that_goes_on_after_its_value_is_malformed_everywhere(spark, tmp_path):
+    one = json.dumps({**event(), "visits": [{"url": "a"}]})
+    endings = [',"x":1', ' ,\n"whole":true} junk', ',"last":0}', ',"last":0,"whole":true}', "}", f',"object":{one}']
+    texts = [start + ending for start in (one, f"[{one}]", "0") for ending in endings]
+    messages = message_frame(spark, [text.encode() for text in texts])
+    assert tuples(stream_events(messages)) == tuples(batch_events(messages)) == tuples(field_profile(messages)) == []
+    _, quarantine = quarantine_messages(messages, str(tmp_path / "out"))
+    rated = rate_lines(frame(spark, schemas.WEBLOG_LINE, enumerate(texts)))
+    assert bag(quarantine.select("reason")) == bag(rated.select("status")) == {("malformed",): len(texts)}
+
+
 def test_line_statuses_agree_with_python(spark):
     def status(line):
         record = loads(line)

@@ -11,6 +11,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "misfit",
 }
+_FIELD_AFTER_CONTAINER = r'[}\]]\s*+,\s*+"'
 
 
 def payload_text(value: Column) -> Column:
@@ -39,8 +40,13 @@ def with_parsed(rows: DataFrame, text: Column, as_object: DataType, as_array: Da
 
 
 def _wrapped(text: Column) -> Column:
-    is_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
-    return F.concat(F.when(is_object, '{"object":').otherwise('{"array":'), text, F.lit(',"whole":true}'))
+    """The wrapper around a JSON object or array; null for any other text, and for one that would add fields to it."""
+    start = F.ltrim(text, F.lit(" \t\r\n"))
+    opening = F.when(start.startswith("{"), '{"object":').when(start.startswith("["), '{"array":')
+    # Text such as {...},"x":1 makes a valid wrapper. Only the few texts that could are read again, in another one.
+    fields = F.json_object_keys(F.concat(F.lit('{"first":'), text, F.lit(',"last":0}')))
+    is_one_value = ~text.rlike(_FIELD_AFTER_CONTAINER) | (fields == F.lit(["first", "last"]))
+    return F.when(is_one_value, F.concat(opening, text, F.lit(',"whole":true}')))
 
 
 def _parse_wrapped(wrapped: Column, as_object: DataType, as_array: DataType | None) -> Column:

@@ -1,16 +1,21 @@
 """The stored client mart and its refresh."""
 
+import json
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 
-from tests.support import data_files, event, frame, shop_frame, tuples
+from tests.support import crash_at, data_files, event, frame, shop_frame, tuples
 from visitmart import schemas
 from visitmart.operators.keys import DuplicateKeys
 from visitmart.plans import mart
+from visitmart.plans.raw_weblogs import parse_weblogs
+from visitmart.plans.transfer import read_source
 from visitmart.sources.relational import embedded_database, new_table_name
 from visitmart.sources.snapshots import Snapshots
+from visitmart.sources.stores import Store
 
 
 @pytest.fixture
@@ -48,6 +53,41 @@ def test_a_mart_with_a_repeated_uid_is_stored_nowhere(spark, sources, tmp_path):
     assert data_files(tmp_path) == {}
 
 
+def test_the_stored_mart_has_a_primary_key_and_outlives_a_failed_replacement(spark, sources):
+    database, table = embedded_database(spark), new_table_name("mart")
+    with crash_at(Store, "write", 2):
+        mart.load_mart(sources, database, table)
+    mart.load_mart(sources, database, table)
+    stored = sorted(tuples(database.read_wide(spark, table, "uid")))
+    with crash_at(Store, "write", 2):
+        mart.load_mart(replace(sources, shop_visits=shop_frame(spark, [])), database, table, replace_table=True)
+    assert sorted(tuples(database.read_wide(spark, table, "uid"))) == stored
+    with database.connect(spark) as connection:
+        assert connection.value("SELECT COUNT(*) FROM sys.systables WHERE tablename LIKE 'DRAFT%'") == "0"
+        with pytest.raises(Py4JJavaError, match="duplicate key"):
+            connection.run(f"""INSERT INTO {table} ("uid") VALUES ('u1')""")
+
+
+def test_raw_web_logs_lose_only_their_bad_lines(spark, tmp_path):
+    # Made-up lines, some of them damaged on purpose.
+    bad = ['{"uid": "u1", "visi', "# rotated", "[]", '{"uid": "u1"} and more']
+    records = ['{"uid": "7", "visits": [{"timestamp": 5, "url": "a"}, 3, {"timestamp": "now", "url": "b"}]}\r']
+    records += ['{"uid": 7, "visits": []}', '{"uid": "u2", "visits": {"url": "c"}}']
+    (tmp_path / "log.json").write_text("\n".join([*bad, "", " ", *records]))
+    location = json.dumps({"kind": "files", "format": "json", "resource": str(tmp_path / "log.json")})
+    weblogs = read_source(spark, "weblogs", location, rejected_dir=str(tmp_path / "rejected"))
+    visits = schemas.check_schema(weblogs, schemas.WEBLOG, "weblogs").selectExpr("uid", "inline_outer(visits)")
+    expected = {("7", 5, "a"), ("7", None, None), ("7", None, "b"), (None, None, None), ("u2", None, None)}
+    assert set(tuples(visits)) == expected
+    assert sorted(tuples(spark.read.text(str(tmp_path / "rejected")))) == sorted(zip(bad))
+
+
+@pytest.mark.parametrize(("record", "missing"), [('{"user": "u1", "visits": []}', "uid"), ('{"uid": null}', "visits")])
+def test_a_renamed_field_stops_raw_web_logs(spark, record, missing):
+    with pytest.raises(schemas.SchemaMismatch, match=f"field {missing}$"):
+        parse_weblogs(frame(spark, "line string", [(record,), ('{"uid": "u1", "visits": []} junk',)]))
+
+
 def test_a_drifted_source_stops_the_mart(sources):
     with pytest.raises(schemas.SchemaMismatch, match="shop_visits"):
         replace(sources, shop_visits=sources.shop_visits.drop("category"))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -13,6 +14,12 @@ def local_table(spark: SparkSession, schema: str, **columns: Sequence) -> DataFr
     return spark.createDataFrame(pa.table(columns), schema)
 
 
+def local_rows(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """Like :func:`local_table`, for a short report that was put together row by row."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields), schema)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer removes from unions and joins."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -1,17 +1,17 @@
 """Visits to outside sites: flattening web logs and looking up what the sites are about."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitmart.functions.labels import column_label, normalize_label
 from visitmart.functions.payloads import parse_json, with_parsed
 from visitmart.functions.planning import evaluated_once
-from visitmart.functions.times import MINUTE_MS
+from visitmart.functions.times import MINUTE_MS, time_slot
 from visitmart.functions.urls import LOOSE_WWW, url_site
 from visitmart.operators.events import filled
 from visitmart.operators.joins import Lookup
-from visitmart.operators.sequences import in_overlapping_blocks
+from visitmart.operators.sequences import BLOCK_MS, with_previous
 
 MOVE_GAP_MS = 30 * MINUTE_MS
 
@@ -21,21 +21,24 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where(filled("uid"))
 
 
+def with_record(lines: DataFrame, uid_type: str, visit_type: str) -> DataFrame:
+    """Add to each raw ``line`` whether it ``is_record``, that is one JSON object, and its ``uid`` and ``visits``."""
+    line = F.col("line")
+    # An element that is no object spoils the typed list. Only such lines are read again, element by element.
+    elements = parse_json(line, StructType.fromDDL("visits array<string>")).object.visits
+    salvaged = F.transform(elements, lambda element: F.from_json(element, visit_type))
+    visits = F.when(F.isnull("parsed.misfit"), F.col("parsed.object.visits")).otherwise(salvaged)
+    parsed = with_parsed(lines, line, StructType.fromDDL(f"uid {uid_type}, visits array<{visit_type}>"))
+    is_record = filled("parsed.whole", "parsed.object").alias("is_record")
+    return parsed.select(*lines.columns, is_record, "parsed.object.uid", visits.alias("visits"))
+
+
 def line_records(lines: DataFrame) -> DataFrame:
     """Replace each raw ``line`` that is a JSON object by its ``uid`` and the URLs of its ``visits``.
 
     Times are not read, so a mistyped one costs no visit. Other lines are dropped.
     """
-    line = F.col("line")
-    # An element that is no object spoils the typed list. Only such lines are read again, element by element.
-    elements = parse_json(line, StructType.fromDDL("visits array<string>")).object.visits
-    salvaged = F.transform(elements, lambda element: F.from_json(element, "url string"))
-    visits = F.when(F.isnull("parsed.misfit"), F.col("parsed.object.visits")).otherwise(salvaged)
-    return (
-        with_parsed(lines, line, StructType.fromDDL("uid string, visits array<struct<url: string>>"))
-        .where(F.col("parsed.whole") & filled("parsed.object"))
-        .select(*lines.drop("line").columns, "parsed.object.uid", visits.alias("visits"))
-    )
+    return with_record(lines, "string", "struct<url: string>").where("is_record").drop("line", "is_record")
 
 
 def flatten_visits(weblogs: DataFrame, key: str = "uid") -> DataFrame:
@@ -59,15 +62,10 @@ def site_moves(weblogs: DataFrame) -> DataFrame:
 
     Repeats of a visit make no move, so they are dropped before anything is put in order.
     """
-    blocks = in_overlapping_blocks(timed_visits(weblogs).distinct(), "timestamp", MOVE_GAP_MS, 4 * MOVE_GAP_MS)
-    in_order = Window.partitionBy("uid", "block").orderBy("timestamp", "site")
-    steps = blocks.select(
-        F.lag("site").over(in_order).alias("source"),
-        F.col("site").alias("target"),
-        F.try_subtract("timestamp", F.lag("timestamp").over(in_order)).alias("gap_ms"),
-        "is_context",
-    )
-    moves = steps.where(~F.col("is_context") & (F.col("gap_ms") <= MOVE_GAP_MS) & (F.col("source") != F.col("target")))
+    order, block = ["timestamp", "site"], time_slot("timestamp", BLOCK_MS)
+    steps = with_previous(timed_visits(weblogs).distinct(), ["uid"], order, block, carry=order)
+    is_prompt = F.try_subtract("timestamp", "previous.timestamp") <= MOVE_GAP_MS
+    moves = steps.where(is_prompt).selectExpr("previous.site AS source", "site AS target").where("source != target")
     return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 

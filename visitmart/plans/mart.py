@@ -114,9 +114,8 @@ def declared_mart(sources: MartSources, columns: Sequence[str]) -> DataFrame:
 
 
 def load_mart(sources: MartSources, database: Database, table: str, replace_table: bool = False) -> None:
-    """Build the mart, check that uid is its key, and only then write it to a relational table."""
+    """Build the mart and publish it as a relational table. uid is checked first and becomes its primary key."""
     with wide_clients(sources.clients(), sources.hits()) as mart:
-        check_unique(mart, "uid")
         database.write_wide(mart, table, "uid", replace_table)
 
 
@@ -156,17 +155,23 @@ def _has_unique_uids(mart: DataFrame) -> None:
     check_unique(mart, "uid")
 
 
-def client_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the mart into the session's database and return the stored table, one row per filled cell.
+def published_cells(sources: MartSources) -> DataFrame:
+    """Load the mart into a new table of the session's database and return that table, one row per filled cell.
 
     A client without any count has one row with null ``column_name`` and ``visit_count``.
     """
+    spark = sources.client_profiles.sparkSession
     database, table = session_database(spark), new_table_name("client_mart")
-    load_mart(MartSources.in_folder(spark, data_dir), database, table)
+    load_mart(sources, database, table)
     cells = wide.unfold(database.read_wide(spark, table, "uid"), CLIENT_COLUMNS, keep_empty=True)
     return cells.select(*CLIENT_COLUMNS, "column_name", F.col("n").alias("visit_count"))
 
 
+def client_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the mart into the session's database and return the stored table, one row per filled cell."""
+    return published_cells(MartSources.in_folder(spark, data_dir))
+
+
 def client_mart_declared_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide mart over the declared categories, whose schema stays the same from run to run."""
     return declared_mart(MartSources.in_folder(spark, data_dir), DECLARED_COLUMNS)

@@ -4,6 +4,7 @@ A deployment names its stores in the settings ``spark.visitmart.store.<table>``,
 connection and consistency options. A store that is not named is read from the folder of source tables instead.
 """
 
+import logging
 from collections.abc import Mapping
 from functools import reduce
 
@@ -12,11 +13,14 @@ from pyspark.sql import functions as F
 
 from visitmart.operators import wide
 from visitmart.plans import mart
+from visitmart.plans.raw_weblogs import read_weblog_files
 from visitmart.plans.split import split_topic
 from visitmart.schemas import MESSAGE, TABLES
 from visitmart.sources import files
 from visitmart.sources.locations import store_at, topic_at
+from visitmart.sources.stores import IndexExport, Store
 from visitmart.sources.tables import read_table, table_path
+from visitmart.sources.topics import BROKER_FORMAT, KafkaTopic, Topic
 from visitmart.sources.trees import EventTrees
 from visitmart.streaming.hourly import hourly_table, serve_hourly_metrics
 from visitmart.streaming.runtime import StreamRun
@@ -24,6 +28,11 @@ from visitmart.workspace import materialize, new_folder
 
 LOCATION_SETTING = "spark.visitmart.store."
 OPERATIONAL_TABLES = ("shop_visits", "client_profiles", "batch_messages", "stream_messages")
+JOB_INPUTS = {
+    "shop_mart": ("shop_visits", "client_profiles"),
+    "event_split": ("batch_messages",),
+    "hourly_metrics": ("stream_messages",),
+}
 
 
 def configured_locations(spark: SparkSession, data_dir: str) -> dict[str, str]:
@@ -31,10 +40,32 @@ def configured_locations(spark: SparkSession, data_dir: str) -> dict[str, str]:
     return {name: spark.conf.get(LOCATION_SETTING + name, table_path(data_dir, name)) for name in OPERATIONAL_TABLES}
 
 
-def read_source(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Read the source table ``name`` from wherever it lives, checked against its declared schema."""
-    schema = TABLES[name]
-    return topic_at(location).read(spark) if schema == MESSAGE else store_at(location).read(spark, schema)
+def _place(name: str, location: str) -> Store | IndexExport | Topic:
+    return topic_at(location) if TABLES[name] == MESSAGE else store_at(location)
+
+
+def store_kind(name: str, location: str) -> str:
+    """The data source through which a table is read: a connector's name, or a file format."""
+    place = _place(name, location)
+    if isinstance(place, Topic):
+        return BROKER_FORMAT if isinstance(place, KafkaTopic) else "parquet"
+    return place.format
+
+
+def read_source(spark: SparkSession, name: str, location: str, rejected_dir: str | None = None) -> DataFrame:
+    """Read the source table ``name`` from wherever it lives, checked against its declared schema.
+
+    Web logs in JSON lines may hold bad lines. Those are counted in the log, and kept in ``rejected_dir`` if given.
+    """
+    place = _place(name, location)
+    if isinstance(place, Topic):
+        return place.read(spark)
+    if not (name == "weblogs" and isinstance(place, Store) and place.format == "json"):
+        return place.read(spark, TABLES[name])
+    weblogs = read_weblog_files(spark, place)
+    if rejected := weblogs.set_rejected_aside(rejected_dir) if rejected_dir else weblogs.rejected.count():
+        logging.getLogger(__name__).warning("%d lines of %s are no JSON objects", rejected, place.resource)
+    return weblogs.records
 
 
 def run_jobs_on_stores(spark: SparkSession, locations: Mapping[str, str], output_dir: str) -> dict[str, DataFrame]:
@@ -63,12 +94,16 @@ def run_jobs_on_stores(spark: SparkSession, locations: Mapping[str, str], output
 def external_store_transfer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the mart, the split and the hourly stream against the configured stores and report what each stored.
 
-    Per ``job`` there are its ``stored_rows`` and the ``identified_events`` that those rows account for.
+    Per ``job`` there are its ``stored_rows``, the ``identified_events`` that those rows account for, and what it has
+    ``read_from``, which is ``parquet`` where no store was configured.
     """
-    outputs = run_jobs_on_stores(spark, configured_locations(spark, data_dir), new_folder(spark, "store-jobs"))
+    locations = configured_locations(spark, data_dir)
     identified = {"shop_mart": F.sum("n"), "event_split": F.count("uid"), "hourly_metrics": F.sum("visitors")}
-    reports = [rows.agg(F.lit(job), F.count("*"), F.zeroifnull(identified[job])) for job, rows in outputs.items()]
-    return reduce(DataFrame.union, reports).toDF("job", "stored_rows", "identified_events")
+    reports = []
+    for job, rows in run_jobs_on_stores(spark, locations, new_folder(spark, "store-jobs")).items():
+        kinds = ", ".join(sorted({store_kind(name, locations[name]) for name in JOB_INPUTS[job]}))
+        reports.append(rows.agg(F.lit(job), F.count("*"), F.zeroifnull(identified[job]), F.lit(kinds)))
+    return reduce(DataFrame.union, reports).toDF("job", "stored_rows", "identified_events", "read_from")
 
 
 def _row_hashes(rows: DataFrame, name: str, side: str) -> DataFrame:

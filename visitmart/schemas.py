@@ -37,6 +37,7 @@ SHOP_DOCUMENT = _record(
     timestamp="long",
 )
 CLIENT_PROFILE = _record(uid="string", gender="string", age="integer")
+UID_LIST = _record(uid="string")
 DOMAIN_CATEGORY = _record(domain="string", category="string")
 WEBLOG = _record(uid="string", visits=ArrayType(_record(timestamp="long", url="string")))
 WEBLOG_LINE = _record(line_id="long", line="string")

@@ -32,6 +32,14 @@ class Deliveries:
             files.write_text(self.spark, f"{self._notes('pending')}/{name}", staging.rpartition("/")[2])
             self._finish(name)
 
+    def has_pending(self) -> bool:
+        """Tell whether a change is being published, or was interrupted at that."""
+        return bool(files.children(self.spark, self._notes("pending")))
+
+    def forget_done(self, keep_in: str) -> None:
+        """Set the notes on finished changes aside, because what they were made to is being replaced."""
+        files.set_aside(self.spark, self._notes("done"), f"{keep_in}/{NOTES}")
+
     def finish_pending(self) -> None:
         """Complete a change that was interrupted. Every later change must build on its result."""
         for name in files.children(self.spark, self._notes("pending")):

@@ -4,13 +4,17 @@ import hashlib
 import os
 import uuid
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.frames import local_table
+from visitmart.operators.keys import DuplicateKeys
+from visitmart.sources.connections import Connection, open_connection
 from visitmart.sources.stores import Store
 from visitmart.workspace import is_single_process
 
@@ -41,17 +45,13 @@ def _start_and_digest(name: str) -> str:
     return f"{start[: MAX_NAME_BYTES - len(digest) - 1].decode(errors='ignore')}_{digest}"
 
 
-def text_ranges(column: str, count: int) -> list[str]:
-    """Conditions that cut a text key into ``count`` ranges, even ones for hexadecimal ids such as UUIDs.
-
-    Whatever the keys are, every row meets exactly one condition.
-    """
-    if count < 2:
+def text_ranges(column: str, bounds: Sequence[str]) -> list[str]:
+    """Conditions that cut a text key at ``bounds``, given in the database's order. Every row meets exactly one."""
+    if not bounds:
         return ["1 = 1"]
-    key = f'"{column}"'
-    bounds = [f"'{step * 0x10000 // count:04x}'" for step in range(1, count)]
-    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(bounds, bounds[1:])]
-    return [f"{key} < {bounds[0]} OR {key} IS NULL", *inner, f"{key} >= {bounds[-1]}"]
+    key, literals = f'"{column}"', ["'" + bound.replace("'", "''") + "'" for bound in bounds]
+    inner = [f"{key} >= {low} AND {key} < {high}" for low, high in zip(literals, literals[1:])]
+    return [f"{key} < {literals[0]}", *inner, f"{key} >= {literals[-1]}"]
 
 
 @dataclass(frozen=True)
@@ -85,51 +85,107 @@ class Database:
         split = {"partitionColumn": column, "lowerBound": lower, "upperBound": upper, "numPartitions": ranges}
         return self.read(spark, name, split)
 
+    def connect(self, spark: SparkSession) -> AbstractContextManager[Connection]:
+        """A connection of the application's own, for statements that move no rows through Spark."""
+        return open_connection(spark, self.url, self.properties)
+
     def count(self, spark: SparkSession, name: str) -> int:
         """The number of rows in a table, counted by the database."""
-        return int(self.read(spark, f"(SELECT COUNT(*) AS n FROM {name}) counted").collect()[0][0])
+        with self.connect(spark) as connection:
+            return int(connection.value(f"SELECT COUNT(*) FROM {name}"))
 
     def write(self, rows: DataFrame, name: str, replace: bool = False, key: str | None = None) -> None:
         """Create the table ``name`` from ``rows``. An existing table is an error unless ``replace`` is set.
 
-        A text ``key`` gets a type that every database can index and compare.
-
-        Each task inserts in one transaction. If its executor is lost between the commit and the report, Spark runs
-        it again and its rows are stored twice. The load therefore counts the table and starts over if it is off.
+        The rows are loaded into a draft, which takes the name only once it is checked. A failed load thus leaves an
+        earlier table as it was and does not block the next try. A text ``key`` becomes the primary key.
         """
-        key_bytes = F.max(F.octet_length(key)) if key else F.lit(None)
-        expected, key_bytes = rows.agg(F.count("*"), key_bytes).collect()[0]
-        options = {"batchsize": INSERT_BATCH_ROWS}
-        if key:
-            options["createTableColumnTypes"] = f"{key} VARCHAR({max(key_bytes or 0, MIN_KEY_LENGTH)})"
-        # A shuffle rather than a coalesce, so that the work before the insert keeps all its tasks.
-        tasks = min(self.connections, 2 + expected // INSERT_BATCH_ROWS)
-        spread = rows.repartition(tasks, key) if key else rows.repartition(tasks)
-        for attempt in range(LOAD_ATTEMPTS):
-            self.table(name, options).write(spread, "overwrite" if replace or attempt else "errorifexists")
-            if self.count(rows.sparkSession, name) == expected:
-                return
-        raise RuntimeError(f"{name} does not hold the expected {expected} rows after {LOAD_ATTEMPTS} loads")
+        with self._publishing(rows.sparkSession, [name], replace) as [draft]:
+            self._load(rows, draft, key)
 
     def write_wide(self, rows: DataFrame, name: str, key: str, replace: bool = False) -> None:
-        """Store a table whose column names come from data.
+        """Like :meth:`write`, for a table whose column names come from data.
 
         Names that a database cannot hold are shortened; the table ``<name>_columns`` keeps the full ones.
         """
-        stored = storable_names(rows.columns)
-        self.write(rows.toDF(*stored), name, replace, key)
-        names = local_table(
-            rows.sparkSession, "stored_name string, full_name string", stored_name=stored, full_name=rows.columns
-        )
-        self.table(f"{name}_columns").write(names.coalesce(1), "overwrite" if replace else "errorifexists")
+        spark, stored = rows.sparkSession, storable_names(rows.columns)
+        names = local_table(spark, "stored_name string, full_name string", stored_name=stored, full_name=rows.columns)
+        with self._publishing(spark, [name, f"{name}_columns"], replace) as [draft, names_draft]:
+            self._load(rows.toDF(*stored), draft, key)
+            self.table(names_draft).write(names.coalesce(1), "errorifexists")
 
     def read_wide(self, spark: SparkSession, name: str, key: str) -> DataFrame:
-        """Read a table stored by :meth:`write_wide` in parallel key ranges, under its full column names."""
-        full_names = dict(self.read(spark, f"{name}_columns").collect())
-        ranges = text_ranges(key, self.connections)
-        rows = spark.read.jdbc(self.url, name, predicates=ranges, properties=self.properties)
+        """Read a table stored by :meth:`write_wide` under its full column names, in even ranges of its key's index."""
+        full_names, total = dict(self.read(spark, f"{name}_columns").collect()), self.count(spark, name)
+        tasks, in_order = min(self._tasks(total), total), f'SELECT "{key}" FROM {name} ORDER BY "{key}"'
+        with self.connect(spark) as connection:
+            places = [task * total // tasks for task in range(1, tasks)]
+            bounds = [connection.value(f"{in_order} OFFSET {place} ROWS FETCH FIRST 1 ROWS ONLY") for place in places]
+        rows = spark.read.jdbc(self.url, name, predicates=text_ranges(key, bounds), properties=self.properties)
         return rows.toDF(*[full_names[column] for column in rows.columns])
 
+    def delete(self, name: str, keys: DataFrame) -> None:
+        """Delete, in one statement, the rows whose text key is in ``keys``, a table of that one column."""
+        [key] = keys.columns
+        with self._drafts(keys.sparkSession, [name]) as [listed]:
+            self._load(keys.dropna().distinct(), listed, key)
+            with self.connect(keys.sparkSession) as connection:
+                connection.run(f'DELETE FROM {name} WHERE "{key}" IN (SELECT "{key}" FROM {listed})')
+
+    def _tasks(self, rows: int) -> int:
+        return min(self.connections, 2 + rows // INSERT_BATCH_ROWS)
+
+    def _load(self, rows: DataFrame, name: str, key: str | None) -> None:
+        """Fill a new table.
+
+        Each task inserts in one transaction. If its executor is lost between the commit and the report, Spark runs
+        it again and its rows are stored twice. The load therefore counts the table and starts over if it is off.
+        """
+        spark, options = rows.sparkSession, {"batchsize": INSERT_BATCH_ROWS}
+        if key:
+            measures = F.count("*"), F.count_distinct(key), F.max(F.octet_length(key))
+            expected, keys, key_bytes = rows.agg(*measures).collect()[0]
+            if keys != expected:
+                raise DuplicateKeys(f"{expected} rows have only {keys} values of {key}")
+            options["createTableColumnTypes"] = f"{key} VARCHAR({max(key_bytes or 0, MIN_KEY_LENGTH)})"
+            # No key is null by now. This only tells Spark so, which then declares the column NOT NULL.
+            rows = rows.withColumn(key, F.coalesce(key, F.lit("")))
+        else:
+            expected = rows.count()
+        # A shuffle rather than a coalesce, so that the work before the insert keeps all its tasks.
+        spread = rows.repartition(self._tasks(expected), *([key] if key else []))
+        for _ in range(LOAD_ATTEMPTS):
+            self.table(name, options).write(spread, "overwrite")
+            if self.count(spark, name) == expected:
+                break
+        else:
+            raise RuntimeError(f"The table does not hold the expected {expected} rows after {LOAD_ATTEMPTS} loads")
+        if key:
+            with self.connect(spark) as connection:
+                connection.run(f'ALTER TABLE {name} ADD PRIMARY KEY ("{key}")')
+
+    @contextmanager
+    def _drafts(self, spark: SparkSession, beside: Sequence[str]) -> Iterator[list[str]]:
+        """Unused table names in the schemas of the given tables. What is left under them is dropped after the block."""
+        drafts = ["".join(name.rpartition(".")[:2]) + new_table_name("draft") for name in beside]
+        try:
+            yield drafts
+        finally:
+            with self.connect(spark) as connection:
+                connection.run(*[f"DROP TABLE {draft}" for draft in drafts if connection.has_table(draft)])
+
+    @contextmanager
+    def _publishing(self, spark: SparkSession, names: Sequence[str], replace: bool) -> Iterator[list[str]]:
+        """Drafts that take the ``names`` in one transaction if the block succeeds."""
+        with self.connect(spark) as connection:
+            taken = [name for name in names if connection.has_table(name)]
+        if taken and not replace:
+            raise AnalysisException(f"The table {taken[0]} already exists")
+        with self._drafts(spark, names) as drafts:
+            yield drafts
+            with self.connect(spark) as connection:
+                connection.run(*[f"DROP TABLE {name}" for name in taken], *map(connection.renaming, drafts, names))
+
 
 def embedded_database(spark: SparkSession) -> Database:
     """An in-memory Derby database inside a local session's JVM. It opens no port."""

@@ -1,6 +1,7 @@
 """The shop's source tables, kept as ``<data_dir>/<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from visitmart import schemas
@@ -24,10 +25,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Follow a Parquet file or folder from its start, in micro-batches of bounded size."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # The file source takes a folder or a pattern but no plain file, so the name is given as a pattern.
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return _paced_reader(spark).schema(schema).parquet(f"{parent}{slash}{{{name}}}")
+
+
+def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Follow the text files that land in a folder, in micro-batches of bounded size."""
+    return _paced_reader(spark).text(folder, lineSep="\n")
+
+
+def _paced_reader(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

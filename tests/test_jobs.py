@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import assert_matches_sql, bag, settings
+from tests.support import DAY, NOON, assert_matches_sql, bag, event, frame, message_rows, settings, tuples
 from visitmart import schemas
 from visitmart.__main__ import JOBS, main
 from visitmart.learning.demographics import score_log
@@ -15,7 +15,7 @@ from visitmart.sources.batch_log import message_folder
 from visitmart.sources.relational import embedded_database, new_table_name
 from visitmart.sources.snapshots import Snapshots
 from visitmart.sources.tables import read_table
-from visitmart.sources.topics import before
+from visitmart.sources.topics import ArchivedTopic, before
 from visitmart.sources.trees import EventTrees
 from visitmart.streaming import hourly, hourly_sql, landing, landing_sql, users, users_sql
 
@@ -82,6 +82,48 @@ def test_the_daily_chain_resumes_the_split_and_lets_the_matrix_catch_up(spark, r
     assert_matches_sql(matrix.stored_cells(snapshots, name).drop("zero_cells"), odd_dir, matrix_sql.TOPIC_TO_MATRIX)
 
 
+def test_resumes_backfills_merges_and_compactions_count_every_event_once(spark, run, tmp_path):
+    topic, trees = ArchivedTopic.in_folder(str(tmp_path), "shop"), EventTrees(spark, str(tmp_path / "trees"))
+    snapshots, source = Snapshots(spark, str(tmp_path / "matrix")), {"topic_name": "shop", "archive_dir": tmp_path}
+    steps = {
+        "resume": lambda: run("event-split", **source, offset="resume", output_dir_prefix=trees.root),
+        "backfill": lambda: run("event-backfill", **source, offset="earliest", trees_dir=trees.root),
+        "compact": lambda: run("compact-trees", trees_dir=trees.root),
+    }
+    for offset, step in enumerate(["resume", "backfill", "resume", "compact"]):
+        if step != "compact":
+            events = [event(), event(f"new {offset}", "buy", timestamp=NOON + offset * DAY), event(timestamp=None)]
+            frame(spark, schemas.MESSAGE, message_rows([events], 0, offset)).write.parquet(topic.path, "append")
+        steps[step]()
+        run("user-item-matrix", input_dir=trees.root, output_dir=snapshots.root, mode="merge")
+        produced = split.dated_events(topic.read(spark))
+        assert bag(trees.read()) == bag(produced)
+        cells = matrix.stored_cells(snapshots, snapshots.names()[-1]).select("uid", "column_name", "event_count")
+        assert bag(cells) == bag(matrix.item_counts(produced))
+
+
+def test_the_matrix_refuses_one_tree_alone_and_an_update_that_should_replace(spark, run, odd_dir, tmp_path):
+    folders = {"input_dir": tmp_path / "trees", "output_dir": tmp_path / "matrix"}
+    buys = split.parsed_batch_events(spark, odd_dir).where("event_type = 'buy'")
+    buys.write.partitionBy("p_date").json(str(tmp_path / "trees/buy"))
+    for update in (True, False):
+        with pytest.raises(FileNotFoundError, match="lacks an event tree"):
+            run("user-item-matrix", **folders, update=update)
+    with pytest.raises(ValueError, match="--update false"):
+        run("user-item-matrix", **folders, replace=True)
+
+
+def test_erasure_names_the_copies_that_are_left_to_delete(spark, run, mart_inputs, odd_dir, tmp_path, capsys):
+    trees, marts = EventTrees(spark, str(tmp_path / "trees")), Snapshots(spark, str(tmp_path / "mart"))
+    run("event-split", topic_name="batch_messages", archive_dir=odd_dir, offset="resume", output_dir_prefix=trees.root)
+    run("mart-refresh", **mart_inputs, output_dir=marts.root, snapshot="day1")
+    frame(spark, "uid string", [("shared",)]).write.parquet(str(tmp_path / "uids"))
+    run("erase-clients", uids=tmp_path / "uids", trees_dir=trees.root, mart_dir=marts.root)
+    assert ("shared",) not in tuples(trees.read().select("uid").union(marts.read("day1").select("uid")))
+    printed = capsys.readouterr().out
+    assert f"{trees.root}/_replaced/" in printed and f"{marts.root}/_replaced/" in printed
+
+
 def test_client_mart_from_json_lines_and_a_relational_table(spark, run, mart_inputs, odd_dir, tmp_path):
     database, domains, target = embedded_database(spark), new_table_name("domains"), new_table_name("clients")
     database.write(read_table(spark, odd_dir, "domain_categories"), domains)
@@ -110,6 +152,20 @@ def test_streams_catch_up_and_stop(spark, run, odd_dir, tmp_path):
     assert_matches_sql(counts, odd_dir, users_sql.LIVE_ITEM_COUNTS)
 
 
+@pytest.mark.parametrize(
+    ("table", "statement"),
+    [("item-counts", users_sql.LIVE_ITEM_COUNTS), ("sessions", users_sql.LIVE_SESSIONS)],
+    ids=["item counts", "sessions"],
+)
+def test_a_live_table_is_exported_with_one_row_per_key(spark, run, odd_dir, tmp_path, table, statement):
+    messages, topic, stored = read_table(spark, odd_dir, "stream_messages"), str(tmp_path / "topic"), tmp_path / "live"
+    for half in (0, 1):
+        messages.where(f"msg_offset % 2 = {half}").write.parquet(topic, "append")
+        run("live-table", source=topic, interval="catch-up", checkpoint=tmp_path / "a", table=table, output_dir=stored)
+    run("export-table", table=table, table_dir=stored, output_dir=tmp_path / "export")
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "export")), odd_dir, statement)
+
+
 def test_streamed_trees_can_be_compacted(spark, run, odd_dir, tmp_path):
     source = f"{odd_dir}/batch_messages.parquet"
     run("stream-split", source=source, interval="catch-up", checkpoint=tmp_path / "a", output_dir=tmp_path / "trees")
@@ -137,7 +193,7 @@ def test_backfill_completes_the_trees_from_an_offset(spark, run, odd_dir, tmp_pa
     offsets = split.midpoint_offsets(messages)
     trees.write(split.dated_events(messages.where(before(offsets))))
     topic = {"topic_name": "batch_messages", "archive_dir": odd_dir}
-    run("event-backfill", **topic, offset=json.dumps(offsets), trees_dir=tmp_path, delivery="rest")
+    run("event-backfill", **topic, offset=json.dumps(offsets), trees_dir=tmp_path)
     assert_matches_sql(trees.read(), odd_dir, split_sql.EVENT_SPLIT_BY_DAY)
 
 

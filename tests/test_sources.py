@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceWriter, WriterCommitMessage
 from pyspark.sql.types import StructType
 
 from tests.support import Crash, bag, data_files, frame, message_rows, sql_rows, tuples
@@ -15,6 +15,7 @@ from visitmart import schemas, workspace
 from visitmart.quality.tables import event_preview, schema_report, source_schema_check
 from visitmart.sources import files, locations, relational, topics
 from visitmart.sources.keyed_table import KeyedTable
+from visitmart.sources.serving_table import ServingTable
 from visitmart.sources.stores import IndexExport, Store, search_index, wide_column_table
 
 DRIFTED = "age string, uid string, `nick.name` string"
@@ -121,6 +122,33 @@ def test_broker_records_get_the_archive_envelope(spark, monkeypatch):
     expected["minpartitions"] = str(spark.sparkContext.defaultParallelism)
     assert (partition, offset, json.loads(value)) == (2, 40, expected)
 
+    secured = topics.KafkaTopic("shop", "broker.invalid:9092", 3, {"kafka.security.protocol": "SSL"})
+    [(*_, value)] = tuples(secured.read(spark, end={0: 7, 2: 41}))
+    assert json.loads(json.loads(value)["endingoffsets"]) == {"shop": {"0": 7, "1": -1, "2": 41}}
+    assert json.loads(value)["kafka.security.protocol"] == "SSL" and tuples(secured.read(spark, end={0: 7})) == []
+
+
+def test_the_topic_sink_hands_its_options_and_messages_to_the_connector(spark, monkeypatch, tmp_path):
+    class Producer(DataSourceWriter):
+        def __init__(self, options):
+            self.options = dict(options)
+
+        def write(self, rows):
+            for row in rows:
+                (tmp_path / row.value).write_text(json.dumps(self.options))
+            return WriterCommitMessage()
+
+    class Outlet(DataSource):
+        def writer(self, schema, overwrite):
+            assert not overwrite
+            return Producer(self.options)
+
+    spark.dataSource.register(Outlet)
+    monkeypatch.setattr(topics, "BROKER_FORMAT", Outlet.name())
+    topics.KafkaTopic("hours", "broker.invalid:9092").append(frame(spark, "value string", zip("ab")), batch_id=0)
+    options = {"kafka.bootstrap.servers": "broker.invalid:9092", "topic": "hours"}
+    assert {name: json.loads(text) for name, text in data_files(tmp_path).items()} == {"a": options, "b": options}
+
 
 @pytest.mark.parametrize(
     ("store", "expected"),
@@ -204,6 +232,14 @@ def test_a_load_in_which_a_task_stored_its_rows_twice_is_repeated(spark, monkeyp
             database.write(clients, table)
 
 
+def test_a_wide_table_is_read_in_even_ranges_whatever_its_keys_look_like(spark, monkeypatch):
+    monkeypatch.setattr(relational, "INSERT_BATCH_ROWS", 10)
+    database, table = relational.embedded_database(spark), relational.new_table_name("clients")
+    database.write_wide(frame(spark, "uid string, n long", [(f"o'client {n}", n) for n in range(80)]), table, "uid")
+    ranges = database.read_wide(spark, table, "uid").groupBy(F.spark_partition_id()).count()
+    assert [count for _, count in tuples(ranges)] == [10] * database.connections
+
+
 def test_storable_names_are_short_and_stay_distinct():
     names = ["shop_lamps", "я" * 40, "я" * 41, 'a"b', "ab", "a\nb", "ı", "i"]
     stored = relational.storable_names(names)
@@ -232,19 +268,25 @@ def test_keyed_table_folds_in_tiers_and_removes_only_the_parts_that_it_wrote(spa
         table.create(StructType.fromDDL("key string, n long"))
         for batch_id in batch_ids:
             table.upsert(frame(spark, "key string, n long", [("k", 1)]), batch_id)
-        spans = [tuple(map(int, name.partition("=")[2].split("-"))) for name in files.children(spark, table.path)]
+        parts = files.children(spark, table.parts_folder)
+        spans = [tuple(map(int, name.partition("=")[2].split("-"))) for name in parts]
         return spans, tuples(table.read())
 
     assert run(range(7)) == ([(0, 3), (4, 5), (6, 6)], [("k", 7)])
     assert run([7, 8, 9]) == ([(0, 3), (0, 7), (4, 5), (6, 6), (8, 9)], [("k", 10)])
 
 
-def test_a_table_without_keys_keeps_every_row_through_its_folds(spark, tmp_path):
-    log = KeyedTable(spark, str(tmp_path), keys=[], fold_every=2, sorted_by="n")
-    log.create(StructType.fromDDL("n long"))
-    for batch_id in (0, 1, 1, 2):
-        log.upsert(frame(spark, "n long", [(7,), (batch_id,), (7,)]), batch_id)
-    assert bag(log.read()) == {(7,): 6, (0,): 1, (1,): 1, (2,): 1}
+def test_a_serving_table_is_plain_parquet_after_every_batch_and_restart(spark, tmp_path):
+    columns, expected = "key string, n long", {}
+    for batch_ids in ([0, 1], [1, 2]):
+        table = ServingTable(spark, str(tmp_path), ["key"])
+        table.create(StructType.fromDDL(columns))
+        for batch_id in batch_ids:
+            rows = [("always", batch_id), (f"only {batch_id}", 0)]
+            table.upsert(frame(spark, columns, rows), batch_id)
+            expected.update(rows)
+            assert sorted(tuples(spark.read.parquet(table.path))) == sorted(expected.items())
+    assert len(list(tmp_path.glob(f"{files.REPLACED}/*/*.parquet"))) == 1
 
 
 def test_a_reader_outlives_the_fold_of_its_parts(spark, tmp_path):

@@ -2,12 +2,13 @@
 
 from pyspark.sql import SparkSession
 
-from visitmart.jobs.parameters import Parameter, job, location, one_of
+from visitmart.jobs.parameters import Parameter, job, location, one_of, switch
 from visitmart.learning import demographics
 from visitmart.plans.transfer import read_source
 from visitmart.schemas import WEBLOG_LINE
+from visitmart.sources import files
 from visitmart.sources.locations import sink_at, topic_at
-from visitmart.sources.tables import stream_parquet
+from visitmart.sources.tables import stream_lines, stream_parquet
 from visitmart.sources.topics import EARLIEST, MessageSink, Topic
 from visitmart.sources.trees import EventTrees
 from visitmart.streaming import hourly, landing, users
@@ -34,6 +35,13 @@ LIVE_TABLES = {
     "sessions": (users.session_table, users.serve_sessions),
     "conversions": (users.conversion_table, users.serve_conversions),
 }
+# Every table that a stream keeps, with the function that opens it.
+STORED_TABLES = {
+    **{name: open_table for name, (open_table, _) in LIVE_TABLES.items()},
+    "on-time": hourly.on_time_table,
+    "segment-revenue": hourly.segment_table,
+    "web-counts": landing.web_count_table,
+}
 
 
 def _run(checkpoint: str, interval: str) -> StreamRun:
@@ -72,23 +80,23 @@ def live_table(spark: SparkSession, source: Topic, start: str, table: str, outpu
     *_STREAM,
     _TABLE_DIR,
     Parameter("diverted_dir", "folder for the events that are not on time"),
-    Parameter("disorder_ms", "how far out of arrival order messages may be read", hourly.DISORDER_MS, int),
 )
 def on_time_metrics(
-    spark: SparkSession, source: Topic, start: str, output_dir: str, diverted_dir: str, disorder_ms: int, **run: str
+    spark: SparkSession, source: Topic, start: str, output_dir: str, diverted_dir: str, **run: str
 ) -> None:
     """Keep the hourly metrics of punctual events with bounded state, and divert all other events."""
-    messages, table = source.read_stream(spark, start), hourly.hourly_table(spark, output_dir)
-    await_all(hourly.serve_on_time_metrics(messages, _run(**run), table, diverted_dir, disorder_ms))
+    messages, table = source.read_stream(spark, start), hourly.on_time_table(spark, output_dir)
+    await_all(hourly.serve_on_time_metrics(messages, _run(**run), table, diverted_dir))
 
 
 @job("segment-revenue", *_STREAM, location("client_profiles"), _TABLE_DIR)
 def segment_revenue(
     spark: SparkSession, source: Topic, start: str, client_profiles: str, output_dir: str, **run: str
 ) -> None:
-    """Keep hourly revenue by gender and age band from the live event topic and the client register."""
-    profiles, table = read_source(spark, "client_profiles", client_profiles), hourly.segment_table(spark, output_dir)
-    hourly.serve_segment_revenue(source.read_stream(spark, start), _run(**run), table, profiles).awaitTermination()
+    """Keep hourly revenue by gender and age band from the live topic and the client register as it is at the start."""
+    table = hourly.segment_table(spark, output_dir)
+    with hourly.cached_register(read_source(spark, "client_profiles", client_profiles)) as profiles:
+        hourly.serve_segment_revenue(source.read_stream(spark, start), _run(**run), table, profiles).awaitTermination()
 
 
 @job(
@@ -101,7 +109,7 @@ def segment_revenue(
 def web_counts(spark: SparkSession, inbox_dir: str, domain_categories: str, output_dir: str, **run: str) -> None:
     """Keep the mart's web counts current as web log files land in a folder."""
     domains = read_source(spark, "domain_categories", domain_categories)
-    lines, table = spark.readStream.text(inbox_dir, lineSep="\n"), landing.web_count_table(spark, output_dir)
+    lines, table = stream_lines(spark, inbox_dir), landing.web_count_table(spark, output_dir)
     landing.serve_web_counts(lines, _run(**run), table, domains).awaitTermination()
 
 
@@ -122,4 +130,27 @@ def gender_scores(
     demographics.serve_gender_scores(lines, _run(**run), scores, model_dir, domains).awaitTermination()
 
 
-JOBS = (hourly_metrics, stream_split, live_table, on_time_metrics, segment_revenue, web_counts, gender_scores)
+@job(
+    "export-table",
+    Parameter("table", ", ".join(STORED_TABLES), convert=one_of(STORED_TABLES)),
+    Parameter("table_dir", "folder in which the stream keeps the table"),
+    Parameter("output_dir", "folder for the export"),
+    Parameter("replace", "write over an earlier export", False, switch),
+)
+def export_table(spark: SparkSession, table: str, table_dir: str, output_dir: str, replace: bool) -> None:
+    """Write a stream's table, as of its last batch, as plain Parquet with one row per key."""
+    stored = STORED_TABLES[table](spark, table_dir)
+    with files.publishing(spark, output_dir, replace) as draft:
+        (users.current_sessions(stored) if table == "sessions" else stored.read()).write.parquet(draft)
+
+
+JOBS = (
+    hourly_metrics,
+    stream_split,
+    live_table,
+    on_time_metrics,
+    segment_revenue,
+    web_counts,
+    gender_scores,
+    export_table,
+)

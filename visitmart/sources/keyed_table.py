@@ -31,12 +31,11 @@ class _Part(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per ``keys``; without keys, rows are only appended.
+    """A table with one row per ``keys``.
 
     A batch's value replaces the stored one, unless ``combine`` gives an aggregate for the column, such as its sum.
-    Files are in the order of the column ``sorted_by``, if given, so that a filter on it skips most of their pages.
 
-    A batch is stored as a part of its own, which :meth:`read` merges with the others. Every ``fold_every`` batches
+    A batch is stored as a hidden part, which :meth:`read` merges with the others. Every ``fold_every`` batches
     are folded into one part, every ``fold_every`` of those again, and so on. There are thus few parts to merge, and
     the whole table is rewritten ever more rarely as it grows. With ``fold_every=1`` each batch rewrites it.
 
@@ -50,9 +49,12 @@ class KeyedTable:
     combine: Mapping[str, Column] = field(default_factory=dict)
     fold_every: int = 10
     grace_seconds: float = 600
-    sorted_by: str | None = None
     _own_parts: dict[_Part, float] = field(default_factory=dict, init=False, repr=False)
 
+    @property
+    def parts_folder(self) -> str:
+        return f"{self.path}/_parts"
+
     def create(self, schema: StructType) -> None:
         """Record the table's columns, unless it exists already."""
         if not files.exists(self.spark, self._schema_file()):
@@ -70,7 +72,7 @@ class KeyedTable:
             batch = self._merge(newest.unionByName(self._scan(folded)))
         part = _Part(folded[0].first if folded else batch_id, batch_id)
         with files.publishing(self.spark, self._folder(part)) as draft:
-            (batch.sortWithinPartitions(self.sorted_by) if self.sorted_by else batch).write.parquet(draft)
+            batch.write.parquet(draft)
         self._retire(folded, successor=part)
 
     def read(self) -> DataFrame:
@@ -91,7 +93,7 @@ class KeyedTable:
         return StructType.fromJson(json.loads(text))
 
     def _folder(self, part: _Part) -> str:
-        return f"{self.path}/{part.name}"
+        return f"{self.parts_folder}/{part.name}"
 
     def _fold_from(self, batch_id: int) -> int:
         """The first batch of the longest run that ``batch_id`` completes."""
@@ -104,20 +106,18 @@ class KeyedTable:
 
     def _live_parts(self) -> list[_Part]:
         """The parts that have not been folded into a later one, oldest first."""
-        live = []
-        for part in sorted(map(_Part.named, files.children(self.spark, self.path)), key=lambda part: -part.last):
+        live, stored = [], map(_Part.named, files.children(self.spark, self.parts_folder))
+        for part in sorted(stored, key=lambda part: -part.last):
             if not live or part.last < live[0].first:
                 live.insert(0, part)
         return live
 
     def _scan(self, parts: Sequence[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(self._schema().add("batches", "string")).option("basePath", self.path)
+        reader = self.spark.read.schema(self._schema().add("batches", "string")).option("basePath", self.parts_folder)
         return reader.parquet(*map(self._folder, parts))
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         columns = [name for name in rows.columns if name != "batches"]
-        if not self.keys:
-            return rows.select(columns)
         changing = [name for name in columns if name not in self.keys]
         values = [self.combine.get(name, F.max_by(name, "batches")).alias(name) for name in changing]
         return rows.groupBy(*self.keys).agg(*values).select(columns)

@@ -1,5 +1,6 @@
 """Hourly trade metrics of the live event topic."""
 
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import partial
 
@@ -12,25 +13,25 @@ from visitmart.functions.times import HOUR_MS, MINUTE_MS, SECOND_MS, midnight_ms
 from visitmart.operators import metrics
 from visitmart.operators.events import filled, is_buy, is_trade, is_view, stream_events
 from visitmart.plans.mart import client_segments
-from visitmart.schemas import SHOP_EVENT
+from visitmart.schemas import CLIENT_PROFILE, SHOP_EVENT
 from visitmart.sources.batch_log import BatchLog, message_folder
 from visitmart.sources.keyed_table import KeyedTable
+from visitmart.sources.serving_table import ServingTable
 from visitmart.sources.tables import read_table, stream_table
 from visitmart.sources.topics import MessageSink
 from visitmart.streaming.replay import by_arrival, replay
 from visitmart.streaming.runtime import LARGE_STATE, SMALL_STATE, StreamRun, catch_up_run
-from visitmart.workspace import new_folder
+from visitmart.workspace import cached, new_folder
 
 MAX_LATE_MS = 2 * HOUR_MS
 MAX_EARLY_MS = 5 * MINUTE_MS
-DISORDER_MS = 10 * MINUTE_MS
 SLIDE_MS = 15 * MINUTE_MS
 SEGMENT_KEY = ("start_ts", "known", "gender", "age_cat")
 
 
-def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The serving table. It is small, so every batch rewrites it whole, with one row per hour."""
-    return KeyedTable(spark, path, ["start_ts"], fold_every=1)
+def hourly_table(spark: SparkSession, path: str) -> ServingTable:
+    """The serving table. It is small, so every batch publishes it whole, with one row per hour."""
+    return ServingTable(spark, path, ["start_ts"])
 
 
 def send_hourly_metrics(
@@ -62,20 +63,22 @@ def is_on_time() -> Column:
     return F.coalesce(F.try_multiply("timestamp", F.lit(1000)).between(*accepted), F.lit(False))
 
 
+def on_time_table(spark: SparkSession, path: str) -> ServingTable:
+    """One row per hour, to which every batch adds its on-time events."""
+    return ServingTable(spark, path, ["start_ts"], _summed("revenue", "visitors", "purchases"))
+
+
 def serve_on_time_metrics(
-    messages: DataFrame, run: StreamRun, table: KeyedTable, diverted_dir: str, disorder_ms: int = DISORDER_MS
+    messages: DataFrame, run: StreamRun, table: KeyedTable, diverted_dir: str
 ) -> list[StreamingQuery]:
-    """Keep hourly totals of on-time events with bounded state, and store all others in ``diverted_dir``.
+    """Add the on-time events to the hours of an :func:`on_time_table`, and store all others in ``diverted_dir``.
 
-    Lateness is judged against the message's own arrival, so it does not depend on batch borders, and an
-    event from a clock that runs ahead cannot push the watermark. The watermark trails by the whole accepted
-    span, so it drops no on-time event while messages are read at most ``disorder_ms`` out of arrival order.
+    Lateness is judged against the message's own arrival, and the stream holds no state beyond a batch. Every event is
+    thus either counted or diverted, in whatever order the topic's partitions are read.
     """
     events = stream_events(messages, "msg_partition", "msg_offset", "arrived_at")
-    watermark = f"{MAX_LATE_MS + MAX_EARLY_MS + disorder_ms} milliseconds"
-    hours = metrics.hourly_metrics(events.where(is_on_time()), watermark)
     return [
-        run.branch("totals").upsert(hours, table, SMALL_STATE),
+        run.branch("totals").add_up(events.where(is_on_time()), metrics.hourly_metrics, table),
         run.branch("diverted").writer(events.where(~is_on_time())).start(diverted_dir, "parquet"),
     ]
 
@@ -108,10 +111,10 @@ def _distinct_totals(sightings: DataFrame) -> DataFrame:
     return metrics.with_hour_end(sightings.groupBy("start_ts").agg(*metrics.trade_totals(), unique_visitors))
 
 
-def deduplicated_table(spark: SparkSession, path: str) -> KeyedTable:
+def deduplicated_table(spark: SparkSession, path: str) -> ServingTable:
     """One row per hour, to which every batch adds the events and visitors that it was the first to see."""
     totals = _summed("revenue", "visitors", "purchases", "unique_visitors")
-    return KeyedTable(spark, path, ["start_ts"], totals, fold_every=1)
+    return ServingTable(spark, path, ["start_ts"], totals)
 
 
 def serve_deduplicated_metrics(messages: DataFrame, run: StreamRun, table: KeyedTable) -> StreamingQuery:
@@ -139,6 +142,11 @@ def segment_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SEGMENT_KEY, _summed("purchases", "revenue"))
 
 
+def cached_register(profiles: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Hold the client register while a stream runs, laid out so that no batch reads, moves or sorts it again."""
+    return cached(profiles.select(CLIENT_PROFILE.names).repartition("uid").sortWithinPartitions("uid"))
+
+
 def segment_revenue(events: DataFrame, profiles: DataFrame) -> DataFrame:
     """Purchases and revenue per hour, gender and age band. ``known`` tells whether the buyer has a profile."""
     buyers = events.where(is_buy()).groupBy(metrics.hour_start(), "uid")
@@ -221,6 +229,6 @@ def stream_segment_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the live topic from its start and return hourly revenue by gender and age band."""
     table = segment_table(spark, new_folder(spark, "segment-revenue"))
     messages = stream_table(spark, data_dir, "stream_messages")
-    profiles = read_table(spark, data_dir, "client_profiles")
-    serve_segment_revenue(messages, catch_up_run(spark), table, profiles).awaitTermination()
+    with cached_register(read_table(spark, data_dir, "client_profiles")) as profiles:
+        serve_segment_revenue(messages, catch_up_run(spark), table, profiles).awaitTermination()
     return table.read()

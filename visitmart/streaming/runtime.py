@@ -85,7 +85,7 @@ class StreamRun:
 
     def upsert(self, rows: DataFrame, table: KeyedTable, state: Mapping[str, str] | None = None) -> StreamingQuery:
         """Keep ``table`` equal to a streaming aggregate."""
-        self.check_output(rows.sparkSession, table.path)
+        self.check_output(rows.sparkSession, table.parts_folder)
         table.create(rows.schema)
         return self.start(rows, table.upsert, state)
 
@@ -97,7 +97,9 @@ class StreamRun:
         state: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Add the summary of each micro-batch to ``table``, which is then the only copy of the totals."""
-        self.check_output(rows.sparkSession, table.path)
+        if not table.combine:
+            raise ValueError(f"{table.path} replaces its values, so it cannot add up batches")
+        self.check_output(rows.sparkSession, table.parts_folder)
         table.create(summarise(rows).schema)
         return self.start(rows, lambda batch, batch_id: table.upsert(summarise(batch), batch_id), state)
 

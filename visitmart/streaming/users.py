@@ -5,25 +5,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from visitmart.functions.labels import item_column, normalize_label
 from visitmart.functions.times import MINUTE_MS, time_slot
 from visitmart.operators.events import filled, is_buy, is_trade, is_view, stream_events
 from visitmart.operators.metrics import revenue_or_zero
-from visitmart.operators.sequences import as_of_join
 from visitmart.operators.sessions import number_sessions, session_pieces, session_span
 from visitmart.sources.keyed_table import KeyedTable
 from visitmart.sources.tables import read_table, stream_table
 from visitmart.streaming.replay import by_arrival, replay
 from visitmart.streaming.runtime import LARGE_STATE, StreamRun, catch_up_run
-from visitmart.workspace import cleaned_up, new_folder
+from visitmart.workspace import new_folder
 
 CONVERSION_MS = 30 * MINUTE_MS
-MAX_NAMED_SLOTS = 2000
-_VERDICT = (
-    "msg_partition long, msg_offset long, uid string, item string, viewed_ms long, bought_ms long, abandoned boolean"
-)
+CONVERSION_SLOT_MS = 5 * MINUTE_MS
 
 
 def item_count_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -70,50 +65,38 @@ def conversion_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, ["msg_partition", "msg_offset", "uid", "item", "viewed_ms"], combine)
 
 
-def match_views(trades: DataFrame) -> DataFrame:
-    """Give each view the time of the user's first buy of that item in the half hour from it, if any."""
-    views = trades.where(is_view()).select("msg_partition", "msg_offset", "uid", "item", "timestamp")
-    buys = trades.where(is_buy()).select("uid", "item", F.col("timestamp").alias("bought_ms"))
-    matched = as_of_join(views, buys, ["uid", "item"], "timestamp", "bought_ms", CONVERSION_MS, forward=True)
-    return matched.withColumnRenamed("timestamp", "viewed_ms").withColumn("abandoned", F.isnull("bought_ms"))
-
-
-def _within_reach(logged: DataFrame, batch_id: int) -> DataFrame:
-    """The logged trades of a batch, and the earlier ones of the same user and item that could match them."""
-    new = logged.where(F.col("batch_id") == batch_id)
-    if batch_id == 0:
-        return new
-    reach = new.select("uid", "item", F.explode(F.sequence(F.col("slot") - 1, F.col("slot") + 1)).alias("slot"))
-    # Naming the slots lets the scan skip the rest of the history. There are 48 for each day that the batch touches.
-    slots = [row.slot for row in reach.select("slot").distinct().limit(MAX_NAMED_SLOTS + 1).collect()]
-    earlier = logged.where(F.col("batch_id") < batch_id)
-    if len(slots) <= MAX_NAMED_SLOTS:
-        earlier = earlier.where(F.col("slot").isin(slots))
-    return new.unionByName(earlier.join(reach.distinct(), ["uid", "item", "slot"], "left_semi"))
+def _trade_slots(messages: DataFrame) -> DataFrame:
+    """Per user, item and short slot: its ``views``, the times of its ``buys``, and the ``next_buy`` within reach."""
+    trades = stream_events(messages, "msg_partition", "msg_offset").where(is_trade() & filled("uid", "item_id"))
+    time, own_slot = F.col("timestamp"), time_slot("timestamp", CONVERSION_SLOT_MS)
+    first_slot = own_slot - F.when(is_buy(), CONVERSION_MS // CONVERSION_SLOT_MS).otherwise(0)
+    placed = trades.withColumn("slot", F.explode(F.sequence(first_slot, own_slot)))
+    is_own = F.col("slot") == own_slot
+    view = F.struct("msg_partition", "msg_offset", time.alias("viewed_ms"))
+    return placed.groupBy("uid", normalize_label("item_id").alias("item"), "slot").agg(
+        F.collect_list(F.when(is_view(), view)).alias("views"),
+        F.collect_set(F.when(is_buy() & is_own, time)).alias("buys"),
+        F.min(F.when(~is_own, time)).alias("next_buy"),
+    )
+
+
+def _view_verdicts(slots: DataFrame) -> DataFrame:
+    viewed = F.col("viewed_ms")
+    first_buy = F.least(F.array_min(F.filter("buys", lambda time: time >= viewed)), "next_buy")
+    bought = F.when(first_buy - viewed <= CONVERSION_MS, first_buy).alias("bought_ms")
+    views = slots.select("uid", "item", "buys", "next_buy", F.inline("views"))
+    verdicts = views.select("msg_partition", "msg_offset", "uid", "item", viewed, bought)
+    return verdicts.withColumn("abandoned", F.isnull("bought_ms"))
 
 
 def serve_conversions(messages: DataFrame, run: StreamRun, table: KeyedTable) -> StreamingQuery:
     """Keep a verdict for every view in ``table``, revising it when a fitting buy turns up, however late.
 
-    A stream-stream join would pair every view with every nearby buy and could only report abandoned views
-    by giving up on late events. Instead, views and buys are logged, and each batch is matched together with
-    the logged events within reach of its own.
+    A stream-stream join would pair every view with every nearby buy and could only report abandoned views by giving
+    up on late events. Instead the state is keyed by user, item and slot, and a batch touches only the entries of its
+    own events. An entry holds what one account did with one item in a few minutes.
     """
-    trades = stream_events(messages, "msg_partition", "msg_offset").where(is_trade() & filled("uid", "item_id"))
-    slot = time_slot("timestamp", CONVERSION_MS).alias("slot")
-    item = normalize_label("item_id").alias("item")
-    trades = trades.select("msg_partition", "msg_offset", "uid", item, "event_type", "timestamp", slot)
-    log = KeyedTable(table.spark, f"{table.path}/_log/trades", keys=[], sorted_by="slot")
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        log.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        with cleaned_up(table.spark):
-            table.upsert(match_views(_within_reach(log.read(), batch_id)), batch_id)
-
-    run.check_output(table.spark, table.path)
-    log.create(StructType(list(trades.schema)).add("batch_id", "long"))
-    table.create(StructType.fromDDL(_VERDICT))
-    return run.start(trades, apply_batch)
+    return run.add_up(_trade_slots(messages), _view_verdicts, table, LARGE_STATE)
 
 
 def stream_user_item_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -150,14 +150,24 @@ def test_repeated_keys_are_detected(spark):
         check_unique(frame(spark, "uid string", [("a",), ("b",), ("a",)]), "uid")
 
 
-def test_similar_sets_serve_a_crowd_of_copies_and_lone_pairs_alike(spark, rng):
+def test_unrelated_keys_change_nobodys_partners(spark, rng):
+    def partners(sets):
+        rows = frame(spark, "uid string, item long", [(uid, item) for uid, items in sets.items() for item in items])
+        return {row for row in tuples(similar_sets(rows, "uid", "item", 0.5, partners=2)) if row[0] in related}
+
+    related = {f"fan{n}": rng.sample(range(12), 8) for n in range(100)}
+    assert partners(related) == partners(related | {f"crowd{n}": range(100, 108) for n in range(1000)}) != set()
+
+
+@pytest.mark.parametrize("band_hashes", [4, 7])
+def test_similar_sets_serve_a_crowd_of_copies_and_lone_pairs_alike(spark, rng, band_hashes):
     sets = {f"copy{n}": set(range(8)) for n in range(400)}
     for n in range(300):
         sets[f"left{n}"] = set(rng.sample(range(500), 6))
         sets[f"right{n}"] = set(sorted(sets[f"left{n}"])[:4]) | {1000 + n, 2000 + n}
     sets["too small"] = set(range(4))
     rows = frame(spark, "uid string, item long", [(uid, item) for uid, items in sets.items() for item in items] * 2)
-    found = tuples(similar_sets(rows, "uid", "item", 0.5, partners=5, min_size=5))
+    found = tuples(similar_sets(rows, "uid", "item", 0.5, partners=5, min_size=5, band_hashes=band_hashes))
     for uid, other, shared, jaccard in found:
         assert uid != other and "too small" not in (uid, other)
         assert shared == len(sets[uid] & sets[other])

@@ -10,7 +10,7 @@ from visitmart.functions.planning import constant
 from visitmart.functions.times import HOUR_MS, day_date, epoch_day, week_start
 from visitmart.operators.events import filled, is_buy, stream_events
 from visitmart.operators.visits import site_visits
-from visitmart.operators.wide import column_names
+from visitmart.operators.wide import feature_names
 from visitmart.sources.tables import read_table
 from visitmart.workspace import materialize, new_folder
 
@@ -63,7 +63,7 @@ def audience_overlap(events: DataFrame) -> DataFrame:
     Users are reduced to one sketch per category first; only those sketches meet, once per row of the report.
     """
     audiences = materialize(_categorised(events).groupBy("category").agg(_user_sketch()))
-    categories = constant(column_names(audiences.withColumnRenamed("category", "column_name")), "array<string>")
+    categories = constant(feature_names(audiences.withColumnRenamed("category", "column_name")), "array<string>")
     later = F.explode(F.filter(categories, lambda other: other > F.col("category_a")))
     first = audiences.toDF("category_a", "sketch_a").withColumn("category_b", later)
     pairs = first.join(audiences.toDF("category_b", "sketch_b"), "category_b")

@@ -22,10 +22,6 @@ from visitmart.workspace import materialize
 
 # The usual time from a web visit to the shop session that follows it.
 WEB_TO_SHOP_MS = 35 * MINUTE_MS
-# A topic is among a client's tastes if it has this share of their activity in its source.
-MIN_TASTE_SHARE = 0.05
-# An account that is active in more of the hours than this is shared or a robot, and its presence says nothing.
-MAX_ACTIVE_SHARE = 0.5
 
 _RECORD = ["source", "record_id"]
 
@@ -56,15 +52,21 @@ def _presence(known: DataFrame) -> DataFrame:
 
 
 def _tastes(known: DataFrame, presence: DataFrame, profiles: DataFrame, hours: int) -> DataFrame:
-    """Per client, ``source`` and liked ``topic``: its ``share``, and the client's ``habit``, their share of hours."""
-    active = presence.groupBy("uid").agg(F.count_if("in_shop").alias("shop"), F.count_if("in_web").alias("web"))
-    clients = active.where(F.greatest("shop", "web") <= MAX_ACTIVE_SHARE * hours).join(profiles, "uid", "left_semi")
+    """Per client, ``source`` and ``topic``: its ``share``, and the client's ``habit``, their share of hours.
+
+    Shares are weighed down by how seldom the client is absent. An account that is nearly always active is shared or
+    a robot, and its presence says little.
+    """
+    active = presence.groupBy("uid").agg(
+        F.count_if("in_shop").alias("shop"), F.count_if("in_web").alias("web"), F.count("*").alias("either")
+    )
     # Only returns count, since a topic that was seen once is no taste yet.
     share = (F.col("count") - 1) / F.sum("count").over(Window.partitionBy("uid", "source"))
-    tastes = known.groupBy("uid", "source", "topic").count().withColumn("share", share)
+    tastes = known.groupBy("uid", "source", "topic").count().withColumn("share", share).where("share > 0")
     habit = F.when(F.col("source") == "shop", F.col("shop")).otherwise(F.col("web")) / hours
-    liked = tastes.where(F.col("share") >= MIN_TASTE_SHARE).join(clients, "uid")
-    return liked.select("uid", "source", "topic", "share", habit.alias("habit"))
+    weighed = F.col("share") * F.pow(1 - F.col("either") / hours, 2)
+    clients = tastes.join(active.join(profiles, "uid", "left_semi"), "uid")
+    return clients.select("uid", "source", "topic", weighed.alias("share"), habit.alias("habit"))
 
 
 def _likeliest(rate: Column) -> Column:
@@ -89,7 +91,12 @@ def _timely_owners(presence: DataFrame, tastes: DataFrame) -> DataFrame:
     after_web, before_shop = presence.agg(*follow_up).collect()[0]
     is_shop, share = F.col("source") == "shop", F.col("share")
     rise = F.when(is_shop, after_web).otherwise(before_shop)
-    around = presence.join(tastes, "uid").where(F.when(is_shop, F.col("in_web")).otherwise(F.col("in_shop")))
+    # Hours are gathered per client, and tastes are dealt out evenly before they are multiplied by those hours. A
+    # shared account's many clues are thus made in many tasks, and summed there before they move.
+    hours_in = [F.collect_list(F.when(F.col(seen), F.col("hour"))).alias(seen) for seen in ("in_web", "in_shop")]
+    elsewhere = F.when(is_shop, F.col("in_web")).otherwise(F.col("in_shop")).alias("hours")
+    timed = tastes.join(presence.groupBy("uid").agg(*hours_in), "uid").select(*tastes.columns, elsewhere)
+    around = timed.repartition("uid", "topic").withColumn("hour", F.explode("hours"))
     best = _likeliest(share * (F.col("habit") + rise)).alias("timely_best")
     return around.groupBy(_clue()).agg(F.sum(share * rise).alias("extra_rate"), best)
 

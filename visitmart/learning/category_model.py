@@ -21,15 +21,15 @@ def category_features(cells: DataFrame, users: DataFrame, columns: Sequence[str]
     drowning the others. Everybody has one extra count in a last feature, whose share shows how little is known.
     """
     packed = wide.pack(cells, columns, users, key).withColumn("total", wide.cell_total() + 1)
-    counts = F.array_append(wide.dense(len(columns), fill=0), 1)
-    roots = F.transform(counts, lambda n: F.sqrt(n / F.col("total")))
-    return packed.withColumn("features", roots).drop("cells", "total")
+    positions = F.array_append(F.coalesce("cells.position", F.array()), len(columns))
+    roots = F.transform(F.array_append(F.coalesce("cells.n", F.array()), 1), lambda n: F.sqrt(n / F.col("total")))
+    return packed.withColumn("features", wide.sparse(len(columns) + 1, positions, roots)).drop("cells", "total")
 
 
 def describe_users(hits: DataFrame, users: DataFrame) -> tuple[DataFrame, list[str]]:
     """``users`` with features over all categories found in ``hits``, stored for fitting and scoring, and those."""
     with cached(wide.count_cells(hits)) as cells:
-        columns = wide.column_names(cells)
+        columns = wide.feature_names(cells)
         return materialize(category_features(cells, users, columns)), columns
 
 

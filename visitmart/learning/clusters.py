@@ -1,7 +1,6 @@
 """Taste segments: k-means on how each user's shop events are spread over the categories."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,34 +14,39 @@ from visitmart.workspace import cached, materialize
 
 
 def taste_profiles(events: DataFrame) -> DataFrame:
-    """Per uid: its number of categorised ``events`` and its ``profile``, their shares by category."""
+    """Per uid: its number of categorised ``events``, their ``cells`` and, as sparse ``features``, their shares."""
     hits = events.where(filled("uid", "category")).select("uid", normalize_label("category").alias("column_name"))
     with cached(wide.count_cells(hits)) as cells:
-        categories = wide.column_names(cells)
+        categories = wide.feature_names(cells)
         users = wide.pack(cells, categories).withColumn("events", wide.cell_total())
-        profile = F.transform(wide.dense(len(categories), fill=0), lambda n: n / F.col("events"))
-        return materialize(users.select("uid", "events", profile.alias("profile")))
+        shares = F.transform("cells.n", lambda n: n / F.col("events"))
+        return materialize(users.withColumn("features", wide.sparse(len(categories), F.col("cells.position"), shares)))
 
 
 def _own_cluster(assigned: DataFrame, clusters: int) -> Column:
-    """The ``size`` and ``mean`` of a row's cluster. The model's own centres are one step behind its assignment."""
+    """The ``size``, ``mean`` and its ``square`` of a row's cluster. The model's own centres are one step behind."""
     found = assigned.groupBy("cluster").agg(F.count("*"), Summarizer.mean(F.col("features"))).collect()
-    by_number = {number: {"size": size, "mean": mean.toArray().tolist()} for number, size, mean in found}
-    summaries = [by_number.get(number) for number in range(clusters)]
-    return F.get(constant(summaries, "array<struct<size: bigint, mean: array<double>>>"), "cluster")
+    summaries = [None] * clusters
+    for number, size, mean in found:
+        summaries[number] = {"size": size, "mean": mean.toArray().tolist(), "square": float(mean.dot(mean))}
+    return F.get(constant(summaries, "array<struct<size: bigint, mean: array<double>, square: double>>"), "cluster")
 
 
 def taste_clusters(events: DataFrame, clusters: int = 8, seed: int = 0) -> DataFrame:
     """Cluster the taste profiles. ``distance`` is the squared distance to the cluster's mean."""
-    profiles = taste_profiles(events).withColumn("features", array_to_vector("profile"))
+    profiles = taste_profiles(events)
     if profiles.isEmpty():
         assigned = profiles.withColumn("cluster", F.lit(0))
     else:
         model = KMeans(k=clusters, seed=seed, maxIter=20, tol=0.005, predictionCol="cluster").fit(profiles)
         assigned = model.transform(profiles)
     own = _own_cluster(assigned, clusters)
-    squares = F.zip_with("profile", own["mean"], lambda share, mean: (share - mean) * (share - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square)
+
+    def with_cell(so_far: Column, cell: Column) -> Column:
+        share = cell.n / F.col("events")
+        return so_far + share * (share - 2 * own["mean"][cell.position])
+
+    distance = F.greatest(F.aggregate("cells", own["square"], with_cell), F.lit(0.0))
     return assigned.select("uid", "events", "cluster", own["size"].alias("cluster_size"), distance.alias("distance"))
 
 

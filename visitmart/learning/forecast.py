@@ -3,7 +3,7 @@
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.functions.labels import normalize_label
@@ -14,47 +14,49 @@ from visitmart.operators.metrics import HOUR_SECONDS
 from visitmart.sources.tables import read_table
 from visitmart.workspace import materialize
 
-HISTORY_WEEKS = 6
 WEEK_HOURS = WEEK_MS // HOUR_MS
+# A day of this age weighs half as much as yesterday. Weights go on falling with age but never reach 0.
+HALF_WEIGHT_DAYS = 28
 
 
-def _typical_week(history: np.ndarray) -> np.ndarray:
-    """Purchases for each hour of a week, from past purchases by week, weekday and hour.
+def _weight() -> Column:
+    """How much the purchases of an ``hour``, counted from the cut, say about the coming week."""
+    return 1 / (1 + F.pow(F.floor(F.col("hour") / 24) / HALF_WEIGHT_DAYS, 2))
 
-    A weekday's level is the median of its trading days, which a rush or an outage does not move. The spread
+
+def _typical_week(past: DataFrame) -> np.ndarray:
+    """Purchases for each hour of a week, from the ``count`` of every past ``hour``.
+
+    A weekday's level is the weighted median of its trading days, which a rush or an outage does not move. The spread
     over the hours is taken from all days together.
     """
-    daily = np.ma.masked_equal(history.sum(axis=2), 0)
-    if not daily.count():
-        return np.zeros(WEEK_HOURS)
-    levels = np.ma.median(daily, axis=0).filled(np.ma.median(daily))
-    return np.outer(levels, history.sum(axis=(0, 1)) / history.sum()).ravel()
+    days = past.groupBy((F.col("hour") - F.pmod("hour", 24)).alias("hour")).agg(F.sum("count").alias("count"))
+    median = F.percentile("count", 0.5, F.ceil(1e6 * _weight()))
+    weekdays = days.withColumn("weekday", F.pmod(F.floor(F.col("hour") / 24), 7))
+    medians = dict(weekdays.rollup("weekday").agg(median).collect())
+    levels = [medians.get(weekday, medians.get(None, 0)) for weekday in range(7)]
+    by_hour = dict(past.groupBy(F.pmod("hour", 24)).agg(F.sum(F.col("count") * _weight())).collect())
+    return np.outer(levels, [by_hour.get(hour, 0) for hour in range(24)]).ravel() / (sum(by_hour.values()) or 1)
 
 
 def forecast_purchases(events: DataFrame, cut: date) -> DataFrame:
     """Per category and hour of the week from ``cut``: the ``forecast`` purchases beside the ``actual`` ones.
 
-    Single categories are too sparse for a rhythm of their own, so the shop's typical week is shared out by
-    their recent sales.
+    Single categories are too sparse for a rhythm of their own, so the shop's typical week is shared out by their
+    sales. All history counts, the less the older it is.
     """
     cut_hour = midnight_ms(cut) // HOUR_MS
     buys = events.where(is_buy() & filled("category") & (F.col("timestamp") < midnight_ms(cut) + WEEK_MS))
     hour = (time_slot("timestamp", HOUR_MS) - cut_hour).alias("hour")
     hours = materialize(buys.groupBy(normalize_label("category").alias("category"), hour).count())
-    is_recent = F.col("hour").between(-HISTORY_WEEKS * WEEK_HOURS, -1)
-    history = np.zeros(HISTORY_WEEKS * WEEK_HOURS)
-    for hours_from_cut, purchases in hours.where(is_recent).groupBy("hour").sum("count").collect():
-        history[hours_from_cut] = purchases
-    per_recent_buy = _typical_week(history.reshape(HISTORY_WEEKS, 7, 24)) / max(history.sum(), 1)
-
-    recent_buys = F.sum(F.when(is_recent, F.col("count")).otherwise(0)).alias("recent_buys")
-    week = F.posexplode(constant(per_recent_buy.tolist(), "array<double>")).alias("hour", "per_recent_buy")
-    grid = hours.where("hour < 0").groupBy("category").agg(recent_buys).select("*", week)
-    return grid.join(hours, ["category", "hour"], "left").select(
+    past, sales = hours.where("hour < 0"), F.sum(F.col("count") * _weight())
+    week = F.posexplode(constant(_typical_week(past).tolist(), "array<double>")).alias("hour", "typical")
+    shares = past.groupBy("category").agg((sales / F.lit(past.agg(sales).first()[0])).alias("share"))
+    return shares.select("*", week).join(hours, ["category", "hour"], "left").select(
         "category",
         ((F.col("hour").cast("bigint") + cut_hour) * HOUR_SECONDS).alias("start_ts"),
         F.zeroifnull("count").alias("actual"),
-        (F.col("recent_buys") * F.col("per_recent_buy")).alias("forecast"),
+        (F.col("share") * F.col("typical")).alias("forecast"),
     )
 
 

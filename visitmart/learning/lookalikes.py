@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visitmart.operators.events import filled, is_view, with_item
-from visitmart.operators.similarity import similar_sets
+from visitmart.operators.similarity import BAND_HASHES, similar_sets
 from visitmart.sources.tables import read_table
 
 
-def similar_users(events: DataFrame, partners: int = 5, min_jaccard: float = 0.5, min_items: int = 5) -> DataFrame:
+def similar_users(
+    events: DataFrame, partners: int = 5, min_jaccard: float = 0.5, min_items: int = 5, band_hashes: int = BAND_HASHES
+) -> DataFrame:
     """For each user who viewed ``min_items`` or more, up to ``partners`` others with a similar set of items."""
     views = with_item(events.where(is_view() & filled("uid")))
-    pairs = similar_sets(views, "uid", "item", min_jaccard, partners, min_items)
+    pairs = similar_sets(views, "uid", "item", min_jaccard, partners, min_items, band_hashes)
     return pairs.toDF("uid", "lookalike_uid", "shared_items", "jaccard")
 
 

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ def _users_at(days: DataFrame, cut_day: int) -> DataFrame:
     users = days.groupBy("uid").agg(
         F.sum(F.when(ago > 0, F.col("purchases"))).alias("past_purchases"),
         F.bool_or(ago.between(-6, 0) & (F.col("purchases") > 0)).alias("bought"),
-        F.array(_habits(ago)).alias("features"),
+        array_to_vector(F.array(_habits(ago))).alias("features"),
     )
     return users.where(filled("past_purchases"))
 

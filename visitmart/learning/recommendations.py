@@ -1,66 +1,63 @@
-"""Item recommendations from an item-to-item neighbour model (Deshpande and Karypis 2004).
+"""Item recommendations by matrix factorisation of implicit feedback (Hu, Koren and Volinsky 2008).
 
-Each of a user's items votes for the items that its own users most often have too, weighted by how often the user
-touched it. The most popular items fill the list where the votes name too few. The work per user grows with their
-own history, never with the range of goods.
+Every user's count of every item enters the model, as the confidence that the user likes the item.
 """
 
 from datetime import date
+from functools import reduce
 
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from visitmart.frames import empty_table
 from visitmart.functions.times import midnight_ms
-from visitmart.operators.cooccurrence import cooccurrences
 from visitmart.operators.events import filled, is_trade, with_item
 from visitmart.operators.joins import Lookup
-from visitmart.operators.ranking import top_per_key, with_rows_before
+from visitmart.operators.ranking import with_rows_before
 from visitmart.sources.tables import read_table
 from visitmart.workspace import materialize
 
-NEIGHBOURS_PER_ITEM = 10
+FACTORISATION = {"rank": 24, "regParam": 0.3, "alpha": 8.0, "maxIter": 6}
+# Users are served in classes whose histories differ in length by at most this factor.
+_CLASS_RATIO = 32
+_OFFERS = "uid string, item_rank int, item string, score double"
 
 
-def _item_votes(history: DataFrame) -> DataFrame:
-    """The model: for each ``item``, the ``affinity`` with which it votes for each of a few ``other`` items.
+def _numbered(rows: DataFrame, key: str, number: str) -> DataFrame:
+    """``rows``, which have one per ``key``, with consecutive numbers in the key's order."""
+    ranked = with_rows_before(rows, [], [key])
+    return materialize(ranked.select(*rows.columns, F.col("total_before").cast("int").alias(number)))
 
-    An item vetoes itself with minus infinity, which takes a user's own items out without a further join.
-    """
-    pairs = cooccurrences(history, ["uid"], "item", with_self=True)
-    is_self = F.col("member") == F.col("other")
-    nearest = top_per_key(pairs, ["member"], [is_self.desc(), F.desc("shared"), "other"], NEIGHBOURS_PER_ITEM + 1)
-    affinity = F.when(is_self, float("-inf")).otherwise(F.col("shared") / F.col("member_groups"))
-    return nearest.select(F.col("member").alias("item"), "other", affinity.alias("affinity"), "member_groups")
 
+def _best_unseen(model: ALSModel, users: DataFrame, top: int) -> DataFrame:
+    """``users`` with their ``offers``. A user's own items may lead the model's list, so it must be that much longer."""
+    size_class = F.floor(F.log(float(_CLASS_RATIO), F.size("seen")))
+    lists = [
+        model.recommendForUserSubset(users.where(size_class == own), longest + top)
+        for own, longest in users.groupBy(size_class).agg(F.max(F.size("seen"))).collect()
+    ]
+    unseen = F.filter("recommendations", lambda offer: ~F.array_contains("seen.item_no", offer.item_no))
+    return users.join(reduce(DataFrame.union, lists), "user_no").withColumn("offers", F.slice(unseen, 1, top))
 
-def _voted_offers(history: DataFrame, votes: DataFrame) -> DataFrame:
-    ballots = Lookup.measure(votes, "item").join(history).groupBy("uid", F.col("other").alias("item"))
-    return ballots.agg(F.sum(F.log1p("count") * F.col("affinity")).alias("score")).where("score > 0")
 
-
-def _popular_offers(history: DataFrame, votes: DataFrame, top: int) -> DataFrame:
-    """Each user's ``top`` unseen items with the most users. Their scores lie below all voted ones."""
-    audiences = votes.where("item = other").select("item", (-F.col("member_groups")).alias("minus_users"))
-    chart = with_rows_before(audiences, [], ["minus_users", "item"])
-    by_item = Lookup.measure(materialize(chart.select("item", F.col("total_before").alias("place"))), "item")
-    # However a user's own items lie in the chart, this many of its first places hold enough others.
-    first_places = F.sequence(F.lit(0).cast("bigint"), F.count("*") + top)
-    first_free = F.slice(F.array_except(first_places, F.collect_list("place")), 1, top)
-    places = by_item.join(history).groupBy("uid").agg(F.explode(first_free).alias("place"))
-    return by_item.keyed_by("place").join(places).select("uid", "item", (-1.0 - F.col("place")).alias("score"))
-
-
-def recommend(events: DataFrame, top: int = 10) -> DataFrame:
+def recommend(events: DataFrame, top: int = 10, seed: int = 0) -> DataFrame:
     """The ``top`` items that each user has neither viewed nor bought, best first."""
+    spark = events.sparkSession
     history = materialize(with_item(events.where(is_trade() & filled("uid"))).groupBy("uid", "item").count())
-    votes = materialize(_item_votes(history))
-    # A uid has one row per item at most, so this shuffle is even, and the many votes are summed without another.
-    by_user = history.repartition("uid")
-    best_first = [F.desc("score"), "item"]
-    voted = top_per_key(_voted_offers(by_user, votes), ["uid"], best_first, top).drop("rank")
-    offers = voted.unionByName(_popular_offers(history, votes, top)).repartition("uid")
-    offers = offers.groupBy("uid", "item").agg(F.max("score").alias("score"))
-    return top_per_key(offers, ["uid"], best_first, top, "item_rank").select("uid", "item_rank", "item", "score")
+    if history.isEmpty():
+        return empty_table(spark, StructType.fromDDL(_OFFERS))
+    items = Lookup.measure(_numbered(history.select("item").distinct(), "item", "item_no"), "item")
+    # A uid has at most one entry per item, which bounds what is gathered for it.
+    seen = F.collect_list(F.struct("item_no", F.log1p("count").alias("rating"))).alias("seen")
+    users = _numbered(items.join(history).groupBy("uid").agg(seen), "uid", "user_no")
+
+    learner = ALS(**FACTORISATION, implicitPrefs=True, userCol="user_no", itemCol="item_no", seed=seed)
+    model = learner.setNumBlocks(spark.sparkContext.defaultParallelism).fit(users.select("user_no", F.inline("seen")))
+    offers = _best_unseen(model, users, top).select("uid", F.posexplode("offers").alias("place", "offer"))
+    ranked = offers.selectExpr("uid", "place + 1 AS item_rank", "offer.item_no", "double(offer.rating) AS score")
+    return items.keyed_by("item_no").join(materialize(ranked)).select("uid", "item_rank", "item", "score")
 
 
 def item_recommendations(spark: SparkSession, data_dir: str, as_of: date = date(2020, 5, 4)) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the supervised models share: the held-out split and logistic regression on array columns."""
+"""What the supervised models share: the held-out split and logistic regression."""
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -14,17 +14,17 @@ def is_held_out(key: str, label: str) -> Column:
 
 
 def fit_logistic(examples: DataFrame, classes: int, features: int) -> LogisticRegressionModel:
-    """Fit on the array ``features`` and the class number ``label``.
+    """Fit on the vector ``features`` and the class number ``label``.
 
     One blank example per class acts as a weak prior, so a model exists even if a class has no examples.
     """
-    blank = F.array_repeat(F.lit(0.0), features)
+    blank = array_to_vector(F.array_repeat(F.lit(0.0), features))
     prior = examples.sparkSession.range(classes, numPartitions=1).select(blank, "id")
-    training = examples.select("features", "label").union(prior).withColumn("features", array_to_vector("features"))
+    training = examples.select("features", "label").union(prior)
     return LogisticRegression(regParam=0.003, maxIter=30, tol=1e-4).fit(training)
 
 
 def with_probabilities(classifier: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
-    """Replace the array ``features`` by the array ``probabilities``, one per class."""
-    scored = classifier.transform(rows.withColumn("features", array_to_vector("features")))
+    """Replace the vector ``features`` by the array ``probabilities``, one per class."""
+    scored = classifier.transform(rows)
     return scored.select(*rows.drop("features").columns, vector_to_array("probability").alias("probabilities"))

@@ -6,7 +6,6 @@ is bounded by the number of distinct members, such as the range of goods, howeve
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,40 +16,48 @@ from visitmart.operators.ranking import top_per_key
 from visitmart.workspace import materialize, scratch
 
 # The chance that a pair right at the threshold shares no band. More similar pairs are missed far less often.
-MISS_RATE = 0.03
-# A small population has few pairs, so one miss weighs much, and extra bands cost little.
-MIN_BANDS = 32
-# How many others a key meets on average in each of its buckets before it checks whether it has enough partners.
-MEETINGS_PER_BUCKET = 32
+MISS_RATE = 0.01
+BAND_HASHES = 4
+# The shares of the population that a key has searched at each point where it may stop.
+TRANCHE_ENDS = (2**-20, 2**-15, 2**-10, 2**-5, 1.0)
 
 _BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
 _LOTS = 2**40
 
 
 def similar_sets(
-    rows: DataFrame, key: str, member: str, min_jaccard: float, partners: int, min_size: int = 1
+    rows: DataFrame,
+    key: str,
+    member: str,
+    min_jaccard: float,
+    partners: int,
+    min_size: int = 1,
+    band_hashes: int = BAND_HASHES,
 ) -> DataFrame:
     """Up to ``partners`` rows per key: ``key``, ``other``, the exact ``shared`` members and ``jaccard``.
 
-    If buckets are crowded, keys search the population in random tranches of growing size and stop once they have
-    enough partners. A key with very many partners is done after a small tranche, so crowds of near copies never
-    meet in pairs, and a key with few goes through all of the population, so no candidate is left out.
+    Keys search the population in fixed random tranches of growing size and stop once they have enough partners. A key
+    with very many partners is done after a small tranche, so crowds of copies never meet in pairs, and a key with few
+    goes through all of the population. A key's partners depend on the keys that are similar to it and on no others.
+
+    ``band_hashes`` changes the cost but not the recall: each one more makes chance meetings about ten times rarer and
+    needs twice the bands. The number of digits of the population less two suits most data.
     """
     with scratch(rows.sparkSession) as folder:
         sets = materialize(_gather_sets(rows, key, member).where(F.col("size") >= min_size), f"{folder}/sets")
-        band_buckets = _band_hasher(sets.count(), min_jaccard)(F.transform("members", lambda one: F.xxhash64(one)))
+        band_buckets = _band_hasher(band_hashes, min_jaccard)(F.transform("members", lambda one: F.xxhash64(one)))
         signatures = sets.select("id", "size", *_BITMAP_WORDS, band_buckets.alias("bucket"))
-        buckets = materialize(signatures, f"{folder}/signatures").withColumn("bucket", F.explode("bucket"))
+        signatures = materialize(signatures, f"{folder}/signatures")
 
-        seekers, found = buckets, None
-        for step, in_tranche in enumerate(_tranches(buckets)):
-            if found is not None:
-                found = materialize(found, f"{folder}/found-{step}")
-                seekers = buckets.join(found.where(F.col("rank") == partners), "id", "left_anti")
-            pairs = _verified(_candidates(seekers, buckets.where(in_tranche), min_jaccard), sets, min_jaccard)
+        seekers, found = signatures, None
+        for tranche in sorted(number for (number,) in sets.select(_tranche()).distinct().collect()) or [0]:
+            candidates = _candidates(seekers, signatures.where(_tranche() == tranche), min_jaccard)
+            pairs = _verified(candidates, sets, min_jaccard)
             if found is not None:
                 pairs = pairs.unionByName(found.drop("rank"))
-            found = top_per_key(pairs, ["key"], [F.desc("jaccard"), "other"], partners)
+            best = top_per_key(pairs, ["key"], [F.desc("jaccard"), "other"], partners)
+            found = materialize(best, f"{folder}/found-{tranche}")
+            seekers = signatures.join(found.where(F.col("rank") == partners), "id", "left_anti")
         return materialize(found.select("key", "other", "shared", "jaccard"))
 
 
@@ -63,13 +70,9 @@ def _gather_sets(rows: DataFrame, key: str, member: str) -> DataFrame:
     return sets.withColumns({"id": F.xxhash64("key"), "size": F.size("members")})
 
 
-def _band_hasher(population: int, min_jaccard: float):
-    """A column function from an array of hashed members to the set's bucket in each band.
-
-    Bands get one hash longer with every tenfold population, which keeps chance meetings in buckets rare.
-    """
-    hashes = max(1, round(math.log10(max(population, 1))) - 1)
-    bands = max(MIN_BANDS, math.ceil(math.log(MISS_RATE) / math.log1p(-min(min_jaccard**hashes, 0.5))))
+def _band_hasher(hashes: int, min_jaccard: float):
+    """A column function from an array of hashed members to the set's bucket in each band."""
+    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-min(min_jaccard**hashes, 0.5)))
     # Multiplying by an odd number permutes the 64-bit codes.
     permutations = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | np.uint64(1)
 
@@ -83,16 +86,10 @@ def _band_hasher(population: int, min_jaccard: float):
     return band_buckets
 
 
-def _tranches(buckets: DataFrame) -> Iterator[Column]:
-    """Conditions on ``id`` that cut the population into ever larger random parts; one, if no bucket is crowded."""
-    size = F.col("count").cast("double")
-    crowding = buckets.groupBy("bucket").count().agg(F.sum(size * size) / F.sum(size)).first()[0] or 1
+def _tranche() -> Column:
+    """The number of the tranche that an ``id`` belongs to."""
     lot = F.pmod("id", F.lit(_LOTS)) / _LOTS
-    low, high = 0.0, MEETINGS_PER_BUCKET / crowding
-    while high < 1:
-        yield (lot >= low) & (lot < high)
-        low, high = high, high * MEETINGS_PER_BUCKET
-    yield lot >= low if low else F.lit(True)
+    return sum((lot >= end).cast("int") for end in TRANCHE_ENDS)
 
 
 def _candidates(seekers: DataFrame, others: DataFrame, min_jaccard: float) -> DataFrame:
@@ -101,6 +98,7 @@ def _candidates(seekers: DataFrame, others: DataFrame, min_jaccard: float) -> Da
     unshared = F.greatest(differing, F.abs(F.col("a.size") - F.col("b.size")))
     sizes = F.col("a.size") + F.col("b.size")
     may_be_similar = (F.col("a.id") != F.col("b.id")) & ((sizes - unshared) / (sizes + unshared) >= min_jaccard)
+    seekers, others = (side.withColumn("bucket", F.explode("bucket")) for side in (seekers, others))
     # Spark takes an exploded table to be as small as its file, so it must be told not to broadcast this one.
     meetings = seekers.alias("a").join(others.alias("b").hint("merge"), "bucket").where(may_be_similar)
     return meetings.select("a.id", F.col("b.id").alias("other_id")).distinct()

@@ -7,8 +7,10 @@ may hold any character, so expressions address count columns by position and nev
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visitmart.frames import local_table
 from visitmart.functions.planning import constant, evaluated_once
@@ -39,6 +41,11 @@ def column_names(cells: DataFrame) -> list[str]:
     return [row.column_name for row in collect_per_column(cells.select("column_name").distinct())]
 
 
+def feature_names(cells: DataFrame) -> list[str]:
+    """Like :func:`column_names`, for a model or report that has an entry per name and so needs no limit on them."""
+    return sorted(name for (name,) in cells.select("column_name").distinct().collect())
+
+
 def pivot_counts(hits: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count uncounted rows straight into a short declared list of columns, in a single shuffle."""
     name = F.col("column_name")
@@ -53,7 +60,7 @@ def pack(cells: DataFrame, names: Sequence[str], users: DataFrame | None = None,
     columns are kept instead, whether or not they have cells.
 
     A key has at most one cell per name, which bounds what is gathered for it, and the name list that is
-    broadcast is no larger than a wide table's own schema.
+    broadcast is no larger than the wide table's schema or the model that it is made for.
     """
     positions = local_table(
         cells.sparkSession, "column_name string, position int", column_name=names, position=range(len(names))
@@ -82,6 +89,16 @@ def dense(width: int, fill: int | None) -> Column:
     return F.concat(F.coalesce(F.flatten(runs), F.array()), last_gap)
 
 
+def sparse(width: int, positions: Column, values: Column) -> Column:
+    """An MLlib vector of ``width`` with ``values`` at rising ``positions``, however many places stay empty.
+
+    SQL has no constructor for it, but can read one from the JSON of its fields.
+    """
+    fields = {"type": F.lit(0), "size": F.lit(width), "indices": positions, "values": values}
+    vector = F.struct([value.alias(name) for name, value in fields.items()]).alias("vector")
+    return F.from_json(F.to_json(F.struct(vector)), StructType().add("vector", VectorUDT())).vector
+
+
 def cell_total() -> Column:
     """The sum of a row's packed ``cells``; 0 if it has none."""
     return F.zeroifnull(F.aggregate("cells", F.lit(0).cast("bigint"), lambda total, cell: total + cell.n))

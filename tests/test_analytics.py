@@ -4,7 +4,8 @@ from datetime import date
 
 from tests.support import DAY, MINUTE, NOON, event, frame, shop_frame, tuples
 from visitmart import schemas
-from visitmart.analytics import attribution, baskets, items, users
+from visitmart.analytics import anomalies, attribution, baskets, items, segments, users, web
+from visitmart.plans import matrix, matrix_updates
 
 EXTREME_TIMES = [-(2**63), 2**63 - 1]
 
@@ -61,3 +62,71 @@ def test_equal_values_get_equal_scores(spark):
     events = [event(f"u{at}", "buy", item_price=price) for at, price in enumerate([1, 5, 5, 5, 9])]
     scores = users.rfm_scores(shop_frame(spark, events)).select("uid", "frequency_score", "monetary_score")
     assert [row[1:] for row in sorted(tuples(scores))] == [(1, 1), (1, 2), (1, 2), (1, 2), (1, 5)]
+
+
+def test_the_cube_tells_subtotals_from_nulls_and_counts_a_buyer_once(spark):
+    profiles = frame(spark, schemas.CLIENT_PROFILE, [("u1", "F", 30)])
+    buys = [event("u1", "buy"), event("u1", "buy", category="Pans", item_price=30), event(None, "buy", item_price=None)]
+    cube = {row[:4]: row[4:] for row in tuples(segments.sales_cube(profiles, shop_frame(spark, [*buys, event()])))}
+    assert len(cube) == 18
+    assert cube[7, None, None, None] == (40, 3, 1, 40 / 3)
+    assert cube[6, None, None, "lamps"] == (10, 2, 1, 5.0)
+    assert cube[3, "F", None, None] == (40, 2, 1, 20.0)
+    assert cube[0, None, None, "lamps"] == (None, 1, 0, None)
+
+
+def test_a_user_leaves_the_weekly_count_after_seven_days_and_the_last_after_28(spark):
+    days = [("a", 0), ("a", 0), ("b", 6), ("b", 7), ("b", 27), ("c", 28)]
+    counts = users.active_users(shop_frame(spark, [event(uid, timestamp=NOON + day * DAY) for uid, day in days]))
+    expected = [(1, 1, 1, 1), (1, 2, 2, 1), (1, 1, 2, 0), (1, 1, 2, 0), (1, 2, 2, 1)]
+    assert [row[1:] for row in sorted(tuples(counts))] == expected
+
+
+def test_a_cohort_starts_on_monday_and_may_skip_a_week(spark):
+    days = [("sunday", -1), ("sunday", 0), ("a", 0), ("b", 6), ("b", 14), ("b", 15)]
+    cohorts = users.cohort_retention(shop_frame(spark, [event(uid, timestamp=NOON + day * DAY) for uid, day in days]))
+    assert sorted(tuples(cohorts)) == [
+        (date(2020, 4, 20), 0, 1, 1, 1.0),
+        (date(2020, 4, 20), 1, 1, 1, 1.0),
+        (date(2020, 4, 27), 0, 2, 2, 1.0),
+        (date(2020, 4, 27), 2, 1, 2, 0.5),
+    ]
+
+
+def test_an_hour_is_judged_after_seven_trading_days_and_only_beyond_the_factor(spark):
+    sales = [6] * 7 + [15, 16, 3, 2]
+    buys = [event(event_type="buy", timestamp=NOON + day * DAY) for day, n in enumerate(sales) for _ in range(n)]
+    hours = sorted(tuples(anomalies.purchase_anomalies(shop_frame(spark, buys))))
+    judged = [(15, 6.0, "normal"), (16, 6.0, "spike"), (3, 6.0, "normal"), (2, 6.0, "drop")]
+    assert [row[1:] for row in hours[12::24]] == [(6, None, "unknown")] * 7 + judged
+    assert len(hours) == 24 * len(sales) and hours[-1][1:] == (0, 0.0, "unknown")
+
+
+def test_affinity_counts_idle_clients_and_ignores_strangers(spark):
+    profiles = frame(spark, schemas.CLIENT_PROFILE, [("a", "F", 20), ("b", "M", 9), ("c", "M", None), ("d", "M", 9)])
+    found = segments.category_affinity(profiles, shop_frame(spark, [event(uid) for uid in ("a", "a", "b", "stranger")]))
+    assert sorted(tuples(found)) == [("F", "18-24", "lamps", 1, 1, 1.0, 2.0), ("M", None, "lamps", 1, 3, 1 / 3, 2 / 3)]
+
+
+def test_web_and_shop_lift_among_the_users_who_have_both(spark):
+    sites = {"a": "news", "b": "news", "c": "sport", "only browses": "news"}
+    records = [(uid, [{"timestamp": 1, "url": f"https://{site}/"}]) for uid, site in sites.items()]
+    domains = frame(spark, schemas.DOMAIN_CATEGORY, [("news", "News"), ("sport", "Sport")])
+    goods = {"a": "Lamps", "b": "Pans", "c": "Pans", "only buys": "Pans"}
+    buys = shop_frame(spark, [event(uid, "buy", category=category) for uid, category in goods.items()])
+    lifts = sorted(tuples(web.interest_lift(frame(spark, schemas.WEBLOG, records), domains, buys)))
+    assert lifts == [("news", "lamps", 1, 2, 1, 1.5), ("news", "pans", 1, 2, 2, 0.75), ("sport", "pans", 1, 1, 2, 1.5)]
+
+
+def test_what_an_append_loses_and_what_a_narrow_matrix_keeps(spark, tmp_path):
+    later = [("known", "a"), ("new", "a"), ("new", "b"), ("known", "c")]
+    events = [event("known", item_id="a")] + [event(uid, "view", item, NOON + 5 * DAY) for uid, item in later]
+    shop_frame(spark, events).write.parquet(str(tmp_path / "shop_visits.parquet"))
+    stale = sorted(tuples(matrix_updates.matrix_staleness(spark, str(tmp_path))))
+    assert stale == [("view_a", True, 3, 2, 1), ("view_b", False, 1, 0, 1), ("view_c", False, 1, 0, 1)]
+    assert sorted(tuples(matrix.user_item_matrix_top_items(spark, str(tmp_path), width=2))) == [
+        ("known", "other", None, 1),
+        ("known", "view_a", 1, 2),
+        ("new", "view_a", 1, 1),
+        ("new", "view_b", 2, 1),
+    ]

@@ -111,3 +111,11 @@ def test_removal_effects_equal_walking_the_chain(spark, data_dir):
 def test_removal_effect_of_the_only_category(spark, buyer_steps, expected):
     steps = frame(spark, "source string, target string, steps long, buyer_steps long", [(None, "news", 2, buyer_steps)])
     assert tuples(attribution.removal_effects(steps)) == [("news", 2, *expected)]
+
+
+def test_removal_effects_of_a_long_line_of_categories(spark):
+    """Two journeys go through all categories in turn, and one of them ends in a buy."""
+    names = [f"c{n}" for n in range(100)]
+    steps = [(source, target, 2, 1) for source, target in zip([None, *names], names)]
+    chain = frame(spark, "source string, target string, steps long, buyer_steps long", steps)
+    assert set(tuples(attribution.removal_effects(chain))) == {(name, 2, 0.5, 0.0, 1.0) for name in names}

@@ -1,20 +1,17 @@
 """Crediting purchases to what their buyers did on outside sites: by last touch, and by a Markov chain."""
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitmart.frames import local_table
 from visitmart.functions.times import DAY_MS, time_slot
 from visitmart.operators.events import filled, is_buy
+from visitmart.operators.graphs import expected_visits
 from visitmart.operators.joins import Lookup
 from visitmart.operators.sequences import BLOCK_MS, as_of_join, with_previous
 from visitmart.operators.visits import first_site_category, timed_visits
 from visitmart.sources.tables import read_tables
 from visitmart.workspace import materialize
 
-MAX_CHAIN_STEPS = 250_000
-
 
 def last_touch(events: DataFrame, weblogs: DataFrame, within_ms: int = DAY_MS) -> DataFrame:
     """Each buy with the ``site`` that its buyer visited last in the ``within_ms`` up to it, if any."""
@@ -50,46 +47,31 @@ def journey_steps(weblogs: DataFrame, domains: DataFrame, events: DataFrame) ->
     return steps.groupBy("source", "target").agg(F.sum("steps").alias("steps"), buyer_steps)
 
 
-def _buying_chances(steps: np.ndarray, buyer_steps: np.ndarray) -> tuple[float, np.ndarray]:
-    """The chance that a journey ends in a buy, and that it does so without ever entering each category.
-
-    Both matrices count steps from a row's category to a column's; their extra last row is the start.
-    """
-    touches, between, first = steps.sum(axis=0), steps[:-1], steps[-1]
-    # A buyer's visit that no other visit follows is followed by the buy.
-    buys = buyer_steps.sum(axis=0) - buyer_steps[:-1].sum(axis=1)
-    start = first / max(first.sum(), 1)
-    expected_visits = np.linalg.inv(np.eye(len(touches)) - between / touches[:, None])
-    buys_from = expected_visits @ (buys / touches)
-    ever_enters = start @ expected_visits / expected_visits.diagonal()
-    p_bought = start @ buys_from
-    return p_bought, np.maximum(p_bought - ever_enters * buys_from, 0)
-
-
 def removal_effects(steps: DataFrame) -> DataFrame:
     """Solve the Markov chain of :func:`journey_steps`: the chance of a buy, with and without each category.
 
-    The chain has one state per web category however many journeys there are, so it is solved as one small
-    matrix.
+    What a removal loses is the chance of ever entering the category times that of buying from there on. Both follow
+    from the visits that each category leads to expect, so the chain is solved once, not once per category.
     """
-    rows = steps.limit(MAX_CHAIN_STEPS + 1).collect()
-    if len(rows) > MAX_CHAIN_STEPS:
-        raise ValueError(f"The chain has more than {MAX_CHAIN_STEPS} kinds of step; use coarser categories")
-    categories = sorted({row.target for row in rows})
-    position = {name: at for at, name in enumerate([*categories, None])}
-    counts, buyer_counts = np.zeros((2, len(position), len(categories)), np.int64)
-    for row in rows:
-        step = position[row.source], position[row.target]
-        counts[step], buyer_counts[step] = row.steps, row.buyer_steps
-    p_bought, p_without = _buying_chances(counts, buyer_counts)
-    chances = local_table(
-        steps.sparkSession,
-        "category string, touches long, p_bought double, p_without double",
-        category=categories,
-        touches=counts.sum(axis=0),
-        p_bought=np.full(len(categories), p_bought),
-        p_without=p_without,
-    )
+    steps = materialize(steps)
+    # A buyer's visit that no other visit follows is followed by the buy.
+    entering = steps.selectExpr("target", "steps", "if(source IS NULL, steps, 0)", "buyer_steps")
+    leaving = steps.where(filled("source")).selectExpr("source", "0", "0", "-buyer_steps")
+    counts = entering.union(leaving).groupBy("target").sum().toDF("category", "touches", "firsts", "buys")
+    states = materialize(counts)
+    journeys = F.lit(states.agg(F.sum("firsts")).first()[0])
+    start, buy = (F.col("firsts") / journeys).alias("start"), (F.col("buys") / F.col("touches")).alias("buy")
+    sources = states.select(F.col("category").alias("source"), "touches", start)
+
+    moves = steps.join(sources, "source").selectExpr("source", "target", "steps / touches AS chance")
+    visits = expected_visits(states.select("category"), moves).join(sources, "source")
+    visits = visits.join(states.select(F.col("category").alias("target"), buy), "target")
+    onward = visits.groupBy(F.col("source").alias("category"), "touches").agg(F.expr("sum(visits * buy) AS buys_from"))
+    entered = F.expr("sum(start * visits) / sum(visits) FILTER (WHERE source = target) AS ever_enters")
+    p_bought = F.lit(visits.agg(F.expr("sum(start * visits * buy)")).first()[0]).cast("double")
+    p_without = F.greatest(p_bought - F.col("ever_enters") * F.col("buys_from"), F.lit(0.0))
+    chances = onward.join(visits.groupBy(F.col("target").alias("category")).agg(entered), "category")
+    chances = chances.select("category", "touches", p_bought.alias("p_bought"), p_without.alias("p_without"))
     return chances.withColumn("removal_effect", 1 - F.try_divide("p_without", "p_bought"))
 
 

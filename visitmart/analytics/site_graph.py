@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.operators.graphs import page_rank, pointer_components
+from visitmart.operators.joins import Lookup
 from visitmart.operators.visits import site_moves
 from visitmart.sources.tables import read_table
+from visitmart.workspace import materialize
 
 
 def site_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,8 +22,8 @@ def neighbourhoods(moves: DataFrame) -> DataFrame:
     ends = moves.select(F.stack(F.lit(2), "source", choice, "target", F.lit(None)).alias("node", "choice"))
     sites = pointer_components(ends.groupBy("node").agg(F.min("choice").target.alias("successor")))
     groups = sites.groupBy("component").agg(F.min("node").alias("group_site"), F.count("*").alias("group_size"))
-    named = sites.join(groups, "component").withColumnsRenamed({"node": "site", "successor": "next_site"})
-    return named.select("site", "next_site", "group_site", "group_size")
+    named = Lookup.measure(materialize(groups), "component").join(sites)
+    return named.selectExpr("node AS site", "successor AS next_site", "group_site", "group_size")
 
 
 def site_groups(spark: SparkSession, data_dir: str) -> DataFrame:

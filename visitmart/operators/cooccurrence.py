@@ -11,25 +11,28 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.operators.joins import Lookup
+from visitmart.workspace import materialize
+
 BLOCK_MEMBERS = 1000
 
 
-def cooccurrences(
-    rows: DataFrame, group: Sequence[str], member: str, block_members: int = BLOCK_MEMBERS, with_self: bool = False
-) -> DataFrame:
+def cooccurrences(rows: DataFrame, group: Sequence[str], member: str, block_members: int = BLOCK_MEMBERS) -> DataFrame:
     """One row per ordered pair of different members that share a group. Repeated rows do not matter.
 
     The columns are ``member``, ``other``, the number of groups ``shared`` by both, and each one's own number
-    of groups, ``member_groups`` and ``other_groups``. ``with_self`` adds each member's pair with itself.
+    of groups, ``member_groups`` and ``other_groups``. Those are looked up, so the pairs are shuffled once
+    and a cut that follows comes before they move again.
 
     Members are hashed into blocks of about ``block_members`` and the product is computed tile by tile. That
     bounds the matrices in a task and cuts a group of any size into parts of bounded size.
     """
-    members = rows.agg(F.approx_count_distinct(member)).collect()[0][0]
-    blocks = max(1, math.ceil(members / block_members))
+    rows = materialize(rows.select(*group, member).distinct())
+    totals = materialize(rows.groupBy(member).count()).toDF("member", "member_groups")
+    blocks = max(1, math.ceil(totals.count() / block_members))
     block = F.pmod(F.hash(member), F.lit(blocks)).alias("block")
     parts = rows.groupBy(*group, block).agg(F.collect_set(member).alias("left"))
     if blocks == 1:
@@ -43,14 +46,10 @@ def cooccurrences(
         tiles = tiles.repartition("tile", "lane").sortWithinPartitions("tile").drop("lane")
 
     partial = tiles.mapInArrow(_tile_multiplier(), "member string, other string, shared long")
-    shared = partial.groupBy("member", "other").agg(F.sum("shared").alias("shared"))
-    # A member shares the most groups with itself, namely all that it is in.
-    pairs = shared.select(
-        "*",
-        F.max("shared").over(Window.partitionBy("other")).alias("other_groups"),
-        F.max("shared").over(Window.partitionBy("member")).alias("member_groups"),
-    )
-    return pairs if with_self else pairs.where(F.col("member") != F.col("other"))
+    pairs = partial.where("member != other").groupBy("member", "other").agg(F.sum("shared").alias("shared"))
+    of_member = Lookup.measure(totals, "member")
+    of_other = Lookup(totals.toDF("other", "other_groups"), "other", of_member.is_small)
+    return of_member.join(of_other.join(pairs))
 
 
 def _tile_multiplier():

@@ -5,7 +5,8 @@ in at least one chunk, so a first pass mines each chunk for candidates and a sec
 chunks (Savasere, Omiecinski and Navathe 1995). The result is exact and takes two passes, however large the sets.
 
 Inside a chunk each member is a bitmap of its groups. Subsets of a group are never listed, so a group that holds
-everything costs one bit per member like any other.
+everything costs one bit per member like any other. Where there are fewer chunks than cores, a chunk's search is
+divided among several tasks by the first member of the sets.
 """
 
 import math
@@ -19,8 +20,9 @@ from visitmart.operators.joins import Lookup
 from visitmart.workspace import materialize
 
 MAX_CHUNK_GROUPS = 250_000
-# With a lower threshold per chunk, too many sets would become candidates by chance.
-MIN_CHUNK_THRESHOLD = 20
+
+_COUNTED_SETS = "members array<string>, holders long"
+_MINED_SETS = f"{_COUNTED_SETS}, task int"
 
 
 def frequent_sets(holdings: DataFrame, groups: int, threshold: int) -> DataFrame:
@@ -28,20 +30,27 @@ def frequent_sets(holdings: DataFrame, groups: int, threshold: int) -> DataFrame
 
     ``holdings`` has distinct rows of ``group`` and a text ``member``; ``groups`` is how many groups there are.
     """
-    parallel_chunks = min(holdings.sparkSession.sparkContext.defaultParallelism, threshold // MIN_CHUNK_THRESHOLD)
-    chunks = max(1, parallel_chunks, math.ceil(groups / MAX_CHUNK_GROUPS))
-    mine, count = _chunk_tasks(math.ceil(threshold / chunks))
+    chunks = max(1, math.ceil(groups / MAX_CHUNK_GROUPS))
+    lanes = math.ceil(holdings.sparkSession.sparkContext.defaultParallelism / chunks)
+    mine, count = _chunk_tasks(math.ceil(threshold / chunks), lanes)
 
     common = materialize(holdings.groupBy("member").count().where(F.col("count") >= threshold).select("member"))
     chunk = F.pmod(F.xxhash64("group"), F.lit(chunks)).cast("int")
-    chunked = materialize(Lookup.measure(common, "member").join(holdings).withColumn("chunk", chunk)).groupBy("chunk")
-    candidates = chunked.applyInArrow(mine, "members array<string>").distinct()
-    for_each_chunk = candidates.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))))
-    counts = chunked.cogroup(for_each_chunk.groupBy("chunk")).applyInArrow(count, "members array<string>, holders long")
+    chunked = materialize(Lookup.measure(common, "member").join(holdings).withColumn("chunk", chunk))
+    tasks = chunked.withColumn("task", F.explode(F.sequence(F.col("chunk") * lanes, (F.col("chunk") + 1) * lanes - 1)))
+    mined = tasks.repartitionById(chunks * lanes, F.col("task")).groupBy("task").applyInArrow(mine, _MINED_SETS)
+
+    # A candidate is sent only to the chunks that have not counted it yet.
+    counted_in = F.collect_list((F.col("task") / lanes).cast("int"))
+    open_chunks = F.array_except(F.sequence(F.lit(0), F.lit(chunks - 1)), counted_in)
+    candidates = mined.groupBy("members").agg(F.sum("holders").alias("holders"), open_chunks.alias("open"))
+    candidates = materialize(candidates)
+    asked = candidates.select("members", F.explode("open").alias("chunk")).groupBy("chunk")
+    counts = chunked.groupBy("chunk").cogroup(asked).applyInArrow(count, _COUNTED_SETS).union(candidates.drop("open"))
     return counts.groupBy("members").agg(F.sum("holders").alias("holders")).where(F.col("holders") >= threshold)
 
 
-def _chunk_tasks(threshold: int):
+def _chunk_tasks(threshold: int, lanes: int):
     """The two passes over a chunk. They are closures so that workers need not import this package."""
 
     def bitmaps(holdings: pa.Table) -> dict[str, int]:
@@ -55,15 +64,17 @@ def _chunk_tasks(threshold: int):
             found[member] = int.from_bytes(np.packbits(bits), "big")
         return found
 
-    def extend(chosen: list[str], options: list[tuple[str, int]]):
+    def extend(chosen: list[str], options: list[tuple[str, int]], turns: slice = slice(None)):
         options = [(member, holders) for member, holders in options if holders.bit_count() >= threshold]
-        for at, (member, holders) in enumerate(options):
-            yield [*chosen, member]
+        for at, (member, holders) in list(enumerate(options))[turns]:
+            yield {"members": [*chosen, member], "holders": holders.bit_count()}
             yield from extend([*chosen, member], [(later, holders & others) for later, others in options[at + 1 :]])
 
     def mine(holdings: pa.Table) -> pa.Table:
-        found = extend([], sorted(bitmaps(holdings).items()))
-        return pa.table({"members": pa.array(found, pa.list_(pa.string()))})
+        task = holdings["task"][0]
+        found = list(extend([], sorted(bitmaps(holdings).items()), slice(task.as_py() % lanes, None, lanes)))
+        sets = pa.Table.from_pylist(found, pa.schema({"members": pa.list_(pa.string()), "holders": pa.int64()}))
+        return sets.append_column("task", pa.repeat(task, len(sets)))
 
     def count(holdings: pa.Table, candidates: pa.Table) -> pa.Table:
         holders_of, counts = bitmaps(holdings), []

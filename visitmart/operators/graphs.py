@@ -36,7 +36,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
 
         # The links stay where they are. Masses that are small enough are broadcast to links laid out by target,
         # so a step needs no shuffle at all; otherwise they are shuffled to links laid out by source.
-        if Lookup.measure(nodes, "node").is_small:
+        widest_masses = nodes.select("node", *(F.lit(0.0).alias(f"mass_{step}") for step in range(STEPS_PER_CHECK)))
+        if Lookup.measure(widest_masses, "node").is_small:
             tasks = min(spark.sparkContext.defaultParallelism, MIN_TASKS + links.count() // LINKS_PER_FURTHER_TASK)
             strategy, links = "broadcast", links.repartition(tasks, "target")
         else:
@@ -103,6 +104,27 @@ def _blend_weights(products: list[float]) -> list[float]:
     return (weights / weights.sum()).tolist()
 
 
+def expected_visits(states: DataFrame, moves: DataFrame, tolerance: float = 1e-13) -> DataFrame:
+    """How many ``visits`` a walk from ``source`` pays to ``target`` before it ends, its first state included.
+
+    ``states`` has one column, and ``moves`` gives the ``chance`` of each step from ``source`` to ``target``. Every pass
+    doubles the length of the walks counted so far, until longer ones are less likely than ``tolerance``.
+    """
+    [state] = states.columns
+    staying = states.select(F.col(state).alias("source"), F.col(state).alias("target"), F.lit(1.0).alias("visits"))
+    walks = moves.unionByName(staying, allowMissingColumns=True)
+    with scratch(states.sparkSession) as folder:
+        for step in itertools.count():
+            sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("chance", "visits")]
+            walks = materialize(walks.groupBy("source", "target").agg(*sums), f"{folder}/walks-{step}")
+            if (walks.agg(F.sum("chance")).first()[0] or 0) <= tolerance:
+                return materialize(walks.drop("chance"))
+            first_half = walks.selectExpr("source", "target AS via", "chance AS lead")
+            both_halves = first_half.join(walks.withColumnRenamed("source", "via"), "via")
+            longer = both_halves.selectExpr("source", "target", "lead * chance AS chance", "lead * visits AS visits")
+            walks = longer.unionByName(walks.withColumn("chance", F.lit(0.0)))
+
+
 def pointer_components(pointers: DataFrame) -> DataFrame:
     """Add ``component`` to a graph of one row per ``node``, each with at most one ``successor`` among the nodes.
 
@@ -116,7 +138,8 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
         state = links.select("node", "next", F.col("next").alias("ahead"), F.col("node").alias("smallest"))
         for step in itertools.count():
             further = state.select("node", "ahead", "smallest").toDF("ahead", "further", "component")
-            doubled = state.drop("component").join(further, "ahead").select(
+            # In a giant component most nodes soon look ahead to the same few, which the lookup spreads.
+            doubled = Lookup.measure(further, "ahead").join(state.drop("component")).select(
                 "node",
                 "next",
                 F.col("further").alias("ahead"),
@@ -126,5 +149,5 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
             state = materialize(doubled, f"{folder}/state-{step}")
             # A name is always a node of the own component, so names that agree along every link are final.
             of_next = state.select("node", "component").toDF("next", "next_component")
-            if state.join(of_next, "next").where("component != next_component").isEmpty():
+            if Lookup.measure(of_next, "next").join(state).where("component != next_component").isEmpty():
                 return materialize(pointers.join(state.select("node", "component"), "node"))

@@ -1,32 +1,15 @@
 """Run one of the library's jobs: ``python -m visitmart <job> --help``."""
 
-import argparse
 from collections.abc import Sequence
 
 from visitmart.jobs import batch, reports, streams
-from visitmart.jobs.parameters import job_session
-from visitmart.workspace import cleaned_up
+from visitmart.jobs.command_line import run_command
 
 JOBS = (*batch.JOBS, *streams.JOBS, *reports.JOBS)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the command line names. Its working files are removed when it ends."""
-    parser = argparse.ArgumentParser(prog="visitmart", description="Visit and purchase analytics on Spark.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
-        epilog = f"A parameter can also be given as the Spark setting {job.settings}.<parameter_name>."
-        command = commands.add_parser(job.name, help=job.run.__doc__, description=job.run.__doc__, epilog=epilog)
-        job.add_flags(command)
-        command.set_defaults(job=job)
-    flags = parser.parse_args(argv)
-    spark = job_session(f"visitmart {flags.job.name}")
-    try:
-        arguments = flags.job.arguments(spark, flags)
-    except ValueError as error:
-        parser.error(str(error))
-    with cleaned_up(spark):
-        flags.job.run(spark, **arguments)
+    run_command("visitmart", "Visit and purchase analytics on Spark.", JOBS, argv)
 
 
 if __name__ == "__main__":

@@ -22,6 +22,8 @@ REPEAT_WINDOW_WORDS = 8
 SHORT_WORD_BYTES = 3
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
+# Far beyond any quantile of the normal law, because the statistics of sound short texts have heavier tails.
+MAX_DISTANCE = 8.0
 
 # Each transformed statistic with its unit, the smallest difference that matters. Square roots even out the noise of
 # small and large shares, and the constants in the denominators keep one odd word from marking a short text.
@@ -83,7 +85,7 @@ def _words_in_repeated_windows(words: list[bytes]) -> int:
 
 
 def quality_verdicts(
-    docs: DataFrame, max_distance: float = 8.0, support: float = 0.6, min_cohort: int = 50
+    docs: DataFrame, max_distance: float = MAX_DISTANCE, support: float = 0.6, min_cohort: int = 50
 ) -> DataFrame:
     """Judge every row of ``doc_id``, ``text``, ``lang`` and ``source``.
 

@@ -4,6 +4,7 @@ Intermediate tables live on storage that every executor can reach, so losing an
 the tasks it was running.
 """
 
+import atexit
 import re
 import tempfile
 from collections.abc import Iterator
@@ -31,7 +32,9 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not is_single_process(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="visitmart-"))
+        folder = tempfile.TemporaryDirectory(prefix="visitmart-", ignore_cleanup_errors=True)
+        atexit.register(folder.cleanup)
+        context.setCheckpointDir(folder.name)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/visitmart-{context.applicationId}"
 

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitmart.operators.joins import Lookup
-from visitmart.schemas import check_schema
 from visitmart.sources.tables import table_path
 from visitmart.workspace import materialize
 
@@ -24,8 +23,10 @@ DOCUMENT_SCHEMA = "doc_id long, text_hash long"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """Read a corpus table, failing at once if it does not match its declared schema."""
-    return check_schema(spark.read.parquet(table_path(data_dir, name)), StructType.fromDDL(TABLES[name]), name)
+    """Read a corpus table. Declared columns that were stored as another type, as all-null ones often are, are cast."""
+    rows = spark.read.parquet(table_path(data_dir, name))
+    declared = [field for field in StructType.fromDDL(TABLES[name]) if field.name in rows.columns]
+    return rows.withColumns({field.name: F.col(field.name).cast(field.dataType) for field in declared})
 
 
 def document_columns() -> list[Column]:

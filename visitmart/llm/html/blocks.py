@@ -39,6 +39,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# No character has such a number, and Python refuses to convert one of thousands of digits.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -124,7 +126,7 @@ class _Reader:
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].is_hidden:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_ENDLESS_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
             if self._open[-1].is_link:
                 self._link_chars += len(self._pieces[-1].strip())
 

@@ -75,8 +75,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, ma
     repeated = groups.where("is_first").groupBy(*corpus.DOCUMENT).count().where("count > 1").drop("count")
     if repeated.isEmpty():
         return corpus.without(docs, later)
-    once_each = corpus.only(docs, repeated).dropDuplicates(["doc_id", "text"])
-    return corpus.without(docs, later.union(repeated)).union(once_each)
+    row = F.struct("*")
+    once_each = corpus.only(docs, repeated).groupBy("doc_id", "text").agg(F.min_by(row, F.to_json(row)).alias("row"))
+    return corpus.without(docs, later.union(repeated)).union(once_each.select("row.*"))
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -203,7 +203,7 @@ def hourly_metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_on_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the live topic in arrival order and return the hourly metrics of its on-time events."""
     messages = read_table(spark, data_dir, "stream_messages")
-    table = hourly_table(spark, new_folder(spark, "on-time-metrics"))
+    table = on_time_table(spark, new_folder(spark, "on-time-metrics"))
     job = partial(serve_on_time_metrics, table=table, diverted_dir=new_folder(spark, "diverted-events"))
     replay(messages, by_arrival(messages, 2), job, runs=[[0, 1]])
     return table.read()

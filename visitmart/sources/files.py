@@ -8,7 +8,8 @@ can be restored, and how long it stays there is left to the owner of the data.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timezone
 
@@ -17,6 +18,7 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 STAGING = "_staging"
 REPLACED = "_replaced"
+PARALLEL_RENAMES = 16
 
 
 def _path(spark: SparkSession, path: str):
@@ -75,25 +77,33 @@ def move_into(spark: SparkSession, source: str, target: str) -> None:
     """
     system, located = _locate(spark, target)
 
-    def merge(status, destination) -> None:
+    def renames(status, destination) -> Iterator[tuple]:
         if not system.exists(destination):
-            if not system.rename(status.getPath(), destination):
-                raise OSError(f"Could not move {status.getPath()} to {destination}")
+            yield status.getPath(), destination
         elif status.isDirectory():
             for child in system.listStatus(status.getPath()):
-                merge(child, destination.suffix(f"/{child.getPath().getName()}"))
+                yield from renames(child, destination.suffix(f"/{child.getPath().getName()}"))
 
     if exists(spark, source):
-        merge(system.getFileStatus(_path(spark, source)), located)
+        _rename_all(system, renames(system.getFileStatus(_path(spark, source)), located))
 
 
 def change_endings(spark: SparkSession, folder_pattern: str, old: str, new: str) -> None:
     """Rename the files that end in ``old``, in all folders matching the pattern, to end in ``new``."""
     system, pattern = _locate(spark, f"{folder_pattern}/*{old}")
-    for status in system.globStatus(pattern):
-        path = status.getPath()
-        if not system.rename(path, _path(spark, path.toString().removesuffix(old) + new)):
-            raise OSError(f"Could not rename {path}")
+    paths = (status.getPath() for status in system.globStatus(pattern))
+    _rename_all(system, ((path, _path(spark, path.toString().removesuffix(old) + new)) for path in paths))
+
+
+def _rename_all(system, pairs: Iterable[tuple]) -> None:
+    """Rename several at a time, since each is a round trip to the file system."""
+
+    def rename(pair: tuple) -> None:
+        if not system.rename(*pair):
+            raise OSError("Could not move {} to {}".format(*pair))
+
+    with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+        list(pool.map(rename, pairs))
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

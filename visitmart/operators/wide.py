@@ -16,6 +16,9 @@ from visitmart.frames import local_table
 from visitmart.functions.planning import constant, evaluated_once
 
 WIDTH_SETTING = "spark.sql.pivotMaxValues"
+# How many filled cells make it worth using a further core for widening, and how many one task widens at most.
+MIN_CELLS_PER_TASK = 20_000
+MAX_CELLS_PER_TASK = 2_000_000
 
 
 class TooManyColumns(ValueError):
@@ -104,6 +107,12 @@ def cell_total() -> Column:
     return F.zeroifnull(F.aggregate("cells", F.lit(0).cast("bigint"), lambda total, cell: total + cell.n))
 
 
+def spread_by_user(cells: DataFrame, count: int) -> DataFrame:
+    """Lay ``count`` cells out for widening. Left alone, Spark would size its tasks by the sparse form's few bytes."""
+    worthwhile = min(cells.sparkSession.sparkContext.defaultParallelism, count // MIN_CELLS_PER_TASK)
+    return cells.repartition(max(worthwhile, 1 + count // MAX_CELLS_PER_TASK), "uid")
+
+
 def widen(cells: DataFrame, names: Sequence[str], fill: int | None = None, users: DataFrame | None = None) -> DataFrame:
     """The rows of :func:`pack` with one column per name; ``fill`` stands where there is no cell."""
     rows = pack(cells, names, users).withColumn("cells", dense(len(names), fill))

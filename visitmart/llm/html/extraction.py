@@ -86,10 +86,11 @@ def train_labeller(
     main_text: str | None = None,
     sample_pages: int = 300,
     max_sample_chars: int = 200_000,
+    max_sample_blocks: int = 1000,
     made_up_pages: int = 1500,
     seed: int = 0,
 ) -> BlockLabeller:
-    """Fit a labeller on at most ``sample_pages`` of the ``html``, drawn by hash from those up to ``max_sample_chars``.
+    """Fit a labeller on at most ``sample_pages`` of the ``html``, drawn by hash from those within both size limits.
 
     ``main_text`` names a column with the right result, where it is known; other pages are labelled by their landmarks.
     ``made_up_pages`` in common layouts are added, so even an empty table gives a usable labeller.
@@ -98,8 +99,8 @@ def train_labeller(
     eligible = pages.where(F.length("html").between(1, max_sample_chars)).select(corpus.readable("html"), known)
     examples: list[Example] = []
     for html, text in eligible.orderBy(F.xxhash64("html", F.lit(seed))).take(sample_pages):
-        blocks = read_blocks(html)
-        examples.append((blocks, landmark_labels(blocks) if text is None else text_labels(blocks, text)))
+        if len(blocks := read_blocks(html)) <= max_sample_blocks:
+            examples.append((blocks, landmark_labels(blocks) if text is None else text_labels(blocks, text)))
 
     words = SPARE_WORDS + [word for blocks, _ in examples for block in blocks for word in block.text.split()]
     random = Random(seed)

@@ -2,12 +2,13 @@
 
 In each step every node picks a leader among itself and its neighbours by a fresh hash order, and the nodes of one
 leader merge. That shrinks any graph, long chains included, by a constant factor, so the steps are logarithmically
-many and ever cheaper. A node's neighbours are only ever aggregated, never gathered.
+many and ever cheaper. In every other step a node may not pick itself, which merges all leaves of a star at once. A
+node's neighbours are only ever aggregated, never gathered.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.operators.joins import Lookup
@@ -36,12 +37,13 @@ def _simple(links: DataFrame) -> DataFrame:
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
-    def rank(node: str):
+    def rank(node: Column) -> Column:
         return F.xxhash64(node, F.lit(step))
 
-    better_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), better_end.alias("offer"))
-    return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("leader"))
+    node, neighbour = F.col("node"), F.col("neighbour")
+    ends = links.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    offer = neighbour if step % 2 else F.when(rank(node) < rank(neighbour), node).otherwise(neighbour)
+    return ends.groupBy("node").agg(F.min_by(offer, rank(offer)).alias("leader"))
 
 
 def _last_leaders(steps: list[Lookup]) -> DataFrame:

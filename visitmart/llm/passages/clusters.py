@@ -58,11 +58,12 @@ def _open_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     named = Lookup.measure(components.toDF("digest", "component"), "digest").join(members, "left")
     named = materialize(named.withColumn("component", F.coalesce("component", "digest")))
     homes = named.where("digest = pivot").select("band", F.col("component").alias("home"))
-    placed = named.join(homes, "band").withColumn("is_stray", F.col("component") != F.col("home"))
+    placed = Lookup.measure(homes, "band").join(named).withColumn("is_stray", F.col("component") != F.col("home"))
     # Similar paragraphs meet in many bands. Buckets with the same members are worked through once.
     content = F.bit_xor(F.xxhash64("digest")).alias("bucket")
     summaries = placed.groupBy("band").agg(content, F.count_if("is_stray").alias("strays")).where("strays > 0")
-    opened = placed.join(summaries.groupBy("bucket", "strays").agg(F.min("band").alias("band")), "band")
+    distinct = materialize(summaries.groupBy("bucket", "strays").agg(F.min("band").alias("band")))
+    opened = Lookup.measure(distinct, "band").join(placed)
 
     rows, columns = (F.ceil(F.col(count) / TILE_PARAGRAPHS) for count in ("strays", "size"))
     row, column = (F.pmod(F.xxhash64("digest"), count) for count in (rows, columns))

@@ -47,7 +47,7 @@ def test_majorities_equal_counting_the_bits(spark, rng):
             assert majority % 2**64 == sum(1 << bit for bit in bits)
 
 
-@pytest.mark.parametrize("max_bits", [3, 5, 7])
+@pytest.mark.parametrize("max_bits", [3, 5, 7, 8])
 def test_every_fingerprint_within_the_radius_meets_a_block(spark, rng, max_bits):
     def signed(value):
         return value - 2**63
@@ -70,7 +70,7 @@ def test_sample_corpus_has_the_leaks_of_a_plain_search_and_needs_no_python(spark
 
 def test_whole_copies_of_every_length_are_found_at_every_place_with_the_index_in_parts(spark, rng, monkeypatch):
     monkeypatch.setattr(decontamination, "MAX_INDEX_ROWS", 30_000)
-    items = [(length, prose(rng, length)) for length in (*range(5, 56), 300)]
+    items = [(length, f"{prose(rng, length - 1)} of") for length in (*range(5, 56), 300)]
     places = [(before, after) for before in range(5) for after in (0, 30)]
     planted = [
         (item, before, f"{prose(rng, before)} {text} {prose(rng, after)}")
@@ -81,9 +81,14 @@ def test_whole_copies_of_every_length_are_found_at_every_place_with_the_index_in
     assert matches(spark, [text for _, _, text in planted], items) == sorted(expected, key=str)
 
 
-def test_edited_copies_are_nearly_all_found_and_scored_exactly(spark, rng):
+def with_insertions(rng, text, *places):
+    return " ".join(f"{prose(rng, 1)} {word}" if at in places else word for at, word in enumerate(text.split()))
+
+
+@pytest.mark.parametrize("edit", [edited, with_insertions])
+def test_edited_copies_are_nearly_all_found_and_scored_exactly(spark, rng, edit):
     items = [(number, prose(rng, rng.randint(15, 90))) for number in range(150)]
-    copies = [edited(rng, text, *rng.sample(range(len(text.split())), edits)) for _, text in items for edits in (1, 2)]
+    copies = [edit(rng, text, *rng.sample(range(len(text.split())), edits)) for _, text in items for edits in (1, 2)]
     texts = [f"{prose(rng, rng.randrange(9))} {copy} {prose(rng, 9)}" for copy in copies]
     similarities = plain_similarities(enumerate(texts), items)
     expected = {pair: value for pair, value in similarities.items() if round(value, 9) >= 0.8}

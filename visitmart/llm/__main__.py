@@ -72,10 +72,17 @@ def cut_repeats(spark: SparkSession, documents: str, output_dir: str, min_words:
     dedup.remove_repeats(spark.read.parquet(documents), PassageHasher(min_words)).write.parquet(output_dir)
 
 
-@job("decontaminate", _DOCUMENTS, Parameter("benchmark", "Parquet table of item_id and text"), _OUTPUT)
-def decontaminate(spark: SparkSession, documents: str, benchmark: str, output_dir: str) -> None:
+@job(
+    "decontaminate",
+    _DOCUMENTS,
+    Parameter("benchmark", "Parquet table of item_id and text"),
+    _OUTPUT,
+    Parameter("max_bits", "Hamming radius; 3 suits very large benchmarks", decontamination.MAX_BITS, int),
+)
+def decontaminate(spark: SparkSession, documents: str, benchmark: str, output_dir: str, max_bits: int) -> None:
     """Drop the documents that repeat a benchmark item."""
-    decontamination.drop_contaminated(*map(spark.read.parquet, (documents, benchmark))).write.parquet(output_dir)
+    docs, items = spark.read.parquet(documents), spark.read.parquet(benchmark)
+    decontamination.drop_contaminated(docs, items, max_bits=max_bits).write.parquet(output_dir)
 
 
 @job(

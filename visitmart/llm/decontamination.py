@@ -20,10 +20,13 @@ from visitmart.operators.joins import Lookup
 from visitmart.workspace import materialize
 
 # Texts are probed every few words and items are indexed at every word, so each copy of an item meets a window of it.
-# An item takes the longest window size that leaves room for that; a very long item is covered by many windows.
-WINDOW_WORDS = (2, 5, 11, 19, 31, 47)
+# An item takes the longest window size that leaves room for that without its last word, whose vote may depend on the
+# text after it. A very long item is covered by many windows.
+WINDOW_WORDS = (1, 3, 9, 19, 31, 47)
 STRIDE = 4
 BLOCKS = 4
+MAX_BITS = 7
+SHORT_WORD_BYTES = 3
 # Index rows are five numbers each. A larger index is broadcast in parts of this size, one per pass over the corpus.
 MAX_INDEX_ROWS = 2_000_000
 # A passage is this share longer than the item at either end, to allow for inserted words.
@@ -31,7 +34,7 @@ MARGIN = 0.125
 
 
 def benchmark_matches(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, shingle_words: int = 5, max_bits: int = 7
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, shingle_words: int = 5, max_bits: int = MAX_BITS
 ) -> DataFrame:
     """One row per document and item (``item_id``, ``text``) that it repeats, for the best passage.
 
@@ -64,7 +67,7 @@ def benchmark_matches(
 
 
 def _shortest_item(shingle_words: int) -> int:
-    return max(shingle_words, WINDOW_WORDS[0] + STRIDE - 1)
+    return max(shingle_words, WINDOW_WORDS[0] + STRIDE)
 
 
 def _words() -> Column:
@@ -90,9 +93,14 @@ def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
     return shingles.join(rarities, "text").select("shingle", weight.alias("weight"))
 
 
+def _vote(word: Column, place: Column) -> Column:
+    """A word's hash. A short word votes together with the next, or any two windows full of "the" would look alike."""
+    return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, F.get("words", place + 1)))
+
+
 def _windows(texts: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
     """Repeat each row of ``words`` for every window: its ``start``, ``rung`` in ``sizes`` and ``fingerprint``."""
-    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    hashed = texts.withColumn("hashes", F.transform("words", _vote))
     last_start = F.greatest(F.size("hashes") - sizes[0], F.lit(0))
     starts = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
     votes = [F.expr(f"coalesce(get(hashes, start + {at}), 0L)") for at in range(sizes[-1])]
@@ -107,7 +115,7 @@ def _index_key() -> Column:
 
 def _candidate_passages(docs: DataFrame, items: DataFrame, max_bits: int) -> DataFrame:
     """The ``words`` around each place where a document's window lies within ``max_bits`` of a window of an ``item``."""
-    fitting = F.filter(F.lit(list(WINDOW_WORDS)), lambda size: size + STRIDE - 1 <= F.size("words"))
+    fitting = F.filter(F.lit(list(WINDOW_WORDS)), lambda size: size + STRIDE <= F.size("words"))
     sized = items.withColumns({"size": F.array_max(fitting), "length": F.size("words")})
     sizes = sorted(size for (size,) in sized.select("size").distinct().collect()) or [WINDOW_WORDS[0]]
     is_own = (F.lit(sizes)[F.col("rung")] == F.col("size")) & (F.col("start") + F.col("size") <= F.col("length"))

@@ -151,10 +151,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, whether it repeats benchmark items, which ones, and how closely at most."""
     docs = corpus.read_corpus(spark, data_dir)
     matches = benchmark_matches(docs, corpus.read_corpus(spark, data_dir, "benchmark"))
-    leaks = matches.groupBy(*corpus.DOCUMENT).agg(
+    document = corpus.document_order().alias("document")
+    leaks = matches.groupBy(document).agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("similarity").alias("similarity")
     )
-    return corpus.join_notes(docs.select("doc_id", "text"), leaks, "left").select(
+    names = docs.select(corpus.document_columns()).select("doc_id", document)
+    return Lookup.measure(materialize(leaks), "document").join(names, "left").select(
         "doc_id",
         F.isnotnull("item_ids").alias("contaminated"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),

@@ -114,7 +114,8 @@ def _later_passages(places: DataFrame, window_words: int) -> DataFrame:
     firsts = places.groupBy("anchor").agg(F.min(F.struct(document.alias("document"), "windows")).alias("first"))
     numbered = F.expr("transform(windows, (window, at) -> named_struct('start', start + at, 'window', window))")
     known = F.filter(numbered, lambda one: F.array_contains("first.windows", one.window))
-    compared = Lookup.measure(materialize(firsts), "anchor").join(places).select(
+    # The first places are a fixed share of the corpus, so they are never worth measuring for a broadcast.
+    compared = Lookup(materialize(firsts), "anchor", is_small=False).join(places).select(
         *corpus.DOCUMENT,
         "anchor",
         F.when(F.col("first.document") != document, known["start"]).alias("copied"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import assert_matches_corpus_sql, with_clashing_columns
 from tests.support import frame, tuples
-from visitmart.llm import url_filter
+from visitmart.llm import lanes, url_filter
 from visitmart.llm.corpus import TABLES, read_corpus
 from visitmart.llm.url_filter import ALLOW, BLOCK, Rule
 from visitmart.llm.url_filter_sql import RULE_VERDICTS
@@ -48,7 +48,9 @@ def test_links_are_read_from_anchors_alone(spark):
     assert sorted(tuples(url_filter.host_links(pages))) == [("own.example", f"{n}.example") for n in ("one", "two")]
 
 
-def test_reputation_is_the_limit_of_both_walks(spark, rng):
+@pytest.mark.parametrize("rows_per_lane", [lanes.ROWS_PER_LANE, 5], ids=["no hubs", "hubs"])
+def test_reputation_is_the_limit_of_both_walks(spark, rng, monkeypatch, rows_per_lane):
+    monkeypatch.setattr(lanes, "ROWS_PER_LANE", rows_per_lane)
     links = {(a, b) for a, b in ((rng.randrange(40), rng.choice([0, rng.randrange(40)])) for _ in range(130)) if a != b}
     seeds = np.zeros((2, 40))
     seeds[0, :3], seeds[1, 2:6] = 1, 0.5

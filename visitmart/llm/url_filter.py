@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.llm import corpus
+from visitmart.llm.lanes import Lanes
 from visitmart.operators.joins import Lookup
 from visitmart.workspace import materialize, scratch
 
@@ -22,6 +23,7 @@ ALLOW, BLOCK = "allow", "block"
 KINDS = ("trust", "distrust")
 STEPS_PER_CHECK = 6
 
+_ROUTE_KEY = ["kind", "host", "lane"]
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 # The host that a link leads to. Comments, scripts and styles match without one, so the links in them are passed over.
 _LINKED_HOST = (
@@ -136,40 +138,47 @@ def host_reputation(links: DataFrame, seeds: DataFrame, damping: float = 0.85, t
     graph of any size. The scores fall short by at most ``tolerance`` of the seeds in all.
     """
     with scratch(links.sparkSession) as folder:
-        routes = materialize(_routes(materialize(links, f"{folder}/links"), damping), f"{folder}/routes")
+        ways = _both_ways(materialize(links, f"{folder}/links"))
+        hubs = Lanes.count(ways, "host")
+        routes = materialize(_routes(ways, hubs, damping), f"{folder}/routes")
         sown = seeds.unpivot("host", list(KINDS), "kind", "score").where("score > 0")
         waves = [materialize(sown.withColumn("moving", F.col("score")), f"{folder}/seeds")]
         moving = _moving(waves[0])
         enough = tolerance * (1 - damping) / damping * moving
         while moving > enough:
-            waves.append(materialize(_spread(waves[-1], routes), f"{folder}/wave-{len(waves)}"))
+            waves.append(materialize(_spread(waves[-1], routes, hubs), f"{folder}/wave-{len(waves)}"))
             moving = _moving(waves[-1])
         scores = [F.sum(F.when(F.col("kind") == kind, F.col("score")).otherwise(0.0)).alias(kind) for kind in KINDS]
         return materialize(reduce(DataFrame.unionByName, waves).groupBy("host").agg(*scores))
 
 
-def _routes(links: DataFrame, damping: float) -> DataFrame:
-    """The ``share`` of a score of each ``kind`` that a ``host`` passes on to the ``next``.
+def _both_ways(links: DataFrame) -> DataFrame:
+    """From which ``host`` to which ``next`` each ``kind`` of score flows: trust along a link, distrust against it."""
+    ways = F.stack(F.lit(2), F.lit(KINDS[0]), "source", "target", F.lit(KINDS[1]), "target", "source")
+    return links.select(ways.alias("kind", "host", "next"))
+
+
+def _routes(ways: DataFrame, hubs: Lanes, damping: float) -> DataFrame:
+    """The ``share`` of a score of each ``kind`` that a ``host`` passes on to the ``next``, and on which ``lane``.
 
     Every host also has a route to itself without a share, on which it keeps what it has collected.
     """
-    both_ways = F.stack(F.lit(2), F.lit(KINDS[0]), "source", "target", F.lit(KINDS[1]), "target", "source")
-    ways = links.select(both_ways.alias("kind", "host", "next"))
     shares = ways.groupBy("kind", "host").agg((damping / F.count("*")).alias("share"))
-    stays = ways.select("kind", F.col("next").alias("host"), "next").distinct()
-    return ways.join(shares, ["kind", "host"]).unionByName(stays, allowMissingColumns=True)
+    stays = ways.select("kind", F.col("next").alias("host"), "next", F.lit(0).alias("lane")).distinct()
+    passes = hubs.deal(ways, by="next").join(hubs.repeat(shares), _ROUTE_KEY)
+    return passes.unionByName(stays, allowMissingColumns=True)
 
 
-def _spread(wave: DataFrame, routes: DataFrame) -> DataFrame:
+def _spread(wave: DataFrame, routes: DataFrame, hubs: Lanes) -> DataFrame:
     """Move a wave on by several steps: the ``score`` that hosts collect meanwhile, and what is then still ``moving``.
 
-    A hub's routes share a join key, which adaptive execution splits. What flows into a hub is summed before it moves.
+    What leaves a hub is divided among its lanes, and what flows into one is summed before it moves.
     """
     inflow = F.sum(F.col("moving") * F.zeroifnull("share"))
     collected = F.sum(F.when(F.isnull("share"), F.col("score")).otherwise(0.0))
     wave = wave.where("moving > 0").withColumn("score", F.lit(0.0))
     for _ in range(STEPS_PER_CHECK):
-        arrivals = wave.join(routes, ["kind", "host"]).groupBy(F.col("next").alias("host"), "kind")
+        arrivals = hubs.repeat(wave).join(routes, _ROUTE_KEY).groupBy(F.col("next").alias("host"), "kind")
         wave = arrivals.agg((collected + inflow).alias("score"), inflow.alias("moving"))
     return wave
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitmart.llm.components import connected_components
+from visitmart.llm.lanes import Lanes
 from visitmart.operators.joins import Lookup
 from visitmart.workspace import materialize
 
@@ -35,13 +36,7 @@ def paragraph_clusters(members: DataFrame, shingles: DataFrame, min_similarity:
     buckets = materialize(members.groupBy("band").agg(pivot, F.count("*").alias("size")))
     members = materialize(Lookup.measure(buckets, "band").join(members.drop("copies")))
 
-    pairs = members.where("digest != pivot").select("digest", "pivot").distinct()
-    compared = pairs.join(shingles.toDF("pivot", "pivot_shingles"), "pivot").join(shingles, "digest")
-    common = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    similarity = common / (F.size("shingles") + F.size("pivot_shingles") - common)
-    verified = compared.where(similarity >= min_similarity).select("digest", "pivot").toDF("a", "b")
-    near_pivot = connected_components(verified)
-
+    near_pivot = connected_components(_links_to_pivots(members, shingles, min_similarity))
     tiles = _open_tiles(members.where("size > 2"), near_pivot).join(shingles, "digest")
     by_tile = tiles.groupBy("bucket", "row", "column")
     further = materialize(by_tile.applyInArrow(_linker(min_similarity), "a string, b string"))
@@ -53,6 +48,17 @@ def paragraph_clusters(members: DataFrame, shingles: DataFrame, min_similarity:
     return renamed.select(F.col("node").alias("digest"), F.coalesce("cluster", "component").alias("cluster"))
 
 
+def _links_to_pivots(members: DataFrame, shingles: DataFrame, min_similarity: float) -> DataFrame:
+    """Link each member to the pivots that it is similar to. The members around a popular pivot go to many tasks."""
+    pairs = materialize(members.where("digest != pivot").select("digest", "pivot").distinct())
+    popular = Lanes.count(pairs, "pivot")
+    pivots = popular.repeat(shingles.toDF("pivot", "pivot_shingles"))
+    compared = popular.deal(pairs, by="digest").join(pivots, ["pivot", "lane"]).join(shingles, "digest")
+    common = F.size(F.array_intersect("shingles", "pivot_shingles"))
+    similarity = common / (F.size("shingles") + F.size("pivot_shingles") - common)
+    return compared.where(similarity >= min_similarity).select("digest", "pivot").toDF("a", "b")
+
+
 def _open_tiles(members: DataFrame, components: DataFrame) -> DataFrame:
     """Deal the buckets that still span several components into tiles: strays down the rows, all members across."""
     named = Lookup.measure(components.toDF("digest", "component"), "digest").join(members, "left")

@@ -36,6 +36,16 @@ def test_a_scarce_source_is_taken_whole_and_one_without_weight_not_at_all(spark)
     assert [found[cell] * count for cell, count in tokens.items()] == pytest.approx([10, 245, 245, 0], rel=0.02)
 
 
+def test_many_cells_are_raked_alike_without_a_window(spark, monkeypatch, plans_run):
+    tokens = {("a", "x"): 400, ("a", None): 300, (None, "x"): 200, (None, None): 200}
+    targets = {"source": Target(), "lang": Target({"x": 2})}
+    with monkeypatch.context() as patch:
+        patch.setattr(mixing, "MAX_WINDOW_CELLS", 3)
+        looked_up = raked(spark, tokens, targets, token_share=0.2)
+    assert "Window" not in plans_run()
+    assert looked_up == pytest.approx(raked(spark, tokens, targets, token_share=0.2))
+
+
 def test_the_draw_follows_the_targets_and_depends_on_the_seed_alone(spark):
     profiles = spark.range(60_000).selectExpr(
         "id AS doc_id", "id AS text_hash", "if(id % 10 < 8, 'hot', 'cold') AS source", "1 + id % 7 AS n_tokens"

@@ -5,7 +5,7 @@ to each target in turn until all are met together, and every document is then dr
 of cells is iterated on, with built-in functions throughout.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,13 +15,18 @@ from visitmart.functions.planning import constant
 from visitmart.llm import corpus
 from visitmart.llm.topics import keyword_topic
 from visitmart.operators.joins import Lookup
-from visitmart.workspace import materialize
+from visitmart.workspace import cleaned_up, materialize, new_folder
 
 SWEEPS_PER_CHECK = 3
 # The rate of a value that cannot fill its target grows with every sweep. Far above 1, its size no longer matters.
 MAX_RATE = 1e12
+# Up to this many cells, one task may add up all cells of a value. More arise where every web site is a source.
+MAX_WINDOW_CELLS = 1_000_000
 _DRAW_BITS = 53
 
+# Adds to each cell the ``total`` of an amount over all cells that share its value in the named column.
+_Totalling = Callable[[DataFrame, str, Column], DataFrame]
+
 
 @dataclass(frozen=True)
 class Target:
@@ -66,28 +71,43 @@ def rake(
     probability = F.least("rate", F.lit(1.0))
     expected = F.col("tokens") * probability
     moved = F.try_divide(F.sum(F.abs(expected - F.col("before"))), F.sum(expected))
-    state = _with_goals(cells, targets, token_share).withColumn("rate", F.lit(float(token_share)))
-    for sweep in range(1, max_sweeps + 1):
-        state = state.withColumn("before", expected)
-        for at, name in enumerate(targets):
-            correction = F.try_divide(F.col("goals")[at], F.sum(expected).over(_same(name)))
-            state = state.withColumn("rate", F.least(F.col("rate") * F.zeroifnull(correction), F.lit(MAX_RATE)))
-        if sweep % SWEEPS_PER_CHECK == 0:
-            state = materialize(state)
-            if (state.agg(moved).first()[0] or 0) < tolerance:
-                break
-    return state.select("cell", probability.alias("probability"))
-
-
-def _same(name: str) -> Window:
-    return Window.partitionBy(F.col("cell")[name])
-
-
-def _with_goals(cells: DataFrame, targets: Mapping[str, Target], token_share: float) -> DataFrame:
+    folder = new_folder(cells.sparkSession, "probabilities")
+    with cleaned_up(cells.sparkSession):
+        cells = materialize(cells)
+        with_total = _total_by_window if cells.count() <= MAX_WINDOW_CELLS else _total_by_lookup
+        state = _with_goals(cells, targets, token_share, with_total).withColumn("rate", F.lit(float(token_share)))
+        for sweep in range(1, max_sweeps + 1):
+            state = state.withColumn("before", expected)
+            for at, name in enumerate(targets):
+                correction = F.zeroifnull(F.try_divide(F.col("goals")[at], F.col("total")))
+                rate = F.least(F.col("rate") * correction, F.lit(MAX_RATE))
+                state = with_total(state, name, expected).withColumn("rate", rate).drop("total")
+            if sweep % SWEEPS_PER_CHECK == 0:
+                state = materialize(state)
+                if (state.agg(moved).first()[0] or 0) < tolerance:
+                    break
+        return materialize(state.select("cell", probability.alias("probability")), folder)
+
+
+def _total_by_window(cells: DataFrame, name: str, amount: Column) -> DataFrame:
+    return cells.withColumn("total", F.sum(amount).over(Window.partitionBy(F.col("cell")[name])))
+
+
+def _total_by_lookup(cells: DataFrame, name: str, amount: Column) -> DataFrame:
+    # Inside a struct, a null value joins like any other.
+    valued = materialize(cells.withColumn("value", F.struct(F.col("cell")[name].alias("held"))))
+    totals = materialize(valued.groupBy("value").agg(F.sum(amount).alias("total")))
+    return Lookup.measure(totals, "value").join(valued).drop("value")
+
+
+def _with_goals(
+    cells: DataFrame, targets: Mapping[str, Target], token_share: float, with_total: _Totalling
+) -> DataFrame:
     """Add ``goals``: for each target, the tokens that the sample should hold of the cell's value."""
-    supplies = F.array([F.sum("tokens").over(_same(name)) for name in targets])
-    supplied = materialize(cells.withColumn("supplies", supplies))
-    supply = [F.col("supplies")[at] for at in range(len(targets))]
+    for at, name in enumerate(targets):
+        cells = with_total(cells, name, F.col("tokens")).withColumnRenamed("total", f"supply_{at}")
+    supplied = materialize(cells)
+    supply = [F.col(f"supply_{at}") for at in range(len(targets))]
     weights = [target.weight(F.col("cell")[name], tokens) for (name, target), tokens in zip(targets.items(), supply)]
     # A value's weight is spread over its cells by their tokens, so that summing over cells counts it once.
     sums = [F.sum(weight * F.col("tokens") / tokens) for weight, tokens in zip(weights, supply)]

@@ -159,6 +159,14 @@ def test_unrelated_keys_change_nobodys_partners(spark, rng):
     assert partners(related) == partners(related | {f"crowd{n}": range(100, 108) for n in range(1000)}) != set()
 
 
+def test_a_few_delegates_stand_for_a_crowd_of_equal_sets(spark):
+    sets = {f"copy{n:03}": range(8) for n in range(300)} | {"near": range(9), "one": (50, 51), "twin": (50, 51)}
+    rows = frame(spark, "uid string, item long", [(uid, item) for uid, items in sets.items() for item in items])
+    found = tuples(similar_sets(rows, "uid", "item", 0.5, partners=3))
+    assert Counter(uid for uid, *_ in set(found)) == dict.fromkeys(sets, 3) | {"one": 1, "twin": 1}
+    assert {other for _, other, *_ in found} == {"copy000", "copy001", "copy002", "copy003", "one", "twin"}
+
+
 @pytest.mark.parametrize("band_hashes", [4, 7])
 def test_similar_sets_serve_a_crowd_of_copies_and_lone_pairs_alike(spark, rng, band_hashes):
     sets = {f"copy{n}": set(range(8)) for n in range(400)}

@@ -6,18 +6,22 @@ is bounded by the number of distinct members, such as the range of goods, howeve
 """
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitmart.operators.joins import Lookup
 from visitmart.operators.ranking import top_per_key
 from visitmart.workspace import materialize, scratch
 
 # The chance that a pair right at the threshold shares no band. More similar pairs are missed far less often.
 MISS_RATE = 0.01
 BAND_HASHES = 4
+# A join shuffles one row per key and band. More bands than these take turns, and satisfied keys leave between them.
+BANDS_PER_JOIN = 128
 # The shares of the population that a key has searched at each point where it may stop.
 TRANCHE_ENDS = (2**-20, 2**-15, 2**-10, 2**-5, 1.0)
 
@@ -36,8 +40,9 @@ def similar_sets(
 ) -> DataFrame:
     """Up to ``partners`` rows per key: ``key``, ``other``, the exact ``shared`` members and ``jaccard``.
 
-    Keys search the population in fixed random tranches of growing size and stop once they have enough partners. A key
-    with very many partners is done after a small tranche, so crowds of copies never meet in pairs, and a key with few
+    Keys with enough exact copies take those as partners without a search, and only the first few of them can be found.
+    The others search the population in fixed random tranches of growing size and stop once they have enough partners.
+    A key with very many is done after a small tranche, so crowds of near copies never meet in pairs, and a key with few
     goes through all of the population. A key's partners depend on the keys that are similar to it and on no others.
 
     ``band_hashes`` changes the cost but not the recall: each one more makes chance meetings about ten times rarer and
@@ -45,34 +50,47 @@ def similar_sets(
     """
     with scratch(rows.sparkSession) as folder:
         sets = materialize(_gather_sets(rows, key, member).where(F.col("size") >= min_size), f"{folder}/sets")
-        band_buckets = _band_hasher(band_hashes, min_jaccard)(F.transform("members", lambda one: F.xxhash64(one)))
-        signatures = sets.select("id", "size", *_BITMAP_WORDS, band_buckets.alias("bucket"))
-        signatures = materialize(signatures, f"{folder}/signatures")
-
-        seekers, found = signatures, None
-        for tranche in sorted(number for (number,) in sets.select(_tranche()).distinct().collect()) or [0]:
-            candidates = _candidates(seekers, signatures.where(_tranche() == tranche), min_jaccard)
-            pairs = _verified(candidates, sets, min_jaccard)
-            if found is not None:
-                pairs = pairs.unionByName(found.drop("rank"))
-            best = top_per_key(pairs, ["key"], [F.desc("jaccard"), "other"], partners)
-            found = materialize(best, f"{folder}/found-{tranche}")
-            seekers = signatures.join(found.where(F.col("rank") == partners), "id", "left_anti")
-        return materialize(found.select("key", "other", "shared", "jaccard"))
+        delegates = materialize(top_per_key(sets, ["members"], ["key"], partners + 1), f"{folder}/delegates")
+        copies = delegates.groupBy("members").agg(F.sort_array(F.collect_list("key")).alias("copies"))
+        crowds = Lookup.measure(materialize(copies.where(F.size("copies") > partners), f"{folder}/crowds"), "members")
+
+        population = crowds.join(delegates, "left").withColumn("seeks", F.isnull("copies"))
+        found = _search(population, min_jaccard, partners, band_hashes, folder)
+        copy = F.explode(F.slice(F.array_except("copies", F.array("key")), 1, partners))
+        return materialize(found.union(crowds.join(sets).select("key", copy, "size", F.lit(1.0))))
+
+
+def _search(sets: DataFrame, min_jaccard: float, partners: int, band_hashes: int, folder: str) -> DataFrame:
+    """The partners of every set that ``seeks``, tranche by tranche and a bounded number of bands at a time."""
+    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-min(min_jaccard**band_hashes, 0.5)))
+    buckets = _band_hasher(bands, band_hashes)(F.transform("members", lambda one: F.xxhash64(one)))
+    signatures = sets.select("id", "seeks", "size", *_BITMAP_WORDS, buckets.alias("buckets"))
+    signatures = materialize(signatures, f"{folder}/signatures")
+    tranches = sorted(number for (number,) in signatures.select(_tranche()).distinct().collect()) or [0]
+
+    seekers, found = signatures.where("seeks"), None
+    for tranche, first_band in product(tranches, range(0, bands, BANDS_PER_JOIN)):
+        candidates = _candidates(seekers, signatures.where(_tranche() == tranche), first_band, min_jaccard)
+        pairs = _verified(candidates, sets, min_jaccard)
+        if found is not None:
+            pairs = pairs.unionByName(found.drop("rank")).distinct()
+        best = top_per_key(pairs, ["key"], [F.desc("jaccard"), "other"], partners)
+        found = materialize(best, f"{folder}/found-{tranche}-{first_band}")
+        seekers = signatures.where("seeks").join(found.where(F.col("rank") == partners), "id", "left_anti")
+    return found.select("key", "other", "shared", "jaccard")
 
 
 def _gather_sets(rows: DataFrame, key: str, member: str) -> DataFrame:
-    """One row per ``key``: its hashed ``id``, its ``members``, their number as ``size``, and their bitmap."""
+    """One row per ``key``: its hashed ``id``, its sorted ``members``, their number as ``size``, and their bitmap."""
     coded = rows.select(F.col(key).alias("key"), F.col(member).alias("member"), F.xxhash64(member).alias("code"))
     word, bit = F.pmod(F.shiftright("code", 6), F.lit(len(_BITMAP_WORDS))), F.expr("shiftleft(1L, int(code & 63))")
     bitmap = [F.bit_or(F.when(word == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_BITMAP_WORDS)]
-    sets = coded.groupBy("key").agg(F.collect_set("member").alias("members"), *bitmap)
+    sets = coded.groupBy("key").agg(F.sort_array(F.collect_set("member")).alias("members"), *bitmap)
     return sets.withColumns({"id": F.xxhash64("key"), "size": F.size("members")})
 
 
-def _band_hasher(hashes: int, min_jaccard: float):
+def _band_hasher(bands: int, hashes: int):
     """A column function from an array of hashed members to the set's bucket in each band."""
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-min(min_jaccard**hashes, 0.5)))
     # Multiplying by an odd number permutes the 64-bit codes.
     permutations = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | np.uint64(1)
 
@@ -92,13 +110,14 @@ def _tranche() -> Column:
     return sum((lot >= end).cast("int") for end in TRANCHE_ENDS)
 
 
-def _candidates(seekers: DataFrame, others: DataFrame, min_jaccard: float) -> DataFrame:
-    """Pairs of ids that share a bucket and whose bitmaps differ in few enough bits to be similar."""
+def _candidates(seekers: DataFrame, others: DataFrame, first_band: int, min_jaccard: float) -> DataFrame:
+    """Pairs of ids that share a bucket in one group of bands, and whose bitmaps are close enough to be similar."""
     differing = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _BITMAP_WORDS)
     unshared = F.greatest(differing, F.abs(F.col("a.size") - F.col("b.size")))
     sizes = F.col("a.size") + F.col("b.size")
     may_be_similar = (F.col("a.id") != F.col("b.id")) & ((sizes - unshared) / (sizes + unshared) >= min_jaccard)
-    seekers, others = (side.withColumn("bucket", F.explode("bucket")) for side in (seekers, others))
+    bucket = F.explode(F.slice("buckets", first_band + 1, BANDS_PER_JOIN))
+    seekers, others = (side.withColumn("bucket", bucket) for side in (seekers, others))
     # Spark takes an exploded table to be as small as its file, so it must be told not to broadcast this one.
     meetings = seekers.alias("a").join(others.alias("b").hint("merge"), "bucket").where(may_be_similar)
     return meetings.select("a.id", F.col("b.id").alias("other_id")).distinct()

@@ -5,30 +5,30 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import sentencepiece
 import tokenizers
 
 from tests.llm.support import documents, with_clashing_columns
 from tests.support import frame, tuples
 from visitmart.llm import tokens
 from visitmart.llm.corpus import read_corpus
+from visitmart.llm.vocabularies import VOCABULARY_FOLDER_VARIABLE, Tokenizer
 
-pytestmark = pytest.mark.skipif(
-    tokens.VOCABULARY_FOLDER_VARIABLE not in os.environ, reason="needs the folder of vocabularies"
-)
+pytestmark = pytest.mark.skipif(VOCABULARY_FOLDER_VARIABLE not in os.environ, reason="needs the folder of vocabularies")
 
 TEXT = "It's naïve   to split 😀😀 words\n\nlike internationalisation, 日本語 or <|endoftext|> 12345  "
 
 
 @pytest.fixture(scope="module")
 def offsets_of():
-    other = tokenizers.Tokenizer.from_file(f"{os.environ[tokens.VOCABULARY_FOLDER_VARIABLE]}/byte_bpe_50k.json")
+    other = tokenizers.Tokenizer.from_file(f"{os.environ[VOCABULARY_FOLDER_VARIABLE]}/byte_bpe_50k.json")
     other.encode_special_tokens = True
     other.post_processor = tokenizers.processors.ByteLevel(trim_offsets=False)
     return lambda text: other.encode(text, add_special_tokens=False).offsets
 
 
 def test_spans_equal_those_of_another_library(offsets_of):
-    assert list(zip(*tokens.Tokenizer.load().spans(TEXT))) == offsets_of(TEXT)
+    assert list(zip(*Tokenizer.load().spans(TEXT))) == offsets_of(TEXT)
 
 
 @pytest.mark.parametrize("rule", tokens.RULES)
@@ -63,20 +63,47 @@ def test_sample_corpus_counts_add_up_to_those_of_another_library(spark, small_di
 def test_a_token_across_two_fields_goes_to_one_of_them(spark, rule, counts):
     fields = frame(spark, "doc_id long, title string, lead string, body string", [(1, "Hello wo", None, "rld again")])
     docs = tokens.join_fields(fields, ["title", "lead", "body"], separator="")
-    assert tuples(tokens.count_tokens(docs, tokens.Tokenizer.load(), "sections", rule)) == [(1, 3, counts, 1, 0)]
+    assert tuples(tokens.count_tokens(docs, Tokenizer.load(), "sections", rule)) == [(1, 3, counts, 1, 0)]
 
 
 def test_null_and_reversed_sections_get_no_tokens(spark):
     odd = [None, {"start": None, "end": 3}, {"start": 5, "end": 2}, {"start": 3, "end": 99}]
     schema = "doc_id long, text string, parts array<struct<start: int, end: int>>"
     docs = frame(spark, schema, [(1, "one two", odd), (2, "one two", None)])
-    found = tuples(tokens.count_tokens(docs, tokens.Tokenizer.load(), "parts"))
+    found = tuples(tokens.count_tokens(docs, Tokenizer.load(), "parts"))
     assert sorted(found) == [(1, 2, [0, 0, 0, 1], 0, 1), (2, 2, [], 0, 2)]
 
 
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), (None, "a\nb"), (3, "a"), (3, "a"), (4, " " * 1_100_000 + "a")]
-    docs, tokenizer = with_clashing_columns(documents(spark, rows)), tokens.Tokenizer.load()
+    docs, tokenizer = with_clashing_columns(documents(spark, rows)), Tokenizer.load()
     found = [row[:3] for row in sorted(tuples(tokens.count_tokens(docs, tokenizer)), key=str)]
     assert found == [(1, 0, []), (2, 0, []), (3, 1, [1]), (3, 1, [1]), (4, 1_100_000, [1_100_000]), (None, 3, [2, 1])]
     assert tuples(tokens.count_tokens(docs.limit(0), tokenizer)) == []
+
+
+def plain_count(path, text):
+    if path.endswith(".model"):
+        return len(sentencepiece.SentencePieceProcessor(model_file=path).encode(text))
+    encoder = tokenizers.Tokenizer.from_file(path)
+    encoder.encode_special_tokens = True
+    return len(encoder.encode(text, add_special_tokens=False))
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
+def test_every_token_of_other_vocabularies_lands_in_a_paragraph(spark, name):
+    path = f"{os.environ[VOCABULARY_FOLDER_VARIABLE]}/{name}"
+    texts = ["one two\nthree", TEXT, "1 \U00010000\n\nx", None, "", " \n", "many words " * 20_000]
+    tokenizer = Tokenizer.load(path)
+    assert len(tokenizer.spans(TEXT)[0]) == plain_count(path, TEXT)
+    found = sorted(tuples(tokens.count_tokens(documents(spark, texts), tokenizer)))
+    assert [total for _, total, *_ in found] == [plain_count(path, text or "") for text in texts]
+    assert all(total == sum(sections) for _, total, sections, *_ in found) and found[0][2][1] == 1
+
+
+def test_a_tokenizer_file_cannot_truncate_or_trim(tmp_path, offsets_of):
+    limited = tokenizers.Tokenizer.from_file(f"{os.environ[VOCABULARY_FOLDER_VARIABLE]}/byte_bpe_50k.json")
+    limited.enable_truncation(4)
+    limited.post_processor = tokenizers.processors.ByteLevel(trim_offsets=True)
+    limited.save(f"{tmp_path}/limited.json")
+    assert list(zip(*Tokenizer.load(f"{tmp_path}/limited.json").spans(TEXT))) == offsets_of(TEXT)

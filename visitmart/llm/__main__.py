@@ -10,6 +10,7 @@ from visitmart.llm import decontamination, language, mixing, quality, sharding,
 from visitmart.llm.html import extraction
 from visitmart.llm.passages import dedup
 from visitmart.llm.passages.hashing import PassageHasher
+from visitmart.llm.vocabularies import VOCABULARY_FOLDER_VARIABLE, Tokenizer
 
 _DOCUMENTS = Parameter("documents", "Parquet table of doc_id, text, lang and source")
 _PAGES = Parameter("pages", "Parquet table of page_id, url and html")
@@ -89,7 +90,7 @@ def decontaminate(spark: SparkSession, documents: str, benchmark: str, output_di
     "count-tokens",
     _DOCUMENTS,
     _OUTPUT,
-    Parameter("vocabulary", f"rank file; by default the usual one in {tokens.VOCABULARY_FOLDER_VARIABLE}", None),
+    Parameter("vocabulary", f"tokenizer file; by default the usual one in {VOCABULARY_FOLDER_VARIABLE}", None),
     Parameter("sections", "column of start and end offsets; by default the paragraphs", None),
     Parameter("rule", f"who gets a crossing token: {', '.join(tokens.RULES)}", "largest", one_of(tokens.RULES)),
 )
@@ -97,7 +98,7 @@ def count_tokens(
     spark: SparkSession, documents: str, output_dir: str, vocabulary: str | None, sections: str | None, rule: str
 ) -> None:
     """Count the tokens of each document and of its sections."""
-    counts = tokens.count_tokens(spark.read.parquet(documents), tokens.Tokenizer.load(vocabulary), sections, rule)
+    counts = tokens.count_tokens(spark.read.parquet(documents), Tokenizer.load(vocabulary), sections, rule)
     counts.write.parquet(output_dir)
 
 

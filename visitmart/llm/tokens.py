@@ -4,27 +4,17 @@ Encoding the sections one by one would count other tokens than a model sees, bec
 Each document is therefore encoded once, as a whole, and the tokens' character spans are joined to the sections.
 """
 
-import base64
-import os
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
-import regex
-import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitmart.llm import corpus
 from visitmart.llm.batches import flat_map_rows
+from visitmart.llm.vocabularies import Tokenizer
 
-VOCABULARY_FOLDER_VARIABLE = "TOKENIZER_DIR"
-DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
-# How byte-level BPE vocabularies split a text before merging.
-SPLIT_PATTERN = r"""'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 # Which of the sections that a token touches gets it: the first, the last, or the one with most of its characters.
 RULES = ("first", "last", "largest")
 
@@ -32,55 +22,6 @@ _PARAGRAPH = re.compile(r"[^\n]+\n*|\n+")
 _COUNTS_SCHEMA = "doc_id long, n_tokens long, section_tokens array<long>, n_crossing_tokens long, n_outside_tokens long"
 
 
-@dataclass
-class Tokenizer:
-    """A byte-level BPE vocabulary. It travels as the content of its file, and each task builds its own encoder."""
-
-    rank_file: bytes
-    pattern: str = SPLIT_PATTERN
-
-    @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
-        """Read a tiktoken rank file, by default the usual one in the folder that ``TOKENIZER_DIR`` names."""
-        if path is None and VOCABULARY_FOLDER_VARIABLE not in os.environ:
-            raise ValueError(f"Give the path of a vocabulary or set {VOCABULARY_FOLDER_VARIABLE}")
-        return cls(Path(path or Path(os.environ[VOCABULARY_FOLDER_VARIABLE], DEFAULT_VOCABULARY)).read_bytes(), pattern)
-
-    @cached_property
-    def _ranks(self) -> dict[bytes, int]:
-        entries = self.rank_file.split()
-        return dict(zip(map(base64.b64decode, entries[::2]), map(int, entries[1::2])))
-
-    @cached_property
-    def _encoder(self) -> tiktoken.Encoding:
-        return tiktoken.Encoding("corpus", pat_str=self.pattern, mergeable_ranks=self._ranks, special_tokens={})
-
-    @cached_property
-    def _shapes(self) -> np.ndarray:
-        """Per token: how many characters begin in it, and whether it opens in the middle of one."""
-        following_bytes = bytes(range(0x80, 0xC0))
-        shapes = np.zeros((2, max(self._ranks.values()) + 1), np.int64)
-        ranks = list(self._ranks.values())
-        shapes[0, ranks] = [len(token.translate(None, following_bytes)) for token in self._ranks]
-        shapes[1, ranks] = [token[0] in following_bytes for token in self._ranks]
-        return shapes
-
-    def encode(self, text: str) -> np.ndarray:
-        """The tokens of a whole text. The names of special tokens are ordinary text in it."""
-        try:
-            return self._encoder.encode_to_numpy(text, disallowed_special=())
-        except ValueError:
-            # The encoder's own splitting gives up on a million blanks in a row. Splitting here changes no token.
-            pieces = regex.findall(self.pattern, text)
-            return np.concatenate([self._encoder.encode_to_numpy(piece, disallowed_special=()) for piece in pieces])
-
-    def spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Where each token starts and ends, in code points. Tokens that share a character's bytes all span it."""
-        begun, opens_midway = self._shapes.take(self.encode(text), axis=1)
-        ends = begun.cumsum()
-        return ends - begun - opens_midway, ends
-
-
 def attribute(starts: np.ndarray, ends: np.ndarray, sections: np.ndarray, rule: str) -> tuple[np.ndarray, int]:
     """Count the tokens of each section (a line of start and end), and how many tokens reach over a section's border.
 

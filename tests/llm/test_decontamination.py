@@ -86,7 +86,7 @@ def with_insertions(rng, text, *places):
 
 
 @pytest.mark.parametrize("edit", [edited, with_insertions])
-def test_edited_copies_are_nearly_all_found_and_scored_exactly(spark, rng, edit):
+def test_edited_copies_are_all_found_and_scored_exactly(spark, rng, edit):
     items = [(number, prose(rng, rng.randint(15, 90))) for number in range(150)]
     copies = [edit(rng, text, *rng.sample(range(len(text.split())), edits)) for _, text in items for edits in (1, 2)]
     texts = [f"{prose(rng, rng.randrange(9))} {copy} {prose(rng, 9)}" for copy in copies]
@@ -94,7 +94,34 @@ def test_edited_copies_are_nearly_all_found_and_scored_exactly(spark, rng, edit)
     expected = {pair: value for pair, value in similarities.items() if round(value, 9) >= 0.8}
     found = {(doc_id, item): similarity for doc_id, item, _, similarity in matches(spark, texts, items)}
     assert found == pytest.approx({pair: expected.get(pair) for pair in found})
-    assert len(found) >= 0.95 * len(expected) > 150
+    assert len(found) == len(expected) > 160
+
+
+@pytest.mark.parametrize("max_bits", [3, decontamination.MAX_BITS])
+def test_edited_copies_of_every_length_are_found_at_every_offset(spark, rng, max_bits):
+    items = [(length, prose(rng, length)) for length in range(9, 61)]
+    # The corrupted copies are made up for the test: a word replaced, added or left out, or two parts swapped.
+    copies = []
+    for length, text in items:
+        words = text.split()
+        for at in (0, 2, length // 2, length - 1):
+            copies += [edited(rng, text, at), with_insertions(rng, text, at)]
+            copies += [" ".join(words[:at] + words[at + 1 :]), " ".join(words[at:] + words[:at])]
+    texts = [f"{'before ' * offset}{copy} after after" for copy in copies for offset in range(4)]
+    similarities = plain_similarities(enumerate(texts), items)
+    expected = {pair: value for pair, value in similarities.items() if round(value, 9) >= 0.8}
+    found = {(doc_id, item): value for doc_id, item, _, value in matches(spark, texts, items, max_bits=max_bits)}
+    assert len({(item, doc_id % 4) for doc_id, item in expected}) == 4 * len(items)
+    assert len(found) == len(expected)
+    assert found == pytest.approx(expected)
+
+
+def test_a_passage_counts_each_shingle_once_and_ends_after_its_margins(spark, rng):
+    words = prose(rng, 40).split()
+    head, tail = " ".join(words[:20]), " ".join(words[20:])
+    texts = [f"{head} {'gap ' * gap}{tail}" for gap in (10, 11, 60)] + [f"{head} {head} {head}"]
+    expected = [(0, 1, 0, round(32 / 36, 9)), (1, 1, 0, round(31 / 36, 9))]
+    assert matches(spark, texts, [(1, f"{head} {tail}")]) == expected
 
 
 def test_odd_rows_and_a_shared_template(spark, rng):

@@ -1,14 +1,14 @@
 """Benchmark decontamination: find the passages of documents that repeat a test item, edited or not.
 
-1. Windows about as long as the items slide over every text, and each gets a SimHash of its words.
-2. A multi-index table of the items' own windows yields every fingerprint within a Hamming radius.
-3. The passage around each such hit is compared exactly with the item, by weighted shingles.
+1. A window as long as a shingle slides over every text, word by word, and gets a SimHash of its words.
+2. A multi-index table of the items' telling shingles yields every fingerprint within a Hamming radius. They weigh so
+   much together that a passage cannot be similar enough without holding one of them unedited.
+3. Every passage around each such hit is compared exactly with the item, by weighted shingles.
 
 All of it is built-in functions. The corpus is read without being shuffled; only the passages that were hit move.
 """
 
 import math
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,18 +19,13 @@ from visitmart.llm.majority import with_majorities
 from visitmart.operators.joins import Lookup
 from visitmart.workspace import materialize
 
-# Texts are probed every few words and items are indexed at every word, so each copy of an item meets a window of it.
-# An item takes the longest window size that leaves room for that without its last word, whose vote may depend on the
-# text after it. A very long item is covered by many windows.
-WINDOW_WORDS = (1, 3, 9, 19, 31, 47)
-STRIDE = 4
 BLOCKS = 4
 MAX_BITS = 7
-SHORT_WORD_BYTES = 3
 # Index rows are five numbers each. A larger index is broadcast in parts of this size, one per pass over the corpus.
 MAX_INDEX_ROWS = 2_000_000
 # A passage is this share longer than the item at either end, to allow for inserted words.
 MARGIN = 0.125
+_SIMILARITY_DIGITS = 9
 
 
 def benchmark_matches(
@@ -40,23 +35,21 @@ def benchmark_matches(
 
     Returns ``doc_id``, ``text_hash``, ``item_id``, the passage's ``start_word`` (the earliest of equals) and its
     ``similarity``: the share of the item's shingle weight that it holds. Shingles weigh less the more items have them,
-    so a shared question template alone is no leak. Case, punctuation and white space are ignored. A whole copy is
-    always found; an edited one is found if one of its windows stays within ``max_bits`` of the item's.
+    so a shared question template alone is no leak. Case, punctuation and white space are ignored. A passage is any run
+    of words as long as the item and its two margins. Every one that reaches ``min_similarity`` is found, wherever it
+    lies and however it was edited; ``max_bits`` only decides how many others are compared as well.
 
     Null texts and texts shorter than a shingle match nothing, on either side. Repeated rows count once, null ids are
     carried along, and an empty table gives no rows.
     """
-    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= _shortest_item(shingle_words))
+    items = benchmark.select("item_id", _words().alias("words")).where(F.size("words") >= shingle_words)
     items = materialize(items.withColumn("item", F.xxhash64("words")).distinct())
-    texts = items.select("item", "words").distinct()
-    passages = _candidate_passages(docs, texts, max_bits)
-
-    passage = [*corpus.DOCUMENT, "item", "first", "end"]
-    shingles = passages.select(*passage, _item_shingles(shingle_words))
-    shared = Lookup.measure(materialize(_shingle_weights(texts, shingle_words)), "shingle").join(shingles)
-    once_each = shared.groupBy(*passage, "shingle", "weight").agg(F.min(F.col("first") + F.col("place")).alias("at"))
-    similarity = F.round(F.sum("weight"), 9).alias("similarity")
-    scored = once_each.groupBy(passage).agg(F.min("at").alias("start_word"), similarity)
+    weights = materialize(_shingle_weights(items.select("item", "words").distinct(), shingle_words))
+    surroundings = _surroundings(docs, _telling_shingles(weights, min_similarity), shingle_words, max_bits)
+
+    shingles = surroundings.select(*corpus.DOCUMENT, "item", "first", _item_shingles(shingle_words))
+    shared = Lookup.measure(weights.select("shingle", "offset", "length", "weight"), "shingle").join(shingles)
+    scored = _scored_passages(shared.withColumn("at", F.col("first") + F.col("place")), shingle_words)
     verified = scored.where(F.col("similarity") >= min_similarity).groupBy(*corpus.DOCUMENT, "item")
     best = verified.agg(
         F.min_by("start_word", F.struct(-F.col("similarity"), "start_word")).alias("start_word"),
@@ -66,8 +59,9 @@ def benchmark_matches(
     return named.select(*corpus.DOCUMENT, "item_id", "start_word", "similarity")
 
 
-def _shortest_item(shingle_words: int) -> int:
-    return max(shingle_words, WINDOW_WORDS[0] + STRIDE)
+def _passage_words() -> Column:
+    """How long the passages are that an item of ``length`` words is compared with."""
+    return F.col("length") + 2 * F.ceil(MARGIN * F.col("length")).cast("int")
 
 
 def _words() -> Column:
@@ -86,60 +80,78 @@ def _item_shingles(shingle_words: int) -> Column:
 
 
 def _shingle_weights(items: DataFrame, shingle_words: int) -> DataFrame:
-    """Each item's distinct shingles, weighted by their inverse frequency among the items so as to add up to 1."""
-    shingles = items.select(_item_shingles(shingle_words)).select("shingle", "shingle.*").distinct()
+    """Each item's distinct shingles, weighted by their inverse frequency among the items so as to add up to 1.
+
+    ``offset`` is a shingle's first place in the item, and ``length`` the item's number of words.
+    """
+    placed = items.select(F.size("words").alias("length"), _item_shingles(shingle_words)).select("*", "shingle.*")
+    shingles = placed.groupBy("shingle", "item", "text", "length").agg(F.min("place").alias("offset"))
     rarities = shingles.groupBy("text").agg(F.log1p(items.count() / F.count("*")).alias("rarity"))
     weight = F.col("rarity") / F.sum("rarity").over(Window.partitionBy("item"))
-    return shingles.join(rarities, "text").select("shingle", weight.alias("weight"))
-
-
-def _vote(word: Column, place: Column) -> Column:
-    """A word's hash. A short word votes together with the next, or any two windows full of "the" would look alike."""
-    return F.xxhash64(word, F.when(F.octet_length(word) <= SHORT_WORD_BYTES, F.get("words", place + 1)))
+    return shingles.join(rarities, "text").withColumn("weight", weight).drop("rarity")
 
 
-def _windows(texts: DataFrame, sizes: Sequence[int], stride: int) -> DataFrame:
-    """Repeat each row of ``words`` for every window: its ``start``, ``rung`` in ``sizes`` and ``fingerprint``."""
-    hashed = texts.withColumn("hashes", F.transform("words", _vote))
-    last_start = F.greatest(F.size("hashes") - sizes[0], F.lit(0))
-    starts = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), last_start, F.lit(stride))))
-    votes = [F.expr(f"coalesce(get(hashes, start + {at}), 0L)") for at in range(sizes[-1])]
-    counted, fingerprints = with_majorities(starts, votes, sizes)
-    return counted.select(*texts.columns, "start", F.posexplode(F.array(fingerprints)).alias("rung", "fingerprint"))
+def _telling_shingles(weights: DataFrame, min_similarity: float) -> DataFrame:
+    """The ``words`` of each item's heaviest shingles, so many that all the others stay below ``min_similarity``."""
+    # Among equals the longest are taken, as short words are the common ones.
+    lightest_first = Window.partitionBy("item").orderBy("weight", F.length("text"), "offset")
+    summed = weights.withColumn("so_far", F.sum("weight").over(lightest_first))
+    telling = summed.where(F.col("so_far") >= min_similarity - 10**-_SIMILARITY_DIGITS)
+    return telling.select("item", "offset", "length", F.split("text", " ").alias("words"))
 
 
-def _index_key() -> Column:
-    """A block's key, kept apart for each window size."""
-    return (F.col("key") * len(WINDOW_WORDS) + F.col("rung")).alias("key")
+def _windows(texts: DataFrame, size: int) -> DataFrame:
+    """Repeat each row of ``words`` for every window of ``size`` of them, with its ``start`` and ``fingerprint``."""
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    starts = hashed.withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(F.size("hashes") - size, F.lit(0)))))
+    # A word votes together with its place, or any two windows full of "the" would look alike.
+    votes = [F.expr(f"xxhash64(get(hashes, start + {at}), {at})") for at in range(size)]
+    counted, [fingerprint] = with_majorities(starts, votes, [size])
+    return counted.select(*texts.columns, "start", fingerprint.alias("fingerprint"))
 
 
-def _candidate_passages(docs: DataFrame, items: DataFrame, max_bits: int) -> DataFrame:
-    """The ``words`` around each place where a document's window lies within ``max_bits`` of a window of an ``item``."""
-    fitting = F.filter(F.lit(list(WINDOW_WORDS)), lambda size: size + STRIDE <= F.size("words"))
-    sized = items.withColumns({"size": F.array_max(fitting), "length": F.size("words")})
-    sizes = sorted(size for (size,) in sized.select("size").distinct().collect()) or [WINDOW_WORDS[0]]
-    is_own = (F.lit(sizes)[F.col("rung")] == F.col("size")) & (F.col("start") + F.col("size") <= F.col("length"))
-    own_windows = materialize(_windows(sized, sizes, stride=1).where(is_own).drop("words"))
+def _surroundings(docs: DataFrame, telling: DataFrame, shingle_words: int, max_bits: int) -> DataFrame:
+    """The ``words`` around each place where a document's window lies within ``max_bits`` of a telling shingle."""
+    own_windows = materialize(_windows(telling, shingle_words).drop("words"))
     index = hamming.with_probes(own_windows, BLOCKS, max_bits).select(
-        _index_key(), F.col("fingerprint").alias("wanted"), "item", F.col("start").alias("offset"), "length"
+        "key", F.col("fingerprint").alias("wanted"), "item", "offset", "length"
     )
 
-    windows = _windows(docs.select(*corpus.document_columns(), _words().alias("words")), sizes, STRIDE)
-    blocks = windows.withColumn("key", F.explode(F.array(hamming.segment_keys(F.col("fingerprint"), BLOCKS))))
-    probes = blocks.withColumn("key", _index_key())
+    windows = _windows(docs.select(*corpus.document_columns(), _words().alias("words")), shingle_words)
+    probes = windows.withColumn("key", F.explode(F.array(hamming.segment_keys(F.col("fingerprint"), BLOCKS))))
     parts = max(1, math.ceil(index.count() / MAX_INDEX_ROWS))
     part_of_row = F.pmod(F.xxhash64("item", "offset"), F.lit(parts))
-    found = [materialize(_passages_hit(probes, index.where(part_of_row == part), max_bits)) for part in range(parts)]
+    found = [materialize(_around_hits(probes, index.where(part_of_row == part), max_bits)) for part in range(parts)]
     return reduce(DataFrame.union, found).distinct()
 
 
-def _passages_hit(probes: DataFrame, index: DataFrame, max_bits: int) -> DataFrame:
+def _around_hits(probes: DataFrame, index: DataFrame, max_bits: int) -> DataFrame:
+    """The ``words`` from ``first`` on that cover every passage with the hit in it. The hits of a whole copy agree."""
     hits = probes.join(F.broadcast(index), "key").where(hamming.distance("fingerprint", "wanted") <= max_bits)
     start = F.col("start") - F.col("offset")
-    margin = F.ceil(MARGIN * F.col("length")).cast("int")
-    first, end = F.greatest(start - margin, F.lit(0)), start + F.col("length") + margin
+    first, end = F.greatest(start - _passage_words(), F.lit(0)), start + F.col("length") + _passage_words()
     words = F.slice("words", first + 1, end - first).alias("words")
-    return hits.select(*corpus.DOCUMENT, "item", first.alias("first"), end.alias("end"), words)
+    return hits.select(*corpus.DOCUMENT, "item", first.alias("first"), words)
+
+
+def _scored_passages(shared: DataFrame, shingle_words: int) -> DataFrame:
+    """The ``similarity`` of the passage from each ``start_word`` at which a document has a shingle of an item.
+
+    As the passage slides along, a shingle adds its weight on entering and takes it away on leaving. One that is
+    repeated enters only when the one before it has left, and so counts once.
+    """
+    pair, at, weight = [*corpus.DOCUMENT, "item"], F.col("at"), F.col("weight")
+    places = shared.select(*pair, "offset", "length", "weight", "at").distinct()
+    before = F.lag("at").over(Window.partitionBy(*pair, "offset").orderBy("at"))
+    entering = places.withColumn("entry", F.greatest(before + 1, at + shingle_words - _passage_words()))
+
+    def step(word: Column, change: Column, is_start: bool = False) -> Column:
+        return F.struct(word.alias("start_word"), change.alias("change"), F.lit(is_start).alias("is_start"))
+
+    steps = F.array(step(F.col("entry"), weight), step(at, F.lit(0.0), is_start=True), step(at + 1, -weight))
+    held = F.sum("change").over(Window.partitionBy(*pair).orderBy("start_word"))
+    scored = entering.select(*pair, F.inline(steps)).withColumn("similarity", F.round(held, _SIMILARITY_DIGITS))
+    return scored.where("is_start").select(*pair, "start_word", "similarity")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings: float) -> DataFrame:

@@ -67,7 +67,7 @@ def drop_near_duplicates(spark: SparkSession, documents: str, output_dir: str, m
     simhash.drop_near_duplicates(spark.read.parquet(documents), max_bits=max_bits).write.parquet(output_dir)
 
 
-@job("cut-repeats", _DOCUMENTS, _OUTPUT, Parameter("min_words", "the shortest repeat", PassageHasher.min_words, int))
+@job("cut-repeats", _DOCUMENTS, _OUTPUT, Parameter("min_words", "shortest run to cut", PassageHasher.min_words, int))
 def cut_repeats(spark: SparkSession, documents: str, output_dir: str, min_words: int) -> None:
     """Cut the paragraphs and passages that an earlier document has too."""
     dedup.remove_repeats(spark.read.parquet(documents), PassageHasher(min_words)).write.parquet(output_dir)

@@ -46,7 +46,8 @@ def _odd_numbers(count: int, seed: int) -> np.ndarray:
 class PassageHasher:
     """What counts as a repeat, and the hashes that find one.
 
-    Paragraphs of ``min_words`` or more are repeats of each other from a Jaccard similarity of ``min_similarity`` on.
+    Runs of ``min_words`` or more are repeats if they agree word for word. Paragraphs of that length, or of
+    ``min_paragraph_words`` or more, are repeats of each other from a Jaccard similarity of ``min_similarity`` on.
     A pair right at that limit is found with probability ``recall``, and closer pairs almost surely.
     """
 
@@ -55,10 +56,13 @@ class PassageHasher:
     min_similarity: float = 0.8
     recall: float = 0.999
     max_hashes: int = 64
+    min_paragraph_words: int = 20
 
     def __post_init__(self) -> None:
         if self.min_words < max(self.shingle_words, 3):
             raise ValueError("min_words must be at least 3, and at least the length of a shingle")
+        if self.min_paragraph_words < self.shingle_words:
+            raise ValueError("min_paragraph_words must be at least the length of a shingle")
 
     @cached_property
     def _word_factors(self) -> np.ndarray:
@@ -76,7 +80,7 @@ class PassageHasher:
     def paragraphs(self, words: np.ndarray, line_ends: list[int]) -> Iterator[tuple[int, int, str, np.ndarray]]:
         """Each line that is long enough: its first word, its end, a 128-bit digest of its words, and its band keys."""
         for start, end in zip([0, *line_ends], line_ends):
-            if end - start >= self.min_words:
+            if end - start >= min(self.min_words, self.min_paragraph_words):
                 own = words[start:end]
                 yield start, end, xxhash.xxh3_128_hexdigest(own), self._bands(self.runs(own, self.shingle_words))
 

@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from tests.support import bag, frame, settings, tuples
@@ -105,6 +106,21 @@ def test_frequent_sets_take_accounts_that_hold_everything_in_their_stride(spark)
     assert sorted(tuples(found)) == [([item], 3) for item in goods]
 
 
+def test_a_task_that_mines_frequent_sets_gets_only_the_holders_of_one_member(spark, monkeypatch):
+    sizes, apply = [], GroupedData.applyInArrow
+
+    def measured(tasks, *arguments):
+        sizes.extend(row["count"] for row in tasks.count().collect())
+        return apply(tasks, *arguments)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", measured)
+    rows = [(group, f"{kind}{group % 20}") for group in range(100) for kind in "ab"]
+    found = tuples(frequent_sets(frame(spark, "group long, member string", rows), 100, threshold=5))
+    expected = [([f"{kind}{number}" for kind in kinds], 5) for number in range(20) for kinds in ("a", "b", "ab")]
+    assert sorted(found) == sorted(expected)
+    assert max(sizes) == 5
+
+
 def test_a_large_lookup_spreads_its_hot_key_over_the_tasks(spark):
     facts = spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id) AS key", "id")
     lookup = Lookup.measure(spark.range(40_000).selectExpr("id AS key", "-id AS label"), "key", max_bytes=0)

@@ -1,15 +1,19 @@
 """Sets of members, such as items, that many groups, such as buyers, hold.
 
-The groups are hashed into chunks of bounded size. A set that is frequent overall reaches its share of the threshold
-in at least one chunk, so a first pass mines each chunk for candidates and a second one counts all candidates in all
-chunks (Savasere, Omiecinski and Navathe 1995). The result is exact and takes two passes, however large the sets.
+The data is divided by the first member of the sets, rarest first, and by chunks of groups of bounded size. A task
+gets only the groups of one chunk that hold one member, and only their later members.
 
-Inside a chunk each member is a bitmap of its groups. Subsets of a group are never listed, so a group that holds
-everything costs one bit per member like any other. Where there are fewer chunks than cores, a chunk's search is
-divided among several tasks by the first member of the sets.
+A set that is frequent overall reaches its share of the threshold in at least one chunk, so a first pass mines each
+chunk for candidates and a second one counts them in the other chunks (Savasere, Omiecinski and Navathe 1995). The
+result is exact and takes two passes, however large the sets.
+
+Inside a task each member is a bitmap of its groups. Subsets of a group are never listed, so a group that holds
+everything costs a task one bit per member like any other.
 """
 
 import math
+from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +25,9 @@ from visitmart.workspace import materialize
 
 MAX_CHUNK_GROUPS = 250_000
 
-_COUNTED_SETS = "members array<string>, holders long"
-_MINED_SETS = f"{_COUNTED_SETS}, task int"
+_SETS_PER_BATCH = 10_000
+_COUNTED_SETS = "first string, later array<string>, holders long"
+_MINED_SETS = f"{_COUNTED_SETS}, chunk int"
 
 
 def frequent_sets(holdings: DataFrame, groups: int, threshold: int) -> DataFrame:
@@ -31,58 +36,68 @@ def frequent_sets(holdings: DataFrame, groups: int, threshold: int) -> DataFrame
     ``holdings`` has distinct rows of ``group`` and a text ``member``; ``groups`` is how many groups there are.
     """
     chunks = max(1, math.ceil(groups / MAX_CHUNK_GROUPS))
-    lanes = math.ceil(holdings.sparkSession.sparkContext.defaultParallelism / chunks)
-    mine, count = _chunk_tasks(math.ceil(threshold / chunks), lanes)
+    mine, count = _chunk_tasks(math.ceil(threshold / chunks))
+    total, is_frequent = F.sum("holders").alias("holders"), F.col("holders") >= threshold
 
-    common = materialize(holdings.groupBy("member").count().where(F.col("count") >= threshold).select("member"))
-    chunk = F.pmod(F.xxhash64("group"), F.lit(chunks)).cast("int")
-    chunked = materialize(Lookup.measure(common, "member").join(holdings).withColumn("chunk", chunk))
-    tasks = chunked.withColumn("task", F.explode(F.sequence(F.col("chunk") * lanes, (F.col("chunk") + 1) * lanes - 1)))
-    mined = tasks.repartitionById(chunks * lanes, F.col("task")).groupBy("task").applyInArrow(mine, _MINED_SETS)
+    common = materialize(holdings.groupBy("member").agg(F.count("*").alias("holders")).where(is_frequent))
+    tasks = _later_members(Lookup.measure(common, "member").join(holdings), chunks).groupBy("first", "chunk")
+    mined = tasks.applyInArrow(mine, _MINED_SETS)
 
     # A candidate is sent only to the chunks that have not counted it yet.
-    counted_in = F.collect_list((F.col("task") / lanes).cast("int"))
-    open_chunks = F.array_except(F.sequence(F.lit(0), F.lit(chunks - 1)), counted_in)
-    candidates = mined.groupBy("members").agg(F.sum("holders").alias("holders"), open_chunks.alias("open"))
-    candidates = materialize(candidates)
-    asked = candidates.select("members", F.explode("open").alias("chunk")).groupBy("chunk")
-    counts = chunked.groupBy("chunk").cogroup(asked).applyInArrow(count, _COUNTED_SETS).union(candidates.drop("open"))
-    return counts.groupBy("members").agg(F.sum("holders").alias("holders")).where(F.col("holders") >= threshold)
-
-
-def _chunk_tasks(threshold: int, lanes: int):
-    """The two passes over a chunk. They are closures so that workers need not import this package."""
-
-    def bitmaps(holdings: pa.Table) -> dict[str, int]:
-        numbers = holdings["group"].combine_chunks().dictionary_encode()
-        by_member = pa.table({"member": holdings["member"], "number": numbers.indices}).group_by("member")
-        lists = by_member.aggregate([("number", "list")])
+    open_chunks = F.array_except(F.sequence(F.lit(0), F.lit(chunks - 1)), F.collect_list("chunk"))
+    candidates = materialize(mined.groupBy("first", "later").agg(total, open_chunks.alias("open")))
+    counts = candidates.drop("open")
+    if chunks > 1:
+        asked = candidates.select("first", "later", F.explode("open").alias("chunk")).groupBy("first", "chunk")
+        counts = counts.union(tasks.cogroup(asked).applyInArrow(count, _COUNTED_SETS))
+    members = F.sort_array(F.array_append("later", F.col("first"))).alias("members")
+    return counts.groupBy(members).agg(total).where(is_frequent).union(common.select(F.array("member"), "holders"))
+
+
+def _later_members(holdings: DataFrame, chunks: int) -> DataFrame:
+    """For each group's ``chunk`` and each of its members as the ``first``, those that come ``later``, if any do."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "member")))["member"]
+    held = materialize(holdings.groupBy("group").agg(rarest_first.alias("members")))
+    chunk = F.pmod(F.xxhash64("group"), F.lit(chunks)).cast("int").alias("chunk")
+    firsts = held.select(chunk, "members", F.posexplode("members").alias("at", "first")).where("at + 1 < size(members)")
+    return firsts.select("first", "chunk", F.slice("members", F.col("at") + 2, F.size("members")).alias("later"))
+
+
+def _chunk_tasks(threshold: int):
+    """The two passes over a member's chunk. They are closures so that workers need not import this package."""
+    columns = {"first": pa.string(), "later": pa.list_(pa.string()), "holders": pa.int64(), "chunk": pa.int32()}
+
+    def bitmaps(groups: pa.Table, min_holders: int) -> dict[str, int]:
+        later = groups["later"].combine_chunks()
+        by_member = pa.table({"member": later.flatten(), "number": later.value_parent_indices()}).group_by("member")
+        lists = by_member.aggregate([("number", "list"), ("number", "count")])
+        lists = lists.filter(lists["number_count"].to_numpy() >= min_holders)
         found = {}
         for member, holders in zip(lists["member"].to_pylist(), lists["number_list"]):
-            bits = np.zeros(len(numbers.dictionary), bool)
+            bits = np.zeros(len(groups), bool)
             bits[holders.values.to_numpy()] = True
             found[member] = int.from_bytes(np.packbits(bits), "big")
         return found
 
-    def extend(chosen: list[str], options: list[tuple[str, int]], turns: slice = slice(None)):
+    def extend(chosen: list[str], options: list[tuple[str, int]]):
         options = [(member, holders) for member, holders in options if holders.bit_count() >= threshold]
-        for at, (member, holders) in list(enumerate(options))[turns]:
-            yield {"members": [*chosen, member], "holders": holders.bit_count()}
+        for at, (member, holders) in enumerate(options):
+            yield {"later": [*chosen, member], "holders": holders.bit_count()}
             yield from extend([*chosen, member], [(later, holders & others) for later, others in options[at + 1 :]])
 
-    def mine(holdings: pa.Table) -> pa.Table:
-        task = holdings["task"][0]
-        found = list(extend([], sorted(bitmaps(holdings).items()), slice(task.as_py() % lanes, None, lanes)))
-        sets = pa.Table.from_pylist(found, pa.schema({"members": pa.list_(pa.string()), "holders": pa.int64()}))
-        return sets.append_column("task", pa.repeat(task, len(sets)))
+    def mine(key: tuple[pa.Scalar, ...], groups: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = {"first": key[0].as_py(), "chunk": key[1].as_py()}
+        found = extend([], sorted(bitmaps(pa.Table.from_batches(groups), threshold).items()))
+        while some := [task | one for one in islice(found, _SETS_PER_BATCH)]:
+            yield pa.RecordBatch.from_pylist(some, pa.schema(columns))
 
-    def count(holdings: pa.Table, candidates: pa.Table) -> pa.Table:
-        holders_of, counts = bitmaps(holdings), []
-        for first, *others in candidates["members"].to_pylist():
-            holders = holders_of.get(first, 0)
+    def count(groups: pa.Table, candidates: pa.Table) -> pa.Table:
+        holders_of, counts = bitmaps(groups, 1) if len(groups) and len(candidates) else {}, []
+        for second, *others in candidates["later"].to_pylist():
+            holders = holders_of.get(second, 0)
             for member in others:
                 holders &= holders_of.get(member, 0)
             counts.append(holders.bit_count())
-        return pa.table({"members": candidates["members"], "holders": pa.array(counts, pa.int64())})
+        return candidates.select(["first", "later"]).append_column("holders", pa.array(counts, pa.int64()))
 
     return mine, count

@@ -134,6 +134,25 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def shuffled_rows(spark, log_folder, action):
+    """Run ``action`` and count the rows that it shuffles, from an event log written to the new ``log_folder``."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    log_folder.mkdir()
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.scala.Option.empty(), jvm.java.net.URI(log_folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", *place, conf)
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    tasks = (json.loads(line).get("Task Metrics") for line in (log_folder / "events").read_bytes().splitlines())
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks if task)
+
+
 class Crash(Exception):
     """Stands for the application dying at some point of a job."""
 

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
-from tests.support import bag, frame, settings, tuples
-from visitmart.operators import frequent, wide
+from tests.support import bag, frame, settings, shuffled_rows, tuples
+from visitmart.operators import frequent, similarity, wide
 from visitmart.operators.cooccurrence import cooccurrences
 from visitmart.operators.frequent import frequent_sets
 from visitmart.operators.joins import Lookup
@@ -200,3 +200,21 @@ def test_similar_sets_serve_a_crowd_of_copies_and_lone_pairs_alike(spark, rng, b
     assert sum(partners.values()) == len(found)
     assert all(partners[f"copy{n}"] == 5 for n in range(400))
     assert sum(partners[f"left{n}"] > 0 for n in range(300)) >= 0.9 * 300
+
+
+def test_a_set_is_shuffled_once_per_band(spark, rng, tmp_path):
+    keys, bands = 2000, 72
+    rows = frame(spark, "uid long, item long", [(n, item) for n in range(keys) for item in rng.sample(range(60), 8)])
+    moved = shuffled_rows(spark, tmp_path / "log", lambda: similar_sets(rows, "uid", "item", 0.5, partners=5))
+    assert keys * bands <= moved < 1.5 * keys * bands
+
+
+def test_cutting_crowded_buckets_into_tiles_changes_nobodys_partners(spark, rng, monkeypatch):
+    sets = {n: {0, 1, 2, *rng.sample(range(3, 40), rng.randint(1, 9))} for n in range(400)}
+    rows = frame(spark, "uid long, item long", [(uid, item) for uid, items in sets.items() for item in items])
+    whole = bag(similar_sets(rows, "uid", "item", 0.5, partners=3))
+    assert whole and all(shared == len(sets[uid] & sets[other]) for uid, other, shared, _ in whole)
+    in_tiles, tiled = similarity._in_tiles, []
+    monkeypatch.setattr(similarity, "TILE_SETS", 40)
+    monkeypatch.setattr(similarity, "_in_tiles", lambda *given: tiled.append(given) or in_tiles(*given))
+    assert bag(similar_sets(rows, "uid", "item", 0.5, partners=3)) == whole and tiled

@@ -3,30 +3,48 @@
 Candidates come from MinHash bands (Broder 1997; Indyk and Motwani 1998), pass a bitmap test that no similar
 pair can fail (Sandes et al. 2017), and are then compared exactly. A key's set is held as one array, whose length
 is bounded by the number of distinct members, such as the range of goods, however many rows the key has.
+
+A set is shuffled once per band, as a list of short codes, and compared in its bucket. Only its best few partners leave
+the bucket, so the shuffled rows grow with the keys and not with the pairs.
 """
 
 import math
-from itertools import product
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from visitmart.frames import empty_table
+from visitmart.operators.buckets import PAIRS, best_pairs
 from visitmart.operators.joins import Lookup
 from visitmart.operators.ranking import top_per_key
+from visitmart.operators.sequences import with_total_before
+from visitmart.sources import files
 from visitmart.workspace import materialize, scratch
 
 # The chance that a pair right at the threshold shares no band. More similar pairs are missed far less often.
 MISS_RATE = 0.01
 BAND_HASHES = 4
-# A join shuffles one row per key and band. More bands than these take turns, and satisfied keys leave between them.
-BANDS_PER_JOIN = 128
+# A key searches one tranche in this many bands per turn, and stops after the turn that gives it enough partners.
+BANDS_PER_TURN = 128
 # The shares of the population that a key has searched at each point where it may stop.
 TRANCHE_ENDS = (2**-20, 2**-15, 2**-10, 2**-5, 1.0)
+# These bands go first. The partners found in them tell the other bands which pairs can no longer win.
+LEADING_BANDS = 8
+# A bucket of more sets than this is crowded, and is cut into tiles for different tasks.
+TILE_SETS = 20_000
+TASK_ENTRIES = 250_000
 
-_BITMAP_WORDS = [f"bits_{word}" for word in range(4)]
 _LOTS = 2**40
+# Bucket sizes are estimated from one set in this many. The estimate only decides how the work is divided.
+_SAMPLE_STEP = 64
+# The last turn of an entry that does not search, that of one that searches to the end, and the turn of one not found.
+_NO_TURN, _EVERY_TURN, _NEVER = -1, 2**31 - 2, 2**31 - 1
 
 
 def similar_sets(
@@ -54,45 +72,44 @@ def similar_sets(
         copies = delegates.groupBy("members").agg(F.sort_array(F.collect_list("key")).alias("copies"))
         crowds = Lookup.measure(materialize(copies.where(F.size("copies") > partners), f"{folder}/crowds"), "members")
 
-        population = crowds.join(delegates, "left").withColumn("seeks", F.isnull("copies"))
-        found = _search(population, min_jaccard, partners, band_hashes, folder)
+        population = crowds.join(delegates, "left").select("key", "members", F.isnull("copies").alias("seeks"))
+        coded = _coded(population, folder)
+        found = _Search(coded, min_jaccard, partners, folder).run(band_hashes)
+        keys = coded.select("number", "key")
+        named = found.join(keys, "number").join(keys.toDF("other", "other_key"), "other")
+        named = named.select("key", F.col("other_key").alias("other"), "shared", "jaccard")
         copy = F.explode(F.slice(F.array_except("copies", F.array("key")), 1, partners))
-        return materialize(found.union(crowds.join(sets).select("key", copy, "size", F.lit(1.0))))
+        return materialize(named.union(crowds.join(sets).select("key", copy, "size", F.lit(1.0))))
 
 
-def _search(sets: DataFrame, min_jaccard: float, partners: int, band_hashes: int, folder: str) -> DataFrame:
-    """The partners of every set that ``seeks``, tranche by tranche and a bounded number of bands at a time."""
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-min(min_jaccard**band_hashes, 0.5)))
-    buckets = _band_hasher(bands, band_hashes)(F.transform("members", lambda one: F.xxhash64(one)))
-    signatures = sets.select("id", "seeks", "size", *_BITMAP_WORDS, buckets.alias("buckets"))
-    signatures = materialize(signatures, f"{folder}/signatures")
-    tranches = sorted(number for (number,) in signatures.select(_tranche()).distinct().collect()) or [0]
+def _gather_sets(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """One row per ``key``: its sorted ``members`` and their number as ``size``."""
+    sets = rows.groupBy(F.col(key).alias("key")).agg(F.sort_array(F.collect_set(member)).alias("members"))
+    return sets.withColumn("size", F.size("members"))
 
-    seekers, found = signatures.where("seeks"), None
-    for tranche, first_band in product(tranches, range(0, bands, BANDS_PER_JOIN)):
-        candidates = _candidates(seekers, signatures.where(_tranche() == tranche), first_band, min_jaccard)
-        pairs = _verified(candidates, sets, min_jaccard)
-        if found is not None:
-            pairs = pairs.unionByName(found.drop("rank")).distinct()
-        best = top_per_key(pairs, ["key"], [F.desc("jaccard"), "other"], partners)
-        found = materialize(best, f"{folder}/found-{tranche}-{first_band}")
-        seekers = signatures.where("seeks").join(found.where(F.col("rank") == partners), "id", "left_anti")
-    return found.select("key", "other", "shared", "jaccard")
 
+def _coded(sets: DataFrame, folder: str) -> DataFrame:
+    """The sets in short form: a ``number`` that sorts like the key, and the members as ``codes`` and ``hashes``."""
+    held = sets.select("key", "seeks", F.explode("members").alias("member"))
+    blocks = held.select("member").distinct().withColumn("block", F.pmod(F.hash("member"), F.lit(1024)))
+    members = materialize(blocks, f"{folder}/members")
+    code = F.col("total_before").cast("short" if members.count() <= 2**15 else "long")
+    codes = with_total_before(members, [], ["block"], ["member"], F.lit(1)).select("member", code.alias("code"))
+    held = Lookup.measure(materialize(codes, f"{folder}/codes"), "member").join(held)
+    lists = F.sort_array(F.collect_list("code")).alias("codes"), F.collect_list(F.xxhash64("member")).alias("hashes")
+    in_order = held.groupBy("key", "seeks").agg(*lists).orderBy("key")
+    numbered = in_order.withColumns({"number": F.monotonically_increasing_id(), "tranche": _tranche()})
+    return materialize(numbered, f"{folder}/coded")
 
-def _gather_sets(rows: DataFrame, key: str, member: str) -> DataFrame:
-    """One row per ``key``: its hashed ``id``, its sorted ``members``, their number as ``size``, and their bitmap."""
-    coded = rows.select(F.col(key).alias("key"), F.col(member).alias("member"), F.xxhash64(member).alias("code"))
-    word, bit = F.pmod(F.shiftright("code", 6), F.lit(len(_BITMAP_WORDS))), F.expr("shiftleft(1L, int(code & 63))")
-    bitmap = [F.bit_or(F.when(word == at, bit).otherwise(0)).alias(name) for at, name in enumerate(_BITMAP_WORDS)]
-    sets = coded.groupBy("key").agg(F.sort_array(F.collect_set("member")).alias("members"), *bitmap)
-    return sets.withColumns({"id": F.xxhash64("key"), "size": F.size("members")})
+
+def _tranche() -> Column:
+    """The number of the tranche that a ``key`` belongs to."""
+    lot = F.pmod(F.xxhash64("key"), F.lit(_LOTS)) / _LOTS
+    return sum((lot >= end).cast("int") for end in TRANCHE_ENDS)
 
 
-def _band_hasher(bands: int, hashes: int):
-    """A column function from an array of hashed members to the set's bucket in each band."""
-    # Multiplying by an odd number permutes the 64-bit codes.
-    permutations = np.random.default_rng(0).integers(2**64, size=(bands, hashes), dtype=np.uint64) | np.uint64(1)
+def _band_hasher(permutations: np.ndarray):
+    """A column function from an array of hashed members to the set's bucket in each band, one per row given."""
 
     @F.arrow_udf("array<bigint>")
     def band_buckets(sets: pa.Array) -> pa.Array:
@@ -104,28 +121,88 @@ def _band_hasher(bands: int, hashes: int):
     return band_buckets
 
 
-def _tranche() -> Column:
-    """The number of the tranche that an ``id`` belongs to."""
-    lot = F.pmod("id", F.lit(_LOTS)) / _LOTS
-    return sum((lot >= end).cast("int") for end in TRANCHE_ENDS)
-
-
-def _candidates(seekers: DataFrame, others: DataFrame, first_band: int, min_jaccard: float) -> DataFrame:
-    """Pairs of ids that share a bucket in one group of bands, and whose bitmaps are close enough to be similar."""
-    differing = sum(F.bit_count(F.col(f"a.{word}").bitwiseXOR(F.col(f"b.{word}"))) for word in _BITMAP_WORDS)
-    unshared = F.greatest(differing, F.abs(F.col("a.size") - F.col("b.size")))
-    sizes = F.col("a.size") + F.col("b.size")
-    may_be_similar = (F.col("a.id") != F.col("b.id")) & ((sizes - unshared) / (sizes + unshared) >= min_jaccard)
-    bucket = F.explode(F.slice("buckets", first_band + 1, BANDS_PER_JOIN))
-    seekers, others = (side.withColumn("bucket", bucket) for side in (seekers, others))
-    # Spark takes an exploded table to be as small as its file, so it must be told not to broadcast this one.
-    meetings = seekers.alias("a").join(others.alias("b").hint("merge"), "bucket").where(may_be_similar)
-    return meetings.select("a.id", F.col("b.id").alias("other_id")).distinct()
-
-
-def _verified(candidates: DataFrame, sets: DataFrame, min_jaccard: float) -> DataFrame:
-    own = sets.select("id", "key", "members")
-    pairs = candidates.join(own, "id").join(own.toDF("other_id", "other", "other_members"), "other_id")
-    pairs = pairs.withColumn("shared", F.size(F.array_intersect("members", "other_members")))
-    jaccard = F.col("shared") / (F.size("members") + F.size("other_members") - F.col("shared"))
-    return pairs.select("id", "key", "other", "shared", jaccard.alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
+@dataclass(frozen=True)
+class _Search:
+    """The search for the partners of every coded set that ``seeks``. Its steps pass on the pairs ``found`` so far."""
+
+    sets: DataFrame
+    min_jaccard: float
+    partners: int
+    folder: str
+
+    def run(self, band_hashes: int) -> DataFrame:
+        """Search a bounded number of bands at a time. One shuffle of an ordinary bucket serves all tranches."""
+        bands = math.ceil(math.log(MISS_RATE) / math.log1p(-min(self.min_jaccard**band_hashes, 0.5)))
+        # Multiplying by an odd number permutes the 64-bit hashes.
+        factors = np.random.default_rng(0).integers(2**64, size=(bands, band_hashes), dtype=np.uint64) | np.uint64(1)
+        borders = sorted({*range(0, bands, BANDS_PER_TURN), min(LEADING_BANDS, bands), bands})
+        population = self.sets.count()
+        found = empty_table(self.sets.sparkSession, StructType.fromDDL(f"{PAIRS}, last_turn int, rank int"))
+        for first, end in pairwise(borders):
+            buckets = _band_hasher(factors[first:end])("hashes")
+            turn = F.col("tranche") * bands + first // BANDS_PER_TURN
+            sets = self.sets.select("number", "seeks", "codes", "hashes", turn.alias("turn"))
+            entries = self._entries(sets, buckets, found)
+            crowded = self._crowded(buckets) if population > TILE_SETS else None
+            if crowded:
+                entries = crowded.join(entries, "left").where(F.isnull("count")).drop("count")
+            found = self._extended(found, entries, population * (end - first))
+            if crowded:
+                places = crowded.join(sets.select("number", F.explode(buckets).alias("bucket")))
+                places = places.groupBy("number").agg(F.collect_list("bucket").alias("buckets"))
+                found = self._extended_by_tiles(found, self._stored(sets.drop("hashes").join(places, "number")))
+        return found.where(F.col("rank") <= self.partners)
+
+    def _crowded(self, buckets: Column) -> Lookup | None:
+        """The buckets that are too large for one task, if there are any."""
+        sample = self.sets.where(F.hash("key") % _SAMPLE_STEP == 0).select(F.explode(buckets).alias("bucket"))
+        crowded = self._stored(sample.groupBy("bucket").count().where(F.col("count") * _SAMPLE_STEP > TILE_SETS))
+        return None if crowded.isEmpty() else Lookup.measure(crowded, "bucket")
+
+    def _entries(self, sets: DataFrame, buckets: Column, found: DataFrame) -> DataFrame:
+        """One row per set and bucket, with the turn after which the set is sure to stop and its worst partner then."""
+        worst = found.where(F.col("rank") == self.partners).select("number", "last_turn", "jaccard")
+        last_turn = F.when(F.col("seeks"), F.coalesce("last_turn", F.lit(_EVERY_TURN))).otherwise(_NO_TURN)
+        limits = last_turn.alias("last_turn"), F.coalesce("jaccard", F.lit(self.min_jaccard)).alias("floor")
+        limited = sets.join(worst, "number", "left")
+        return limited.select("number", "turn", *limits, "codes", F.explode(buckets).alias("bucket"))
+
+    def _extended(self, found: DataFrame, entries: DataFrame, rows: int) -> DataFrame:
+        """Add the pairs among the ``rows`` entries, and keep those that may still be a set's partners in the end."""
+        tasks = max(math.ceil(rows / TASK_ENTRIES), self.sets.sparkSession.sparkContext.defaultParallelism)
+        compare = partial(best_pairs, min_jaccard=self.min_jaccard, partners=self.partners)
+        pairs = entries.repartition(tasks, "bucket").mapInArrow(compare, PAIRS)
+        pairs = pairs.union(found.select(pairs.columns)).repartition("number")
+        pairs = pairs.groupBy("number", "other", "shared", "jaccard").agg(F.min("turn").alias("turn"))
+        own, turn = Window.partitionBy("number"), F.col("turn")
+        by_turn = own.orderBy("turn").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        pairs = pairs.withColumn("last_turn", F.nth_value("turn", self.partners).over(by_turn))
+        pairs = pairs.where(turn <= F.coalesce("last_turn", turn))
+        ranked = pairs.withColumn("rank", F.row_number().over(own.orderBy(F.desc("jaccard"), "other")))
+        # Other bands may yet bring the last turn forward, and the pairs of earlier turns then move up.
+        return self._stored(ranked.where((F.col("rank") <= self.partners) | (turn < F.col("last_turn"))))
+
+    def _extended_by_tiles(self, found: DataFrame, sets: DataFrame) -> DataFrame:
+        """Search the sets' crowded ``buckets`` turn by turn, so that satisfied sets leave before the large tranches."""
+        for (turn,) in sorted(sets.select("turn").distinct().collect()):
+            entries = self._entries(sets, F.col("buckets"), found)
+            seeks, is_due = F.col("last_turn") >= turn, F.col("turn") == turn
+            sides = (F.ceil(F.count_if(side) / TILE_SETS) for side in (seeks, is_due))
+            grids = entries.groupBy("bucket").agg(*sides).toDF("bucket", "height", "width")
+            grids = self._stored(grids.where("height > 0 AND width > 0"))
+            if tiles := grids.agg(F.sum(F.col("height") * F.col("width"))).collect()[0][0]:
+                placed = Lookup.measure(grids, "bucket").join(entries)
+                seekers = _in_tiles(placed.where(seeks), "height", "width").withColumn("turn", F.lit(_NEVER))
+                others = _in_tiles(placed.where(is_due), "width", "height").withColumn("last_turn", F.lit(_NO_TURN))
+                found = self._extended(found, seekers.unionByName(others), 2 * tiles * TILE_SETS)
+        return found
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        return materialize(rows, f"{self.folder}/{files.unique_name()}")
+
+
+def _in_tiles(entries: DataFrame, dealt: str, repeated: str) -> DataFrame:
+    """Deal entries along one side of their bucket's grid and repeat them along the other. Each tile is a bucket."""
+    places = entries.withColumn(dealt, F.pmod(F.xxhash64("number"), dealt))
+    places = places.withColumn(repeated, F.explode(F.sequence(F.lit(0), F.col(repeated) - 1)))
+    return places.withColumn("bucket", F.xxhash64("bucket", "height", "width")).drop("height", "width")
